@@ -7,6 +7,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_PACKED = "_packed"
+
 
 def columns_except(frame: DataFrame, names: Collection[str] = (), prefixes: Sequence[str] = ()) -> list[str]:
     """The frame's columns, in order, without those named or starting with one of the prefixes."""
@@ -20,9 +22,25 @@ def downcast_floats(frame: DataFrame) -> DataFrame:
     )
 
 
+def pack(frame: DataFrame, keep: Collection[str]) -> DataFrame:
+    """Put all columns but ``keep`` into one struct, which sorts, windows and joins then copy as a block."""
+    packed = ", ".join(f"`{name}`" for name in columns_except(frame, keep))
+    return frame.selectExpr(*(name for name in frame.columns if name in keep), f"struct({packed}) AS {_PACKED}")
+
+
+def unpack(frame: DataFrame) -> DataFrame:
+    """Undo ``pack``."""
+    return frame.selectExpr(*(f"{_PACKED}.*" if name == _PACKED else f"`{name}`" for name in frame.columns))
+
+
+def as_doubles(names: Sequence[str]) -> Column:
+    """Numeric or boolean columns as one array of doubles."""
+    return F.expr(f"cast(array({', '.join(f'double(`{name}`)' for name in names)}) AS array<double>)")
+
+
 def name_at(names: Sequence[str], index: str) -> Column:
     """The entry of ``names`` that the zero-based column ``index`` points at."""
-    return F.expr(f"array({', '.join(map(repr, names))})[`{index}`]")
+    return F.expr(f"string(array({', '.join(map(repr, names))})[`{index}`])")
 
 
 def rounded(value: Column) -> Column:

@@ -36,22 +36,19 @@ def competitor_offers(max_gap: float = MAX_CREDIBLE_GAP) -> dict[str, Column]:
     A slot's discount is null without a rate or a gap, the signed gap where the competitor is known to
     have a room, and otherwise 0. The best one is negative if every competitor is dearer.
     """
-    known = f"{_REPORTED} AND coalesce({{gap}} <= {max_gap}, true)"
-    # Adding 0 turns a negative zero into a plain one.
-    discount = f"if({known} AND {{inv}} <= 0, -1, 0) * {{rate}} * {{gap}} + 0D"
+    credible = f"coalesce(nanvl({{gap}}, 0D), 0D) <= {max_gap}D"
+    discount = f"if({{inv}} <= 0 AND {{gap}} <= {max_gap}D, -1D, 0D) * {{rate}} * nanvl({{gap}}, NULL)"
     return {
-        "comp_known_cnt": _count_slots(known),
-        "comp_better_cnt": _count_slots(f"{known} AND {_BETTER}"),
+        "comp_known_cnt": _count_slots(f"{_REPORTED} AND {credible}"),
+        "comp_better_cnt": _count_slots(f"{_BETTER} AND {credible}"),
         "comp_rate_sum": _rate_sum(),
-        "comp_best_discount": F.expr(f"greatest({', '.join(_per_slot(discount))})"),
+        # Adding 0 turns a negative zero into a plain one.
+        "comp_best_discount": F.expr(f"greatest({', '.join(_per_slot(discount))}) + 0D"),
     }
 
 
 def _per_slot(template: str) -> list[str]:
-    return [
-        template.format(rate=f"{prefix}rate", inv=f"{prefix}inv", gap=f"nanvl({prefix}rate_percent_diff, NULL)")
-        for prefix in SLOT_PREFIXES
-    ]
+    return [template.format(rate=f"{slot}rate", inv=f"{slot}inv", gap=f"{slot}rate_percent_diff") for slot in SLOT_PREFIXES]
 
 
 def _count_slots(condition: str) -> Column:

@@ -35,7 +35,7 @@ class Ndcg:
         totals = [0.0]
         for place in range(1, self.k + 1):
             totals.append(totals[-1] + 1 / math.log(place + 1, self.log_base))
-        return F.lit(totals)[F.least(rank, F.lit(self.k)).cast("int")]
+        return F.expr(f"array({', '.join(f'{total}D' for total in totals)})")[F.least(rank, F.lit(self.k)).cast("int")]
 
     def dcg(self, relevance: Column, rank: Column) -> Column:
         """An aggregate: the DCG of a group of ranked rows."""

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgerank.functions.dcg import NDCG_AT_5
 from lodgerank.functions.labels import relevance
 from lodgerank.models.ensemble import Ensemble
-from lodgerank.operators.groups import top_rows
-from lodgerank.operators.metrics import grade_counts, ideal_dcg
 from lodgerank.operators.ranking import best_first, distinct_impressions, searches_of
-from lodgerank.schema import IMPRESSION_KEY, SEARCH
+from lodgerank.schema import HOTEL, IMPRESSION_KEY, SEARCH
 from lodgerank.session import small_frame
 
 _ROUNDS_PER_PASS = 200
@@ -32,23 +32,58 @@ def stopping_curve(ranker: Ensemble, log: DataFrame, patience: int) -> DataFrame
     return small_frame(log.sparkSession, curve, "round_no int, mean_ndcg double, best_round int, rounds_waited int")
 
 
-def ndcg_by_round(ranker: Ensemble, log: DataFrame) -> Iterator[float | None]:
+def ndcg_by_round(ranker: Ensemble, log: DataFrame, per_pass: int = _ROUNDS_PER_PASS) -> Iterator[float | None]:
     """The log's mean NDCG@5 after each round. One pass serves many rounds, and runs only if they are asked for."""
     ranker.check_features(log)
     searches = searches_of(log)
     search_count = log.select(SEARCH).distinct().count()
-    counts = {f"reaching_{grade}": count for grade, count in grade_counts().items()}
-    ideal = ideal_dcg(dict(zip(grade_counts(), map(F.col, counts))))
-    # A search without relevance scores 0 in every round.
-    rows = (
-        searches.attach(distinct_impressions(log, searches), **counts)
-        .where(ideal > 0)
-        .withColumn("worth", NDCG_AT_5.ratio(relevance(), ideal))
-    )
-    for skip in range(0, len(ranker.rounds), _ROUNDS_PER_PASS):
-        part = Ensemble(ranker.rounds[: skip + _ROUNDS_PER_PASS])
-        staged = rows.select(*IMPRESSION_KEY, "worth", F.posexplode_outer(part.staged_scores(skip)).alias("step", "score"))
-        leading = top_rows(staged, [SEARCH, "step"], best_first(), NDCG_AT_5.k, "rank_no")
-        totals = dict(leading.groupBy("step").agg(NDCG_AT_5.dcg(F.col("worth"), F.col("rank_no"))).collect())
-        for step in range(len(part.rounds) - skip):
+    impressions = distinct_impressions(log, searches)
+    # Ranges of the impression key keep a giant search contiguous too, yet spread it over many tasks.
+    placed = impressions if searches.bounded else impressions.repartitionByRange(*IMPRESSION_KEY)
+    ordered = placed.sortWithinPartitions(*IMPRESSION_KEY).withColumn("relevance", relevance())
+    for skip in range(0, len(ranker.rounds), per_pass):
+        part = Ensemble(ranker.rounds[: skip + per_pass])
+        staged = ordered.select(*IMPRESSION_KEY, "relevance", part.staged_scores(skip).alias("scores"))
+        totals = dict(_summed_ndcg(_contenders(staged)).collect())
+        for step in range(1, len(part.rounds) - skip + 1):
             yield totals.get(step, 0.0) / search_count if search_count else None
+
+
+def _contenders(staged: DataFrame) -> DataFrame:
+    """The rows that can add to a search's DCG at each ``step``, where step 0 is the ideal order.
+
+    Sorting every row for every round in Spark would multiply the log, so each batch is ranked in place. A
+    search in its middle is complete and gets its final ``rank_no``. The first and the last may go on in other
+    batches, so they pass on their best rows unranked.
+    """
+    k = NDCG_AT_5.k
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            search, grade = batch[SEARCH].to_numpy(), batch["relevance"].to_numpy()
+            rank = (np.arange(len(batch)) - np.searchsorted(search, search) + 1).astype(np.int32)
+            at_edge = (search == search[0]) | (search == search[-1])
+            scores = batch["scores"].flatten().to_numpy().reshape(len(batch), -1).T
+            for step, score in enumerate([grade.astype(float), *scores]):
+                order = np.lexsort((-score, search))
+                kept = (rank <= k) & (at_edge | (grade[order] > 0))
+                rows = order[kept]
+                added = [np.full(len(rows), step), score[rows], pa.array(rank[kept], mask=at_edge[kept])]
+                yield pa.record_batch([*batch.drop_columns(["scores"]).take(rows).columns, *added], names=names)
+
+    types = {SEARCH: "long", HOTEL: "long", "relevance": "int", "step": "long", "score": "double", "rank_no": "int"}
+    names = list(types)
+    return staged.mapInArrow(reduce, ", ".join(f"{name} {kind}" for name, kind in types.items()))
+
+
+def _summed_ndcg(contenders: DataFrame) -> DataFrame:
+    rank = F.coalesce("rank_no", F.row_number().over(Window.partitionBy(SEARCH, "step").orderBy(*best_first())))
+    ideal = F.max(F.when(F.col("step") == 0, F.col("dcg"))).over(Window.partitionBy(SEARCH))
+    return (
+        contenders.withColumn("rank_no", rank)
+        .groupBy(SEARCH, "step")
+        .agg(NDCG_AT_5.dcg(F.col("relevance"), F.col("rank_no")).alias("dcg"))
+        .withColumn("ndcg", NDCG_AT_5.ratio(F.col("dcg"), ideal))
+        .groupBy("step")
+        .agg(F.sum("ndcg"))
+    )

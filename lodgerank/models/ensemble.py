@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from lodgerank.functions.columns import name_at
+from lodgerank.functions.columns import as_doubles, name_at
 from lodgerank.functions.labels import class_probabilities, expected_gain
-from lodgerank.functions.missing import number_sql
+from lodgerank.models.shapley import Explainer
 from lodgerank.models.trees import RowBatch, Split, Tree
 from lodgerank.schema import TREE_NODES
 from lodgerank.session import small_frame
@@ -100,13 +100,12 @@ class Ensemble:
     def explain(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """A ranker's attributions: ``feature_value`` and ``shap_value`` per row and ``feature``."""
         self.check_features(rows)
-        values = F.expr(f"array({', '.join(map(number_sql, self.features))})").cast("array<double>")
         return (
-            rows.select(*keys, values.alias("values"), F.posexplode_outer(self.attributions()))
+            rows.select(*keys, as_doubles(self.features).alias("values"), F.posexplode_outer(self.attributions()))
             .where("pos IS NOT NULL")
             .select(
                 *keys,
-                name_at(self.features, "pos").cast("string").alias("feature"),
+                name_at(self.features, "pos").alias("feature"),
                 F.expr("values[pos] AS feature_value"),
                 F.col("col").alias("shap_value"),
                 F.lit(self.base_value).alias("base_value"),
@@ -121,10 +120,17 @@ class Ensemble:
             *keys, f"{self.base_value}D AS base_value", *(f"{terms.get(name, '0D')} AS {name}" for name in predictors)
         )
 
-    def margins(self) -> Column:
-        """An array with the sum of the leaf values of each class."""
+    def margins(self, values: Column | None = None, layout: Sequence[str] = ()) -> Column:
+        """An array with the sum of the leaf values of each class.
+
+        Features are read from their columns, or from the array ``values`` whose entries ``layout`` names.
+        """
         by_class = list(zip(*self.rounds))
-        return self._per_batch(lambda batch: np.array([sum(map(batch.score, trees)) for trees in by_class]))
+
+        def add_up(batch: RowBatch) -> np.ndarray:
+            return np.array([sum(map(batch.score, trees)) for trees in by_class])
+
+        return self._on_columns(add_up) if values is None else _per_batch(add_up, values, layout)
 
     def staged_scores(self, skip: int = 0) -> Column:
         """An array with a ranker's score after each round but the first ``skip``."""
@@ -133,32 +139,14 @@ class Ensemble:
         def stage(batch: RowBatch) -> np.ndarray:
             return sum(map(batch.score, trees[:skip])) + np.cumsum(list(map(batch.score, trees[skip:])), axis=0)
 
-        return self._per_batch(stage)
+        return self._on_columns(stage)
 
     def attributions(self) -> Column:
         """An array with the Shapley value of each of a ranker's ``features``."""
-        trees, places = [tree for (tree,) in self.rounds], {name: place for place, name in enumerate(self.features)}
-
-        def attribute(batch: RowBatch) -> np.ndarray:
-            totals = np.zeros((len(places), batch.size))
-            for tree in trees:
-                for feature, term in batch.attribute(tree):
-                    totals[places[feature]] += term
-            return totals
-
-        return self._per_batch(attribute)
-
-    def _per_batch(self, compute: Callable[[RowBatch], np.ndarray]) -> Column:
-        """An array column from a function that returns a matrix with one column per row of the batch."""
-        features = self.features
+        return self._on_columns(Explainer([tree for (tree,) in self.rounds], self.features).attribute)
 
-        @F.arrow_udf("array<double>")
-        def apply_trees(*columns: pa.Array) -> pa.Array:
-            values = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(features, columns)}
-            width, size = (matrix := compute(RowBatch(len(columns[0]), values))).shape
-            return pa.ListArray.from_arrays(np.arange(size + 1, dtype=np.int32) * width, matrix.T.ravel())
-
-        return apply_trees(*([F.expr(f"double(`{name}`)") for name in features] or [F.lit(0.0)]))
+    def _on_columns(self, compute: Callable[[RowBatch], np.ndarray]) -> Column:
+        return _per_batch(compute, as_doubles(self.features), self.features)
 
 
 def split_importance(nodes: DataFrame, *by: str) -> DataFrame:
@@ -167,6 +155,18 @@ def split_importance(nodes: DataFrame, *by: str) -> DataFrame:
     return splits.groupBy(*by, "feature").agg(F.count("*").alias("split_count"), F.sum("gain").alias("total_gain"))
 
 
+def _per_batch(compute: Callable[[RowBatch], np.ndarray], values: Column, layout: Sequence[str]) -> Column:
+    """An array column from a function that returns a matrix with one column per row of the batch."""
+
+    @F.arrow_udf("array<double>")
+    def apply_trees(rows: pa.Array) -> pa.Array:
+        by_feature = rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), len(layout)).T.copy()
+        result = compute(RowBatch(len(rows), dict(zip(layout, by_feature))))
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * len(result), result.T.ravel())
+
+    return apply_trees(values)
+
+
 def _tree_from(nodes: Mapping[int, Mapping[str, Any]], node_no: int) -> Tree:
     node = nodes[node_no]
     if node["is_leaf"]:

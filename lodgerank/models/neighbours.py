@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from lodgerank.limits import CELL_POINTS
 from lodgerank.models.space import Boxes, PointSet
@@ -62,7 +62,9 @@ class NeighbourIndex:
             queries = queries.withColumn("fold", F.lit(_NO_FOLD))
         at_home = materialize(queries.withColumn("cell", self._cell()))
         found = self._search(materialize(self._send_within_radius(at_home)), carried)
-        return top_rows(found, IMPRESSION_KEY, ["distance", *NEIGHBOUR_KEY], self.k, "neighbour_no")
+        nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self.k).alias("nearest")
+        listed = found.groupBy(*carried).agg(nearest).select(*carried, F.posexplode("nearest"))
+        return listed.selectExpr(*carried, "pos + 1 AS neighbour_no", "col.*")
 
     def _cell(self) -> Column:
         cells = self.cells
@@ -86,16 +88,20 @@ class NeighbourIndex:
         return self._per_cell(queries, send, StructType([*queries.drop("cell").schema]).add("cell", "long").add("radius", "double"))
 
     def _search(self, queries: DataFrame, carried: list[str]) -> DataFrame:
-        """The k nearest candidates of each query within each cell that it was sent to."""
+        """The k nearest ``neighbours`` of each query within each cell that it was sent to."""
         described = [*NEIGHBOUR_KEY, "neighbour_label"]
 
         def search(asking: pa.Table, places: np.ndarray, candidates: pa.Table, points: PointSet) -> pa.Table:
             rows, members, distances = points.nearest(places, asking["radius"].to_numpy())
-            columns = asking.select(carried).take(rows).columns + candidates.select(described).take(members).columns
-            return pa.table([*columns, distances], [*carried, *described, "distance"])
+            answered, starts = np.unique(rows, return_index=True)
+            fields = [distances, *(candidates[name].to_numpy()[members] for name in described)]
+            neighbours = pa.StructArray.from_arrays(fields, ["distance", *described])
+            lists = pa.ListArray.from_arrays(np.append(starts, len(rows)).astype(np.int32), neighbours)
+            return asking.select(carried).take(answered).append_column("neighbours", lists)
 
-        fields = [*queries.select(carried).schema, *self.candidates.select(described).schema]
-        return self._per_cell(queries, search, StructType(fields).add("distance", "double"))
+        neighbour = StructType([StructField("distance", DoubleType()), *self.candidates.select(described).schema])
+        schema = StructType([*queries.select(carried).schema]).add("neighbours", ArrayType(neighbour))
+        return self._per_cell(queries, search, schema)
 
     def _per_cell(self, queries: DataFrame, work: Callable[..., pa.Table], schema: StructType) -> DataFrame:
         """Run ``work`` on the queries of each cell and fold, their coordinates and the candidates open to them.
@@ -127,7 +133,7 @@ class NeighbourIndex:
 
 def _cut_cells(candidates: DataFrame, features: Sequence[str]) -> Boxes:
     size = max(candidates.count(), 1)
-    busy_cluster = min(3 * candidates.sparkSession.sparkContext.defaultParallelism, size // _MIN_CELL_POINTS)
+    busy_cluster = min(2 * candidates.sparkSession.sparkContext.defaultParallelism, size // _MIN_CELL_POINTS)
     cells = max(math.ceil(size / CELL_POINTS.of(candidates)), busy_cluster)
     wanted = min(cells * _SAMPLE_PER_CELL, _MAX_SAMPLE)
     drawn = candidates.where(F.pmod(F.xxhash64(*NEIGHBOUR_KEY), F.lit(size)) < wanted).select(*features).toArrow()

@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with the boxes, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BOX_POINTS = 160
+_BOX_POINTS = 256
 _QUERIES_AT_ONCE = 20_000
 _ROUNDING_SLACK = 1e-12
 
@@ -68,38 +68,44 @@ class PointSet:
 
     def safe_radius(self, queries: np.ndarray) -> np.ndarray:
         """For each query, a distance within which there are k points; infinite if there are fewer."""
-        radius = np.full(len(queries), np.inf)
-        for rows, _, distances in self._compare(queries, np.zeros(len(queries))):
-            radius[rows] = self._kth_smallest(distances)
-        return radius
+        squared = np.full(len(queries), np.inf)
+        for rows, _, estimates, error in self._compare(queries, np.zeros(len(queries))):
+            squared[rows] = self._kth_smallest(estimates) + error
+        return np.sqrt(squared)
 
     def nearest(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query, point and distance of each query's k nearest within its radius. Earlier points win ties."""
-        radius, found = radius.copy(), [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
-        for rows, members, distances in self._compare(queries, radius):
-            radius[rows] = np.minimum(radius[rows], self._kth_smallest(distances))
-            down, across = np.nonzero(distances <= radius[rows, None])
-            found.append((rows[down], members[across], distances[down, across]))
-        rows, members, distances = map(np.concatenate, zip(*found))
-        close = np.flatnonzero(distances <= radius[rows])
-        order = close[np.lexsort((members[close], distances[close], rows[close]))]
-        best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < self._k]
+        found = [(np.empty(0, dtype=int), np.empty(0, dtype=int))]
+        for rows, members, estimates, error in self._compare(queries, radius):
+            close = estimates <= (radius[rows] ** 2 + error)[:, None]
+            if np.count_nonzero(close) > 2 * self._k * len(rows):
+                close &= estimates <= (self._kth_smallest(estimates) + 2 * error)[:, None]
+            down, across = np.divmod(np.flatnonzero(close), len(members))
+            found.append((rows[down], members[across]))
+        rows, members = map(np.concatenate, zip(*found))
+        distances = np.sqrt(sum(gap * gap for gap in (queries[rows] - self._points[members]).T))
+        order = np.lexsort((members, distances, rows))
+        places = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+        best = order[(places < self._k) & (distances <= radius[rows])[order]]
         return rows[best], members[best], distances[best]
 
     def _compare(self, queries: np.ndarray, radius: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each box: the queries that reach it, its points, and the distances between the two."""
+        """For each box: the queries that reach it, its points, and quick squared distances with an error bound."""
         for start in range(0, len(queries) if self._members else 0, _QUERIES_AT_ONCE):
             chunk = slice(start, start + _QUERIES_AT_ONCE)
             reaching, boxes = self._boxes.within_reach(queries[chunk], radius[chunk])
             for box, rows in _grouped(boxes, reaching + start):
                 members = self._members[box]
-                gaps = map(np.subtract.outer, queries[rows].T, self._points[members].T)
-                yield rows, members, np.sqrt(sum(gap * gap for gap in gaps))
-
-    def _kth_smallest(self, distances: np.ndarray) -> np.ndarray | float:
-        if distances.shape[1] < self._k:
+                origin = self._points[members[0]]
+                asking, points = queries[rows] - origin, self._points[members] - origin
+                asking_norms, point_norms = (asking * asking).sum(axis=1), (points * points).sum(axis=1)
+                estimates = asking @ (-2 * points.T) + point_norms + asking_norms[:, None]
+                yield rows, members, estimates, _ROUNDING_SLACK * (asking_norms + point_norms.max())
+
+    def _kth_smallest(self, estimates: np.ndarray) -> np.ndarray | float:
+        if estimates.shape[1] < self._k:
             return np.inf
-        return np.partition(distances, self._k - 1, axis=1)[:, self._k - 1]
+        return np.partition(estimates, self._k - 1, axis=1)[:, self._k - 1]
 
 
 def _median_cut(points: np.ndarray, smallest: int) -> tuple[int, float] | None:

@@ -1,9 +1,9 @@
-"""A decision tree, and its scores and attributions for one Arrow batch of rows."""
+"""A decision tree, and its scores for one Arrow batch of rows."""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
@@ -13,9 +13,6 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with the model, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Attributions of a path with at most this many features are tabulated for every way of following it.
-_TABULATED_FEATURES = 8
-
 
 @dataclass(frozen=True)
 class Split:
@@ -63,8 +60,9 @@ class RowBatch:
 
     def __init__(self, size: int, values: Mapping[str, np.ndarray]) -> None:
         self.size = size
-        self._goes_left = lru_cache(4096)(lambda split: split.goes_left(values[split.feature]))
-        self._quadrature = lru_cache(None)(np.polynomial.legendre.leggauss)
+        self._values = values
+        self._distinct = lru_cache(None)(lambda feature: np.unique(values[feature], return_inverse=True))
+        self.goes_left = lru_cache(4096)(self._test)
 
     def score(self, tree: Tree) -> np.ndarray:
         """The value of the leaf that each row reaches."""
@@ -75,42 +73,14 @@ class RowBatch:
                 leaf_values.append(node.value)
                 return np.int16(len(leaf_values) - 1)
             left, right = leaf_numbers(node.left), leaf_numbers(node.right)
-            return right + self._goes_left(node.split) * (left - right)
-
-        reached = np.broadcast_to(leaf_numbers(tree), self.size)
-        return np.take(leaf_values, reached)
-
-    def attribute(self, tree: Tree) -> Iterator[tuple[str, np.ndarray]]:
-        """Terms that add up, per feature, to each row's Shapley values in the tree (Lundberg et al., 2020)."""
-        for value, path in self._leaf_paths(tree, {}):
-            follows, shares = (np.array(part) for part in zip(*path.values()))
-            if len(path) > _TABULATED_FEATURES:
-                yield from zip(path, value * self._shapley_of_product(follows, shares))
-                continue
-            bits = np.arange(len(path), dtype=np.uint8)[:, None]
-            table = value * self._shapley_of_product(np.arange(2 ** len(path)) >> bits & 1, shares)
-            yield from zip(path, table.take((follows << bits).sum(axis=0, dtype=np.uint8), axis=1))
-
-    def _leaf_paths(self, node: Tree, path: dict) -> Iterator[tuple[float, dict]]:
-        """Each leaf's value and, per feature on its path, the rows that follow it and the cover that does."""
-        if not node.split:
-            if path:
-                yield node.value, path
-            return
-        follows, share = path.get(node.split.feature, (True, 1.0))
-        left = self._goes_left(node.split)
-        for child, taken in ((node.left, left), (node.right, ~left)):
-            step = (follows & taken, share * child.cover / node.cover)
-            yield from self._leaf_paths(child, path | {node.split.feature: step})
-
-    def _shapley_of_product(self, follows: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        """Shapley values of the chance of reaching a leaf, for each feature (row) and case (column).
-
-        That chance has a factor per feature: 0 or 1 if it is known, else its share of the cover. A Shapley
-        value is then the integral of a polynomial (Owen, 1972), which Gauss's rule gives exactly.
-        """
-        points, weights = self._quadrature((len(shares) + 1) // 2)
-        surprise = follows - shares[:, None]
-        factors = shares[:, None] + ((points + 1) / 2)[:, None, None] * surprise
-        others = factors.prod(axis=1, keepdims=True) / factors
-        return surprise * ((weights / 2)[:, None, None] * others).sum(axis=0)
+            return right + self.goes_left(node.split) * (left - right)
+
+        reached = np.broadcast_to(leaf_numbers(tree), self.size).astype(np.intp)
+        return np.array(leaf_values)[reached]
+
+    def _test(self, split: Split) -> np.ndarray:
+        """1 for the rows that go left, 0 for the others."""
+        if not split.left_values:
+            return split.goes_left(self._values[split.feature]).astype(np.int16)
+        categories, rows = self._distinct(split.feature)
+        return split.goes_left(categories).astype(np.int16)[rows]

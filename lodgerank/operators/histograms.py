@@ -43,12 +43,10 @@ def equal_width_histogram(table: DataFrame, bins: Mapping[str, int]) -> DataFram
 
 def fixed_range_histogram(rows: DataFrame, value: Column, edges: range, **conditions: Column) -> DataFrame:
     """Per ``bin_start`` in ``edges``, count the rows that meet each condition. The range includes its end."""
-    bin_start = F.least(F.floor(value / edges.step) * edges.step, F.lit(edges[-1])).cast("int")
-    if edges.start % edges.step:
-        raise ValueError("bins must start at a multiple of their width")
+    bin_no = F.least(F.floor((value - edges.start) / edges.step), F.lit(len(edges) - 1))
+    bin_start = F.when(value.between(edges.start, edges.stop), edges.start + bin_no * edges.step)
     counts = (
-        rows.where(value.between(edges.start, edges.stop))
-        .groupBy(bin_start.alias("bin_start"))
+        rows.groupBy(bin_start.cast("int").alias("bin_start"))
         .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
     )
     starts = small_frame(rows.sparkSession, [(start,) for start in edges], "bin_start int")

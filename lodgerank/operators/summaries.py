@@ -11,18 +11,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgerank.functions.columns import name_at
-from lodgerank.functions.missing import number_sql
+from lodgerank.functions.columns import as_doubles, name_at
 from lodgerank.operators.groups import Grouping
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
+_BRACKET_ACCURACY = 2_000
+
 
 def present_values(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The keys, ``column_no`` and ``value`` of every value in ``columns`` that is neither null nor NaN."""
-    values = f"posexplode(array({', '.join(map(number_sql, columns))})) AS (column_no, value)"
-    return rows.selectExpr(*keys, values).where("value IS NOT NULL")
+    values = rows.select(*keys, F.posexplode(as_doubles(columns)).alias("column_no", "value"))
+    return values.where("value IS NOT NULL AND NOT isnan(value)")
 
 
 def name_columns(per_column: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -72,6 +73,24 @@ def group_summary(rows: DataFrame, keys: Sequence[str], outputs: Mapping[str, tu
     )
 
 
+def continuous_quantiles(table: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """Exact quantiles per ``column_name`` of a stored table's complete columns whose values seldom repeat.
+
+    A sketch first brackets each quantile. Values outside all brackets are then moved onto a bracket's edge,
+    which keeps their order and so the quantiles, but leaves few distinct values to shuffle.
+    """
+    margin = 2 / _BRACKET_ACCURACY + 2 / max(table.count(), 1)
+    edges = [min(max(share + side * margin, 0.0), 1.0) for share in sorted(quantiles.values()) for side in (-1, 1)]
+    values = present_values(table, [], columns)
+    brackets = values.groupBy("column_no").agg(F.percentile_approx("value", edges, _BRACKET_ACCURACY).alias("edges"))
+    clamped = (f"if(value >= edges[{low}], least(value, edges[{low + 1}]), NULL)" for low in range(0, len(edges), 2))
+    coarse = values.join(F.broadcast(brackets), "column_no").selectExpr(
+        "column_no", f"greatest(edges[0], {', '.join(clamped)}) AS value"
+    )
+    groups = Grouping.measure(table, []).within("column_no")
+    return name_columns(describe_values(coarse, groups, quantiles), columns).select("column_name", *quantiles)
+
+
 def _quantile_sql(share: float) -> str:
     place = f"{share}D * (count_total - 1)"
     lower, upper = (f"max(if(count_before <= {side}({place}), value, NULL))" for side in ("floor", "ceil"))

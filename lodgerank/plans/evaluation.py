@@ -14,7 +14,7 @@ from lodgerank.models.objectives import LambdaRank
 from lodgerank.operators import metrics
 from lodgerank.operators.groups import Grouping
 from lodgerank.operators.ranking import DISPLAYED_ORDER, distinct_impressions, rank_hotels, searches_of
-from lodgerank.plans.scoring import saved_classifier, saved_ranker
+from lodgerank.plans.scoring import rank_log, saved_classifier, saved_ranker
 from lodgerank.schema import BOOKING, CLICK, IMPRESSION_KEY, MODE, OUTCOME_FLAGS, POSITION, SEARCH
 from lodgerank.sources import tables
 from lodgerank.sources.outputs import Outputs
@@ -102,13 +102,13 @@ def ranker_lift_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranker_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the saved ranker's exact average precision for bookings and clicks over the whole log."""
-    scored = saved_ranker(spark, data_dir).score(distinct_impressions(tables.read_labelled(spark, data_dir)))
+    scored = distinct_impressions(saved_ranker(spark, data_dir).score(tables.read_labelled(spark, data_dir)))
     return metrics.average_precision(scored, OUTCOME_FLAGS, "score")
 
 
 def booking_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure precision and recall of the saved classifier's booking probability at several thresholds."""
-    classified = saved_classifier(spark, data_dir).classify(distinct_impressions(tables.read_labelled(spark, data_dir)))
+    classified = distinct_impressions(saved_classifier(spark, data_dir).classify(tables.read_labelled(spark, data_dir)))
     figures = metrics.precision_recall(classified, BOOKING, "p_booked", [percent / 100 for percent in THRESHOLD_PERCENTS])
     return figures.selectExpr("int(round(100 * threshold)) AS threshold_percent", "* EXCEPT (threshold)")
 
@@ -126,5 +126,4 @@ def lambdarank_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ranked_by_saved_model(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, Grouping]:
     log = tables.read_labelled(spark, data_dir)
     searches = searches_of(log)
-    scored = saved_ranker(spark, data_dir).score(distinct_impressions(log, searches))
-    return rank_hotels(scored.select(*IMPRESSION_KEY, "score", CLICK, BOOKING, *columns), searches), searches
+    return rank_log(saved_ranker(spark, data_dir), log, searches, CLICK, BOOKING, *columns), searches

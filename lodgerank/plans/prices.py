@@ -46,9 +46,14 @@ def booking_rate_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def competitor_discount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count booked and unbooked impressions with a known competitor by the best competing discount."""
-    contested = _with_offers(spark, data_dir).where("comp_known_cnt > 0")
-    booked = F.col(BOOKING) == 1
-    return fixed_range_histogram(contested, F.col("comp_best_discount"), range(-100, 100, 5), booked=booked, not_booked=~booked)
+    contested, booked = F.col("comp_known_cnt") > 0, F.col(BOOKING) == 1
+    return fixed_range_histogram(
+        _with_offers(spark, data_dir),
+        F.col("comp_best_discount"),
+        range(-100, 100, 5),
+        booked=contested & booked,
+        not_booked=contested & ~booked,
+    )
 
 
 def price_per_night_by_stay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgerank.functions.labels import CLASS_PROBABILITIES
 from lodgerank.models.ensemble import Ensemble
+from lodgerank.operators.groups import Grouping
 from lodgerank.operators.ranking import distinct_impressions, rank_hotels, searches_of, top_hotels
 from lodgerank.schema import HOTEL, IMPRESSION_KEY, SEARCH
 from lodgerank.sources import tables
@@ -23,6 +24,15 @@ def saved_classifier(spark: SparkSession, data_dir: str) -> Ensemble:
     return Ensemble.load(tables.read_table(spark, data_dir, tables.CLASSIFIER))
 
 
+def rank_log(ranker: Ensemble, log: DataFrame, searches: Grouping, *columns: str) -> DataFrame:
+    """Each distinct impression's keys, ``score``, ``columns`` and ``rank_no``.
+
+    Rows are scored as they are scanned, repeats included, so that no feature is ever shuffled.
+    """
+    scored = ranker.score(log).select(*IMPRESSION_KEY, "score", *columns)
+    return rank_hotels(distinct_impressions(scored, searches), searches)
+
+
 def export_saved_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the unlabelled log with the saved ranker and export each search's hotels, best first.
 
@@ -30,14 +40,12 @@ def export_saved_ranking(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     outputs = Outputs.of(spark, "export_saved_ranking", out_dir)
     log = tables.read_unlabelled(spark, data_dir)
-    searches = searches_of(log)
-    scored = saved_ranker(spark, data_dir).score(distinct_impressions(log, searches))
-    ranked = outputs["scores"].write(rank_hotels(scored.select(*IMPRESSION_KEY, "score"), searches))
+    ranked = outputs["scores"].write(rank_log(saved_ranker(spark, data_dir), log, searches_of(log)))
     write_ranking(ranked, outputs["ranking"])
     return ranked
 
 
 def expected_gain_top_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend five hotels per unlabelled search by their expected gain under the saved three-class model."""
-    classified = saved_classifier(spark, data_dir).classify(distinct_impressions(tables.read_unlabelled(spark, data_dir)))
-    return top_hotels(classified).select(SEARCH, "rank_no", HOTEL, *CLASS_PROBABILITIES, "score")
+    classified = saved_classifier(spark, data_dir).classify(tables.read_unlabelled(spark, data_dir))
+    return top_hotels(distinct_impressions(classified)).select(SEARCH, "rank_no", HOTEL, *CLASS_PROBABILITIES, "score")

@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from lodgerank.schema import HOTEL, IS_TEST, LABELLED_LOG, SEARCH, UNLABELLED_LOG
-from lodgerank.sources.csv_files import MISSING_TOKENS
+from lodgerank.schema import HOTEL, IS_TEST, LABELLED_LOG, OUTCOME_COLUMNS, SEARCH, UNLABELLED_LOG
+
+# The ways in which the site writes a missing value.
+_MISSING = ("", "NULL", "NaN")
 
 _INTEGER = "-?[0-9]+"
 _TIMESTAMP = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -49,12 +51,12 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
     split = _with_columns_once(content, fields=F.split(text, ","), is_plain=is_plain)
 
     right_count = F.size("fields") == _by_layout(lambda layout: F.lit(len(layout)))
-    real_date = F.expr(f"try_cast({_field('date_time')} AS timestamp_ntz) IS NOT NULL")
+    real_date = _field("date_time").try_cast("timestamp_ntz").isNotNull()
     needs_check = right_count & ~(F.col("is_plain") & real_date)
     checked = _with_columns_once(split, misfit=F.when(needs_check, _first_misfit()))
 
     missing_key = F.coalesce(
-        *(F.when(F.expr(f"{_field(key)} IN {MISSING_TOKENS}"), key) for key in (SEARCH, HOTEL))
+        *(F.when(_field(key).isin(*_MISSING), key) for key in (SEARCH, HOTEL))
     )
     reason = (
         F.when(~right_count, "field_count")
@@ -67,12 +69,12 @@ def inspect_lines(lines: DataFrame) -> DataFrame:
 
 def accepted_rows(inspected: DataFrame) -> DataFrame:
     """``line_id``, ``is_test`` and the typed labelled columns of every good line."""
-    typed = (
-        f"cast(if({_field(field.name)} IN {MISSING_TOKENS}, NULL, {_field(field.name)})"
-        f" AS {_type_name(field)}) AS {field.name}"
-        for field in LABELLED_LOG
-    )
-    return inspected.where(F.col("reason").isNull()).selectExpr("line_id", IS_TEST, *typed)
+    padded = F.col("fields")
+    for name in OUTCOME_COLUMNS:
+        padded = F.array_insert(padded, LABELLED_LOG.names.index(name) + 1, "")
+    line = F.array_join(F.when(F.col(IS_TEST), padded).otherwise(F.col("fields")), ",")
+    typed = F.from_csv(F.replace(line, F.lit("NaN")), LABELLED_LOG.toDDL(), {"nullValue": "NULL", "mode": "FAILFAST"})
+    return inspected.where(F.col("reason").isNull()).select("line_id", IS_TEST, F.inline_outer(F.array(typed)))
 
 
 def rejected_lines(inspected: DataFrame) -> DataFrame:
@@ -97,14 +99,12 @@ def _type_name(field: StructField) -> str:
     return field.dataType.simpleString()
 
 
-def _field(name: str) -> str:
-    """SQL for the text of a column in either layout; null where the layout lacks the column."""
-    unlabelled = UNLABELLED_LOG.names.index(name) if name in UNLABELLED_LOG.names else "NULL"
-    return f"get(fields, if({IS_TEST}, {unlabelled}, {LABELLED_LOG.names.index(name)}))"
+def _field(name: str) -> Column:
+    return F.get("fields", _by_layout(lambda layout: F.lit(layout.names.index(name))))
 
 
 def _plain_line_pattern(layout: StructType) -> str:
-    fields = (f"(?:{_PLAIN_SPELLING[_type_name(field)]}|NULL|NaN|)" for field in layout)
+    fields = (f"(?:{_PLAIN_SPELLING[_type_name(field)]}|{'|'.join(_MISSING)})" for field in layout)
     return rf"\A{','.join(fields)}\z"
 
 
@@ -118,7 +118,7 @@ def _first_misfit() -> Column:
         return F.split(F.lit(",".join(map(_type_name, layout))), ",")
 
     def fits(text: Column, type_name: Column) -> Column:
-        verdict = F.when(text.isin("", "NULL", "NaN"), True)
+        verdict = F.when(text.isin(*_MISSING), True)
         for candidate, spelling in _SPELLING.items():
             value = text.try_cast(candidate)
             in_range = F.abs(value) < float("inf") if candidate == "double" else value.isNotNull()

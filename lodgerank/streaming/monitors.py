@@ -116,7 +116,7 @@ def recommendations(impressions: DataFrame, ranker: Ensemble, outputs: Outputs)
 
     def write_batch(arrived: DataFrame, batch_id: int) -> None:
         hotels = F.expr(f"collect_list(struct(-score AS sort_key, {HOTEL}, score)) AS hotels")
-        leading = top_hotels(ranker.score(distinct_impressions(arrived)).select(*IMPRESSION_KEY, "score"))
+        leading = top_hotels(distinct_impressions(ranker.score(arrived).select(*IMPRESSION_KEY, "score")))
         best.merge(leading.groupBy(SEARCH).agg(hotels), batch_id, combine)
 
     run_stream(impressions, outputs, write_batch)
