@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgerank.operators import comparison
+from lodgerank.operators.lookup import LookupTable, look_up
 from lodgerank.operators.splits import THREE_WAY, TRAIN, VALIDATION
 from lodgerank.operators.stacking import union_all
 from lodgerank.operators.validation import HOTEL_ATTRIBUTES
@@ -62,6 +63,18 @@ def cold_start_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pairs_in_one_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the hotel-destination pairs that only one log has, and whether the other knows the hotel at all.
+
+    These are the pairs whose position history is blank in the model features.
+    """
+    pairs = materialize(comparison.membership(tables.read_both(spark, data_dir), PAIR_KEY))
+    hotels = pairs.groupBy(HOTEL).agg(F.expr("bool_or(in_first) AND bool_or(in_second) AS hotel_in_both"))
+    return look_up(pairs.where("in_first <> in_second"), LookupTable.build(hotels, [HOTEL])).selectExpr(
+        *PAIR_KEY, "if(in_first, 'train', 'test') AS log_name", "hotel_in_both"
+    )
+
+
 def hotel_attribute_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether the hotels found in both logs have the same stars and countries in each."""
     return comparison.attribute_values(tables.read_both(spark, data_dir), HOTEL, HOTEL_ATTRIBUTES)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgerank.functions.dcg import Ndcg
-from lodgerank.functions.labels import relevance
+from lodgerank.functions.labels import CLASS_WORTH, expected_gain, relevance
 from lodgerank.functions.missing import number
 from lodgerank.models.boosting import RANKER
 from lodgerank.models.curves import stopping_curve
@@ -21,6 +21,9 @@ from lodgerank.sources.outputs import Outputs
 
 THRESHOLD_PERCENTS = (2, 5, 10, 20, 50)
 
+# What an ignored, a clicked and a booked hotel are worth under each way of scoring.
+SCORING_RULES = {"expected_gain": CLASS_WORTH, "click_only": (0, 1, 0), "booking_only": (0, 0, 1)}
+
 # Two NDCG values closer than this are a draw.
 _DRAW = 1e-9
 
@@ -33,17 +36,8 @@ def displayed_order_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
     log = tables.read_labelled(spark, data_dir).select(*IMPRESSION_KEY, MODE, POSITION, CLICK, BOOKING)
     searches = searches_of(log)
     ranked = rank_hotels(distinct_impressions(log, searches), searches, DISPLAYED_ORDER)
-    per_search = ranked.groupBy(SEARCH).agg(
-        F.max(MODE).alias(MODE),
-        metrics.ndcg_of("rank_no").alias("linear"),
-        metrics.ndcg_of("rank_no", Ndcg(exponential=True, epsilon=0)).alias("exponential"),
-    )
-    return per_search.groupBy(MODE).agg(
-        F.count("*").alias("searches"),
-        F.avg("linear").alias("mean_ndcg"),
-        F.count("exponential").alias("relevant_searches"),
-        F.avg("exponential").alias("mean_ndcg_exponential"),
-    )
+    per_search = ranked.groupBy(SEARCH).agg(F.max(MODE).alias(MODE), *_ndcg_under_both_gains())
+    return _mean_under_both_gains(per_search, MODE)
 
 
 def relevance_list_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +107,18 @@ def booking_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.selectExpr("int(round(100 * threshold)) AS threshold_percent", "* EXCEPT (threshold)")
 
 
+def saved_classifier_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare ways of turning the saved classifier's probabilities into a ranking, by mean NDCG@5."""
+    log = tables.read_labelled(spark, data_dir)
+    searches = searches_of(log)
+    classified = distinct_impressions(saved_classifier(spark, data_dir).classify(log), searches)
+    scored = classified.withColumns({name: expected_gain(worth) for name, worth in SCORING_RULES.items()}).unpivot(
+        [*IMPRESSION_KEY, CLICK, BOOKING], list(SCORING_RULES), "scoring_rule", "score"
+    )
+    ranked = rank_hotels(scored, searches.within("scoring_rule"))
+    return _mean_under_both_gains(ranked.groupBy(SEARCH, "scoring_rule").agg(*_ndcg_under_both_gains()), "scoring_rule")
+
+
 def early_stopping_curve(spark: SparkSession, data_dir: str, patience: int = RANKER.patience) -> DataFrame:
     """Replay the saved ranker tree by tree on the labelled log, to find where training should have stopped."""
     return stopping_curve(saved_ranker(spark, data_dir), tables.read_labelled(spark, data_dir), patience)
@@ -123,6 +129,20 @@ def lambdarank_gradients(spark: SparkSession, data_dir: str) -> DataFrame:
     return LambdaRank().pair_gradients(*_ranked_by_saved_model(spark, data_dir))
 
 
+def _ndcg_under_both_gains() -> tuple[Column, Column]:
+    exponential = metrics.ndcg_of("rank_no", Ndcg(exponential=True, epsilon=0))
+    return metrics.ndcg_of("rank_no").alias("linear"), exponential.alias("exponential")
+
+
+def _mean_under_both_gains(per_search: DataFrame, by: str) -> DataFrame:
+    return per_search.groupBy(by).agg(
+        F.count("*").alias("searches"),
+        F.avg("linear").alias("mean_ndcg"),
+        F.count("exponential").alias("relevant_searches"),
+        F.avg("exponential").alias("mean_ndcg_exponential"),
+    )
+
+
 def _ranked_by_saved_model(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, Grouping]:
     log = tables.read_labelled(spark, data_dir)
     searches = searches_of(log)

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from lodgerank.schema import HOTEL, IS_TEST, LABELLED_LOG, OUTCOME_COLUMNS, SEARCH, UNLABELLED_LOG
+from lodgerank.operators.groups import Grouping
+from lodgerank.schema import DELIVERED_LINES, HOTEL, IS_TEST, LABELLED_LOG, OUTCOME_COLUMNS, SEARCH, UNLABELLED_LOG
 
 # The ways in which the site writes a missing value.
 _MISSING = ("", "NULL", "NaN")
@@ -39,6 +40,20 @@ _PLAIN_SPELLING = {
 }
 
 
+def read_delivered_files(spark: SparkSession, path: str, labelled: bool, after_line_id: int = 0) -> DataFrame:
+    """The lines of raw CSV files in the layout of ``schema.DELIVERED_LINES``, numbered in order of arrival."""
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "value AS raw_line",
+        f"{not labelled} AS {IS_TEST}",
+        "_metadata.file_path AS file_name",
+        "cast(_metadata.file_modification_time AS timestamp_ntz) AS received_at",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+    )
+    in_file = Grouping(("file_name",)).number(lines, ["place"], "line_no")
+    overall = Grouping().number(in_file, ["received_at", "file_name", "line_no"], "line_id")
+    return overall.withColumn("line_id", F.col("line_id") + after_line_id).to(DELIVERED_LINES)
+
+
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """Drop empty lines and headers, and add ``fields``, ``reason`` and ``bad_column`` to the rest.
 
