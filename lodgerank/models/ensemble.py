@@ -106,7 +106,7 @@ class Ensemble:
             .select(
                 *keys,
                 name_at(self.features, "pos").alias("feature"),
-                F.expr("values[pos] AS feature_value"),
+                F.expr("nanvl(values[pos], NULL) AS feature_value"),
                 F.col("col").alias("shap_value"),
                 F.lit(self.base_value).alias("base_value"),
             )

@@ -6,9 +6,11 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lodgerank.schema import IMPRESSION_KEY
 from lodgerank.sources import tables
 
 
@@ -41,3 +43,25 @@ def _sorted(table: pa.Table) -> pa.Table:
     fields = [field for field in table.schema if not pa.types.is_nested(field.type)]
     exact_first = sorted(fields, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def read_pandas(data_dir: str | Path, name: str) -> pd.DataFrame:
+    """An impression table without its repeats, ordered by search and hotel."""
+    keys = list(IMPRESSION_KEY)
+    return pd.read_parquet(tables.table_path(data_dir, name)).drop_duplicates(keys).sort_values(keys, ignore_index=True)
+
+
+def ordered(frame: DataFrame, *keys: str) -> pd.DataFrame:
+    """A small result in pandas, sorted."""
+    return frame.toArrow().to_pandas().sort_values(list(keys), ignore_index=True)
+
+
+def rows(frame: DataFrame) -> list[tuple]:
+    """A small result as sorted tuples."""
+    return sorted(map(tuple, frame.collect()))
+
+
+def csv_lines(folder: str) -> list[str]:
+    """The lines of a folder of CSV files in name order, with the header once."""
+    parts = [path.read_text().splitlines() for path in sorted(Path(folder).glob("part-*.csv"))]
+    return parts[0][:1] + [line for part in parts for line in part[1:]]
