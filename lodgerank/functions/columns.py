@@ -33,6 +33,11 @@ def unpack(frame: DataFrame) -> DataFrame:
     return frame.selectExpr(*(f"{_PACKED}.*" if name == _PACKED else f"`{name}`" for name in frame.columns))
 
 
+def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, so that later filters reuse it instead of recomputing it."""
+    return frame.select("*", F.inline_outer(F.array(F.struct(value.alias(name)))))
+
+
 def as_doubles(names: Sequence[str]) -> Column:
     """Numeric or boolean columns as one array of doubles."""
     return F.expr(f"cast(array({', '.join(f'double(`{name}`)' for name in names)}) AS array<double>)")

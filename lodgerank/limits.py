@@ -29,4 +29,10 @@ GROUP_ROWS = Limit("spark.lodgerank.maxGroupRows", 500_000)
 BROADCAST_CELLS = Limit("spark.lodgerank.maxBroadcastCells", 8_000_000)
 
 # Candidate points in one cell of the nearest-neighbour join.
-CELL_POINTS = Limit("spark.lodgerank.maxCellPoints", 100_000)
+CELL_POINTS = Limit("spark.lodgerank.maxCellPoints", 50_000)
+
+# Candidates at one spot that the nearest-neighbour join takes as they are, without thinning them first.
+IDENTICAL_POINTS = Limit("spark.lodgerank.maxIdenticalPoints", 100)
+
+# Queries that the nearest-neighbour join may send to every task.
+BROADCAST_QUERIES = Limit("spark.lodgerank.maxBroadcastQueries", 2_000)

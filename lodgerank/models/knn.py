@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lodgerank.functions.labels import relevance
 from lodgerank.functions.missing import number
 from lodgerank.functions.prices import positive
-from lodgerank.models.neighbours import NeighbourIndex
+from lodgerank.models.neighbours import nearest_neighbours
 from lodgerank.models.scaling import Scaler
 from lodgerank.operators.ranking import distinct_impressions
 from lodgerank.schema import BOOKING, IMPRESSION_KEY, SEARCH, STARS
@@ -62,11 +62,11 @@ class KnnModel:
 
     scaler: Scaler
     points: DataFrame
-    index: NeighbourIndex
+    features: tuple[str, ...]
 
     @classmethod
-    def fit(cls, labelled: DataFrame, k: int) -> KnnModel:
-        """Scale and index the log for up to ``k`` neighbours."""
+    def fit(cls, labelled: DataFrame) -> KnnModel:
+        """Fit the scaler and store the points."""
         qualities = hotel_qualities()
         columns = {**qualities, "label": relevance(), "fold": F.expr(f"int(pmod({SEARCH}, {FOLDS}))")}
         described = distinct_impressions(labelled).withColumns(columns)
@@ -75,17 +75,18 @@ class KnnModel:
         scaler = Scaler.fit(rows, stored)
         coordinates = _coordinates(scaler, stored)
         points = rows.withColumns(coordinates).drop(*stored)
-        return cls(scaler, points, NeighbourIndex.build(points, list(coordinates), k))
+        return cls(scaler, points, tuple(coordinates))
 
-    def neighbours(self, log: DataFrame) -> DataFrame:
-        """The nearest labelled impressions of every distinct impression of another log."""
+    def neighbours(self, log: DataFrame, k: int) -> DataFrame:
+        """The k nearest labelled impressions of every distinct impression of another log."""
         placed = distinct_impressions(log).withColumns(_coordinates(self.scaler, hotel_qualities()))
-        return self.index.nearest(placed.select(*IMPRESSION_KEY, *self.index.features))
+        queries = materialize(placed.select(*IMPRESSION_KEY, *self.features))
+        return nearest_neighbours(queries, self.points, self.features, k)
 
     def held_out_predictions(self, settings: Sequence[Setting] = GRID) -> DataFrame:
         """Every labelled impression as predicted from the other folds, with a column per setting."""
         return (
-            self.index.nearest(self.points)
+            nearest_neighbours(self.points, self.points, self.features, max(setting.k for setting in settings))
             .groupBy(*IMPRESSION_KEY, BOOKING, "label", "fold")
             .agg(*(setting.prediction().alias(setting.column) for setting in settings))
         )

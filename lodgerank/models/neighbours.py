@@ -1,70 +1,89 @@
-"""An exact k-nearest-neighbour join between two large tables.
+"""An exact k-nearest-neighbour join that never compares all pairs.
 
 The space is cut into cells with equally many candidates. A query first visits its own cell to learn a
 radius that surely holds k candidates, then every cell within that radius, which is seldom more than one
-or two. No query meets the rest of the candidates, so the work grows about linearly with both tables.
+or two. So the work grows about linearly with both tables. A few queries are instead sent to every task,
+and the candidates are then not shuffled at all.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructField, StructType
 
-from lodgerank.limits import CELL_POINTS
-from lodgerank.models.space import Boxes, PointSet
-from lodgerank.operators.groups import top_rows
+from lodgerank.limits import BROADCAST_QUERIES, CELL_POINTS, IDENTICAL_POINTS
+from lodgerank.models.space import Boxes, PointSet, coordinates
+from lodgerank.operators.groups import Grouping, top_rows
 from lodgerank.schema import IMPRESSION_KEY
 from lodgerank.sources.scratch import materialize
 
 NEIGHBOUR_KEY = tuple(f"neighbour_{name}" for name in IMPRESSION_KEY)
 
+_NEIGHBOUR = [*NEIGHBOUR_KEY, "neighbour_label"]
+_BY_KEY = [(name, "ascending") for name in NEIGHBOUR_KEY]
+_NO_FOLD = -1
+
 # Cells are cut on a sample, as Spark does for range partitions. It affects balance, not results.
 _SAMPLE_PER_CELL = 64
 _MAX_SAMPLE = 4_000_000
 _MIN_CELL_POINTS = 4_000
 
-_NO_FOLD = -1
 
+def nearest_neighbours(queries: DataFrame, points: DataFrame, features: Sequence[str], k: int) -> DataFrame:
+    """Each query's k nearest points by Euclidean ``distance``, numbered by ``neighbour_no``. Ties go by key.
 
-@dataclass(frozen=True)
-class NeighbourIndex:
-    """Stored candidate impressions, and the cells that divide their feature space."""
+    Both tables hold distinct impressions with finite ``features`` and should be stored. Points also have a
+    ``label`` and a ``fold``. The queries' other columns are passed on; if ``fold`` is among them, only points
+    of other folds count.
+    """
+    renamed = (f"{name} AS neighbour_{name}" for name in (*IMPRESSION_KEY, "label"))
+    candidates = points.selectExpr(*renamed, "fold", *features)
+    if "fold" not in queries.columns and queries.count() <= BROADCAST_QUERIES.of(queries):
+        return _scan_for_few(queries, candidates, list(features), k)
+    return _CellJoin(candidates, list(features), k).run(queries)
 
-    candidates: DataFrame
-    features: tuple[str, ...]
-    k: int
-    cells: Boxes
 
-    @classmethod
-    def build(cls, points: DataFrame, features: Sequence[str], k: int) -> NeighbourIndex:
-        """Index distinct impressions that have a ``label``, a ``fold`` and finite ``features``."""
-        # Ties go to the smallest key, so of many identical points only the first k can ever be chosen.
-        eligible = top_rows(points, [*features, "fold"], IMPRESSION_KEY, k, "copy_no")
-        renamed = (f"{name} AS neighbour_{name}" for name in (*IMPRESSION_KEY, "label"))
-        candidates = materialize(eligible.selectExpr(*renamed, "fold", *features))
-        return cls(candidates, tuple(features), k, _cut_cells(candidates, features))
+def _scan_for_few(queries: DataFrame, candidates: DataFrame, features: list[str], k: int) -> DataFrame:
+    asking = queries.toArrow()
+    places, carried = coordinates(asking, features), asking.drop_columns(features)
+    schema = _extended(queries.drop(*features), distance=DoubleType(), **_types(candidates, _NEIGHBOUR))
 
-    def nearest(self, queries: DataFrame) -> DataFrame:
-        """Each query's k nearest candidates, numbered by ``neighbour_no``, with ties going by their keys.
+    def improvements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.full((len(places), k), np.inf)
+        for batch in (batch.sort_by(_BY_KEY) for batch in batches):
+            points = PointSet(coordinates(batch, features), k)
+            rows, members, distances = points.nearest(places, np.minimum(best[:, -1], points.safe_radius(places)))
+            found = np.full_like(best, np.inf)
+            found[rows, np.arange(len(rows)) - np.searchsorted(rows, rows)] = distances
+            best = np.sort(np.hstack([best, found]))[:, :k]
+            columns = [*carried.take(rows).columns, distances, *batch.select(_NEIGHBOUR).take(members).columns]
+            yield from pa.table(columns, schema.names).to_batches()
 
-        Queries are distinct impressions with the features; their other columns are passed on. If they
-        have a ``fold``, only candidates of other folds count.
-        """
+    found = candidates.mapInArrow(improvements, schema)
+    return top_rows(found, IMPRESSION_KEY, ["distance", *NEIGHBOUR_KEY], k, "neighbour_no")
+
+
+class _CellJoin:
+    """The join for many queries."""
+
+    def __init__(self, candidates: DataFrame, features: list[str], k: int) -> None:
+        self.features, self.k = features, k
+        self.candidates = _without_surplus_copies(candidates, features, k)
+        self.cells = _cut_cells(self.candidates, features)
+
+    def run(self, queries: DataFrame) -> DataFrame:
         carried = [name for name in queries.columns if name not in self.features]
-        if "fold" not in carried:
-            queries = queries.withColumn("fold", F.lit(_NO_FOLD))
-        at_home = materialize(queries.withColumn("cell", self._cell()))
-        found = self._search(materialize(self._send_within_radius(at_home)), carried)
+        folded = queries if "fold" in carried else queries.withColumn("fold", F.lit(_NO_FOLD))
+        sent = materialize(self._send_within_radius(folded.withColumn("cell", self._cell())))
         nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self.k).alias("nearest")
-        listed = found.groupBy(*carried).agg(nearest).select(*carried, F.posexplode("nearest"))
-        return listed.selectExpr(*carried, "pos + 1 AS neighbour_no", "col.*")
+        listed = self._search(sent, carried).groupBy(*carried).agg(nearest).select(*carried, F.posexplode("nearest"))
+        return listed.selectExpr(*carried, "col.*", "pos + 1 AS neighbour_no")
 
     def _cell(self) -> Column:
         cells = self.cells
@@ -73,69 +92,86 @@ class NeighbourIndex:
         def cell_of(*columns: pa.Array) -> pa.Array:
             return pa.array(cells.home(np.column_stack(columns)))
 
-        return cell_of(*self.features)
+        # A cell is never null. Saying so keeps joins from calling the function again to filter out nulls.
+        return F.coalesce(cell_of(*self.features), F.lit(0))
 
     def _send_within_radius(self, queries: DataFrame) -> DataFrame:
         """A copy of each query, with its ``radius``, for every cell that may hold one of its neighbours."""
         cells = self.cells
 
-        def send(asking: pa.Table, places: np.ndarray, candidates: pa.Table, points: PointSet) -> pa.Table:
+        def send(asking: pa.Table, places: np.ndarray, _: pa.Table, points: PointSet) -> pa.Table:
             radius = points.safe_radius(places)
             rows, reached = cells.within_reach(places, radius)
             copies = asking.take(rows).drop_columns(["cell", "share"])
             return copies.append_column("cell", pa.array(reached)).append_column("radius", pa.array(radius[rows]))
 
-        return self._per_cell(queries, send, StructType([*queries.drop("cell").schema]).add("cell", "long").add("radius", "double"))
+        return self._per_cell(queries, send, _extended(queries.drop("cell"), cell=LongType(), radius=DoubleType()))
 
     def _search(self, queries: DataFrame, carried: list[str]) -> DataFrame:
         """The k nearest ``neighbours`` of each query within each cell that it was sent to."""
-        described = [*NEIGHBOUR_KEY, "neighbour_label"]
 
         def search(asking: pa.Table, places: np.ndarray, candidates: pa.Table, points: PointSet) -> pa.Table:
             rows, members, distances = points.nearest(places, asking["radius"].to_numpy())
             answered, starts = np.unique(rows, return_index=True)
-            fields = [distances, *(candidates[name].to_numpy()[members] for name in described)]
-            neighbours = pa.StructArray.from_arrays(fields, ["distance", *described])
+            fields = [distances, *(candidates[name].to_numpy()[members] for name in _NEIGHBOUR)]
+            neighbours = pa.StructArray.from_arrays(fields, ["distance", *_NEIGHBOUR])
             lists = pa.ListArray.from_arrays(np.append(starts, len(rows)).astype(np.int32), neighbours)
             return asking.select(carried).take(answered).append_column("neighbours", lists)
 
-        neighbour = StructType([StructField("distance", DoubleType()), *self.candidates.select(described).schema])
-        schema = StructType([*queries.select(carried).schema]).add("neighbours", ArrayType(neighbour))
-        return self._per_cell(queries, search, schema)
+        neighbour = _extended(queries.select(), distance=DoubleType(), **_types(self.candidates, _NEIGHBOUR))
+        return self._per_cell(queries, search, _extended(queries.select(carried), neighbours=ArrayType(neighbour)))
 
     def _per_cell(self, queries: DataFrame, work: Callable[..., pa.Table], schema: StructType) -> DataFrame:
         """Run ``work`` on the queries of each cell and fold, their coordinates and the candidates open to them.
 
         A cell with many queries is cut into shares, each of which gets a copy of the cell's candidates.
         """
-        features, k, by_key = list(self.features), self.k, [(name, "ascending") for name in NEIGHBOUR_KEY]
-
-        def coordinates(table: pa.Table) -> np.ndarray:
-            return np.column_stack([table[name].to_numpy() for name in features])
+        features, k = self.features, self.k
 
         def per_fold(asking: pa.Table, candidates: pa.Table) -> Iterator[pa.Table]:
             for fold in np.unique(asking["fold"]):
                 own = asking.filter(asking["fold"].to_numpy() == fold)
                 others = candidates.filter(candidates["fold"].to_numpy() != fold)
-                yield work(own, coordinates(own), others, PointSet(coordinates(others), k))
+                yield work(own, coordinates(own, features), others, PointSet(coordinates(others, features), k))
 
         def meet(asking: pa.Table, candidates: pa.Table) -> pa.Table:
-            return pa.concat_tables(per_fold(asking, candidates.sort_by(by_key)))
+            return pa.concat_tables(per_fold(asking, candidates.sort_by(_BY_KEY)))
 
         # At most one row per cell. Cells without queries drop out before the candidates are shuffled.
-        shares = F.broadcast(queries.groupBy("cell").agg(F.ceil(F.count("*") / CELL_POINTS.of(queries)).alias("shares")))
+        share_count = F.ceil(F.count("*") / (2 * CELL_POINTS.of(queries))).alias("shares")
+        shares = F.broadcast(materialize(queries.groupBy("cell").agg(share_count)))
         asking = queries.join(shares, "cell").withColumn("share", F.pmod(F.xxhash64(*IMPRESSION_KEY), "shares"))
-        copies = self.candidates.withColumn("cell", self._cell()).join(shares, "cell")
-        copies = copies.withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
-        groups = (side.drop("shares").groupBy("cell", "share") for side in (asking, copies))
-        return next(groups).cogroup(next(groups)).applyInArrow(meet, schema)
+        placed = self.candidates.withColumn("cell", self._cell()).join(shares, "cell")
+        copies = placed.withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+        return self._by_share(asking).cogroup(self._by_share(copies)).applyInArrow(meet, schema)
+
+    def _by_share(self, side: DataFrame) -> GroupedData:
+        """Cells are few and costly, so they are spread over more tasks than an ordinary shuffle would use."""
+        tasks = min(self.cells.count, 8 * int(side.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        tasks = max(tasks, side.sparkSession.sparkContext.defaultParallelism)
+        return side.drop("shares").repartition(tasks, "cell", "share").groupBy("cell", "share")
+
+
+def _without_surplus_copies(candidates: DataFrame, features: list[str], k: int) -> DataFrame:
+    """No cut can separate identical points. But ties go by key, so only the first k of them can be chosen."""
+    spot = [*features, "fold"]
+    if Grouping.measure(candidates.select(F.xxhash64(*spot).alias("spot")), ["spot"], IDENTICAL_POINTS).bounded:
+        return candidates
+    return materialize(top_rows(candidates, spot, NEIGHBOUR_KEY, k, "copy_no").drop("copy_no"))
 
 
-def _cut_cells(candidates: DataFrame, features: Sequence[str]) -> Boxes:
+def _cut_cells(candidates: DataFrame, features: list[str]) -> Boxes:
     size = max(candidates.count(), 1)
-    busy_cluster = min(2 * candidates.sparkSession.sparkContext.defaultParallelism, size // _MIN_CELL_POINTS)
-    cells = max(math.ceil(size / CELL_POINTS.of(candidates)), busy_cluster)
+    one_per_core = min(candidates.sparkSession.sparkContext.defaultParallelism, size // _MIN_CELL_POINTS)
+    cells = max(math.ceil(size / CELL_POINTS.of(candidates)), one_per_core)
     wanted = min(cells * _SAMPLE_PER_CELL, _MAX_SAMPLE)
-    drawn = candidates.where(F.pmod(F.xxhash64(*NEIGHBOUR_KEY), F.lit(size)) < wanted).select(*features).toArrow()
-    sample = np.column_stack([column.to_numpy() for column in drawn.columns])
-    return Boxes.fit(sample, max(math.ceil(len(sample) / cells), 8))
+    sample = candidates.where(F.pmod(F.xxhash64(*NEIGHBOUR_KEY), F.lit(size)) < wanted).select(features).toArrow()
+    return Boxes.fit(coordinates(sample, features), max(math.ceil(len(sample) / cells), 8))
+
+
+def _types(frame: DataFrame, names: Sequence[str]) -> dict[str, DataType]:
+    return {name: frame.schema[name].dataType for name in names}
+
+
+def _extended(frame: DataFrame, **types: DataType) -> StructType:
+    return StructType([*frame.schema, *(StructField(name, data_type) for name, data_type in types.items())])

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Tasks receive this module's code with the boxes, so executors need not have the package installed.
@@ -17,10 +18,18 @@ _QUERIES_AT_ONCE = 20_000
 _ROUNDING_SLACK = 1e-12
 
 
+def coordinates(table: pa.Table | pa.RecordBatch, features: Sequence[str]) -> np.ndarray:
+    """A matrix with one row per point."""
+    return np.column_stack([table[name].to_numpy() for name in features])
+
+
 @dataclass(frozen=True)
 class Boxes:
-    """A binary tree of axis-parallel cuts. Node ``i`` is a box if ``lower[i]`` is 0, and else has the
-    children ``lower[i]``, for values up to its cut, and ``lower[i] + 1``."""
+    """A binary tree of axis-parallel cuts.
+
+    Node ``i`` is a box if ``lower[i]`` is 0. Otherwise values up to its cut go on to the node ``lower[i]``,
+    and larger ones to ``lower[i] + 1``.
+    """
 
     axis: np.ndarray
     cut: np.ndarray
@@ -39,6 +48,11 @@ class Boxes:
             parts[place] = None
         return cls(*map(np.array, zip(*nodes)))
 
+    @property
+    def count(self) -> int:
+        """The number of boxes."""
+        return (len(self.lower) + 1) // 2
+
     def home(self, points: np.ndarray) -> np.ndarray:
         """The box of each point."""
         rows, boxes = self.within_reach(points, np.zeros(len(points)))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgerank.operators.lookup import LookupTable, look_up
-from lodgerank.operators.ranking import distinct_impressions
+from lodgerank.operators.ranking import distinct_impressions, distinct_whole_rows
 from lodgerank.operators.stacking import stack_logs
 from lodgerank.schema import DESTINATION, HOTEL, IMPRESSION_KEY, IS_TEST, SEARCH
 from lodgerank.session import small_frame
@@ -97,7 +97,7 @@ def overlapping_impressions(log: DataFrame, archive: DataFrame, id_offset: int)
     shifted = archive.withColumns(
         {"archive_srch_id": F.col(SEARCH), SEARCH: F.try_subtract(F.col(SEARCH), F.lit(id_offset))}
     )
-    matches = distinct_impressions(shifted).join(logged, list(IMPRESSION_KEY))
+    matches = distinct_whole_rows(shifted).join(logged, list(IMPRESSION_KEY))
     return matches.withColumn("same_context", context == F.col("logged_context")).drop("logged_context")
 
 

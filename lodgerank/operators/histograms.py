@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgerank.functions.columns import with_column_once
 from lodgerank.operators.summaries import name_columns, present_values
 from lodgerank.session import small_frame
 
@@ -44,12 +45,11 @@ def equal_width_histogram(table: DataFrame, bins: Mapping[str, int]) -> DataFram
 def fixed_range_histogram(rows: DataFrame, value: Column, edges: range, **conditions: Column) -> DataFrame:
     """Per ``bin_start`` in ``edges``, count the rows that meet each condition. The range includes its end."""
     bin_no = f"least(floor((value - {edges.start}) / {edges.step}), {len(edges) - 1})"
-    # Through a generator, the value is computed once rather than again for each comparison.
     counts = (
-        rows.select(F.explode_outer(F.array(value)).alias("value"), *(rule.alias(name) for name, rule in conditions.items()))
+        with_column_once(rows, "value", value)
         .where(F.col("value").between(edges.start, edges.stop))
         .groupBy(F.expr(f"int({edges.start} + {bin_no} * {edges.step}) AS bin_start"))
-        .agg(*(F.count_if(name).alias(name) for name in conditions))
+        .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
     )
     starts = small_frame(rows.sparkSession, [(start,) for start in edges], "bin_start int")
     return starts.join(F.broadcast(counts), "bin_start", "left").fillna(0)

@@ -7,21 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgerank.functions.columns import columns_except
 from lodgerank.functions.missing import normalize_missing
-from lodgerank.operators.groups import top_rows
-from lodgerank.operators.ranking import distinct_impressions
+from lodgerank.operators.ranking import distinct_whole_rows
 from lodgerank.schema import IMPRESSION_KEY
 from lodgerank.sources.scratch import materialize
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Each key's row with the highest ``version``."""
-    return top_rows(rows, keys, [F.desc(version)], 1, "_place").drop("_place")
+    latest = F.expr(f"max_by(struct({', '.join(columns_except(rows, keys))}), {version}) AS latest")
+    return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*")
 
 
 def as_merge_target(log: DataFrame) -> DataFrame:
     """A log to which no delivery has been applied yet."""
-    rows = normalize_missing(distinct_impressions(log))
+    rows = normalize_missing(distinct_whole_rows(log))
     return rows.selectExpr("*", "bigint(NULL) AS line_id", "'kept' AS merge_action")
 
 

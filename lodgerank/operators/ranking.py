@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgerank.functions.columns import pack, unpack
 from lodgerank.limits import SEARCH_ROWS
 from lodgerank.operators.groups import Grouping, Order, top_rows
 from lodgerank.schema import HOTEL, IS_TEST, POSITION, SEARCH
@@ -29,6 +30,12 @@ def distinct_impressions(log: DataFrame, searches: Grouping | None = None) -> Da
     return (searches or Grouping(search_keys(log))).distinct(log, HOTEL)
 
 
+def distinct_whole_rows(log: DataFrame) -> DataFrame:
+    """``distinct_impressions`` for jobs that keep all columns: twice as fast, but no column can be pruned."""
+    keys = [*search_keys(log), HOTEL]
+    return unpack(pack(log, keys).dropDuplicates(keys)).selectExpr(*log.columns)
+
+
 def best_first(score: Column | str = "score") -> Order:
     """The order of a ranking: highest score first, ties by hotel id."""
     return (F.desc(score), HOTEL)

@@ -11,7 +11,7 @@ from lodgerank.functions.labels import target_class
 from lodgerank.functions.missing import normalize_missing
 from lodgerank.operators import splits
 from lodgerank.operators.groups import Grouping
-from lodgerank.operators.ranking import distinct_impressions
+from lodgerank.operators.ranking import distinct_whole_rows
 from lodgerank.schema import HOTEL, IMPRESSION_KEY, SEARCH
 from lodgerank.session import concurrently
 from lodgerank.sources import tables
@@ -29,7 +29,7 @@ def search_split(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     log = tables.read_labelled(spark, data_dir)
     rules = {"three_way": splits.THREE_WAY, "two_way": splits.TWO_WAY, "pointwise": splits.POINTWISE}
     sets = dict(zip(rules, concurrently(spark, *(partial(rule.fit, log) for rule in rules.values()))))
-    assigned = distinct_impressions(log).withColumn("three_way", sets["three_way"])
+    assigned = distinct_whole_rows(log).withColumn("three_way", sets["three_way"])
     stored = Outputs.of(spark, "search_split", out_dir)["impressions"].write(assigned, "three_way")
     return stored.groupBy(SEARCH).agg(F.count("*").alias("impressions")).withColumns(sets)
 
@@ -39,7 +39,7 @@ def query_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Writes ``impressions``, ordered by search and hotel, with no search divided between files.
     """
-    impressions = distinct_impressions(tables.read_labelled(spark, data_dir))
+    impressions = distinct_whole_rows(tables.read_labelled(spark, data_dir))
     ordered = impressions.repartitionByRange(SEARCH).sortWithinPartitions(*IMPRESSION_KEY)
     output = Outputs.of(spark, "query_groups", out_dir)["impressions"]
     output.publish(ordered.write.format("parquet").option("maxRecordsPerFile", 0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodgerank.models.knn import GRID, KnnModel, Setting, best_setting, cross_validation_scores
+from lodgerank.models.knn import KnnModel, Setting, best_setting, cross_validation_scores
 from lodgerank.models.neighbours import NEIGHBOUR_KEY
 from lodgerank.operators.metrics import average_precision, precision_recall
 from lodgerank.operators.ranking import top_hotels
@@ -20,14 +20,12 @@ NEIGHBOURS = 5
 # Predicted relevance from which an impression counts as a predicted booking.
 BOOKING_THRESHOLDS = (0.5, 1.0, 2.0)
 
-_LARGEST_K = max(setting.k for setting in GRID)
-
 
 def knn_predictions(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """Predict each requested impression's relevance from its nearest labelled ones, plainly and by distance."""
-    model = KnnModel.fit(tables.read_labelled(spark, data_dir), k)
+    model = KnnModel.fit(tables.read_labelled(spark, data_dir))
     return (
-        model.neighbours(tables.read_table(spark, data_dir, tables.REQUESTS))
+        model.neighbours(tables.read_table(spark, data_dir, tables.REQUESTS), k)
         .groupBy(*IMPRESSION_KEY)
         .agg(
             Setting(k, "uniform").prediction().alias("uniform_prediction"),
@@ -40,16 +38,16 @@ def knn_predictions(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) ->
 
 def unlabelled_neighbours(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """List the nearest labelled impressions of every unlabelled one, with their mean relevance as prediction."""
-    model = KnnModel.fit(tables.read_labelled(spark, data_dir), k)
+    model = KnnModel.fit(tables.read_labelled(spark, data_dir))
     prediction = F.avg("neighbour_label").over(Window.partitionBy(*IMPRESSION_KEY))
-    return model.neighbours(tables.read_unlabelled(spark, data_dir)).select(
+    return model.neighbours(tables.read_unlabelled(spark, data_dir), k).select(
         *IMPRESSION_KEY, "neighbour_no", *NEIGHBOUR_KEY, "distance", prediction.alias("prediction")
     )
 
 
 def knn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the number of neighbours and their weighting by five-fold cross-validation over whole searches."""
-    model = KnnModel.fit(tables.read_labelled(spark, data_dir), _LARGEST_K)
+    model = KnnModel.fit(tables.read_labelled(spark, data_dir))
     return _score_table(spark, cross_validation_scores(model.held_out_predictions()))
 
 
@@ -59,12 +57,8 @@ def knn_tuned_recommendations(spark: SparkSession, data_dir: str, out_dir: str |
     Reports ``cross_validation``, and the best setting's held-out ``precision_recall`` and ``average_precision``.
     """
     outputs = Outputs.of(spark, "knn_tuned_recommendations", out_dir)
-    model = KnnModel.fit(tables.read_labelled(spark, data_dir), _LARGEST_K)
-    held_out, neighbours = concurrently(
-        spark,
-        lambda: materialize(model.held_out_predictions()),
-        lambda: model.neighbours(tables.read_table(spark, data_dir, tables.REQUESTS)),
-    )
+    model = KnnModel.fit(tables.read_labelled(spark, data_dir))
+    held_out = materialize(model.held_out_predictions())
     scores = cross_validation_scores(held_out)
     best = best_setting(scores)
     concurrently(
@@ -73,6 +67,7 @@ def knn_tuned_recommendations(spark: SparkSession, data_dir: str, out_dir: str |
         lambda: outputs.report("precision_recall", precision_recall(held_out, BOOKING, best.column, BOOKING_THRESHOLDS)),
         lambda: outputs.report("average_precision", average_precision(held_out, {"booking": BOOKING}, best.column)),
     )
+    neighbours = model.neighbours(tables.read_table(spark, data_dir, tables.REQUESTS), best.k)
     predicted = neighbours.groupBy(*IMPRESSION_KEY).agg(best.prediction().alias("prediction"))
     # Rounding keeps the last bits of a weighted mean from deciding between equal predictions.
     return top_hotels(predicted, F.round("prediction", 9)).selectExpr(

@@ -1,7 +1,7 @@
 """Turning raw lines of CSV deliveries into typed impressions.
 
 Every line is skipped (empty, or a header), rejected with a reason, or accepted. The rules are stricter
-than Spark's casts, which would trim blanks and take ``Infinity``, ``1d`` or a bare year, so that a
+than Spark's CSV reader, which would trim blanks and take ``Infinity``, ``1d`` or a bare year, so that a
 damaged line is set aside rather than loaded with a guessed value.
 """
 
@@ -11,22 +11,22 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
+from lodgerank.functions.columns import with_column_once
 from lodgerank.operators.groups import Grouping
-from lodgerank.schema import DELIVERED_LINES, HOTEL, IS_TEST, LABELLED_LOG, OUTCOME_COLUMNS, SEARCH, UNLABELLED_LOG
+from lodgerank.schema import DELIVERED_LINES, IMPRESSION_KEY, IS_TEST, LABELLED_LOG, POSITION, SEARCH, UNLABELLED_LOG
 
 # The ways in which the site writes a missing value.
-_MISSING = ("", "NULL", "NaN")
+_MISSING = ("NULL", "NaN", "")
 
-_INTEGER = "-?[0-9]+"
 _TIMESTAMP = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 # How a value of each type is spelled. It must also survive a cast, which checks its range.
 _SPELLING = {
-    "int": _INTEGER,
-    "bigint": _INTEGER,
-    "double": _INTEGER + "(?:[.][0-9]+)?(?:[eE][-+]?[0-9]+)?",
+    "int": "-?[0-9]+",
+    "bigint": "-?[0-9]+",
+    "double": "-?[0-9]+(?:[.][0-9]+)?(?:[eE][-+]?[0-9]+)?",
     "timestamp_ntz": _TIMESTAMP,
 }
 
@@ -55,90 +55,76 @@ def read_delivered_files(spark: SparkSession, path: str, labelled: bool, after_l
 
 
 def inspect_lines(lines: DataFrame) -> DataFrame:
-    """Drop empty lines and headers, and add ``fields``, ``reason`` and ``bad_column`` to the rest.
-
-    ``reason`` is null for a good line, else the first that applies of ``field_count``, ``bad_value``
-    and ``missing_key``.
-    """
-    text = F.regexp_replace("raw_line", r"\r\z", "")
+    """Drop empty lines and headers, and give the rest a ``fault``, which is null for a good line."""
     content = lines.where(~F.col("raw_line").isin("", "\r") & ~F.col("raw_line").startswith(f"{SEARCH},"))
-    is_plain = _by_layout(lambda layout: text.rlike(_plain_line_pattern(layout)))
-    split = _with_columns_once(content, fields=F.split(text, ","), is_plain=is_plain)
-
-    right_count = F.size("fields") == _by_layout(lambda layout: F.lit(len(layout)))
-    real_date = _field("date_time").try_cast("timestamp_ntz").isNotNull()
-    needs_check = right_count & ~(F.col("is_plain") & real_date)
-    checked = _with_columns_once(split, misfit=F.when(needs_check, _first_misfit()))
-
-    missing_key = F.coalesce(
-        *(F.when(_field(key).isin(*_MISSING), key) for key in (SEARCH, HOTEL))
-    )
-    reason = (
-        F.when(~right_count, "field_count")
-        .when(F.col("misfit").isNotNull(), "bad_value")
-        .when(missing_key.isNotNull(), "missing_key")
-    )
-    bad_column = F.when(right_count, F.coalesce("misfit", missing_key))
-    return checked.withColumns({"reason": reason, "bad_column": bad_column}).drop("is_plain", "misfit")
+    text = _text()
+    search_time = F.substring_index(F.substring_index(text, ",", LABELLED_LOG.names.index("date_time") + 1), ",", -1)
+    plainly_spelled = _by_layout(lambda layout: text.rlike(_plain_line_pattern(layout)))
+    plainly_good = plainly_spelled & search_time.try_cast("timestamp_ntz").isNotNull()
+    return with_column_once(content, "fault", F.when(~plainly_good, _fault(F.split(text, ","))))
 
 
 def accepted_rows(inspected: DataFrame) -> DataFrame:
     """``line_id``, ``is_test`` and the typed labelled columns of every good line."""
-    padded = F.col("fields")
-    for name in OUTCOME_COLUMNS:
-        padded = F.array_insert(padded, LABELLED_LOG.names.index(name) + 1, "")
-    line = F.array_join(F.when(F.col(IS_TEST), padded).otherwise(F.col("fields")), ",")
+    line = F.when(F.col(IS_TEST), _with_empty_outcomes(_text())).otherwise(_text())
     typed = F.from_csv(F.replace(line, F.lit("NaN")), LABELLED_LOG.toDDL(), {"nullValue": "NULL", "mode": "FAILFAST"})
-    return inspected.where(F.col("reason").isNull()).select("line_id", IS_TEST, F.inline_outer(F.array(typed)))
+    return with_column_once(inspected.where("fault IS NULL"), "typed", typed).select("line_id", IS_TEST, "typed.*")
 
 
 def rejected_lines(inspected: DataFrame) -> DataFrame:
-    """Every bad line as it arrived, with its place in the delivery and what is wrong with it."""
-    fields_found = F.size("fields").alias("fields_found")
-    return inspected.where(F.col("reason").isNotNull()).select(
-        "line_id", "file_name", "line_no", "reason", fields_found, "bad_column", "raw_line"
-    )
+    """Every bad line as it arrived, with its place in the delivery and what is wrong with it.
+
+    ``reason`` is the first that applies of ``field_count``, ``bad_value`` and ``missing_key``.
+    """
+    return inspected.where("fault IS NOT NULL").select("line_id", "file_name", "line_no", "fault.*", "raw_line")
 
 
-def _with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a generator, so that later filters reuse them instead of recomputing them."""
-    record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select("*", F.inline_outer(F.array(record)))
+def _text() -> Column:
+    return F.expr(r"if(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line)")
 
 
 def _by_layout(build: Callable[[StructType], Column]) -> Column:
     return F.when(F.col(IS_TEST), build(UNLABELLED_LOG)).otherwise(build(LABELLED_LOG))
 
 
-def _type_name(field: StructField) -> str:
-    return field.dataType.simpleString()
-
-
-def _field(name: str) -> Column:
-    return F.get("fields", _by_layout(lambda layout: F.lit(layout.names.index(name))))
+def _with_empty_outcomes(unlabelled: Column) -> Column:
+    """The line in the labelled layout, which has the position in its middle and the other outcomes at its end."""
+    before = LABELLED_LOG.names.index(POSITION)
+    head, tail = (F.substring_index(unlabelled, ",", count) for count in (before, before - len(UNLABELLED_LOG)))
+    return F.concat(head, F.lit(",,"), tail, F.lit("," * (len(LABELLED_LOG) - len(UNLABELLED_LOG) - 1)))
 
 
 def _plain_line_pattern(layout: StructType) -> str:
-    fields = (f"(?:{_PLAIN_SPELLING[_type_name(field)]}|{'|'.join(_MISSING)})" for field in layout)
-    return rf"\A{','.join(fields)}\z"
+    spellings = (
+        (_PLAIN_SPELLING[field.dataType.simpleString()], *(() if field.name in IMPRESSION_KEY else _MISSING))
+        for field in layout
+    )
+    return r"\A" + ",".join(f"(?:{'|'.join(options)})" for options in spellings) + r"\z"
+
 
+def _fault(fields: Column) -> Column:
+    names = F.split(_by_layout(lambda layout: F.lit(",".join(layout.names))), ",")
+    types = F.split(_by_layout(lambda layout: F.lit(",".join(field.dataType.simpleString() for field in layout))), ",")
 
-def _first_misfit() -> Column:
-    """The name of the leftmost column whose text is neither missing nor a value of its type."""
+    def leftmost(flags: Column) -> Column:
+        return F.get(names, (F.array_position(flags, True) - 1).cast("int"))
 
-    def names(layout: StructType) -> Column:
-        return F.split(F.lit(",".join(layout.names)), ",")
+    def fault(reason: str, column: Column) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.size(fields).alias("fields_found"), column.alias("bad_column"))
 
-    def types(layout: StructType) -> Column:
-        return F.split(F.lit(",".join(map(_type_name, layout))), ",")
+    misfit = leftmost(F.zip_with(fields, types, lambda text, type_name: ~_fits(text, type_name)))
+    empty_key = leftmost(F.zip_with(fields, names, lambda text, name: name.isin(*IMPRESSION_KEY) & text.isin(*_MISSING)))
+    return (
+        F.when(F.size(fields) != F.size(names), fault("field_count", F.lit(None).cast("string")))
+        .when(misfit.isNotNull(), fault("bad_value", misfit))
+        .when(empty_key.isNotNull(), fault("missing_key", empty_key))
+    )
 
-    def fits(text: Column, type_name: Column) -> Column:
-        verdict = F.when(text.isin(*_MISSING), True)
-        for candidate, spelling in _SPELLING.items():
-            value = text.try_cast(candidate)
-            in_range = F.abs(value) < float("inf") if candidate == "double" else value.isNotNull()
-            verdict = verdict.when(type_name == candidate, text.rlike(rf"\A{spelling}\z") & in_range)
-        return verdict
 
-    place = F.array_position(F.zip_with("fields", _by_layout(types), fits), False)
-    return F.get(_by_layout(names), (place - 1).cast("int"))
+def _fits(text: Column, type_name: Column) -> Column:
+    verdict = F.when(text.isin(*_MISSING), True)
+    for candidate, spelling in _SPELLING.items():
+        value = text.try_cast(candidate)
+        in_range = F.abs(value) < float("inf") if candidate == "double" else value.isNotNull()
+        verdict = verdict.when(type_name == candidate, text.rlike(rf"\A{spelling}\z") & in_range)
+    return verdict

@@ -59,7 +59,9 @@ def small_limits(spark: SparkSession) -> Iterator[None]:
         limits.SEARCH_ROWS.key: "8",
         limits.GROUP_ROWS.key: "8",
         limits.BROADCAST_CELLS.key: "4",
-        limits.CELL_POINTS.key: "25",
+        limits.CELL_POINTS.key: "60",
+        limits.IDENTICAL_POINTS.key: "4",
+        limits.BROADCAST_QUERIES.key: "4",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     for key, value in settings.items():

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from lodgerank.models.knn import GRID, KnnModel, Setting
-from lodgerank.models.neighbours import NeighbourIndex
+from lodgerank.models.neighbours import nearest_neighbours
 from lodgerank.models.scaling import Scaler
 from lodgerank.models.space import PointSet
 from lodgerank.plans import neighbours
@@ -69,7 +69,7 @@ def test_search_within_a_task(size, shape):
     np.testing.assert_array_equal(distances, expected.ravel())
 
 
-@pytest.mark.usefixtures("small_limits")
+@pytest.mark.usefixtures("either_plan")
 @pytest.mark.parametrize("size", [2, 900])
 def test_join_is_exact_when_a_third_of_the_points_coincide(spark, size):
     rng = np.random.default_rng(size)
@@ -79,8 +79,8 @@ def test_join_is_exact_when_a_third_of_the_points_coincide(spark, size):
         rows = pd.DataFrame(coordinates, columns=list("xyz")).assign(srch_id=1, prop_id=range(len(coordinates)))
         return spark.createDataFrame(pa.Table.from_pandas(rows))
 
-    index = NeighbourIndex.build(table(points).selectExpr("*", "0 AS label", "0 AS fold"), list("xyz"), 4)
-    found = ordered(index.nearest(table(queries)), "prop_id", "neighbour_no")
+    candidates = table(points).selectExpr("*", "0 AS label", "0 AS fold")
+    found = ordered(nearest_neighbours(table(queries), candidates, list("xyz"), 4), "prop_id", "neighbour_no")
     np.testing.assert_array_equal(found.neighbour_prop_id, exhaustive(queries, points, 4)[0].ravel())
 
 
@@ -122,5 +122,5 @@ def test_tuned_recommendations(spark, data_dir, space, tmp_path):
 
 
 def test_a_scaler_survives_its_table(spark, awkward_dir):
-    scaler = KnnModel.fit(tables.read_labelled(spark, awkward_dir), 1).scaler
+    scaler = KnnModel.fit(tables.read_labelled(spark, awkward_dir)).scaler
     assert Scaler.load(scaler.to_frame(spark)) == scaler
