@@ -102,7 +102,7 @@ class _CellJoin:
         def send(asking: pa.Table, places: np.ndarray, _: pa.Table, points: PointSet) -> pa.Table:
             radius = points.safe_radius(places)
             rows, reached = cells.within_reach(places, radius)
-            copies = asking.take(rows).drop_columns(["cell", "share"])
+            copies = asking.take(rows).drop_columns(["piece", "task"])
             return copies.append_column("cell", pa.array(reached)).append_column("radius", pa.array(radius[rows]))
 
         return self._per_cell(queries, send, _extended(queries.drop("cell"), cell=LongType(), radius=DoubleType()))
@@ -143,13 +143,16 @@ class _CellJoin:
         asking = queries.join(shares, "cell").withColumn("share", F.pmod(F.xxhash64(*IMPRESSION_KEY), "shares"))
         placed = self.candidates.withColumn("cell", self._cell()).join(shares, "cell")
         copies = placed.withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
-        return self._by_share(asking).cogroup(self._by_share(copies)).applyInArrow(meet, schema)
-
-    def _by_share(self, side: DataFrame) -> GroupedData:
-        """Cells are few and costly, so they are spread over more tasks than an ordinary shuffle would use."""
-        tasks = min(self.cells.count, 8 * int(side.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        tasks = max(tasks, side.sparkSession.sparkContext.defaultParallelism)
-        return side.drop("shares").repartition(tasks, "cell", "share").groupBy("cell", "share")
+        return self._dealt(asking).cogroup(self._dealt(copies)).applyInArrow(meet, schema)
+
+    def _dealt(self, side: DataFrame) -> GroupedData:
+        """Deal the shares of the cells out to the tasks in turn. They are too few for a hash to spread evenly."""
+        tasks = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        piece = F.expr(f"cell + share * {self.cells.count * tasks + 1}L")
+        # Renaming gives the columns new identities, which Spark needs if both sides come from one table.
+        numbered = side.toDF(*side.columns).withColumn("piece", piece).drop("cell", "share", "shares")
+        placed = numbered.withColumn("task", F.expr(f"int(piece % {tasks})"))
+        return placed.repartitionById(tasks, "task").groupBy("task", "piece")
 
 
 def _without_surplus_copies(candidates: DataFrame, features: list[str], k: int) -> DataFrame:

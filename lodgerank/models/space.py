@@ -28,7 +28,7 @@ class Boxes:
     """A binary tree of axis-parallel cuts.
 
     Node ``i`` is a box if ``lower[i]`` is 0. Otherwise values up to its cut go on to the node ``lower[i]``,
-    and larger ones to ``lower[i] + 1``.
+    and larger ones to ``lower[i] + 1``. The boxes are numbered from 0.
     """
 
     axis: np.ndarray
@@ -69,7 +69,8 @@ class Boxes:
             low, high = beyond <= reach, beyond > -reach
             rows = np.concatenate([rows[low], rows[high]])
             nodes = np.concatenate([self.lower[nodes[low]], self.lower[nodes[high]] + 1])
-        return tuple(map(np.concatenate, zip(*found)))
+        rows, nodes = map(np.concatenate, zip(*found))
+        return rows, (np.cumsum(self.lower == 0) - 1)[nodes]
 
 
 class PointSet:

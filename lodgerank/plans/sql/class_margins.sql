@@ -15,5 +15,5 @@ WITH RECURSIVE cells AS (
     FROM walk JOIN nodes USING (class_no, tree_no, node_no) JOIN cells USING (search, hotel, feature)
 )
 SELECT search AS srch_id, hotel AS prop_id, class_no, sum(leaf_value) AS score,
-       list(leaf_value ORDER BY tree_no) AS steps
+       [step[2] FOR step IN list_sort(list([tree_no, leaf_value]))] AS steps
 FROM walk JOIN nodes USING (class_no, tree_no, node_no) WHERE is_leaf GROUP BY ALL

@@ -1,53 +1,49 @@
-"""Backfills: each job replays a stored table, in several batches, through one of the streaming monitors.
+"""Backfills: each job streams a stored table, in several batches, through one of the streaming monitors.
 
 Given the same ``out_dir`` again, a job resumes from its checkpoint.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgerank.models.ensemble import Ensemble
+from lodgerank.plans.scoring import saved_ranker
 from lodgerank.schema import BOOKING, CLICK, DESTINATION, IMPRESSION_KEY, MODE, POSITION
 from lodgerank.sources import tables
 from lodgerank.sources.outputs import Outputs
 from lodgerank.streaming import monitors
-from lodgerank.streaming.runner import replay
+from lodgerank.streaming.runner import backfill
 
 
 def stream_ingest_impressions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a typed impression table up to date from raw CSV lines as they arrive."""
-    outputs = Outputs.of(spark, "stream_ingest_impressions", out_dir)
     lines = tables.read_table(spark, data_dir, tables.DELIVERED_LINES)
-    return monitors.ingest_deliveries(replay(lines, outputs["inbox"]), outputs)
+    return backfill(lines, monitors.ingest_deliveries, Outputs.of(spark, "stream_ingest_impressions", out_dir))
 
 
 def stream_daily_position_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep click and booking rates per day, display mode and position current, however late a row is."""
-    outputs = Outputs.of(spark, "stream_daily_position_rates", out_dir)
     log = tables.read_labelled(spark, data_dir).select("date_time", MODE, POSITION, CLICK, BOOKING)
-    return monitors.daily_position_rates(replay(log, outputs["inbox"]), outputs)
+    return backfill(log, monitors.daily_position_rates, Outputs.of(spark, "stream_daily_position_rates", out_dir))
 
 
 def stream_position_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each hotel-destination pair's position history current without rereading the log."""
-    outputs = Outputs.of(spark, "stream_position_history", out_dir)
     log = tables.read_labelled(spark, data_dir).select(*IMPRESSION_KEY, DESTINATION, MODE, POSITION)
-    return monitors.pair_position_history(replay(log, outputs["inbox"]), outputs)
+    return backfill(log, monitors.pair_position_history, Outputs.of(spark, "stream_position_history", out_dir))
 
 
 def stream_search_ndcg(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble searches from arriving impressions and keep their outcome and displayed-order NDCG@5 current."""
-    outputs = Outputs.of(spark, "stream_search_ndcg", out_dir)
     log = tables.read_labelled(spark, data_dir).select(*IMPRESSION_KEY, POSITION, CLICK, BOOKING)
-    return monitors.search_quality(replay(log, outputs["inbox"]), outputs)
+    return backfill(log, monitors.search_quality, Outputs.of(spark, "stream_search_ndcg", out_dir))
 
 
 def stream_top_hotels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score arriving unlabelled impressions with the saved ranker and keep each search's five best hotels."""
-    outputs = Outputs.of(spark, "stream_top_hotels", out_dir)
-    ranker = Ensemble.load(tables.read_table(spark, data_dir, tables.RANKER))
-    log = tables.read_unlabelled(spark, data_dir)
-    ranker.check_features(log)
-    needed = log.selectExpr(*dict.fromkeys((*IMPRESSION_KEY, *ranker.features)))
-    return monitors.recommendations(replay(needed, outputs["inbox"]), ranker, outputs)
+    ranker, log = saved_ranker(spark, data_dir), tables.read_unlabelled(spark, data_dir)
+    needed = log.selectExpr(*(name for name in log.columns if name in (*IMPRESSION_KEY, *ranker.features)))
+    monitor = partial(monitors.recommendations, ranker=ranker)
+    return backfill(needed, monitor, Outputs.of(spark, "stream_top_hotels", out_dir))

@@ -1,8 +1,7 @@
 """Tables kept current from a stream of impressions or delivered lines.
 
-Each function works off whatever has arrived, stores its table and checkpoint in ``outputs`` and returns
-the table. Called again with the same folder it takes up only what is new. There are no watermarks: rows
-arrive weeks late and must still count.
+Each function works off whatever has arrived and returns its stored table. Called again with a runner on the
+same folder, it takes up only what is new. There are no watermarks: rows arrive weeks late and still count.
 """
 
 from __future__ import annotations
@@ -21,16 +20,14 @@ from lodgerank.operators.rates import COUNTS, rates_by
 from lodgerank.schema import BOOKING, CLICK, HOTEL, IMPRESSION_KEY, IS_TEST, LABELLED_LOG, MODE, PAIR_KEY, POSITION, SEARCH
 from lodgerank.session import cached
 from lodgerank.sources.deliveries import accepted_rows, inspect_lines, rejected_lines
-from lodgerank.sources.outputs import Outputs
-from lodgerank.streaming.keyed_table import KeyedTable
-from lodgerank.streaming.runner import run_stream
+from lodgerank.streaming.runner import StreamRunner
 
 
-def ingest_deliveries(lines: DataFrame, outputs: Outputs) -> DataFrame:
+def ingest_deliveries(lines: DataFrame, runner: StreamRunner) -> DataFrame:
     """Keep each impression as its latest line gives it, count its ``versions``, and quarantine bad lines."""
     keys = (IS_TEST, *IMPRESSION_KEY)
-    impressions = KeyedTable(outputs.folder / "impressions", keys)
-    quarantine = KeyedTable(outputs.folder / "quarantine", ("line_id",))
+    impressions = runner.table("impressions", *keys)
+    quarantine = runner.table("quarantine", "line_id")
     content = [name for name in (*LABELLED_LOG.names, "line_id") if name not in keys]
 
     def latest_version(rows: DataFrame) -> DataFrame:
@@ -43,20 +40,20 @@ def ingest_deliveries(lines: DataFrame, outputs: Outputs) -> DataFrame:
             arrived = accepted_rows(inspected).withColumn("versions", F.lit(1))
             impressions.merge(latest_version(arrived), batch_id, latest_version)
 
-    run_stream(inspect_lines(lines), outputs, write_batch)
+    runner.run(inspect_lines(lines), write_batch)
     return impressions.read().selectExpr(IS_TEST, *LABELLED_LOG.names, "line_id", "versions")
 
 
-def daily_position_rates(impressions: DataFrame, outputs: Outputs) -> DataFrame:
+def daily_position_rates(impressions: DataFrame, runner: StreamRunner) -> DataFrame:
     """Keep click and booking rates per search date, display mode and position."""
-    rates = KeyedTable(outputs.folder / "daily_position_rates", ("search_date", MODE, POSITION))
-    run_stream(rates_by(impressions, search_date().alias("search_date"), MODE, POSITION), outputs, rates.upsert)
+    rates = runner.table("daily_position_rates", "search_date", MODE, POSITION)
+    runner.run(rates_by(impressions, search_date().alias("search_date"), MODE, POSITION), rates.upsert)
     return rates.read()
 
 
-def pair_position_history(impressions: DataFrame, outputs: Outputs) -> DataFrame:
+def pair_position_history(impressions: DataFrame, runner: StreamRunner) -> DataFrame:
     """Keep the count, mean and spread of each hotel-destination pair's positions under the site's ranking."""
-    history = KeyedTable(outputs.folder / "pair_history", PAIR_KEY)
+    history = runner.table("pair_history", *PAIR_KEY)
     changed = (
         distinct_impressions(impressions.where(F.col(MODE) == 0))
         .groupBy(*PAIR_KEY)
@@ -67,17 +64,17 @@ def pair_position_history(impressions: DataFrame, outputs: Outputs) -> DataFrame
             F.stddev_samp(POSITION).alias("std_position"),
         )
     )
-    run_stream(changed, outputs, history.upsert)
+    runner.run(changed, history.upsert)
     return history.read()
 
 
-def search_quality(impressions: DataFrame, outputs: Outputs) -> DataFrame:
+def search_quality(impressions: DataFrame, runner: StreamRunner) -> DataFrame:
     """Keep each search's outcome counts and the NDCG@5 of its displayed order.
 
     A stored search is a few counts and its first five hotels, however long it is. That is enough to
     revise it when more of it arrives.
     """
-    searches = KeyedTable(outputs.folder / "searches", (SEARCH,))
+    searches = runner.table("searches", SEARCH)
     grades = {grade: f"reaching_{grade}" for grade in RELEVANCE_GRADES}
 
     def summarise(arrived: DataFrame) -> DataFrame:
@@ -97,18 +94,18 @@ def search_quality(impressions: DataFrame, outputs: Outputs) -> DataFrame:
         with cached(arrived):
             searches.merge(summarise(arrived), batch_id, combine)
 
-    run_stream(distinct_impressions(impressions), outputs, write_batch)
+    runner.run(distinct_impressions(impressions), write_batch)
     return searches.read().select(SEARCH, *COUNTS, "ndcg")
 
 
-def recommendations(impressions: DataFrame, ranker: Ensemble, outputs: Outputs) -> DataFrame:
+def recommendations(impressions: DataFrame, runner: StreamRunner, ranker: Ensemble) -> DataFrame:
     """Keep each search's five best hotels by the ranker's score.
 
     The best five of the stored and the new ones are the best five overall, and a repeated row changes
     nothing, so this needs no state besides the table.
     """
     ranker.check_features(impressions)
-    best = KeyedTable(outputs.folder / "recommendations", (SEARCH,))
+    best = runner.table("recommendations", SEARCH)
 
     def combine(parts: DataFrame) -> DataFrame:
         hotels = "sort_array(array_distinct(flatten(collect_list(hotels))))"
@@ -119,6 +116,6 @@ def recommendations(impressions: DataFrame, ranker: Ensemble, outputs: Outputs)
         leading = top_hotels(distinct_impressions(ranker.score(arrived).select(*IMPRESSION_KEY, "score")))
         best.merge(leading.groupBy(SEARCH).agg(hotels), batch_id, combine)
 
-    run_stream(impressions, outputs, write_batch)
+    runner.run(impressions, write_batch)
     listed = best.read().select(SEARCH, F.posexplode("hotels"))
     return listed.selectExpr(SEARCH, "pos + 1 AS rank_no", f"col.{HOTEL}", "col.score")

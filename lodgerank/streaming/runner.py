@@ -1,19 +1,24 @@
-"""Feeding a stream from a stored table, and running one against a checkpoint."""
+"""Running a stream against a checkpoint, and feeding one from a stored table."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgerank.sources.outputs import Output, Outputs
+from lodgerank.sources.outputs import Outputs
+from lodgerank.streaming.keyed_table import KeyedTable
 
-REPLAY_BATCHES = 3
+BACKFILL_BATCHES = 3
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROWS_PER_PARTITION = 100_000
 
 # No row is ever too late, so state never expires. RocksDB keeps it on disk rather than in the heap.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -22,46 +27,66 @@ _STATE_SETTINGS = {
 }
 
 
-def replay(table: DataFrame, inbox: Output, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stream that delivers the table's rows in several batches, as a backfill does.
+@dataclass(frozen=True)
+class StreamRunner:
+    """Where a stream keeps its tables and its checkpoint, and into how many partitions its state is cut."""
+
+    outputs: Outputs
+    partitions: int | None = None
+
+    def table(self, name: str, *keys: str) -> KeyedTable:
+        """One of the stream's stored tables."""
+        return KeyedTable(self.outputs.folder / name, keys)
+
+    def run(self, changes: DataFrame, write_batch: Callable[[DataFrame, int], None]) -> None:
+        """Pass everything that has arrived since the last run to ``write_batch``, batch by batch, and return."""
+        spark = changes.sparkSession
+        settings = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        if self.partitions:
+            settings[_PARTITIONS] = str(self.partitions)
+        with _settings(spark, settings):
+            query = (
+                changes.writeStream.outputMode("update")
+                .foreachBatch(write_batch)
+                .option("checkpointLocation", (self.outputs.folder / "checkpoint").path)
+                .trigger(availableNow=True)
+                .start()
+            )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
 
-    The rows are laid out once as files in ``inbox``; a restarted job finds the same files there.
+Monitor = Callable[[DataFrame, StreamRunner], DataFrame]
+
+
+def backfill(table: DataFrame, monitor: Monitor, outputs: Outputs, batches: int = BACKFILL_BATCHES) -> DataFrame:
+    """Stream all rows of a stored table through a monitor, in several batches.
+
+    The rows are laid out once as files in ``inbox``, where a restarted job finds the same ones.
     """
-    path = inbox.current_path()
-    if path is None:
-        rows_per_file = math.ceil(table.count() / batches)
-        path = inbox.publish(table.write.format("parquet").option("maxRecordsPerFile", rows_per_file))
-    spark = table.sparkSession
+    spark, size, inbox = table.sparkSession, table.count(), outputs["inbox"]
+    writer = table.write.format("parquet").option("maxRecordsPerFile", math.ceil(size / batches))
+    path = inbox.current_path() or inbox.publish(writer)
     files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
-
-
-def run_stream(changes: DataFrame, outputs: Outputs, write_batch: Callable[[DataFrame, int], None]) -> None:
-    """Pass everything that has arrived since the last run to ``write_batch``, batch by batch, and return."""
-    spark = changes.sparkSession
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _defaults(spark, _STATE_SETTINGS | partitions):
-        query = (
-            changes.writeStream.outputMode("update")
-            .foreachBatch(write_batch)
-            .option("checkpointLocation", (outputs.folder / "checkpoint").path)
-            .trigger(availableNow=True)
-            .start()
-        )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches))
+    # Adaptive execution cannot merge the partitions of a stream's state, and each costs a commit per batch.
+    partitions = min(int(spark.conf.get(_PARTITIONS)), 2 + size // _ROWS_PER_PARTITION)
+    return monitor(stream.parquet(path), StreamRunner(outputs, partitions))
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the moment in which a starting query copies them."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

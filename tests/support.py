@@ -16,7 +16,7 @@ from lodgerank.sources import tables
 
 def expected_table(sql: str, data_dir: str | Path) -> pa.Table:
     """The result of DuckDB SQL over the input tables in ``data_dir``."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as database:
         for name in tables.SCHEMAS:
             path = Path(tables.table_path(data_dir, name))
             if path.exists():

@@ -14,6 +14,7 @@ from lodgerank.sources.folders import Folder
 from lodgerank.sources.outputs import Outputs
 from lodgerank.streaming import monitors
 from lodgerank.streaming.keyed_table import KeyedTable
+from lodgerank.streaming.runner import StreamRunner
 from tests.support import assert_same_table, expected_table, rows
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
@@ -21,18 +22,18 @@ STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stop_between_write_and_commit_counts_nothing_twice(spark, awkward_dir, tmp_path, monkeypatch, name):
-    run_stream, written = monitors.run_stream, []
+    run_stream, written = StreamRunner.run, []
 
-    def run_and_stop_once(changes, outputs, write_batch):
+    def run_and_stop_once(runner, changes, write_batch):
         def write_then_stop(batch, batch_id):
             write_batch(batch, batch_id)
             written.append(batch_id)
             if written == [0, 1]:
                 raise ConnectionError("stopped by the test")
 
-        run_stream(changes, outputs, write_then_stop)
+        run_stream(runner, changes, write_then_stop)
 
-    monkeypatch.setattr(monitors, "run_stream", run_and_stop_once)
+    monkeypatch.setattr(StreamRunner, "run", run_and_stop_once)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         STREAMS[name](spark, awkward_dir, tmp_path)
     assert_same_table(STREAMS[name](spark, awkward_dir, tmp_path), expected_table(statement(name), awkward_dir))
@@ -45,10 +46,10 @@ def test_a_stop_between_write_and_commit_counts_nothing_twice(spark, awkward_dir
 
 def test_a_later_run_takes_up_late_and_repeated_rows(spark, awkward_dir, tmp_path):
     log, inbox = tables.read_labelled(spark, awkward_dir), str(tmp_path / "inbox")
-    outputs = Outputs.of(spark, "test", tmp_path / "out")
+    runner = StreamRunner(Outputs.of(spark, "test", tmp_path / "out"))
     for arrived in (log.where("position > 2"), log.where("position <= 4")):
         arrived.write.mode("append").parquet(inbox)
-        current = monitors.search_quality(spark.readStream.schema(log.schema).parquet(inbox), outputs)
+        current = monitors.search_quality(spark.readStream.schema(log.schema).parquet(inbox), runner)
     assert_same_table(current, expected_table(statement("stream_search_ndcg"), awkward_dir))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
