@@ -25,8 +25,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lodgerank").setLevel(logging.INFO)
     spark, job = build_session(f"lodgerank {name}", options["local"]), jobs()[name]
+    taken = {key: value for key, value in options.items() if key in inspect.signature(job).parameters}
     with scratch_scope():
-        result = job(spark, **{key: value for key, value in options.items() if key in inspect.signature(job).parameters})
+        result = job(spark, **taken)
         if options["out_dir"]:
             result = Outputs.of(spark, name, options["out_dir"])["result"].write(result)
         result.show(truncate=60)
@@ -37,7 +38,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--out-dir", help="folder for the result and for the tables that the job writes")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not on a cluster")

@@ -48,7 +48,9 @@ def competitor_offers(max_gap: float = MAX_CREDIBLE_GAP) -> dict[str, Column]:
 
 
 def _per_slot(template: str) -> list[str]:
-    return [template.format(rate=f"{slot}rate", inv=f"{slot}inv", gap=f"{slot}rate_percent_diff") for slot in SLOT_PREFIXES]
+    return [
+        template.format(rate=f"{slot}rate", inv=f"{slot}inv", gap=f"{slot}rate_percent_diff") for slot in SLOT_PREFIXES
+    ]
 
 
 def _count_slots(condition: str) -> Column:

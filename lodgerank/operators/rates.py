@@ -54,7 +54,9 @@ def share_of_group(column: str, *keys: str) -> Column:
     return F.try_divide(column, F.sum(column).over(Window.partitionBy(*keys)))
 
 
-def rate_matrix(rows: DataFrame, down: str, across: str, values: Iterable[int], prefix: str, min_rows: int) -> DataFrame:
+def rate_matrix(
+    rows: DataFrame, down: str, across: str, values: Iterable[int], prefix: str, min_rows: int
+) -> DataFrame:
     """Each outcome's rate by ``down``, with a column per value of ``across``.
 
     A cell is null unless it has more than ``min_rows`` rows.

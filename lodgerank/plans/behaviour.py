@@ -75,9 +75,10 @@ def search_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(MODE)
         .agg(F.count("*").alias("searches"), *(F.expr(f"count_if({rule}) AS {name}") for name, rule in endings.items()))
     )
-    with_total = funnel.selectExpr("collect_list(struct(*)) AS modes", "sum(searches) AS total")
-    return with_total.selectExpr("inline(modes)", "total").selectExpr(
-        MODE, "searches", "searches / total AS mode_share", *endings, *(f"{name} / searches AS {name}_share" for name in endings)
+    both_modes = funnel.selectExpr("collect_list(struct(*)) AS modes", "sum(searches) AS total")
+    shares = (f"{name} / searches AS {name}_share" for name in endings)
+    return both_modes.selectExpr("inline(modes)", "total").selectExpr(
+        MODE, "searches", "searches / total AS mode_share", *endings, *shares
     )
 
 
@@ -107,8 +108,9 @@ def list_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rates_by_list_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give click and booking rates per impression by the number of rows in the search."""
-    searches = outcome_counts(tables.read_labelled(spark, data_dir), SEARCH).withColumn("list_size", F.col("impressions"))
-    sizes = searches.groupBy("list_size").agg(F.count("*").alias("searches"), *summed_counts())
+    searches = outcome_counts(tables.read_labelled(spark, data_dir), SEARCH)
+    list_size = F.col("impressions").alias("list_size")
+    sizes = searches.groupBy(list_size).agg(F.count("*").alias("searches"), *summed_counts())
     return with_rates(sizes).drop("clicks", "bookings")
 
 

@@ -10,7 +10,18 @@ from lodgerank.operators.lookup import LookupTable, look_up
 from lodgerank.operators.splits import THREE_WAY, TRAIN, VALIDATION
 from lodgerank.operators.stacking import union_all
 from lodgerank.operators.validation import HOTEL_ATTRIBUTES
-from lodgerank.schema import BOOKING, CLICK, COUNTRY, DESTINATION, HOTEL, IMPRESSION_KEY, IS_TEST, PAIR_KEY, POSITION, SEARCH
+from lodgerank.schema import (
+    BOOKING,
+    CLICK,
+    COUNTRY,
+    DESTINATION,
+    HOTEL,
+    IMPRESSION_KEY,
+    IS_TEST,
+    PAIR_KEY,
+    POSITION,
+    SEARCH,
+)
 from lodgerank.sources import tables
 from lodgerank.sources.outputs import Outputs
 from lodgerank.sources.scratch import materialize

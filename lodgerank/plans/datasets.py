@@ -49,9 +49,13 @@ def query_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         F.lit(1).alias("groups"), F.count("*").alias("group_size"), by_hotel["target"].alias("targets")
     )
     placed = Grouping().accumulate(groups, [SEARCH], "groups", "group_size")
-    return placed.selectExpr(SEARCH, "groups_before AS group_no", "group_size", "group_size_before AS first_row", "targets")
+    return placed.selectExpr(
+        SEARCH, "groups_before AS group_no", "group_size", "group_size_before AS first_row", "targets"
+    )
 
 
-def sample_impressions(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
+def sample_impressions(
+    spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED
+) -> DataFrame:
     """Draw a repeatable sample of unlabelled impressions. A smaller one is the start of a larger one."""
     return normalize_missing(splits.sample_rows(tables.read_unlabelled(spark, data_dir), size, seed))

@@ -103,7 +103,8 @@ def ranker_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 def booking_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure precision and recall of the saved classifier's booking probability at several thresholds."""
     classified = distinct_impressions(saved_classifier(spark, data_dir).classify(tables.read_labelled(spark, data_dir)))
-    figures = metrics.precision_recall(classified, BOOKING, "p_booked", [percent / 100 for percent in THRESHOLD_PERCENTS])
+    thresholds = [percent / 100 for percent in THRESHOLD_PERCENTS]
+    figures = metrics.precision_recall(classified, BOOKING, "p_booked", thresholds)
     return figures.selectExpr("int(round(100 * threshold)) AS threshold_percent", "* EXCEPT (threshold)")
 
 

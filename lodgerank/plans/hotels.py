@@ -39,7 +39,8 @@ def significant_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
 def pvalue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the pairs' p-values. Many small ones mean that a pair's identity holds signal."""
     log = tables.read_labelled(spark, data_dir)
-    pvalues = pair_pvalues(log).selectExpr("stack(2, 'booking', booking_pvalue, 'click', click_pvalue) AS (outcome, value)")
+    by_outcome = "stack(2, 'booking', booking_pvalue, 'click', click_pvalue) AS (outcome, value)"
+    pvalues = pair_pvalues(log).selectExpr(by_outcome)
     small = F.expr(f"sum(if(value < {SIGNIFICANCE_LEVEL}D, count, 0)) AS below_one_percent")
     summary = describe_values(pvalues, Grouping.measure(log, []).within("outcome"), {"q05": 0.05, "q50": 0.5}, small)
     return summary.selectExpr("outcome", "value_count AS pairs", "below_one_percent", "q05", "q50")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,12 +63,12 @@ def knn_tuned_recommendations(spark: SparkSession, data_dir: str, out_dir: str |
     held_out = materialize(model.held_out_predictions())
     scores = cross_validation_scores(held_out)
     best = best_setting(scores)
-    concurrently(
-        spark,
-        lambda: outputs.report("cross_validation", _score_table(spark, scores)),
-        lambda: outputs.report("precision_recall", precision_recall(held_out, BOOKING, best.column, BOOKING_THRESHOLDS)),
-        lambda: outputs.report("average_precision", average_precision(held_out, {"booking": BOOKING}, best.column)),
-    )
+    reports = {
+        "cross_validation": _score_table(spark, scores),
+        "precision_recall": precision_recall(held_out, BOOKING, best.column, BOOKING_THRESHOLDS),
+        "average_precision": average_precision(held_out, {"booking": BOOKING}, best.column),
+    }
+    concurrently(spark, *(partial(outputs.report, name, table) for name, table in reports.items()))
     neighbours = model.neighbours(tables.read_table(spark, data_dir, tables.REQUESTS), best.k)
     predicted = neighbours.groupBy(*IMPRESSION_KEY).agg(best.prediction().alias("prediction"))
     # Rounding keeps the last bits of a weighted mean from deciding between equal predictions.

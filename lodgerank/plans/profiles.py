@@ -61,7 +61,9 @@ def destination_stats_by_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare stars, review score and location score per destination and country between the two logs."""
     qualities = {"stars": STARS, "review": "prop_review_score", "location": "prop_location_score1"}
     figures = {
-        f"{name}_{statistic}": (column, statistic) for name, column in qualities.items() for statistic in _CENTRE_AND_SPREAD
+        f"{name}_{statistic}": (column, statistic)
+        for name, column in qualities.items()
+        for statistic in _CENTRE_AND_SPREAD
     }
     summary = group_summary(tables.read_both(spark, data_dir), [IS_TEST, DESTINATION, COUNTRY], figures)
     return summary.select(log_name(), DESTINATION, COUNTRY, F.col("row_count").alias("impressions"), *figures)

@@ -51,7 +51,8 @@ def multi_country_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the destinations whose bookings go to several countries down by country."""
     booked = tables.read_labelled(spark, data_dir).where(F.col(BOOKING) == 1)
     share = share_of_group("bookings", DESTINATION).alias("booking_share")
-    return ambiguous_keys(booked, DESTINATION, COUNTRY, "countries").select(DESTINATION, COUNTRY, "countries", "bookings", share)
+    mixed = ambiguous_keys(booked, DESTINATION, COUNTRY, "countries")
+    return mixed.select(DESTINATION, COUNTRY, "countries", "bookings", share)
 
 
 def position_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +69,8 @@ def position_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         last_position=F.max(POSITION),
         has_fifth=F.max(F.col(POSITION) == 5),
     )
-    return described.selectExpr(
-        *log.columns, "list_size", "last_position > list_size AS beyond_size", "list_size = 5 AND has_fifth AS fifth_of_five"
-    ).where("beyond_size OR fifth_of_five")
+    flags = ("last_position > list_size AS beyond_size", "list_size = 5 AND has_fifth AS fifth_of_five")
+    return described.selectExpr(*log.columns, "list_size", *flags).where("beyond_size OR fifth_of_five")
 
 
 def review_score_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from lodgerank.operators.splits import TWO_WAY
 from lodgerank.operators.stacking import stack_logs
 from lodgerank.operators.validation import check_logs, incomplete_columns
 from lodgerank.plans import training
-from lodgerank.schema import BOOKING, CLICK, DESTINATION, IMPRESSION_KEY, IS_TEST, STARS, log_schema
+from lodgerank.schema import BOOKING, CLICK, DESTINATION, IMPRESSION_KEY, IS_TEST, OUTCOME_COLUMNS, STARS
 from lodgerank.session import concurrently
 from lodgerank.sources.csv_files import read_impressions, write_ranking
 from lodgerank.sources.outputs import Outputs
@@ -25,7 +25,7 @@ UNLABELLED_CSV = "test_impressions.csv"
 
 
 def rank_csv_logs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rounds: int = training.QUICK_RANKER_ROUNDS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rounds: int = training.TRIAL_ROUNDS
 ) -> DataFrame:
     """Go from the two CSV logs through validation, both feature stages and a trained ranker to the export.
 
@@ -41,7 +41,7 @@ def rank_csv_logs(
         lambda: stack_logs(read_impressions(spark, labelled, True), read_impressions(spark, unlabelled, False))
     )
     for broken in outputs["validation"].read_or_build(partial(_validate, logs)).where("NOT passed").collect():
-        logger.warning("%s breaks %s in %d of %d units", broken.log_name, broken.rule_name, broken.violations, broken.checked)
+        logger.warning("%(log_name)s: %(violations)d of %(checked)d units break %(rule_name)s", broken.asDict())
     stage_one = outputs["search_features"].read_or_build(partial(search_features, logs))
     stage_two = outputs["model_features"].read_or_build(partial(model_features, stage_one))
     ranked = outputs["scores"].read_or_build(partial(_train_and_rank, stage_two, outputs, max_rounds))
@@ -56,13 +56,12 @@ def rank_csv_logs(
 
 def _validate(logs: DataFrame) -> DataFrame:
     """The sanity rules' report. Missing keys or labels end the run, as nothing can be built on them."""
-    labelled, unlabelled = (
-        logs.where(F.col(IS_TEST) != has_labels).selectExpr(*log_schema(has_labels).names) for has_labels in (True, False)
-    )
-    missing = incomplete_columns(logs, [*IMPRESSION_KEY, DESTINATION, STARS]) | incomplete_columns(labelled, [CLICK, BOOKING])
+    labelled, unlabelled = logs.where(~F.col(IS_TEST)), logs.where(IS_TEST).drop(*OUTCOME_COLUMNS)
+    missing = incomplete_columns(logs, [*IMPRESSION_KEY, DESTINATION, STARS])
+    missing |= incomplete_columns(labelled, [CLICK, BOOKING])
     if missing:
         raise ValueError(f"required values are missing, by column: {missing}")
-    return check_logs(labelled, unlabelled)
+    return check_logs(labelled.drop(IS_TEST), unlabelled.drop(IS_TEST))
 
 
 def _train_and_rank(stage_two: DataFrame, outputs: Outputs, max_rounds: int) -> DataFrame:

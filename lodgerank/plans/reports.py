@@ -83,7 +83,8 @@ def _headline_figures(log: DataFrame, both: DataFrame) -> DataFrame:
         F.expr(f"bool_or({IS_TEST}) AS unlabelled"),
         F.expr(f"max({BOOKING}) AS booked"),
     )
-    destinations = log.groupBy(DESTINATION).agg(F.expr(f"count(DISTINCT if({BOOKING} = 1, {COUNTRY}, NULL)) AS countries"))
+    booked_countries = F.expr(f"nullif(count(DISTINCT if({BOOKING} = 1, {COUNTRY}, NULL)), 0) AS countries")
+    destinations = log.groupBy(DESTINATION).agg(booked_countries)
     return side_by_side(
         rows,
         searches.selectExpr("count(*) AS searches", "avg(is_random) AS random_search_share"),
@@ -92,5 +93,5 @@ def _headline_figures(log: DataFrame, both: DataFrame) -> DataFrame:
             "avg(booked) AS booked_hotel_share",
             "avg(int(NOT labelled)) FILTER (WHERE unlabelled) AS new_hotel_share",
         ),
-        destinations.selectExpr("count(*) AS destinations", "avg(nullif(countries, 0)) AS countries_per_booked_destination"),
+        destinations.selectExpr("count(*) AS destinations", "avg(countries) AS countries_per_booked_destination"),
     ).selectExpr(*_HEADLINES)

@@ -112,8 +112,11 @@ def _fault(fields: Column) -> Column:
     def fault(reason: str, column: Column) -> Column:
         return F.struct(F.lit(reason).alias("reason"), F.size(fields).alias("fields_found"), column.alias("bad_column"))
 
+    def is_empty_key(text: Column, name: Column) -> Column:
+        return name.isin(*IMPRESSION_KEY) & text.isin(*_MISSING)
+
     misfit = leftmost(F.zip_with(fields, types, lambda text, type_name: ~_fits(text, type_name)))
-    empty_key = leftmost(F.zip_with(fields, names, lambda text, name: name.isin(*IMPRESSION_KEY) & text.isin(*_MISSING)))
+    empty_key = leftmost(F.zip_with(fields, names, is_empty_key))
     return (
         F.when(F.size(fields) != F.size(names), fault("field_count", F.lit(None).cast("string")))
         .when(misfit.isNotNull(), fault("bad_value", misfit))

@@ -17,7 +17,18 @@ from lodgerank.operators.groups import top_rows
 from lodgerank.operators.metrics import RELEVANCE_GRADES, grade_counts, ideal_dcg
 from lodgerank.operators.ranking import DISPLAYED_ORDER, RECOMMENDED_HOTELS, distinct_impressions, top_hotels
 from lodgerank.operators.rates import COUNTS, rates_by
-from lodgerank.schema import BOOKING, CLICK, HOTEL, IMPRESSION_KEY, IS_TEST, LABELLED_LOG, MODE, PAIR_KEY, POSITION, SEARCH
+from lodgerank.schema import (
+    BOOKING,
+    CLICK,
+    HOTEL,
+    IMPRESSION_KEY,
+    IS_TEST,
+    LABELLED_LOG,
+    MODE,
+    PAIR_KEY,
+    POSITION,
+    SEARCH,
+)
 from lodgerank.session import cached
 from lodgerank.sources.deliveries import accepted_rows, inspect_lines, rejected_lines
 from lodgerank.streaming.runner import StreamRunner
@@ -32,7 +43,8 @@ def ingest_deliveries(lines: DataFrame, runner: StreamRunner) -> DataFrame:
 
     def latest_version(rows: DataFrame) -> DataFrame:
         latest = F.expr(f"max_by(struct({', '.join(content)}), line_id) AS latest")
-        return rows.groupBy(*keys).agg(latest, F.sum("versions").alias("versions")).select(*keys, "latest.*", "versions")
+        versions = F.sum("versions").alias("versions")
+        return rows.groupBy(*keys).agg(latest, versions).select(*keys, "latest.*", "versions")
 
     def write_batch(inspected: DataFrame, batch_id: int) -> None:
         with cached(inspected):

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lodgerank.models import boosting
 from lodgerank.models.boosting import BoostingSettings, Round, TrainingRun, boost
@@ -28,7 +29,8 @@ def table(spark):
     """A hotel is booked if its appeal is missing, and clicked if its site is one of two far apart."""
     rng = np.random.default_rng(0)
     rows = pd.DataFrame({"srch_id": np.arange(1200) // 12, "prop_id": np.arange(1200) % 12})
-    rows["site"] = np.where(rng.random(1200) < 0.9, rng.choice([1, 2, 3, 4, 5, 2**40], 1200), rng.integers(10, 99, 1200))
+    common = rng.random(1200) < 0.9
+    rows["site"] = np.where(common, rng.choice([1, 2, 3, 4, 5, 2**40], 1200), rng.integers(10, 99, 1200))
     rows["appeal"] = np.where(rng.random(1200) < 0.15, np.nan, rng.random(1200))
     rows["noise"] = rng.random(1200)
     rows["booking_bool"] = rows.appeal.isna().astype("int32")
@@ -100,7 +102,7 @@ def test_split_searches_and_checkpoints_change_nothing(table, unbroken, monkeypa
 
 
 def test_only_train_labels_are_fitted(table, unbroken):
-    flipped = table.selectExpr("* EXCEPT (click_bool)", "if(split_name = 'train', click_bool, 1 - click_bool) AS click_bool")
+    flipped = table.withColumn("click_bool", F.expr("if(split_name = 'train', click_bool, 1 - click_bool)"))
     assert train(flipped, RANKING.limited_to(1)).rounds[1].trees == unbroken.rounds[1].trees
 
 

@@ -91,8 +91,9 @@ def test_spread(spark, data_dir, attributions):
 
 
 def test_direction(spark, data_dir, attributions):
-    found = ordered(explanation.shap_direction(spark, data_dir), "feature").set_index("feature").loc["prop_location_score2"]
-    own = attributions[attributions.feature == "prop_location_score2"]
+    feature = "prop_location_score2"
+    found = ordered(explanation.shap_direction(spark, data_dir), "feature").set_index("feature").loc[feature]
+    own = attributions[attributions.feature == feature]
     missing = own.feature_value.isna()
     means = own.shap_value.groupby(missing).mean()
     assert list(found) == pytest.approx([own.feature_value.corr(own.shap_value), missing.mean(), *means])

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from lodgerank.models.knn import GRID, KnnModel, Setting
-from lodgerank.models.neighbours import nearest_neighbours
+from lodgerank.models.neighbours import NEIGHBOUR_KEY, nearest_neighbours
 from lodgerank.models.scaling import Scaler
 from lodgerank.models.space import PointSet
 from lodgerank.plans import neighbours
@@ -89,7 +89,7 @@ def test_neighbours_of_the_unlabelled_log(spark, data_dir, space):
     found = ordered(neighbours.unlabelled_neighbours(spark, data_dir), *KEYS, "neighbour_no")
     nearest, distances = exhaustive(space.place(read_pandas(data_dir, tables.UNLABELLED)), space.points, 5)
     np.testing.assert_allclose(found.distance, distances.ravel(), atol=1e-9)
-    np.testing.assert_array_equal(found[["neighbour_srch_id", "neighbour_prop_id"]], space.log[KEYS].iloc[nearest.ravel()])
+    np.testing.assert_array_equal(found[list(NEIGHBOUR_KEY)], space.log[KEYS].iloc[nearest.ravel()])
     np.testing.assert_allclose(found.prediction, space.labels[nearest].mean(axis=1).repeat(5))
 
 

@@ -125,14 +125,14 @@ def test_an_unknown_transform_is_refused():
         Relative(Grouping(("g",)), {"x": ("sqrt",)})
 
 
-@pytest.mark.parametrize(("mask", "expected"), [(True, [2.0, 2.0, 2.0, None, None]), (False, [2.0, 2.0, 2.0, 7.0, None])])
-def test_history_ignores_held_out_positions(spark, mask, expected):
+@pytest.mark.parametrize(("mask", "unshared"), [(True, None), (False, 7.0)])
+def test_history_ignores_held_out_positions(spark, mask, unshared):
     shown = [(10, 1, True), (10, 3, True), (10, 30, False), (11, 7, True), (12, 9, False)]
     table = small_frame(spark, shown, "prop_id bigint, position int, fitted boolean").selectExpr(
         "*", "1L AS srch_destination_id", "0 AS random_bool", "5 AS list_size"
     )
     found = look_up(table, *history_tables(table, "fitted", mask_unshared=mask)).orderBy("prop_id")
-    assert [row.hotel_avg_position for row in found.collect()] == expected
+    assert [row.hotel_avg_position for row in found.collect()] == [2.0, 2.0, 2.0, unshared, None]
 
 
 @pytest.mark.parametrize("searches", [0, 1, 9, 20, 10_001])

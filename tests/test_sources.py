@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gzip
 import os
 from pathlib import Path
 from types import SimpleNamespace
@@ -123,7 +122,7 @@ def test_no_search_is_divided_between_files(spark, awkward_dir, tmp_path):
 
 def test_compact_files_hold_shifted_ids(spark, data_dir, tmp_path):
     ingest.compact_float_round_trip(spark, data_dir, tmp_path)
-    stored = pd.concat(pd.read_csv(gzip.open(path), usecols=["is_test", "srch_id"]) for path in tmp_path.glob("*/*/*.gz"))
+    stored = pd.concat(pd.read_csv(path, usecols=["is_test", "srch_id"]) for path in tmp_path.glob("*/*/*.gz"))
     assert stored.srch_id[stored.is_test].min() > stored.srch_id[~stored.is_test].max()
 
 

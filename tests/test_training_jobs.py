@@ -71,7 +71,7 @@ def test_ranker_and_its_history(spark, folder, tmp_path):
 
     history = ordered(training.ranker_training_history(spark, folder, tmp_path), "round_no")
     start, (best,) = history.iloc[0], history[history.is_best].itertuples()
-    assert list(history.round_no) == list(range(training.QUICK_RANKER_ROUNDS + 1))
+    assert list(history.round_no) == list(range(training.TRIAL_ROUNDS + 1))
     assert (best.train_ndcg, best.validation_ndcg) == pytest.approx((means["train"], means["validation"]))
     assert min(best.train_ndcg - start.train_ndcg, best.validation_ndcg - start.validation_ndcg) > 0.05
 
@@ -114,7 +114,8 @@ def test_refit_and_its_explanation(spark, data_dir, tmp_path):
 
     summary = ordered(explain_trained_ranker(spark, data_dir, explained_dir, refit_dir), "rank_no")
     terms = ordered(Outputs.of(spark, "test", explained_dir)["attributions"].read(), *KEYS)
-    np.testing.assert_allclose(terms[["base_value", *MODEL_PREDICTORS]].sum(axis=1), found.score[found.is_test], atol=1e-12)
+    totals = terms[["base_value", *MODEL_PREDICTORS]].sum(axis=1)
+    np.testing.assert_allclose(totals, found.score[found.is_test], atol=1e-12)
     np.testing.assert_allclose(summary.mean_abs_shap, terms[summary.feature].abs().mean())
     assert len(summary) == 59 and summary.mean_abs_shap.is_monotonic_decreasing
 
@@ -142,7 +143,7 @@ def test_the_csv_run_redoes_only_unfinished_stages(spark, awkward_dir, tmp_path,
 
     assert rows(run()) == rows(finished)
     versions = {stage.name: len(list(stage.glob("version-*"))) for stage in out_dir.iterdir()}
-    assert (versions["logs"], versions["search_features"], versions["model_features"], versions["ranking"]) == (1, 1, 2, 1)
+    assert [versions[stage] for stage in ("logs", "search_features", "model_features", "ranking")] == [1, 1, 2, 1]
     found = ordered(finished, "split_name", *KEYS)
     assert len(found) == sum(len(read_pandas(awkward_dir, table)) for table in files)
     assert_split_by(found, awkward_dir, "two_way")
