@@ -13,7 +13,7 @@ from lodgerank.operators import splits
 from lodgerank.operators.groups import Grouping
 from lodgerank.operators.ranking import distinct_whole_rows
 from lodgerank.schema import HOTEL, IMPRESSION_KEY, SEARCH
-from lodgerank.session import concurrently
+from lodgerank.session import concurrently, for_wide_rows
 from lodgerank.sources import tables
 from lodgerank.sources.outputs import Outputs
 
@@ -21,6 +21,7 @@ SAMPLE_SIZE = 1000
 SAMPLE_SEED = 0
 
 
+@for_wide_rows
 def search_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assign whole searches to sets of exact sizes, repeatably, under each of the three split rules.
 
@@ -34,6 +35,7 @@ def search_split(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return stored.groupBy(SEARCH).agg(F.count("*").alias("impressions")).withColumns(sets)
 
 
+@for_wide_rows
 def query_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the labelled log with each search contiguous, and list the groups as ranking trainers expect them.
 

@@ -9,13 +9,14 @@ from lodgerank.functions.missing import normalize_missing
 from lodgerank.operators.merge import apply_deliveries, as_merge_target
 from lodgerank.operators.stacking import restore_search_ids, shift_search_ids
 from lodgerank.schema import IS_TEST
-from lodgerank.session import concurrently
+from lodgerank.session import concurrently, for_wide_rows
 from lodgerank.sources import tables
 from lodgerank.sources.csv_files import read_csv, write_csv
 from lodgerank.sources.deliveries import accepted_rows, inspect_lines, rejected_lines
 from lodgerank.sources.outputs import Outputs
 
 
+@for_wide_rows
 def ingest_impression_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type the delivered CSV lines and set the bad ones aside.
 
@@ -40,6 +41,7 @@ def ingest_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     return outputs["quarantine"].write(rejected_lines(_inspected_lines(spark, data_dir)))
 
 
+@for_wide_rows
 def merge_delivered_impressions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert new and corrected labelled impressions into the stored log; a key's latest line wins.
 
@@ -52,6 +54,7 @@ def merge_delivered_impressions(spark: SparkSession, data_dir: str, out_dir: str
     return target.write(apply_deliveries(stored, delivered))
 
 
+@for_wide_rows
 def compact_float_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store both logs as one gzipped CSV table with 32-bit floats, and return what reads back from it.
 

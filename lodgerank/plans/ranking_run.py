@@ -14,7 +14,7 @@ from lodgerank.operators.stacking import stack_logs
 from lodgerank.operators.validation import check_logs, incomplete_columns
 from lodgerank.plans import training
 from lodgerank.schema import BOOKING, CLICK, DESTINATION, IMPRESSION_KEY, IS_TEST, OUTCOME_COLUMNS, STARS
-from lodgerank.session import concurrently
+from lodgerank.session import concurrently, for_wide_rows
 from lodgerank.sources.csv_files import read_impressions, write_ranking
 from lodgerank.sources.outputs import Outputs
 
@@ -24,6 +24,7 @@ LABELLED_CSV = "train_impressions.csv"
 UNLABELLED_CSV = "test_impressions.csv"
 
 
+@for_wide_rows
 def rank_csv_logs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rounds: int = training.TRIAL_ROUNDS
 ) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from typing import TypeVar
+from functools import wraps
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -30,10 +31,49 @@ def build_session(app_name: str = "lodgerank", local_cores: int | None = None) -
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
             .config("spark.driver.memory", "12g")
+            .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+            .config("spark.buffer.pageSize", "4m")
+            .config("spark.sql.artifact.isolation.enabled", "false")
         )
     return builder.getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the user has not chosen a value."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
+def for_wide_rows(job: Callable[..., T]) -> Callable[..., T]:
+    """Mark a job that writes rows of many columns.
+
+    Whole-stage code generation fuses such rows into methods that the JVM compiles late or never, so the
+    job keeps it to narrow rows while it runs.
+    """
+
+    @wraps(job)
+    def tuned(spark: SparkSession, *arguments: Any, **options: Any) -> T:
+        with session_settings(spark, unless_set(spark, {"spark.sql.codegen.maxFields": "30"})):
+            return job(spark, *arguments, **options)
+
+    return tuned
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A frame of a few literal rows. Going through Arrow spares it a job on Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from lodgerank.session import session_settings, unless_set
 from lodgerank.sources.outputs import Outputs
 from lodgerank.streaming.keyed_table import KeyedTable
 
@@ -41,10 +41,11 @@ class StreamRunner:
     def run(self, changes: DataFrame, write_batch: Callable[[DataFrame, int], None]) -> None:
         """Pass everything that has arrived since the last run to ``write_batch``, batch by batch, and return."""
         spark = changes.sparkSession
-        settings = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        settings = unless_set(spark, _STATE_DEFAULTS)
         if self.partitions:
             settings[_PARTITIONS] = str(self.partitions)
-        with _settings(spark, settings):
+        # A query copies the session's settings when it starts.
+        with session_settings(spark, settings):
             query = (
                 changes.writeStream.outputMode("update")
                 .foreachBatch(write_batch)
@@ -74,19 +75,3 @@ def backfill(table: DataFrame, monitor: Monitor, outputs: Outputs, batches: int
     # Adaptive execution cannot merge the partitions of a stream's state, and each costs a commit per batch.
     partitions = min(int(spark.conf.get(_PARTITIONS)), 2 + size // _ROWS_PER_PARTITION)
     return monitor(stream.parquet(path), StreamRunner(outputs, partitions))
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the moment in which a starting query copies them."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
