@@ -46,14 +46,14 @@ class Ensemble:
     @classmethod
     def from_records(cls, records: Iterable[Mapping[str, Any]]) -> Ensemble:
         """Build the model from the rows of its node table."""
-        rounds: dict = defaultdict(lambda: defaultdict(dict))
+        trees, by_class = defaultdict(dict), defaultdict(list)
         for record in records:
-            rounds[record["tree_no"]][record.get("class_no") or 0][record["node_no"]] = record
-        by_class = defaultdict(list)
-        for _, trees in sorted(rounds.items()):
-            for class_no, nodes in trees.items():
-                by_class[class_no].append(_tree_from(nodes, 0))
-        return cls(tuple(zip_longest(*(by_class[number] for number in range(max(by_class) + 1)), fillvalue=Tree(1))))
+            trees[record.get("class_no") or 0, record["tree_no"]][record["node_no"]] = record
+        for (class_no, _), nodes in sorted(trees.items()):
+            by_class[class_no].append(_tree_from(nodes, 0))
+        classes = (by_class[class_no] for class_no in range(max(by_class) + 1))
+        # A class with fewer trees than the others is filled up with leaves that add nothing.
+        return cls(tuple(zip_longest(*classes, fillvalue=Tree(cover=1))))
 
     def records(self) -> list[dict[str, Any]]:
         """The rows of the model's node table."""

@@ -70,6 +70,7 @@ def key_coverage(first: DataFrame, second: DataFrame, kinds: Mapping[str, Sequen
         return F.expr(f"struct({', '.join(f'bigint({value}) AS {part}' for value, part in zip(padded, parts))})")
 
     ids = stack_logs(first, second).select(IS_TEST, F.posexplode(F.array(*map(identifier, kinds.values()))))
+    # One row per kind.
     counts = compare_sets(ids.select(IS_TEST, "pos", "col.*"), "pos", parts)
     names = small_frame(first.sparkSession, enumerate(kinds), "pos int, kind string")
     return names.join(F.broadcast(counts), "pos", "left").drop("pos").fillna(0)

@@ -45,6 +45,10 @@ class Grouping:
         """One row per group and ``item``, for rows whose repeats are copies."""
         return self.gather(rows).dropDuplicates([*self.keys, item])
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Ready costly rows for several steps. Windows read them once, but the other plans read them often."""
+        return rows if self.bounded else materialize(rows)
+
     def attach(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Give every row the named aggregates of its group."""
         if self.bounded:

@@ -1,4 +1,7 @@
-"""Histograms over a known or an observed range, with empty bins included."""
+"""Histograms over a known or an observed range, with empty bins included.
+
+What is collected or broadcast here has one row per column or per bin, whatever the size of the table.
+"""
 
 from __future__ import annotations
 

@@ -138,6 +138,6 @@ def sketch_table(table: DataFrame, rank_error: float = 0.0005) -> DataFrame:
 
 
 def _for_every_column(figures: DataFrame, columns: Sequence[str], counts: list[str]) -> DataFrame:
-    """Give columns without values a row too, with zero counts."""
+    """Complete figures that have at most one row per column: a column without values gets zero counts."""
     names = small_frame(figures.sparkSession, [(name,) for name in columns], "column_name string")
     return names.join(F.broadcast(figures), "column_name", "left").fillna(0, counts)

@@ -70,7 +70,10 @@ def repeated_within_search(log: DataFrame, column: str) -> DataFrame:
 
 
 def ambiguous_keys(rows: DataFrame, key: str, dependent: str, name: str) -> DataFrame:
-    """Outcome counts per key and dependent value, for the keys that have several; ``name`` says how many."""
+    """Outcome counts per key and dependent value, for the keys that have several; ``name`` says how many.
+
+    The window sees one row per dependent value, so that column should have few values, as countries do.
+    """
     variants = F.count("*").over(Window.partitionBy(key))
     return outcome_counts(rows, key, dependent).withColumn(name, variants).where(F.col(name) > 1)
 

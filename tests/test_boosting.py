@@ -111,6 +111,11 @@ def test_a_log_without_clicks_gives_a_flat_model(table):
     assert train(silent, RANKING.limited_to(1)).model.features == []
 
 
+def test_a_model_needs_no_categories(table):
+    run = boost(table, ["appeal"], [], RANKING.limited_to(1), Outputs.of(table.sparkSession, "test", None))
+    assert run.model.features == ["appeal"]
+
+
 def test_the_classifier_finds_each_class(table):
     run = train(table, BoostingSettings(Softmax(), replace(RANKING.tree, learning_rate=0.5, max_bins=32), 2, 10))
     found = ordered(run.model.classify(table.where("split_name = 'test'")), "srch_id", "prop_id")
