@@ -25,11 +25,6 @@ def is_missing(name: str) -> Column:
     return number(name).isNull()
 
 
-def is_near_zero(name: str) -> Column:
-    """Whether a score is below 0.1; false where it is missing."""
-    return F.coalesce(number(name) < NEAR_ZERO, F.lit(False))
-
-
 def normalize_missing(frame: DataFrame) -> DataFrame:
     """Replace NaN with null in every floating-point column."""
     return frame.selectExpr(
@@ -46,6 +41,9 @@ def null_sentinels(frame: DataFrame, columns: Iterable[str], sentinel: float = 0
 
 
 def missing_indicators(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Add ``<column>_missing`` and ``<column>_near_zero`` flags."""
-    flags = {"missing": is_missing, "near_zero": is_near_zero}
-    return frame.withColumns({f"{name}_{tag}": flag(name) for name in columns for tag, flag in flags.items()})
+    """Add ``<column>_missing``, and ``<column>_near_zero``, which is true below 0.1 and false if missing."""
+    flags = {}
+    for name in columns:
+        flags[f"{name}_missing"] = is_missing(name)
+        flags[f"{name}_near_zero"] = F.coalesce(number(name) < NEAR_ZERO, F.lit(False))
+    return frame.withColumns(flags)

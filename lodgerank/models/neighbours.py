@@ -148,6 +148,7 @@ class _CellJoin:
     def _dealt(self, side: DataFrame) -> GroupedData:
         """Deal the shares of the cells out to the tasks in turn. They are too few for a hash to spread evenly."""
         tasks = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Unique per cell and share, and congruent to their sum modulo the number of tasks.
         piece = F.expr(f"cell + share * {self.cells.count * tasks + 1}L")
         # Renaming gives the columns new identities, which Spark needs if both sides come from one table.
         numbered = side.toDF(*side.columns).withColumn("piece", piece).drop("cell", "share", "shares")

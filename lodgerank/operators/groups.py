@@ -8,7 +8,7 @@ Otherwise aggregates are computed apart and joined back, and orderings are cut i
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,10 +22,14 @@ Order = Sequence[Column | str]
 
 @dataclass(frozen=True)
 class Grouping:
-    """Non-null key columns, and whether every group is known to fit one task. No keys means one group."""
+    """Non-null key columns, and whether every group is known to fit one task. No keys means one group.
+
+    ``partitions`` fixes the width of ``gather``, for cached frames, which adaptive execution leaves as they are.
+    """
 
     keys: tuple[str, ...] = ()
     bounded: bool = False
+    partitions: int | None = None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], limit: Limit = GROUP_ROWS) -> Grouping:
@@ -35,11 +39,13 @@ class Grouping:
 
     def within(self, *keys: str) -> Grouping:
         """The finer groups formed by further keys."""
-        return Grouping((*self.keys, *keys), self.bounded)
+        return replace(self, keys=(*self.keys, *keys))
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each group together where that is safe, so that later steps share this one shuffle."""
-        return rows.repartition(*self.keys) if self.bounded and self.keys else rows
+        if not (self.bounded and self.keys):
+            return rows
+        return rows.repartition(self.partitions, *self.keys) if self.partitions else rows.repartition(*self.keys)
 
     def distinct(self, rows: DataFrame, item: str) -> DataFrame:
         """One row per group and ``item``, for rows whose repeats are copies."""

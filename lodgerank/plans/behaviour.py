@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodgerank.functions.columns import rounded
 from lodgerank.functions.competitors import competitor_offers
 from lodgerank.functions.dates import midstay_date, search_date
-from lodgerank.functions.missing import is_missing, is_near_zero, number
+from lodgerank.functions.missing import missing_indicators, number
 from lodgerank.operators.rates import outcome_counts, rates_by_segment, share_of_group, summed_counts, with_rates
 from lodgerank.operators.stacking import log_name
 from lodgerank.schema import BOOKING, CLICK, HOTEL, IS_TEST, MODE, SEARCH
@@ -29,12 +29,12 @@ def booking_rate_by_hotel_score(spark: SparkSession, data_dir: str) -> DataFrame
     segments = {
         "review_score": rounded(number(review) * 100),
         "location_score2": rounded(number(location) * 100),
-        "review_missing": is_missing(review).cast("long"),
-        "location_score2_missing": is_missing(location).cast("long"),
-        "review_near_zero": is_near_zero(review).cast("long"),
+        "review_missing": F.col(f"{review}_missing").cast("long"),
+        "location_score2_missing": F.col(f"{location}_missing").cast("long"),
+        "review_near_zero": F.col(f"{review}_near_zero").cast("long"),
     }
-    rates = rates_by_segment(tables.read_labelled(spark, data_dir), segments, "segment", "bucket")
-    return rates.drop("clicks", "click_rate")
+    log = missing_indicators(tables.read_labelled(spark, data_dir), [review, location])
+    return rates_by_segment(log, segments, "segment", "bucket").drop("clicks", "click_rate")
 
 
 def histograms_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +75,7 @@ def search_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(MODE)
         .agg(F.count("*").alias("searches"), *(F.expr(f"count_if({rule}) AS {name}") for name, rule in endings.items()))
     )
+    # The two rows are put into one for a moment, to divide by their total without reading the log again.
     both_modes = funnel.selectExpr("collect_list(struct(*)) AS modes", "sum(searches) AS total")
     shares = (f"{name} / searches AS {name}_share" for name in endings)
     return both_modes.selectExpr("inline(modes)", "total").selectExpr(

@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgerank.operators.merge import apply_deliveries, as_merge_target
-from lodgerank.plans import datasets, ingest, prices, quality, reports, scoring
+from lodgerank.plans import coverage, datasets, features, ingest, prices, quality, reports, scoring
 from lodgerank.plans.sql import statement
 from lodgerank.schema import DELIVERED_LINES, LABELLED_LOG
-from lodgerank.session import concurrently, small_frame
+from lodgerank.session import concurrently, for_wide_rows, session_settings, small_frame
 from lodgerank.sources import tables
 from lodgerank.sources.csv_files import read_impressions
 from lodgerank.sources.deliveries import accepted_rows, inspect_lines, read_delivered_files, rejected_lines
@@ -98,6 +98,20 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
     assert shared_folder(spark).path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_wide_job_restores_the_session_and_respects_the_user(spark):
+    key = "spark.sql.codegen.maxFields"
+    setting_inside = for_wide_rows(lambda session: session.conf.get(key))
+    assert (setting_inside(spark), spark.conf.get(key, None)) == ("30", None)
+    with session_settings(spark, {key: "77"}):
+        assert setting_inside(spark) == "77"
+
+
+def test_the_share_of_searches_without_a_deviation_is_reported(spark, awkward_dir, tmp_path):
+    centred = ordered(features.mean_centred_prices(spark, awkward_dir, tmp_path), "srch_id")
+    reported = Outputs.of(spark, "test", tmp_path)["searches_without_deviation"].read().first()
+    assert reported.share == pytest.approx(centred.drop_duplicates("srch_id").price_std.isna().mean())
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -132,6 +146,9 @@ def test_compact_files_hold_shifted_ids(spark, data_dir, tmp_path):
         (ingest.ingest_impression_csv, ["impressions/*/is_test=true", "impressions/*/is_test=false", "quarantine/*"]),
         (datasets.search_split, [f"impressions/*/three_way={name}" for name in ("train", "validation", "test")]),
         (prices.price_per_night_by_stay, ["price_per_night_wide/*"]),
+        (coverage.archive_overlap_audit, ["archive_overlap/*"]),
+        (features.position_history, ["hotel_history/*", "pair_history/*"]),
+        (reports.exploration_report, ["search_funnel/*", "missing_values/*", "id_coverage/*", "significant_pairs/*"]),
         (reports.position_study_report, ["hotel_exposure/*", "position_anomalies/*", "seasonality/*"]),
     ],
 )
