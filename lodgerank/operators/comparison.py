@@ -7,11 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgerank.operators.lookup import LookupTable, look_up
+from lodgerank.operators.lookup import match_all
 from lodgerank.operators.ranking import distinct_impressions, distinct_whole_rows
 from lodgerank.operators.stacking import stack_logs
 from lodgerank.schema import DESTINATION, HOTEL, IMPRESSION_KEY, IS_TEST, SEARCH
 from lodgerank.session import small_frame
+from lodgerank.sources.scratch import materialize
 
 # What identifies a search apart from its id.
 SEARCH_FINGERPRINT = ("date_time", "site_id", DESTINATION)
@@ -108,7 +109,7 @@ def search_id_offsets(log: DataFrame, archive: DataFrame) -> DataFrame:
     archived = distinct_impressions(archive).select(*content, F.col(SEARCH).alias("archive_srch_id"))
     logged = distinct_impressions(log).select(*content, SEARCH)
     return (
-        look_up(logged, LookupTable.build(archived, content), how="inner")
+        match_all(materialize(logged), materialize(archived), content)
         .groupBy(F.expr(f"archive_srch_id - {SEARCH} AS id_offset"), SEARCH)
         .count()
         .groupBy("id_offset")

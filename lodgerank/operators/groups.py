@@ -2,19 +2,21 @@
 
 A window sends each group to a single task. That is the fastest plan for groups of ordinary size and the
 worst one for a giant, so a ``Grouping`` uses windows only after a count has shown that there is no giant.
-Otherwise aggregates are computed apart and joined back, and orderings are cut into ranges.
+Otherwise aggregates are computed apart and joined back, and orderings are cut into ranges. Work on wide rows
+can set the giants ``apart``, so that only they take that slower way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lodgerank.limits import GROUP_ROWS, Limit
 from lodgerank.operators.lookup import LookupTable, look_up
+from lodgerank.operators.stacking import union_all
 from lodgerank.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -25,17 +27,33 @@ class Grouping:
     """Non-null key columns, and whether every group is known to fit one task. No keys means one group.
 
     ``partitions`` fixes the width of ``gather``, for cached frames, which adaptive execution leaves as they are.
+    ``giants`` has the keys of the groups that were measured too large.
     """
 
     keys: tuple[str, ...] = ()
     bounded: bool = False
     partitions: int | None = None
+    giants: DataFrame | None = field(default=None, compare=False)
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], limit: Limit = GROUP_ROWS) -> Grouping:
         """Count the groups of ``rows``. The result also holds for any frame with fewer rows per key."""
         giants = rows.groupBy(*keys).count().where(f"count > {limit.of(rows)}")
-        return cls(tuple(keys), giants.isEmpty())
+        return cls(tuple(keys), True) if giants.isEmpty() else cls(tuple(keys), giants=giants.drop("count"))
+
+    def parts(self, rows: DataFrame) -> list[tuple[DataFrame, Grouping]]:
+        """The rows of the ordinary groups and, if there are any, those of the giants, each with its grouping."""
+        if self.giants is None or not self.giants.columns:
+            return [(rows, self)]
+        giants = LookupTable.build(self.giants, self.giants.columns)
+        return [
+            (look_up(rows, giants, how=how), replace(self, bounded=bounded, giants=None))
+            for how, bounded in (("left_anti", True), ("left_semi", False))
+        ]
+
+    def apart(self, rows: DataFrame, work: Callable[[DataFrame, Grouping], DataFrame]) -> DataFrame:
+        """Do per-group ``work`` on each of the ``parts``, and put the results together."""
+        return union_all(work(*part) for part in self.parts(rows))
 
     def within(self, *keys: str) -> Grouping:
         """The finer groups formed by further keys."""
@@ -63,6 +81,11 @@ class Grouping:
         totals = rows.groupBy(*self.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
         return look_up(rows, LookupTable.build(totals, self.keys))
 
+    def count_distinct(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Give every row the number of distinct values of a column in its group."""
+        counts = rows.groupBy(*self.keys).agg(F.count_distinct(column).alias(name))
+        return look_up(rows, LookupTable.build(counts, self.keys))
+
     def accumulate(self, rows: DataFrame, order: Order, *columns: str) -> DataFrame:
         """Add ``<column>_before``, the sum over the group's earlier rows, and ``<column>_total``.
 
@@ -81,6 +104,19 @@ class Grouping:
         counted = self.accumulate(rows.withColumn("_row", F.lit(1)), order, "_row")
         return counted.withColumn(name, F.col("_row_before") + 1).drop("_row", "_row_before", "_row_total")
 
+    def sparse_lists(self, rows: DataFrame, order: Sequence[str], value: Column, name: str) -> DataFrame:
+        """One row per group with its whole-number values, most of them 0, as an array in the given order.
+
+        Rows are numbered first and only the other values are collected, so no task sorts a giant group.
+        """
+        numbered = self.number(rows.select(*self.keys, *order, value.alias("_value")), order, "_place")
+        others = F.expr("sort_array(collect_list(if(_value != 0, struct(int(_place) AS at, _value), NULL))) AS _others")
+        gathered = numbered.groupBy(*self.keys).agg(others, F.expr("int(count(*)) AS _size"))
+        zeros_before = "array_repeat(0, one.at - 1 - coalesce(get(_others, i - 1).at, 0))"
+        body = f"flatten(transform(_others, (one, i) -> array_append({zeros_before}, one._value)))"
+        tail = "array_repeat(0, _size - coalesce(try_element_at(_others, -1).at, 0))"
+        return gathered.selectExpr(*self.keys, f"concat({body}, {tail}) AS {name}")
+
     def rank(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Rank a column ascending within each group. Ties take the lowest rank and null gets none."""
         if self.bounded:

@@ -13,8 +13,8 @@ from lodgerank.limits import BROADCAST_CELLS, GROUP_ROWS
 from lodgerank.schema import IMPRESSION_KEY
 from lodgerank.sources.scratch import materialize
 
-# Only this many keys are salted. Any further key has under 0.01% of the rows and joins as it is.
-_SALTED_KEYS = 10_000
+# The salted keys are broadcast, so only this many are. Any further key has under a millionth of the rows.
+_SALTED_KEYS = 1_000_000
 
 _FIXED_WIDTH = (NumericType, BooleanType, DatetimeType)
 
@@ -39,31 +39,51 @@ class LookupTable:
         return cls(table, tuple(keys), fixed_width and table.count() * len(table.columns) <= BROADCAST_CELLS.of(table))
 
 
-def look_up(rows: DataFrame, *tables: LookupTable, how: str = "left") -> DataFrame:
-    """Join each table onto ``rows``: by broadcast if it is small, else by a shuffle with hot keys salted."""
+def look_up(rows: DataFrame, *tables: LookupTable, how: str = "left", counted: DataFrame | None = None) -> DataFrame:
+    """Join each table onto ``rows``: by broadcast if it is small, else by a shuffle with hot keys salted.
+
+    Finding the hot keys reads ``rows`` again, or ``counted``, a cheaper frame with the same keys.
+    """
     joined = rows
     for table in tables:
         if table.small:
             joined = joined.join(F.broadcast(table.rows), list(table.keys), how)
         else:
-            joined = _salted_join(joined, table, _hot_keys(rows, table.keys), how)
+            joined = _salted_join(joined, table, (counted or rows).groupBy(*table.keys).count(), how)
     return joined
 
 
+def match_all(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of two stored frames whose keys repeat on both sides. A key is spread by its number of pairs."""
+    sizes = rows.groupBy(*keys).count().join(table.groupBy(*keys).agg(F.count("*").alias("_others")), list(keys))
+    pairs = sizes.selectExpr(*keys, f"count * least(_others, {GROUP_ROWS.of(rows)}) AS count")
+    return _salted_join(rows, LookupTable(table.hint("merge"), tuple(keys), False), pairs, "inner")
+
+
+def nested(finest: LookupTable, *coarser: LookupTable) -> list[LookupTable]:
+    """Tables that give the same columns with at most one shuffle of the rows that look them up.
+
+    Coarser tables that cannot be broadcast are joined onto the finest one, which must have every row's key.
+    """
+    if large := [table for table in coarser if not table.small]:
+        finest = LookupTable.build(look_up(finest.rows, *large), finest.keys)
+    return [*(table for table in coarser if table.small), finest]
+
+
 def restrict_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``."""
     return look_up(rows, LookupTable.build(wanted.select(*keys).distinct(), keys), how="left_semi")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one task should get, and the number of ``_shares`` to cut each into."""
-    shares = F.ceil(F.count("*") / GROUP_ROWS.of(rows)).alias("_shares")
-    hot = rows.groupBy(*keys).agg(shares).where("_shares > 1")
+def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose ``count`` is more than one task should get, and the number of ``_shares`` to cut each into."""
+    hot = counts.select(*keys, F.ceil(F.col("count") / GROUP_ROWS.of(counts)).alias("_shares")).where("_shares > 1")
     return F.broadcast(materialize(hot.orderBy(F.desc("_shares"), *keys).limit(_SALTED_KEYS)))
 
 
-def _salted_join(rows: DataFrame, table: LookupTable, hot_keys: DataFrame, how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, table: LookupTable, counts: DataFrame, how: str) -> DataFrame:
     keys = list(table.keys)
+    hot_keys = _hot_keys(counts, keys)
     shares = F.coalesce("_shares", F.lit(1))
     spread_by = [name for name in IMPRESSION_KEY if name in rows.columns and name not in keys] or rows.columns
     salted = rows.join(hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares))

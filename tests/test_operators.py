@@ -171,3 +171,9 @@ def test_tied_scores_share_their_discounts(spark):
     table = small_frame(spark, impressions, "srch_id int, click_bool int, booking_bool int, score int")
     found = ordered(tie_aware_search_ndcg(table, F.col("score")), "srch_id")
     assert list(found.ndcg) == pytest.approx([expected for *_, expected in cases], abs=1e-6)
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_distinct_counts_are_attached_to_every_row(frame, skewed):
+    found = ordered(Grouping(("g",)).count_distinct(frame, "x", "values"), "id")
+    assert list(found["values"]) == list(skewed.groupby("g").x.transform("nunique"))

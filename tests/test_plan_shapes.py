@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lodgerank import limits
 from lodgerank.operators.features import model_features_from_logs
 from lodgerank.plans import evaluation, neighbours, positions, scoring
+from lodgerank.session import session_settings
 from lodgerank.sources import tables
 
 
@@ -37,6 +42,21 @@ def test_features_shuffle_the_wide_rows_once_and_use_no_python(spark, data_dir,
     assert "Python" not in plan
 
 
+def test_without_broadcasts_features_shuffle_the_wide_rows_three_times(spark, data_dir, plan_of):
+    with session_settings(spark, {limits.BROADCAST_CELLS.key: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(model_features_from_logs(tables.read_both(spark, data_dir)))
+    assert len(re.findall(r"\) Exchange\nInput .*\bsrch_id#", plan)) == 3
+
+
+def test_only_a_giant_search_leaves_the_window_plan(spark, data_dir):
+    logs = tables.read_both(spark, data_dir)
+    largest = logs.groupBy("is_test", "srch_id").count().agg(F.max("count")).first()[0]
+    with session_settings(spark, {limits.SEARCH_ROWS.key: str(largest - 1)}):
+        scratch = [path for path in model_features_from_logs(logs).inputFiles() if "scratch" in path]
+    stored = [pq.read_table(urlparse(path).path) for path in scratch]
+    assert len({search for table in stored if "srch_id" in table.schema.names for search in table["srch_id"]}) == 1
+
+
 def test_gradients_need_one_narrow_shuffle_and_no_join(spark, data_dir, plan_of):
     plan = plan_of(evaluation.lambdarank_gradients(spark, data_dir))
     assert shuffled_columns(plan) == [5]
