@@ -120,17 +120,14 @@ class Ensemble:
             *keys, f"{self.base_value}D AS base_value", *(f"{terms.get(name, '0D')} AS {name}" for name in predictors)
         )
 
-    def margins(self, values: Column | None = None, layout: Sequence[str] = ()) -> Column:
-        """An array with the sum of the leaf values of each class.
-
-        Features are read from their columns, or from the array ``values`` whose entries ``layout`` names.
-        """
+    def margins(self) -> Column:
+        """An array with the sum of the leaf values of each class."""
         by_class = list(zip(*self.rounds))
 
         def add_up(batch: RowBatch) -> np.ndarray:
             return np.array([sum(map(batch.score, trees)) for trees in by_class])
 
-        return self._on_columns(add_up) if values is None else _per_batch(add_up, values, layout)
+        return self._on_columns(add_up)
 
     def staged_scores(self, skip: int = 0) -> Column:
         """An array with a ranker's score after each round but the first ``skip``."""

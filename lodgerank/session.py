@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 from functools import wraps
+from threading import Lock
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -17,6 +19,10 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_wide_jobs: Counter[SparkSession] = Counter()
+_restorers: dict[SparkSession, ExitStack] = defaultdict(ExitStack)
+_wide_jobs_lock = Lock()
+
 
 def build_session(app_name: str = "lodgerank", local_cores: int | None = None) -> SparkSession:
     """Get a session: the one ``spark-submit`` describes, or a local one on ``local_cores`` cores."""
@@ -54,6 +60,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other settings, which jobs that share the original never see."""
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            copy.conf.set(key, value)
+    return copy
+
+
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of the settings for which the user has not chosen a value."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
@@ -63,13 +79,24 @@ def for_wide_rows(job: Callable[..., T]) -> Callable[..., T]:
     """Mark a job that writes rows of many columns.
 
     Whole-stage code generation fuses such rows into methods that the JVM compiles late or never, so the
-    job keeps it to narrow rows while it runs.
+    job keeps it to narrow rows while it runs. The last such job of a session to end restores the setting.
     """
 
     @wraps(job)
     def tuned(spark: SparkSession, *arguments: Any, **options: Any) -> T:
-        with session_settings(spark, unless_set(spark, {"spark.sql.codegen.maxFields": "30"})):
+        with _wide_jobs_lock:
+            if not _wide_jobs[spark]:
+                narrow = unless_set(spark, {"spark.sql.codegen.maxFields": "30"})
+                _restorers[spark].enter_context(session_settings(spark, narrow))
+            _wide_jobs[spark] += 1
+        try:
             return job(spark, *arguments, **options)
+        finally:
+            with _wide_jobs_lock:
+                _wide_jobs[spark] -= 1
+                if not _wide_jobs[spark]:
+                    del _wide_jobs[spark]
+                    _restorers.pop(spark).close()
 
     return tuned
 

@@ -51,6 +51,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder.path)
 
 
+class RollingTable:
+    """The state of a loop: a scratch table, read through ``spark``, of which only the newest version is kept."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._folder = spark, scratch_folder(spark)
+        self._current: list[Folder] = []
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Write the next version, which may be computed from the current one, and read it back."""
+        version = self._folder.fresh("version")
+        frame.write.parquet(version.path)
+        _remove(self._current)
+        self._current = [version]
+        return self._spark.read.schema(frame.schema).parquet(version.path)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends. Frames built on them end with it."""

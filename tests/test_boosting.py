@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -10,13 +11,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lodgerank.models import boosting
+from lodgerank import limits
+from lodgerank.models import boosting, encoding, learner
 from lodgerank.models.boosting import BoostingSettings, Round, TrainingRun, boost
 from lodgerank.models.curves import ndcg_by_round
 from lodgerank.models.ensemble import Ensemble
 from lodgerank.models.learner import TreeSettings
 from lodgerank.models.objectives import LambdaRank, Softmax
 from lodgerank.plans.evaluation import early_stopping_curve
+from lodgerank.session import session_settings
 from lodgerank.sources.outputs import Outputs
 from tests.support import ordered
 
@@ -101,6 +104,57 @@ def test_split_searches_and_checkpoints_change_nothing(table, unbroken, monkeypa
     assert train(table, RANKING.limited_to(2)).rounds[2].trees == unbroken.rounds[2].trees
 
 
+def test_giant_searches_beside_ordinary_ones_change_nothing(spark, table):
+    merged = table.withColumns({"prop_id": F.expr("srch_id * 12 + prop_id"), "srch_id": F.expr("greatest(srch_id, 9)")})
+    expected = train(merged, RANKING.limited_to(1))
+    with session_settings(spark, {limits.SEARCH_ROWS.key: "50"}):
+        assert train(merged, RANKING.limited_to(1)) == expected
+
+
+def test_a_round_neither_joins_nor_shuffles_and_applies_only_the_newest_tree(table, monkeypatch):
+    fit_tree, plans = boosting.fit_tree, []
+
+    def note_plan(targets, *arguments):
+        plans.append(targets._jdf.queryExecution().executedPlan().toString())
+        return fit_tree(targets, *arguments)
+
+    monkeypatch.setattr(boosting, "fit_tree", note_plan)
+    train(table, RANKING)
+    _, gradients, newest_tree, tree_before, first_layout = plans[-1].split("InMemoryRelation")
+    assert not re.search("Join|Exchange|Python", gradients + newest_tree + tree_before)
+    assert newest_tree.count("Project") == first_layout.count("Exchange") == 1
+
+
+def test_patience_ends_a_run(table):
+    run = train(table, replace(RANKING, max_rounds=16_000, patience=2))
+    assert len(run.rounds) - 1 == run.best_round + 2 < 10
+    assert len(run.model.rounds) == run.best_round
+
+
+def test_a_rare_one_of_many_categories_keeps_its_own_code(spark, monkeypatch):
+    site = "if(id % 200 = 7, 777, pmod(hash(id), 199))"
+    columns = ("id div 20 AS srch_id", "id AS prop_id", f"{site} AS site", "'train' AS split_name", "0 AS booking_bool")
+    rows = spark.range(8000).selectExpr(*columns).where("site != 777 OR prop_id < 3200")
+    rows = rows.withColumn("click_bool", F.expr("int(site = 777)"))
+    ((tree,),) = boost(rows, ["site"], ["site"], RANKING.limited_to(1), Outputs.of(spark, "test", None)).model.rounds
+    scores = dict(Ensemble(((tree,),)).score(rows).select("site", "score").distinct().collect())
+    assert len(scores) == 200 and scores.pop(777) > max(scores.values())
+
+    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 199)
+    with pytest.raises(ValueError, match="site"):
+        boost(rows, ["site"], ["site"], RANKING, Outputs.of(spark, "test", None))
+
+
+def test_a_tree_grown_a_few_levels_at_a_time_is_the_one_grown_at_once(table, monkeypatch):
+    noisy = table.withColumn("click_bool", F.expr("greatest(click_bool, int(hash(srch_id, prop_id) % 4 = 0))"))
+    deep = BoostingSettings(LambdaRank(), TreeSettings(max_depth=30, max_leaves=10, min_leaf_rows=15), 1, 1)
+    trees = []
+    for levels in (30, 3):
+        monkeypatch.setattr(learner, "_LEVELS_PER_FIT", levels)
+        trees += train(noisy, deep).rounds[1].trees
+    assert trees[0] == trees[1] and len(trees[0].nodes()) == 19
+
+
 def test_only_train_labels_are_fitted(table, unbroken):
     flipped = table.withColumn("click_bool", F.expr("if(split_name = 'train', click_bool, 1 - click_bool)"))
     assert train(flipped, RANKING.limited_to(1)).rounds[1].trees == unbroken.rounds[1].trees
