@@ -45,11 +45,17 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not on a cluster")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "data_dir", "out_dir"):
-                kind = str if parameter.default is None else type(parameter.default)
                 flag = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+                command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_like(parameter))
     return parser
 
 
+def _like(parameter: inspect.Parameter) -> dict:
+    """How to parse an option, going by its default."""
+    if isinstance(parameter.default, tuple):
+        return {"type": type(parameter.default[0]), "nargs": "+"}
+    return {"type": str if parameter.default is None else type(parameter.default)}
+
+
 if __name__ == "__main__":
     main()

@@ -26,7 +26,7 @@ UNLABELLED_CSV = "test_impressions.csv"
 
 @for_wide_rows
 def rank_csv_logs(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rounds: int = training.TRIAL_ROUNDS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rounds: int = training.RANKER_ROUNDS
 ) -> DataFrame:
     """Go from the two CSV logs through validation, both feature stages and a trained ranker to the export.
 

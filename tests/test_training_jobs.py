@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import inspect
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from lodgerank.catalogue import jobs
+from lodgerank.models import boosting
 from lodgerank.models.ensemble import Ensemble
 from lodgerank.operators.features import MODEL_PREDICTORS
+from lodgerank.operators.ranking import top_hotels
 from lodgerank.plans import ranking_run, training
-from lodgerank.plans.explanation import explain_trained_ranker
+from lodgerank.plans.explanation import explain_trained_ranker, trained_ranker_shap_spread
+from lodgerank.plans.serving import rank_new_searches
 from lodgerank.plans.sql import statement
 from lodgerank.schema import log_schema
 from lodgerank.sources import tables
@@ -18,6 +25,8 @@ from tests.awkward_data import csv_line
 from tests.support import csv_lines, expected_table, ordered, read_pandas, rows
 
 KEYS = ["srch_id", "prop_id"]
+ROUNDS = 5
+CSV_FILES = {tables.LABELLED: ranking_run.LABELLED_CSV, tables.UNLABELLED: ranking_run.UNLABELLED_CSV}
 DISCOUNTS = 1 / np.log(np.arange(2, 7))
 
 
@@ -58,8 +67,8 @@ def assert_exported(found: pd.DataFrame, outputs: Outputs) -> None:
     assert csv_lines(outputs["ranking"].current_path()) == unlabelled[KEYS].to_csv(index=False).splitlines()
 
 
-def test_ranker_and_its_history(spark, folder, tmp_path):
-    found = ordered(training.train_ranker(spark, folder, tmp_path), *KEYS)
+def test_ranker_and_its_history(spark, folder, tmp_path, ROUNDS):
+    found = ordered(training.train_ranker(spark, folder, tmp_path, ROUNDS), *KEYS)
     np.testing.assert_array_equal(found[KEYS], read_pandas(folder, tables.LABELLED)[KEYS])
     assert_split_by(found, folder, "three_way")
     assert_ranked_by_score(found, "split_name")
@@ -69,15 +78,15 @@ def test_ranker_and_its_history(spark, folder, tmp_path):
     reported = Outputs.of(spark, "test", tmp_path)["mean_ndcg"].read().select("split_name", "mean_ndcg")
     assert dict(reported.collect()) == pytest.approx(means)
 
-    history = ordered(training.ranker_training_history(spark, folder, tmp_path), "round_no")
+    history = ordered(training.ranker_training_history(spark, folder, tmp_path, ROUNDS), "round_no")
     start, (best,) = history.iloc[0], history[history.is_best].itertuples()
-    assert list(history.round_no) == list(range(training.TRIAL_ROUNDS + 1))
+    assert list(history.round_no) == list(range(ROUNDS + 1))
     assert (best.train_ndcg, best.validation_ndcg) == pytest.approx((means["train"], means["validation"]))
     assert min(best.train_ndcg - start.train_ndcg, best.validation_ndcg - start.validation_ndcg) > 0.05
 
 
-def test_pointwise_model_and_export(spark, folder, tmp_path):
-    found = ordered(training.train_pointwise_and_export(spark, folder, tmp_path), "split_name", *KEYS)
+def test_pointwise_model_and_export(spark, folder, tmp_path, ROUNDS):
+    found = ordered(training.train_pointwise_and_export(spark, folder, tmp_path, ROUNDS), "split_name", *KEYS)
     assert len(found) == len(read_pandas(folder, tables.LABELLED)) + len(read_pandas(folder, tables.UNLABELLED))
     np.testing.assert_allclose(found.p_ignored + found.p_clicked + found.p_booked, 1)
     np.testing.assert_allclose(found.score, found.p_clicked + 4 * found.p_booked)
@@ -88,7 +97,7 @@ def test_pointwise_model_and_export(spark, folder, tmp_path):
 
 
 def test_comparison_of_both_models(spark, folder):
-    found = ordered(training.compare_ranker_and_pointwise(spark, folder), "srch_id")
+    found = ordered(training.compare_ranker_and_pointwise(spark, folder, None, ROUNDS, ROUNDS), "srch_id")
     assert_split_by(found, folder, "two_way")
     for model in ("ranker", "pointwise"):
         top = found[["srch_id"]].assign(prop_id=found[f"{model}_top"]).explode("prop_id").astype(int)
@@ -97,14 +106,65 @@ def test_comparison_of_both_models(spark, folder):
         assert verdict.lift[found.srch_id[found.split_name == "validation"]].mean() > 0.05
 
 
+def test_round_limits_default_to_those_of_a_full_run():
+    limits = {
+        (name, parameter.name): parameter.default
+        for name, job in jobs().items()
+        for parameter in inspect.signature(job).parameters.values()
+        if parameter.name.endswith("_rounds")
+    }
+    assert limits.pop(("train_pointwise_and_export", "max_rounds")) == 100_000
+    assert limits.pop(("compare_ranker_and_pointwise", "max_pointwise_rounds")) == 12_000
+    assert set(limits.values()) == {16_000}
+
+
 @pytest.mark.parametrize(("on_85", "on_90", "on_all"), [(942, 1118, 1238), (5, 5, 5), (6, 9, 10), (4, 3, 1), (5, 1, 1)])
 def test_rounds_for_all_rows(on_85, on_90, on_all):
     assert training.rounds_for_all_rows(on_85, on_90) == on_all
 
 
-def test_refit_and_its_explanation(spark, data_dir, tmp_path):
-    refit_dir, explained_dir = str(tmp_path / "refit"), str(tmp_path / "explained")
-    found = ordered(training.refit_ranker_on_all(spark, data_dir, refit_dir, max_rounds=2), "is_test", *KEYS)
+def test_tuning_picks_and_saves_the_best_candidate(spark, folder, tmp_path):
+    names = ["booking_gain", "predictor_percent"]
+    found = ordered(training.tune_ranker(spark, folder, tmp_path, ROUNDS), *names, "srch_id")
+    assert_split_by(found, folder, "three_way")
+    assert set(found.split_name) == {"validation", "test"}
+    for _, own in found.groupby(names):
+        top = own[["srch_id"]].assign(prop_id=own.top_hotels).explode("prop_id").astype(int)
+        verdict = judged(top.assign(rank_no=top.groupby("srch_id").cumcount() + 1), folder)
+        np.testing.assert_allclose(own.ndcg, verdict.ndcg)
+        assert verdict.lift.mean() > 0.05
+
+    means, outputs = found[found.split_name == "validation"].groupby(names).ndcg.mean(), Outputs.of(spark, "test", tmp_path)
+    assert list(means.index) == [(5, 30), (5, 100), (31, 30), (31, 100)] and means.nunique() == 4
+    assert list(found[found.is_best].groupby(names).groups) == rows(outputs["settings"].read()) == [means.idxmax()]
+    scored = Ensemble.load(outputs["model"].read()).score(outputs["model_features"].read().where("NOT is_test"))
+    best = ordered(top_hotels(scored.select(*KEYS, "score")), "srch_id", "rank_no").groupby("srch_id").prop_id.agg(list)
+    assert all(list(row.top_hotels) == best[row.srch_id] for row in found[found.is_best].itertuples())
+
+
+@pytest.fixture(scope="module")
+def refit(spark, data_dir, tmp_path_factory) -> tuple[str, pd.DataFrame]:
+    """The output folder and the result of a short refit."""
+    refit_dir = str(tmp_path_factory.mktemp("refit"))
+    return refit_dir, ordered(training.refit_ranker_on_all(spark, data_dir, refit_dir, max_rounds=2), "is_test", *KEYS)
+
+
+def test_a_stored_ranker_ranks_new_logs_without_training(spark, data_dir, refit, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "boost", pytest.fail)
+    found = ordered(rank_new_searches(spark, data_dir, tmp_path, refit[0]), "log_name", *KEYS)
+    assert_ranked_by_score(found, "log_name")
+    unlabelled, columns = found[found.log_name == "test"], [*KEYS, "score", "rank_no"]
+    np.testing.assert_array_equal(unlabelled[columns], refit[1][refit[1].is_test][columns])
+    built = ordered(Outputs.of(spark, "test", refit[0])["model_features"].read().where("is_test"), *KEYS)
+    np.testing.assert_allclose(np.stack(unlabelled.predictors), built[list(MODEL_PREDICTORS)].astype(float), atol=1e-9)
+
+    requests = found[found.log_name == "request"]
+    np.testing.assert_array_equal(requests[KEYS], read_pandas(data_dir, tables.REQUESTS)[KEYS])
+    assert_exported(requests.assign(split_name="unlabelled"), Outputs.of(spark, "test", tmp_path / "request"))
+
+
+def test_refit_and_its_explanation(spark, data_dir, refit, tmp_path):
+    (refit_dir, found), explained_dir = refit, str(tmp_path / "explained")
     ((on_85, on_90, on_all),) = found[["rounds_a", "rounds_b", "rounds_final"]].drop_duplicates().to_numpy()
     model = Ensemble.load(Outputs.of(spark, "test", refit_dir)["model"].read())
     assert len(model.rounds) == on_all == training.rounds_for_all_rows(on_85, on_90)
@@ -119,13 +179,29 @@ def test_refit_and_its_explanation(spark, data_dir, tmp_path):
     np.testing.assert_allclose(summary.mean_abs_shap, terms[summary.feature].abs().mean())
     assert len(summary) == 59 and summary.mean_abs_shap.is_monotonic_decreasing
 
+    spread = ordered(trained_ranker_shap_spread(spark, data_dir, refit_dir=refit_dir), "rank_no")
+    np.testing.assert_allclose(spread.mean_abs_shap, summary.mean_abs_shap[:20])
+    quantiles = terms[spread.feature].quantile([0, 0.05, 0.5, 0.95, 1]).T
+    np.testing.assert_allclose(spread[["min_shap", "q05", "q50", "q95", "max_shap"]], quantiles, atol=1e-12)
+    values = ordered(Outputs.of(spark, "test", refit_dir)["model_features"].read().where("is_test"), *KEYS)
+    assert spread.correlation[0] == pytest.approx(values[spread.feature[0]].corr(terms[spread.feature[0]]))
 
-def test_the_csv_run_redoes_only_unfinished_stages(spark, awkward_dir, tmp_path, monkeypatch):
-    files = {tables.LABELLED: ranking_run.LABELLED_CSV, tables.UNLABELLED: ranking_run.UNLABELLED_CSV}
-    for table, name in files.items():
+
+def write_csv_logs(spark, data_dir: str, target: Path) -> None:
+    for table, name in CSV_FILES.items():
         labelled = table == tables.LABELLED
-        lines = (csv_line(row, labelled) for row in tables.read_table(spark, awkward_dir, table).toArrow().to_pylist())
-        (tmp_path / name).write_text("\n".join([",".join(log_schema(labelled).names), *lines]))
+        lines = (csv_line(row, labelled) for row in tables.read_table(spark, data_dir, table).toArrow().to_pylist())
+        (target / name).write_text("\n".join([",".join(log_schema(labelled).names), *lines]))
+
+
+def test_the_csv_run_beats_a_random_order(spark, folder, tmp_path):
+    write_csv_logs(spark, folder, tmp_path)
+    found = ordered(ranking_run.rank_csv_logs(spark, tmp_path, max_rounds=ROUNDS), *KEYS)
+    assert judged(found[found.split_name == "validation"], folder).lift.mean() > 0.05
+
+
+def test_the_csv_run_redoes_only_unfinished_stages(spark, awkward_dir, tmp_path, monkeypatch):
+    write_csv_logs(spark, awkward_dir, tmp_path)
     out_dir = tmp_path / "run"
 
     def run():
@@ -145,7 +221,7 @@ def test_the_csv_run_redoes_only_unfinished_stages(spark, awkward_dir, tmp_path,
     versions = {stage.name: len(list(stage.glob("version-*"))) for stage in out_dir.iterdir()}
     assert [versions[stage] for stage in ("logs", "search_features", "model_features", "ranking")] == [1, 1, 2, 1]
     found = ordered(finished, "split_name", *KEYS)
-    assert len(found) == sum(len(read_pandas(awkward_dir, table)) for table in files)
+    assert len(found) == sum(len(read_pandas(awkward_dir, table)) for table in CSV_FILES)
     assert_split_by(found, awkward_dir, "two_way")
     assert_exported(found, Outputs.of(spark, "test", out_dir))
 
