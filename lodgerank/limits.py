@@ -36,3 +36,6 @@ IDENTICAL_POINTS = Limit("spark.lodgerank.maxIdenticalPoints", 100)
 
 # Queries that the nearest-neighbour join may send to every task.
 BROADCAST_QUERIES = Limit("spark.lodgerank.maxBroadcastQueries", 2_000)
+
+# Bytes of input files that one batch of a stream reads, unless a single file is larger.
+BATCH_BYTES = Limit("spark.lodgerank.maxBatchBytes", 8 << 30)

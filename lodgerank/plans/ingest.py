@@ -13,6 +13,7 @@ from lodgerank.session import concurrently, for_wide_rows
 from lodgerank.sources import tables
 from lodgerank.sources.csv_files import read_csv, write_csv
 from lodgerank.sources.deliveries import accepted_rows, inspect_lines, rejected_lines
+from lodgerank.sources.keyed_table import KeyedTable
 from lodgerank.sources.outputs import Outputs
 
 
@@ -45,13 +46,16 @@ def ingest_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
 def merge_delivered_impressions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert new and corrected labelled impressions into the stored log; a key's latest line wins.
 
-    The table ``impressions`` starts as the labelled log. Every merge writes its next version, so a stop
-    halfway leaves the stored rows as they were.
+    The ``KeyedTable`` in ``impressions`` starts as the labelled log. A merge reads and rewrites only the files
+    that hold the delivered searches, and a stop halfway leaves the stored rows as they were.
     """
-    target = Outputs.of(spark, "merge_delivered_impressions", out_dir)["impressions"]
-    stored = target.read_or_build(lambda: as_merge_target(tables.read_labelled(spark, data_dir)))
+    outputs = Outputs.of(spark, "merge_delivered_impressions", out_dir)
+    target = KeyedTable(outputs.folder / "impressions", IMPRESSION_KEY)
+    if target.last_step < 0:
+        target.merge(tables.read_labelled(spark, data_dir), 0, lambda log, _: as_merge_target(log))
     delivered = accepted_rows(_inspected_lines(spark, data_dir)).where(f"NOT {IS_TEST}").drop(IS_TEST)
-    return target.write(apply_deliveries(stored, delivered))
+    target.merge(delivered, target.last_step + 1, lambda lines, stored: apply_deliveries(stored, lines))
+    return target.read()
 
 
 @for_wide_rows

@@ -1,49 +1,59 @@
-"""Backfills: each job streams a stored table, in several batches, through one of the streaming monitors.
+"""Each job streams a stored table, in several batches, through one of the streaming monitors.
 
-Given the same ``out_dir`` again, a job resumes from its checkpoint.
+Given the same ``out_dir`` again, a job resumes from its checkpoint and takes up the files added since.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lodgerank.plans.scoring import saved_ranker
-from lodgerank.schema import BOOKING, CLICK, DESTINATION, IMPRESSION_KEY, MODE, POSITION
+from lodgerank.schema import BOOKING, CLICK, DELIVERED_LINES, DESTINATION, IMPRESSION_KEY, MODE, POSITION
 from lodgerank.sources import tables
+from lodgerank.sources.folders import Folder
 from lodgerank.sources.outputs import Outputs
 from lodgerank.streaming import monitors
-from lodgerank.streaming.runner import backfill
+from lodgerank.streaming.runner import Monitor, follow_table
 
 
 def stream_ingest_impressions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a typed impression table up to date from raw CSV lines as they arrive."""
-    lines = tables.read_table(spark, data_dir, tables.DELIVERED_LINES)
-    return backfill(lines, monitors.ingest_deliveries, Outputs.of(spark, "stream_ingest_impressions", out_dir))
+    outputs = Outputs.of(spark, "stream_ingest_impressions", out_dir)
+    return _follow(data_dir, tables.DELIVERED_LINES, DELIVERED_LINES.names, monitors.ingest_deliveries, outputs)
 
 
 def stream_daily_position_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep click and booking rates per day, display mode and position current, however late a row is."""
-    log = tables.read_labelled(spark, data_dir).select("date_time", MODE, POSITION, CLICK, BOOKING)
-    return backfill(log, monitors.daily_position_rates, Outputs.of(spark, "stream_daily_position_rates", out_dir))
+    outputs = Outputs.of(spark, "stream_daily_position_rates", out_dir)
+    columns = ("date_time", MODE, POSITION, CLICK, BOOKING)
+    return _follow(data_dir, tables.LABELLED, columns, monitors.daily_position_rates, outputs)
 
 
 def stream_position_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each hotel-destination pair's position history current without rereading the log."""
-    log = tables.read_labelled(spark, data_dir).select(*IMPRESSION_KEY, DESTINATION, MODE, POSITION)
-    return backfill(log, monitors.pair_position_history, Outputs.of(spark, "stream_position_history", out_dir))
+    outputs = Outputs.of(spark, "stream_position_history", out_dir)
+    columns = (*IMPRESSION_KEY, DESTINATION, MODE, POSITION)
+    return _follow(data_dir, tables.LABELLED, columns, monitors.pair_position_history, outputs)
 
 
 def stream_search_ndcg(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Assemble searches from arriving impressions and keep their outcome and displayed-order NDCG@5 current."""
-    log = tables.read_labelled(spark, data_dir).select(*IMPRESSION_KEY, POSITION, CLICK, BOOKING)
-    return backfill(log, monitors.search_quality, Outputs.of(spark, "stream_search_ndcg", out_dir))
+    outputs = Outputs.of(spark, "stream_search_ndcg", out_dir)
+    columns = (*IMPRESSION_KEY, POSITION, CLICK, BOOKING)
+    return _follow(data_dir, tables.LABELLED, columns, monitors.search_quality, outputs)
 
 
 def stream_top_hotels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score arriving unlabelled impressions with the saved ranker and keep each search's five best hotels."""
-    ranker, log = saved_ranker(spark, data_dir), tables.read_unlabelled(spark, data_dir)
-    needed = log.selectExpr(*(name for name in log.columns if name in (*IMPRESSION_KEY, *ranker.features)))
+    outputs, ranker = Outputs.of(spark, "stream_top_hotels", out_dir), saved_ranker(spark, data_dir)
     monitor = partial(monitors.recommendations, ranker=ranker)
-    return backfill(needed, monitor, Outputs.of(spark, "stream_top_hotels", out_dir))
+    return _follow(data_dir, tables.UNLABELLED, (*IMPRESSION_KEY, *ranker.features), monitor, outputs)
+
+
+def _follow(data_dir: str, table: str, columns: Collection[str], monitor: Monitor, outputs: Outputs) -> DataFrame:
+    schema = StructType([field for field in tables.SCHEMAS[table] if field.name in columns])
+    return follow_table(Folder(outputs.folder.spark, tables.table_path(data_dir, table)), schema, monitor, outputs)

@@ -34,6 +34,11 @@ class Folder:
         file_system, path = (self / name).hadoop()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file."""
+        file_system, path = self.hadoop()
+        return file_system.getFileStatus(path).isFile()
+
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``; none if the folder is absent."""
         file_system, path = self.hadoop()

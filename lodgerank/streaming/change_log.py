@@ -1,26 +1,24 @@
 """A stored table that micro-batches upsert into, on plain Parquet.
 
 Each batch writes only the rows that it changed, under its batch number, and readers take every key's
-latest row. A batch that is replayed after a stop builds on earlier batches alone and replaces its own
+latest row. Nothing stored is read to write a batch, and one that is replayed after a stop replaces its own
 output, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgerank.operators.merge import latest_rows
-from lodgerank.session import cached
 from lodgerank.sources.folders import Folder
 from lodgerank.sources.outputs import Output
 
 
 @dataclass(frozen=True)
-class KeyedTable:
+class ChangeLog:
     """One row per key. Every ``snapshot_every`` batches it is written whole, so reads stay short."""
 
     folder: Folder
@@ -40,16 +38,6 @@ class KeyedTable:
         if (batch_id + 1) % self.snapshot_every == 0:
             self._write(self.read(), batch_id, "snapshot")
 
-    def merge(self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert what ``combine`` makes of each key's new row together with its stored one, if any."""
-        earlier = self._changes(before=batch_id)
-        if earlier is None:
-            self.upsert(combine(rows), batch_id)
-            return
-        with cached(rows):
-            stored = self._latest(earlier.join(rows.select(*self.keys), list(self.keys), "left_semi"))
-            self.upsert(combine(rows.unionByName(stored.select(*rows.columns))), batch_id)
-
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         stamped = rows.withColumn("_batch", F.lit(batch_id).cast("long"))
         Output(self.folder / f"batch-{batch_id:012d}-{kind}").publish(stamped.write.format("parquet"))
@@ -57,13 +45,12 @@ class KeyedTable:
     def _latest(self, changes: DataFrame) -> DataFrame:
         return latest_rows(changes, self.keys, "_batch").drop("_batch")
 
-    def _changes(self, before: float = float("inf")) -> DataFrame | None:
+    def _changes(self) -> DataFrame | None:
         """The last finished snapshot and all finished batches after it."""
         paths = []
         for name in reversed(self.folder.names("batch-")):
-            _, number, kind = name.split("-")
-            if int(number) < before and (path := Output(self.folder / name).current_path()):
+            if path := Output(self.folder / name).current_path():
                 paths.append(path)
-                if kind == "snapshot":
+                if name.endswith("snapshot"):
                     break
         return self.folder.spark.read.parquet(*paths) if paths else None

@@ -36,21 +36,21 @@ from lodgerank.streaming.runner import StreamRunner
 
 def ingest_deliveries(lines: DataFrame, runner: StreamRunner) -> DataFrame:
     """Keep each impression as its latest line gives it, count its ``versions``, and quarantine bad lines."""
-    keys = (IS_TEST, *IMPRESSION_KEY)
+    keys = (*IMPRESSION_KEY, IS_TEST)
     impressions = runner.table("impressions", *keys)
-    quarantine = runner.table("quarantine", "line_id")
+    quarantine = runner.change_log("quarantine", "line_id")
     content = [name for name in (*LABELLED_LOG.names, "line_id") if name not in keys]
 
-    def latest_version(rows: DataFrame) -> DataFrame:
+    def latest_version(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
         latest = F.expr(f"max_by(struct({', '.join(content)}), line_id) AS latest")
         versions = F.sum("versions").alias("versions")
-        return rows.groupBy(*keys).agg(latest, versions).select(*keys, "latest.*", "versions")
+        return _together(arrived, stored).groupBy(*keys).agg(latest, versions).select(*keys, "latest.*", "versions")
 
     def write_batch(inspected: DataFrame, batch_id: int) -> None:
         with cached(inspected):
             quarantine.upsert(rejected_lines(inspected), batch_id)
             arrived = accepted_rows(inspected).withColumn("versions", F.lit(1))
-            impressions.merge(latest_version(arrived), batch_id, latest_version)
+            impressions.merge(arrived.select(*keys, *content, "versions"), batch_id, latest_version)
 
     runner.run(inspect_lines(lines), write_batch)
     return impressions.read().selectExpr(IS_TEST, *LABELLED_LOG.names, "line_id", "versions")
@@ -58,14 +58,14 @@ def ingest_deliveries(lines: DataFrame, runner: StreamRunner) -> DataFrame:
 
 def daily_position_rates(impressions: DataFrame, runner: StreamRunner) -> DataFrame:
     """Keep click and booking rates per search date, display mode and position."""
-    rates = runner.table("daily_position_rates", "search_date", MODE, POSITION)
+    rates = runner.change_log("daily_position_rates", "search_date", MODE, POSITION)
     runner.run(rates_by(impressions, search_date().alias("search_date"), MODE, POSITION), rates.upsert)
     return rates.read()
 
 
 def pair_position_history(impressions: DataFrame, runner: StreamRunner) -> DataFrame:
     """Keep the count, mean and spread of each hotel-destination pair's positions under the site's ranking."""
-    history = runner.table("pair_history", *PAIR_KEY)
+    history = runner.change_log("pair_history", *PAIR_KEY)
     changed = (
         distinct_impressions(impressions.where(F.col(MODE) == 0))
         .groupBy(*PAIR_KEY)
@@ -96,7 +96,8 @@ def search_quality(impressions: DataFrame, runner: StreamRunner) -> DataFrame:
         first = top_rows(arrived, [SEARCH], DISPLAYED_ORDER, NDCG_AT_5.k, "rank_no").groupBy(SEARCH).agg(shown)
         return arrived.groupBy(SEARCH).agg(*(total.alias(name) for name, total in totals.items())).join(first, SEARCH)
 
-    def combine(parts: DataFrame) -> DataFrame:
+    def combine(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
+        parts = _together(arrived, stored)
         shown = F.expr(f"slice(sort_array(flatten(collect_list(shown))), 1, {NDCG_AT_5.k}) AS shown")
         whole = parts.groupBy(SEARCH).agg(shown, *(F.sum(name).alias(name) for name in (*COUNTS, *grades.values())))
         ideal = ideal_dcg({grade: F.col(name) for grade, name in grades.items()})
@@ -119,7 +120,8 @@ def recommendations(impressions: DataFrame, runner: StreamRunner, ranker: Ensemb
     ranker.check_features(impressions)
     best = runner.table("recommendations", SEARCH)
 
-    def combine(parts: DataFrame) -> DataFrame:
+    def combine(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
+        parts = _together(arrived, stored)
         hotels = "sort_array(array_distinct(flatten(collect_list(hotels))))"
         return parts.groupBy(SEARCH).agg(F.expr(f"slice({hotels}, 1, {RECOMMENDED_HOTELS}) AS hotels"))
 
@@ -131,3 +133,7 @@ def recommendations(impressions: DataFrame, runner: StreamRunner, ranker: Ensemb
     runner.run(impressions, write_batch)
     listed = best.read().select(SEARCH, F.posexplode("hotels"))
     return listed.selectExpr(SEARCH, "pos + 1 AS rank_no", f"col.{HOTEL}", "col.score")
+
+
+def _together(arrived: DataFrame, stored: DataFrame | None) -> DataFrame:
+    return arrived if stored is None else arrived.unionByName(stored.select(*arrived.columns))

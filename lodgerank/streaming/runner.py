@@ -7,12 +7,18 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from lodgerank.limits import BATCH_BYTES
 from lodgerank.session import session_settings, unless_set
+from lodgerank.sources.folders import Folder
+from lodgerank.sources.keyed_table import KeyedTable
 from lodgerank.sources.outputs import Outputs
-from lodgerank.streaming.keyed_table import KeyedTable
+from lodgerank.streaming.change_log import ChangeLog
 
-BACKFILL_BATCHES = 3
+# However small a table is, it is read in about this many batches.
+_FEWEST_BATCHES = 3
+_MOST_ROWS_PER_PIECE = 1_000_000
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _ROWS_PER_PARTITION = 100_000
@@ -35,9 +41,13 @@ class StreamRunner:
     partitions: int | None = None
 
     def table(self, name: str, *keys: str) -> KeyedTable:
-        """One of the stream's stored tables."""
+        """A stored table whose rows the stream revises."""
         return KeyedTable(self.outputs.folder / name, keys)
 
+    def change_log(self, name: str, *keys: str) -> ChangeLog:
+        """A stored table whose rows the stream replaces without looking at them."""
+        return ChangeLog(self.outputs.folder / name, keys)
+
     def run(self, changes: DataFrame, write_batch: Callable[[DataFrame, int], None]) -> None:
         """Pass everything that has arrived since the last run to ``write_batch``, batch by batch, and return."""
         spark = changes.sparkSession
@@ -62,16 +72,25 @@ class StreamRunner:
 Monitor = Callable[[DataFrame, StreamRunner], DataFrame]
 
 
-def backfill(table: DataFrame, monitor: Monitor, outputs: Outputs, batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """Stream all rows of a stored table through a monitor, in several batches.
+def follow_table(source: Folder, schema: StructType, monitor: Monitor, outputs: Outputs) -> DataFrame:
+    """Stream the files of a Parquet table that no earlier run on ``outputs`` has read, in batches of bounded size.
 
-    The rows are laid out once as files in ``inbox``, where a restarted job finds the same ones.
+    A folder is read in place. A single file cannot be divided or added to, so it is first laid out in pieces in
+    ``inbox``, and a later run refuses it if it has changed.
     """
-    spark, size, inbox = table.sparkSession, table.count(), outputs["inbox"]
-    writer = table.write.format("parquet").option("maxRecordsPerFile", math.ceil(size / batches))
-    path = inbox.current_path() or inbox.publish(writer)
-    files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
-    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches))
+    spark, stored = source.spark, source.spark.read.schema(schema).parquet(source.path)
+    rows = stored.count()
+    if source.is_file():
+        outputs.claim_inputs([source.path])
+        piece = min(math.ceil(rows / _FEWEST_BATCHES), _MOST_ROWS_PER_PIECE)
+        writer = stored.write.format("parquet").option("maxRecordsPerFile", piece)
+        source = Folder(spark, outputs["inbox"].current_path() or outputs["inbox"].publish(writer))
+    else:
+        outputs.claim({"inputs": source.path})
+    batch_bytes = min(source.signature()["bytes"] // _FEWEST_BATCHES + 1, BATCH_BYTES.of(stored))
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    # A file may keep an old time of change when it is moved in, and must not be skipped for that.
+    stream = stream.option("maxFileAge", "36500d").parquet(source.path)
     # Adaptive execution cannot merge the partitions of a stream's state, and each costs a commit per batch.
-    partitions = min(int(spark.conf.get(_PARTITIONS)), 2 + size // _ROWS_PER_PARTITION)
-    return monitor(stream.parquet(path), StreamRunner(outputs, partitions))
+    partitions = min(int(spark.conf.get(_PARTITIONS)), 2 + rows // _ROWS_PER_PARTITION)
+    return monitor(stream, StreamRunner(outputs, partitions))

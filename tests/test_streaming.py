@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lodgerank import limits
 from lodgerank.catalogue import jobs
 from lodgerank.plans.sql import statement
-from lodgerank.session import small_frame
+from lodgerank.session import session_settings, small_frame
 from lodgerank.sources import tables
 from lodgerank.sources.folders import Folder
+from lodgerank.sources.keyed_table import KeyedTable
 from lodgerank.sources.outputs import Outputs
 from lodgerank.streaming import monitors
-from lodgerank.streaming.keyed_table import KeyedTable
+from lodgerank.streaming.change_log import ChangeLog
 from lodgerank.streaming.runner import StreamRunner
 from tests.support import assert_same_table, expected_table, rows
 
@@ -40,7 +47,7 @@ def test_a_stop_between_write_and_commit_counts_nothing_twice(spark, awkward_dir
     assert written == [0, 1, 1, 2]
 
     if name == "stream_ingest_impressions":
-        quarantine = KeyedTable(Folder(spark, str(tmp_path)) / "quarantine", ("line_id",))
+        quarantine = ChangeLog(Folder(spark, str(tmp_path)) / "quarantine", ("line_id",))
         assert_same_table(quarantine.read(), expected_table(statement("ingest_quarantine"), awkward_dir))
 
 
@@ -54,10 +61,63 @@ def test_a_later_run_takes_up_late_and_repeated_rows(spark, awkward_dir, tmp_pat
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def deliver(source_dir: str, data_dir: Path, parts: int, numbers: range) -> None:
+    """Add some of the parts of each table to its folder, as files that were last changed long ago."""
+    for name in tables.SCHEMAS:
+        table, folder = pq.read_table(tables.table_path(source_dir, name)), Path(tables.table_path(data_dir, name))
+        folder.mkdir(parents=True, exist_ok=True)
+        for number in range(parts) if name == tables.RANKER else numbers:
+            pq.write_table(table.take(list(range(number, len(table), parts))), folder / f"{number}.parquet")
+            os.utime(folder / f"{number}.parquet", (1e9 - number * 1e7,) * 2)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_restart_takes_up_files_added_since(spark, awkward_dir, tmp_path, name):
+    for number in range(2):
+        deliver(awkward_dir, tmp_path / "data", 2, range(number, number + 1))
+        current = STREAMS[name](spark, tmp_path / "data", tmp_path / "out")
+        assert_same_table(current, expected_table(statement(name), tmp_path / "data"))
+    assert not (tmp_path / "out" / "inbox").exists()
+
+
+def test_a_batch_does_not_grow_with_the_table(spark, awkward_dir, tmp_path):
+    deliver(awkward_dir, tmp_path / "data", 8, range(8))
+    with session_settings(spark, {limits.BATCH_BYTES.key: "1"}):
+        STREAMS["stream_daily_position_rates"](spark, tmp_path / "data", tmp_path / "out")
+    assert len(list(tmp_path.glob("out/checkpoint/commits/[0-9]*"))) == 8
+
+
+def test_a_single_file_that_has_changed_is_refused(spark, awkward_dir, data_dir, tmp_path):
+    job, path = STREAMS["stream_daily_position_rates"], tables.table_path(tmp_path, tables.LABELLED)
+    shutil.copyfile(tables.table_path(awkward_dir, tables.LABELLED), path)
+    job(spark, tmp_path, tmp_path / "out")
+    shutil.copyfile(tables.table_path(data_dir, tables.LABELLED), path)
+    with pytest.raises(ValueError, match="inputs"):
+        job(spark, tmp_path, tmp_path / "out")
+
+
 def test_a_snapshot_stands_in_for_all_batches_before_it(spark, tmp_path):
-    table = KeyedTable(Folder(spark, str(tmp_path)), ("key",), snapshot_every=2)
+    table = ChangeLog(Folder(spark, str(tmp_path)), ("key",), snapshot_every=2)
     for batch_id, keys in [(0, "ab"), (1, "bc"), (1, "bc"), (2, "ad")]:
-        arrived = small_frame(spark, [(key, 1) for key in keys], "key string, total bigint")
-        table.merge(arrived, batch_id, lambda parts: parts.groupBy("key").agg(F.sum("total").alias("total")))
-    assert rows(table.read()) == [("a", 2), ("b", 2), ("c", 1), ("d", 1)]
+        table.upsert(small_frame(spark, [(key, batch_id) for key in keys], "key string, changed bigint"), batch_id)
+    assert rows(table.read()) == [("a", 2), ("b", 1), ("c", 1), ("d", 2)]
     assert not any("batch-000000000000" in path for path in table.read().inputFiles())
+
+
+@pytest.mark.usefixtures("small_limits")
+@pytest.mark.parametrize("first_key", [0, 2**60])
+def test_a_merge_reads_and_rewrites_only_the_files_of_its_keys(spark, tmp_path, first_key):
+    table, files_read = KeyedTable(Folder(spark, str(tmp_path)), ("key",)), []
+
+    def add_up(arrived, stored):
+        files_read.append(set(stored.inputFiles()))
+        return arrived.union(stored).groupBy("key").agg(F.sum("total").alias("total"))
+
+    keys = range(first_key, first_key + 900_000, 1000)
+    table.merge(small_frame(spark, [(key, 1) for key in keys], "key long, total long"), 0, lambda arrived, _: arrived)
+    before = set(table.read().inputFiles())
+    for _ in range(2):
+        table.merge(small_frame(spark, [(keys[0], 5), (keys[1] + 1, 7), (-9, 9)], "key long, total long"), 1, add_up)
+
+    assert dict(table.read().collect()) == dict.fromkeys(keys, 1) | {keys[0]: 6, keys[1] + 1: 7, -9: 9}
+    assert len(before) == 3 and files_read == [before - set(table.read().inputFiles())] and len(files_read[0]) == 1
