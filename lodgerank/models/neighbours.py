@@ -2,8 +2,9 @@
 
 The space is cut into cells with equally many candidates. A query first visits its own cell to learn a
 radius that surely holds k candidates, then every cell within that radius, which is seldom more than one
-or two. So the work grows about linearly with both tables. A few queries are instead sent to every task,
-and the candidates are then not shuffled at all.
+or two. So the work grows about linearly with both tables. Where a cell has too few candidates that are open to
+a query, a sample of all candidates gives the radius, and cells without any are never visited. A few queries are
+instead sent to every task, and the candidates are then not shuffled at all.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ _NO_FOLD = -1
 _SAMPLE_PER_CELL = 64
 _MAX_SAMPLE = 4_000_000
 _MIN_CELL_POINTS = 4_000
+_MAX_LANDMARKS = 200_000
 
 
 def nearest_neighbours(queries: DataFrame, points: DataFrame, features: Sequence[str], k: int) -> DataFrame:
@@ -74,13 +76,17 @@ class _CellJoin:
 
     def __init__(self, candidates: DataFrame, features: list[str], k: int) -> None:
         self.features, self.k = features, k
-        self.candidates = _without_surplus_copies(candidates, features, k)
-        self.cells = _cut_cells(self.candidates, features)
+        candidates = _without_surplus_copies(candidates, features, k)
+        self.cells = _cut_cells(candidates, features)
+        self.candidates = materialize(candidates.withColumn("cell", self._cell()))
+        self.sizes: dict[int, np.ndarray] = {}
+        for cell, fold, count in self.candidates.groupBy("cell", "fold").count().collect():
+            self.sizes.setdefault(fold, np.zeros(self.cells.count, np.int64))[cell] = count
 
     def run(self, queries: DataFrame) -> DataFrame:
         carried = [name for name in queries.columns if name not in self.features]
         folded = queries if "fold" in carried else queries.withColumn("fold", F.lit(_NO_FOLD))
-        sent = materialize(self._send_within_radius(folded.withColumn("cell", self._cell())))
+        sent = materialize(self._send_within_radius(folded.withColumn("cell", self._cell()), "fold" in carried))
         nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self.k).alias("nearest")
         listed = self._search(sent, carried).groupBy(*carried).agg(nearest).select(*carried, F.posexplode("nearest"))
         return listed.selectExpr(*carried, "col.*", "pos + 1 AS neighbour_no")
@@ -95,18 +101,33 @@ class _CellJoin:
         # A cell is never null. Saying so keeps joins from calling the function again to filter out nulls.
         return F.coalesce(cell_of(*self.features), F.lit(0))
 
-    def _send_within_radius(self, queries: DataFrame) -> DataFrame:
+    def _send_within_radius(self, queries: DataFrame, has_folds: bool) -> DataFrame:
         """A copy of each query, with its ``radius``, for every cell that may hold one of its neighbours."""
-        cells = self.cells
+        cells, sizes, features, k = self.cells, self.sizes, self.features, self.k
+        totals = sum(sizes.values(), np.zeros(cells.count, np.int64))
+        closed = sizes.values() if has_folds else [0]
+        landmarks = self._landmarks(totals.sum()) if any((totals - own < k).any() for own in closed) else None
 
         def send(asking: pa.Table, places: np.ndarray, _: pa.Table, points: PointSet) -> pa.Table:
-            radius = points.safe_radius(places)
+            fold, radius = asking["fold"][0].as_py(), points.safe_radius(places)
+            if landmarks is not None and (unbounded := np.isinf(radius)).any():
+                others = landmarks.filter(landmarks["fold"].to_numpy() != fold)
+                radius[unbounded] = PointSet(coordinates(others, features), k).kth_distance(places[unbounded])
             rows, reached = cells.within_reach(places, radius)
+            is_open = (totals - sizes.get(fold, 0))[reached] > 0
+            rows, reached = rows[is_open], reached[is_open]
             copies = asking.take(rows).drop_columns(["piece", "task"])
             return copies.append_column("cell", pa.array(reached)).append_column("radius", pa.array(radius[rows]))
 
         return self._per_cell(queries, send, _extended(queries.drop("cell"), cell=LongType(), radius=DoubleType()))
 
+    def _landmarks(self, size: int) -> pa.Table:
+        """A sample of real candidates, with the first k of every fold. The k-th nearest of them bounds any radius."""
+        wanted = min(self.cells.count * _SAMPLE_PER_CELL, _MAX_LANDMARKS)
+        drawn = self.candidates.where(F.pmod(F.xxhash64(*NEIGHBOUR_KEY), F.lit(max(int(size), 1))) < wanted)
+        firsts = top_rows(self.candidates, ["fold"], NEIGHBOUR_KEY, self.k, "place").drop("place")
+        return drawn.union(firsts).distinct().select("fold", *self.features).toArrow()
+
     def _search(self, queries: DataFrame, carried: list[str]) -> DataFrame:
         """The k nearest ``neighbours`` of each query within each cell that it was sent to."""
 
@@ -141,7 +162,7 @@ class _CellJoin:
         share_count = F.ceil(F.count("*") / (2 * CELL_POINTS.of(queries))).alias("shares")
         shares = F.broadcast(materialize(queries.groupBy("cell").agg(share_count)))
         asking = queries.join(shares, "cell").withColumn("share", F.pmod(F.xxhash64(*IMPRESSION_KEY), "shares"))
-        placed = self.candidates.withColumn("cell", self._cell()).join(shares, "cell")
+        placed = self.candidates.join(shares, "cell")
         copies = placed.withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
         return self._dealt(asking).cogroup(self._dealt(copies)).applyInArrow(meet, schema)
 

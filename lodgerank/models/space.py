@@ -88,6 +88,12 @@ class PointSet:
             squared[rows] = self._kth_smallest(estimates) + error
         return np.sqrt(squared)
 
+    def kth_distance(self, queries: np.ndarray) -> np.ndarray:
+        """Each query's distance to its k-th nearest point, the smallest safe radius; infinite if there are fewer."""
+        if len(self._points) < self._k:
+            return np.full(len(queries), np.inf)
+        return self.nearest(queries, self.safe_radius(queries))[2][self._k - 1 :: self._k]
+
     def nearest(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query, point and distance of each query's k nearest within its radius. Earlier points win ties."""
         found = [(np.empty(0, dtype=int), np.empty(0, dtype=int))]

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from lodgerank.models.knn import GRID, KnnModel, Setting
-from lodgerank.models.neighbours import NEIGHBOUR_KEY, nearest_neighbours
+from lodgerank.models.neighbours import NEIGHBOUR_KEY, _CellJoin, nearest_neighbours
 from lodgerank.models.scaling import Scaler
 from lodgerank.models.space import PointSet
 from lodgerank.plans import neighbours
@@ -84,6 +84,28 @@ def test_join_is_exact_when_a_third_of_the_points_coincide(spark, size):
     np.testing.assert_array_equal(found.neighbour_prop_id, exhaustive(queries, points, 4)[0].ravel())
 
 
+@pytest.mark.usefixtures("small_limits")
+def test_a_region_owned_by_one_fold_sends_no_query_to_every_cell(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    points = rng.random((2400, 2))
+    folds = np.where(points[:, 0] < 0.35, 0, rng.integers(0, 5, len(points)))
+    rows = pd.DataFrame(points, columns=["x", "y"]).assign(srch_id=1, prop_id=range(len(points)), label=0, fold=folds)
+    table, search, sent = spark.createDataFrame(pa.Table.from_pandas(rows)), _CellJoin._search, []
+
+    def note_copies(join, queries, carried):
+        sent.append((queries.groupBy("prop_id").count().toPandas()["count"], join.cells.count))
+        return search(join, queries, carried)
+
+    monkeypatch.setattr(_CellJoin, "_search", note_copies)
+    found = ordered(nearest_neighbours(table, table, ["x", "y"], 3), "prop_id", "neighbour_no")
+    ((copies, cells),) = sent
+    assert cells >= 40 and copies.max() < cells / 2 and copies.mean() < 4
+    for fold in range(5):
+        nearest, _ = exhaustive(points[folds == fold], points[folds != fold], 3)
+        expected = np.flatnonzero(folds != fold)[nearest.ravel()]
+        np.testing.assert_array_equal(found.neighbour_prop_id[found.fold == fold], expected)
+
+
 @pytest.mark.usefixtures("small_limits")
 def test_neighbours_of_the_unlabelled_log(spark, data_dir, space):
     found = ordered(neighbours.unlabelled_neighbours(spark, data_dir), *KEYS, "neighbour_no")
