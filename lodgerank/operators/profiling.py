@@ -105,38 +105,44 @@ def box_statistics(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def sketch_columns(
-    table: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    quantiles: Mapping[str, float],
-    rank_error: float,
-    *extra: Column,
+    table: DataFrame, keys: Sequence[str], columns: Sequence[str], quantiles: Mapping[str, float], rank_error: float
 ) -> DataFrame:
     """Per group and ``column_name``: ``value_count`` and quantiles whose rank is off by at most ``rank_error``.
 
-    Every task sends on one fixed-size sketch per group. ``extra`` holds further aggregates of ``value``.
+    Every task sends on one fixed-size sketch per group.
     """
-    estimates = F.percentile_approx("value", list(quantiles.values()), round(1 / rank_error))
-    sketched = (
-        present_values(table, keys, columns)
-        .groupBy(*keys, "column_no")
-        .agg(F.count("*").alias("value_count"), estimates.alias("estimates"), *extra)
-    )
-    named = {name: F.col("estimates")[place] for place, name in enumerate(quantiles)}
-    return name_columns(sketched, columns).withColumns(named).drop("estimates")
+    return _sketched(present_values(table, keys, columns), keys, columns, quantiles, rank_error)
 
 
 def sketch_table(table: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Exact counts and extremes, and estimated distinct counts and quartiles, of every numeric column."""
     columns = numeric_columns(table)
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), _SKETCH_PRECISION))
+    # Each value is hashed in its own type, since large ids that differ can be equal as doubles.
+    cells = (f"{number}, double(`{name}`), xxhash64(`{name}`)" for number, name in enumerate(columns))
+    values = table.selectExpr(f"stack({len(columns)}, {', '.join(cells)}) AS (column_no, value, hashed)")
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg("hashed", _SKETCH_PRECISION))
     extra = (distinct.alias("distinct_estimate"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
-    sketched = sketch_columns(table, [], columns, QUARTILES, rank_error, *extra).selectExpr(
+    present = values.where("value IS NOT NULL AND NOT isnan(value)")
+    sketched = _sketched(present, [], columns, QUARTILES, rank_error, *extra).selectExpr(
         "column_name", "value_count AS non_null", "distinct_estimate", "min_value", *QUARTILES, "max_value"
     )
     return _for_every_column(sketched, columns, ["non_null", "distinct_estimate"])
 
 
+def _sketched(
+    values: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    quantiles: Mapping[str, float],
+    rank_error: float,
+    *extra: Column,
+) -> DataFrame:
+    estimates = F.percentile_approx("value", list(quantiles.values()), round(1 / rank_error)).alias("estimates")
+    sketched = values.groupBy(*keys, "column_no").agg(F.count("*").alias("value_count"), estimates, *extra)
+    named = {name: F.col("estimates")[place] for place, name in enumerate(quantiles)}
+    return name_columns(sketched, columns).withColumns(named).drop("estimates")
+
+
 def _for_every_column(figures: DataFrame, columns: Sequence[str], counts: list[str]) -> DataFrame:
     """Complete figures that have at most one row per column: a column without values gets zero counts."""
     names = small_frame(figures.sparkSession, [(name,) for name in columns], "column_name string")

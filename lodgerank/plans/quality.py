@@ -13,23 +13,32 @@ from lodgerank.operators.rates import share_of_group
 from lodgerank.operators.stacking import union_all
 from lodgerank.operators.validation import ambiguous_keys, check_logs, incomplete_columns, repeated_within_search
 from lodgerank.schema import BOOKING, CLICK, COUNTRY, DESTINATION, HOTEL, IMPRESSION_KEY, POSITION, SEARCH
+from lodgerank.session import small_frame
 from lodgerank.sources import tables
+from lodgerank.sources.outputs import Outputs
 
 logger = logging.getLogger(__name__)
 
 
-def validate_impression_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_impression_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all sanity rules on both logs: one row per rule with the units checked and the violations.
 
-    Departures from the declared schemas and missing flags are logged as warnings. Nothing ends the job.
+    Departures from the declared schemas and missing flags are logged as warnings and written as ``findings``.
+    None ends the job: the rules see each column converted to its declared type.
     """
-    labelled = tables.read_labelled(spark, data_dir)
-    for name in (tables.LABELLED, tables.UNLABELLED):
-        for difference in tables.stored_schema_differences(spark, data_dir, name):
-            logger.warning("%s departs from its schema: %s", name, difference)
-    for flag, rows in incomplete_columns(labelled, [CLICK, BOOKING]).items():
-        logger.warning("%s lacks %s in %d rows", tables.LABELLED, flag, rows)
-    return check_logs(labelled, tables.read_unlabelled(spark, data_dir))
+    logs = {name: tables.read_as_stored(spark, data_dir, name) for name in (tables.LABELLED, tables.UNLABELLED)}
+    findings = [
+        (name, f"departs from its schema: {difference}")
+        for name in logs
+        for difference in tables.stored_schema_differences(spark, data_dir, name)
+    ]
+    gaps = incomplete_columns(logs[tables.LABELLED], [CLICK, BOOKING])
+    findings += [(tables.LABELLED, f"lacks {flag} in {rows} rows") for flag, rows in gaps.items()]
+    for finding in findings:
+        logger.warning("%s %s", *finding)
+    outputs = Outputs.of(spark, "validate_impression_logs", out_dir)
+    outputs["findings"].write(small_frame(spark, findings, "table_name string, finding string").coalesce(1))
+    return check_logs(*logs.values())
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StructField, StructType
 
 from lodgerank import schema
 from lodgerank.operators.stacking import stack_logs
@@ -55,3 +56,17 @@ def read_both(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_schema_differences(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """How the table's own columns and types differ from the declared ones."""
     return schema.schema_differences(spark.read.parquet(table_path(data_dir, name)).schema, SCHEMAS[name])
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table that may depart from its schema, converted to it. What is absent or does not convert is null."""
+    stored = spark.read.parquet(table_path(data_dir, name))
+    types = {field.name: field.dataType for field in stored.schema}
+
+    def converted(field: StructField) -> Column:
+        found = types.get(field.name)
+        if found == field.dataType or all(isinstance(one, NumericType | BooleanType) for one in (found, field.dataType)):
+            return F.col(field.name)
+        return F.col(field.name).cast("string") if found else F.lit(None)
+
+    return stored.select(*(converted(field).try_cast(field.dataType).alias(field.name) for field in SCHEMAS[name]))

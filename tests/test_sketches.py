@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
+from lodgerank.operators.profiling import sketch_table
 from lodgerank.plans.profiles import approx_column_profile, approx_destination_medians
 from lodgerank.sources import tables
 
@@ -45,3 +46,8 @@ def test_destination_medians(spark, folder):
         values = groups.get_group((destination, column))
         assert count == len(values)
         assert max((values < median).mean(), (values > median).mean()) <= 0.51
+
+
+def test_ids_too_large_for_doubles_are_still_told_apart(spark):
+    ids = spark.range(2**60, 2**60 + 1000)
+    assert sketch_table(ids).first().distinct_estimate == pytest.approx(1000, rel=0.05)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
+import shutil
 from pathlib import Path
+from threading import Event
 from types import SimpleNamespace
 
 import pandas as pd
@@ -20,7 +23,7 @@ from lodgerank.sources.csv_files import read_impressions
 from lodgerank.sources.deliveries import accepted_rows, inspect_lines, read_delivered_files, rejected_lines
 from lodgerank.sources.outputs import Outputs
 from lodgerank.sources.scratch import materialize, scratch_scope, shared_folder
-from tests.awkward_data import csv_line
+from tests.awkward_data import csv_line, write_table
 from tests.support import assert_same_table, csv_lines, expected_table, ordered, rows
 
 KEY = {"srch_id": 1, "prop_id": 2, "date_time": "2025-01-01 00:00:00"}
@@ -106,6 +109,20 @@ def test_a_wide_job_restores_the_session_and_respects_the_user(spark):
         assert setting_inside(spark) == "77"
 
 
+def test_a_wide_job_that_ends_leaves_the_setting_to_one_that_still_runs(spark):
+    key, first_runs, second_runs, first_ended = "spark.sql.codegen.maxFields", Event(), Event(), Event()
+
+    def first() -> None:
+        for_wide_rows(lambda _: (first_runs.set(), second_runs.wait(60)))(spark)
+        first_ended.set()
+
+    def second() -> str:
+        first_runs.wait(60)
+        return for_wide_rows(lambda _: (second_runs.set(), first_ended.wait(60), spark.conf.get(key)))(spark)[-1]
+
+    assert (concurrently(spark, first, second)[1], spark.conf.get(key, None)) == ("30", None)
+
+
 def test_the_share_of_searches_without_a_deviation_is_reported(spark, awkward_dir, tmp_path):
     centred = ordered(features.mean_centred_prices(spark, awkward_dir, tmp_path), "srch_id")
     reported = Outputs.of(spark, "test", tmp_path)["searches_without_deviation"].read().first()
@@ -157,6 +174,53 @@ def test_jobs_write_their_tables(spark, awkward_dir, tmp_path, job, patterns):
     assert [pattern for pattern in patterns if not any(tmp_path.glob(f"{pattern}/part-*"))] == []
 
 
+@pytest.mark.parametrize(
+    ("job", "statements"),
+    [
+        (ingest.ingest_impression_csv, {"quarantine": "ingest_quarantine"}),
+        (reports.exploration_report, {"missing_values": "missing_value_report", "search_funnel": "", "id_coverage": ""}),
+        (reports.position_study_report, {"hotel_exposure": "", "position_anomalies": "", "seasonality": ""}),
+    ],
+)
+def test_side_tables_hold_what_their_own_jobs_return(spark, awkward_dir, tmp_path, job, statements):
+    job(spark, awkward_dir, tmp_path)
+    for table, name in statements.items():
+        written = Outputs.of(spark, "test", tmp_path)[table].read()
+        assert_same_table(written, expected_table(statement(name or table), awkward_dir))
+
+
+def test_the_wide_price_table_holds_the_long_one(spark, data_dir, tmp_path):
+    country = "visitor_location_country_id"
+    long = ordered(prices.price_per_night_by_stay(spark, data_dir, tmp_path), country)
+    wide = ordered(Outputs.of(spark, "test", tmp_path)["price_per_night_wide"].read(), country).set_index(country)
+    expected = long.pivot(index=country, columns="srch_length_of_stay", values="price_per_night").add_prefix("nights_")
+    pd.testing.assert_frame_equal(wide, expected, check_names=False)
+
+
+@pytest.mark.usefixtures("small_limits")
+def test_a_small_delivery_rewrites_one_file_of_the_log(spark, data_dir, tmp_path):
+    shutil.copyfile(*(tables.table_path(folder, tables.LABELLED) for folder in (data_dir, tmp_path)))
+    corrected = tables.read_labelled(spark, data_dir).limit(1).toArrow().to_pylist()[0] | {"position": 99}
+    write_table(tmp_path, tables.DELIVERED_LINES, [{"line_id": 1, "is_test": False, "raw_line": csv_line(corrected, True)}])
+    merged = ingest.merge_delivered_impressions(spark, tmp_path, tmp_path / "out")
+    assert rows(merged.where("merge_action != 'kept'").select("position", "merge_action")) == [(99, "updated")]
+
+    first = json.loads(min(tmp_path.glob("out/impressions/manifest-*")).read_text())["files"]
+    assert [any(path.endswith(file["path"]) for path in merged.inputFiles()) for file in first].count(False) == 1
+    assert len(first) == 3
+
+
+def test_validation_goes_on_with_changed_column_types(spark, awkward_dir, tmp_path):
+    changed = {"position": "bigint(position)", "random_bool": "string(random_bool)", "price_usd": "array(price_usd)"}
+    drifted = tables.read_labelled(spark, awkward_dir).withColumns({name: F.expr(sql) for name, sql in changed.items()})
+    drifted.write.parquet(tables.table_path(tmp_path, tables.LABELLED))
+    shutil.copyfile(*(tables.table_path(folder, tables.UNLABELLED) for folder in (awkward_dir, tmp_path)))
+    report = quality.validate_impression_logs(spark, tmp_path, tmp_path / "out")
+    assert_same_table(report, expected_table(statement("validate_impression_logs"), awkward_dir))
+    findings = rows(Outputs.of(spark, "test", tmp_path / "out")["findings"].read())
+    assert [finding.split(": ")[1] for _, finding in findings] == sorted(changed)
+
+
 def test_validation_warns_of_schema_drift_and_missing_flags(spark, data_dir, tmp_path: Path, caplog):
     drifted = tables.read_labelled(spark, data_dir).drop("booking_bool").withColumn("coupon", F.lit(1))
     drifted.write.parquet(tables.table_path(tmp_path, tables.LABELLED))
