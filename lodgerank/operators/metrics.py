@@ -50,29 +50,43 @@ def mean_ndcg(per_search: DataFrame, *by: str) -> DataFrame:
     return per_search.groupBy(*by).agg(F.count("*").alias("searches"), F.avg("ndcg").alias("mean_ndcg"))
 
 
-def tie_aware_search_ndcg(impressions: DataFrame, score: Column, k: int = 5) -> DataFrame:
-    """NDCG per search where equal scores share the discounts of their places (McSherry and Najork, 2008).
-
-    Null scores tie in last place, and a search without relevance scores 0.
+def group_ndcg(
+    items: DataFrame,
+    group: Sequence[str],
+    score: Column,
+    grade: Column,
+    metric: Ndcg = NDCG_AT_5,
+    ties_by: str | None = None,
+) -> DataFrame:
+    """``dcg``, ``ideal_dcg`` and ``ndcg`` of any groups, for any relevance ``grade``, with the highest score first.
+
+    Null scores come last. Ties go to the least ``ties_by``. Without it, tied items share the discounts of their
+    places (McSherry and Najork, 2008). Only a group's first k places are shuffled together, so it may be giant.
     """
-    metric = Ndcg(k=k, log_base=2, epsilon=0)
-    keys = search_keys(impressions)
-    orders = F.posexplode(F.array(score, relevance())).alias("is_ideal", "score")
+    graded = items.withColumns({"_score": score, "_gain": metric.gain(grade)})
+    tie_break = F.col(ties_by) if ties_by else F.lit(0)
     ties = (
-        impressions.select(*keys, relevance().alias("relevance"), orders)
-        .groupBy(*keys, "is_ideal", "score")
-        .agg(F.count("*").alias("size"), F.avg("relevance").alias("mean_relevance"))
+        graded.select(*group, "_gain", tie_break.alias("_item"), F.posexplode(F.array("_score", "_gain")))
+        .groupBy(*group, F.expr("pos AS _ideal"), F.expr("col AS _score"), F.expr("if(pos = 0, _item, NULL) AS _item"))
+        .agg(F.count("*").alias("_size"), F.avg("_gain").alias("_gain"))
     )
-    # A tie takes at least one place, so only a search's k best ties can reach the first k places.
-    leading = top_rows(ties, [*keys, "is_ideal"], [F.desc_nulls_last("score")], k, "tie_no")
-    placed = leading.withColumn("last", F.sum("size").over(Window.partitionBy(*keys, "is_ideal").orderBy("tie_no")))
-    discounts = metric.discount_through(F.col("last")) - metric.discount_through(F.col("last") - F.col("size"))
+    # A tie takes at least one place, so only a group's k best ties can reach the first k places.
+    leading = top_rows(ties, [*group, "_ideal"], [F.desc_nulls_last("_score"), "_item"], metric.k, "_tie_no")
+    last = F.sum("_size").over(Window.partitionBy(*group, "_ideal").orderBy("_tie_no"))
+    discounts = metric.discount_through(F.col("_last")) - metric.discount_through(F.col("_last") - F.col("_size"))
     parts = (
-        placed.withColumn("gain", F.col("mean_relevance") * discounts)
-        .groupBy(*keys)
-        .agg(F.expr("sum(gain * (1 - is_ideal)) AS dcg"), F.expr("sum(gain * is_ideal) AS ideal_dcg"))
+        leading.withColumn("_last", last)
+        .withColumn("_gain", F.col("_gain") * discounts)
+        .groupBy(*group)
+        .agg(F.expr("sum(_gain * (1 - _ideal)) AS dcg"), F.expr("sum(_gain * _ideal) AS ideal_dcg"))
     )
-    return parts.withColumn("ndcg", F.coalesce(metric.ratio(F.col("dcg"), F.col("ideal_dcg")), F.lit(0.0)))
+    return parts.withColumn("ndcg", metric.ratio(F.col("dcg"), F.col("ideal_dcg")))
+
+
+def tie_aware_search_ndcg(impressions: DataFrame, score: Column, k: int = 5) -> DataFrame:
+    """``group_ndcg`` per search, with shared discounts for equal scores. A search without relevance scores 0."""
+    per_search = group_ndcg(impressions, search_keys(impressions), score, relevance(), Ndcg(k, log_base=2, epsilon=0))
+    return per_search.fillna(0.0, ["ndcg"])
 
 
 def precision_recall(rows: DataFrame, flag: str, score: str, thresholds: Sequence[float]) -> DataFrame:

@@ -11,7 +11,7 @@ from lodgerank.functions.labels import target_class
 from lodgerank.functions.missing import normalize_missing
 from lodgerank.operators import splits
 from lodgerank.operators.groups import Grouping
-from lodgerank.operators.ranking import distinct_whole_rows
+from lodgerank.operators.ranking import distinct_whole_rows, searches_of
 from lodgerank.schema import HOTEL, IMPRESSION_KEY, SEARCH
 from lodgerank.session import concurrently, for_wide_rows
 from lodgerank.sources import tables
@@ -46,10 +46,9 @@ def query_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     output = Outputs.of(spark, "query_groups", out_dir)["impressions"]
     output.publish(ordered.write.format("parquet").option("maxRecordsPerFile", 0))
 
-    by_hotel = F.sort_array(F.collect_list(F.struct(HOTEL, target_class().alias("target"))))
-    groups = output.read().groupBy(SEARCH).agg(
-        F.lit(1).alias("groups"), F.count("*").alias("group_size"), by_hotel["target"].alias("targets")
-    )
+    stored = output.read()
+    listed = searches_of(stored).sparse_lists(stored, [HOTEL], target_class(), "targets")
+    groups = listed.selectExpr("*", "1 AS groups", "bigint(size(targets)) AS group_size")
     placed = Grouping().accumulate(groups, [SEARCH], "groups", "group_size")
     return placed.selectExpr(
         SEARCH, "groups_before AS group_no", "group_size", "group_size_before AS first_row", "targets"

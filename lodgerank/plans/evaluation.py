@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ from lodgerank.operators import metrics
 from lodgerank.operators.groups import Grouping
 from lodgerank.operators.ranking import DISPLAYED_ORDER, distinct_impressions, rank_hotels, searches_of
 from lodgerank.plans.scoring import rank_log, saved_classifier, saved_ranker
-from lodgerank.schema import BOOKING, CLICK, IMPRESSION_KEY, MODE, OUTCOME_FLAGS, POSITION, SEARCH
+from lodgerank.schema import BOOKING, CLICK, DESTINATION, HOTEL, IMPRESSION_KEY, MODE, OUTCOME_FLAGS, POSITION, SEARCH
 from lodgerank.sources import tables
 from lodgerank.sources.outputs import Outputs
+from lodgerank.sources.scratch import materialize
 
 THRESHOLD_PERCENTS = (2, 5, 10, 20, 50)
 
@@ -43,13 +46,9 @@ def displayed_order_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
 def relevance_list_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each search's displayed and ideal relevance lists, and NDCG@5 between them under both gain rules."""
     log = tables.read_labelled(spark, data_dir)
-    displayed = F.sort_array(F.collect_list(F.struct(*DISPLAYED_ORDER, relevance().alias("relevance"))))
-    lists = (
-        distinct_impressions(log, searches_of(log))
-        .groupBy(SEARCH)
-        .agg(displayed["relevance"].alias("shown"))
-        .withColumn("ideal", F.sort_array("shown", asc=False))
-    )
+    searches = searches_of(log)
+    shown = searches.sparse_lists(distinct_impressions(log, searches), DISPLAYED_ORDER, relevance(), "shown")
+    lists = shown.withColumn("ideal", F.sort_array("shown", asc=False))
     rules = {"ndcg_linear": Ndcg(epsilon=0), "ndcg_exponential": Ndcg(exponential=True, epsilon=0)}
     return lists.withColumns({name: rule.of_lists(F.col("ideal"), F.col("shown")) for name, rule in rules.items()})
 
@@ -60,6 +59,26 @@ def tie_aware_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.tie_aware_search_ndcg(impressions, number("prop_review_score"))
 
 
+def destination_ranking_ndcg(spark: SparkSession, data_dir: str, cut_off: int = 5) -> DataFrame:
+    """Measure, per destination, whether the hotels displayed highest on average are those that guests like most.
+
+    A hotel's relevance and position are its means in the destination. The order is judged by NDCG with linear gain,
+    with exponential gain, and with shared discounts for hotels of equal mean position.
+    """
+    impressions = distinct_impressions(tables.read_labelled(spark, data_dir))
+    means = F.avg(relevance()).alias("liking"), F.avg(POSITION).alias("standing")
+    hotels = materialize(impressions.groupBy(DESTINATION, HOTEL).agg(*means))
+    judge = partial(metrics.group_ndcg, hotels, [DESTINATION], -F.col("standing"), F.col("liking"))
+    linear, exponential = (Ndcg(cut_off, exponential, epsilon=0) for exponential in (False, True))
+    return (
+        hotels.groupBy(DESTINATION)
+        .agg(F.count("*").alias("hotels"))
+        .join(judge(linear, HOTEL).withColumnRenamed("ndcg", "ndcg_linear"), DESTINATION)
+        .join(judge(exponential, HOTEL).selectExpr(DESTINATION, "ndcg AS ndcg_exponential"), DESTINATION)
+        .join(judge(linear).selectExpr(DESTINATION, "coalesce(ndcg, 0D) AS ndcg_tie_aware"), DESTINATION)
+    )
+
+
 def saved_ranker_ndcg(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Evaluate the saved ranker on the labelled log with NDCG@5 for every search.
 

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgerank.operators.groups import Grouping
-from lodgerank.operators.rates import outcome_counts, summed_counts
+from lodgerank.operators.rates import outcome_counts, share_of_group, summed_counts
 from lodgerank.operators.significance import SIGNIFICANCE_LEVEL, pair_pvalues, significant_pairs
 from lodgerank.operators.summaries import describe_values
-from lodgerank.schema import DESTINATION, HOTEL, PAIR_KEY
+from lodgerank.schema import DESTINATION, HOTEL, OUTCOME_FLAGS, PAIR_KEY
+from lodgerank.session import small_frame
 from lodgerank.sources import tables
 
+_BY_OUTCOME = "stack(2, 'booking', booking_pvalue, 'click', click_pvalue) AS (outcome, value)"
+
 
 def pair_outcomes_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all hotel-destination pairs by their bookings."""
@@ -39,8 +44,19 @@ def significant_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
 def pvalue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the pairs' p-values. Many small ones mean that a pair's identity holds signal."""
     log = tables.read_labelled(spark, data_dir)
-    by_outcome = "stack(2, 'booking', booking_pvalue, 'click', click_pvalue) AS (outcome, value)"
-    pvalues = pair_pvalues(log).selectExpr(by_outcome)
+    pvalues = pair_pvalues(log).selectExpr(_BY_OUTCOME)
     small = F.expr(f"sum(if(value < {SIGNIFICANCE_LEVEL}D, count, 0)) AS below_one_percent")
     summary = describe_values(pvalues, Grouping.measure(log, []).within("outcome"), {"q05": 0.05, "q50": 0.5}, small)
     return summary.selectExpr("outcome", "value_count AS pairs", "below_one_percent", "q05", "q50")
+
+
+def pvalue_histograms(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
+    """Count the pairs' booking and click p-values in equal bins from 0 to 1, empty bins included."""
+    pvalues = pair_pvalues(tables.read_labelled(spark, data_dir)).selectExpr(_BY_OUTCOME)
+    # The nudge keeps a value on a bin's lower edge from falling below it by rounding.
+    counts = pvalues.groupBy("outcome", F.expr(f"int(least(floor({bins} * value + 1e-9), {bins - 1})) AS bin_no")).count()
+    cells = small_frame(spark, product(OUTCOME_FLAGS, range(bins)), "outcome string, bin_no int")
+    filled = cells.join(F.broadcast(counts), ["outcome", "bin_no"], "left").selectExpr(
+        "outcome", "bin_no", f"bin_no / {bins} AS bin_start", "coalesce(count, 0) AS pairs"
+    )
+    return filled.withColumn("pair_share", share_of_group("pairs", "outcome"))

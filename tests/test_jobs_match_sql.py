@@ -38,6 +38,8 @@ SIZE_DEPENDENT = (
     "saved_classifier_ndcg",
     "saved_ranker_ndcg",
     "scores_relative_to_booked",
+    "stay_congestion",
+    "visitor_history_correlations",
     "zero_history_prices",
 )
 
