@@ -7,7 +7,9 @@
    reaches the threshold is below the tolerance. A pair counts only in the first band that it shares.
 4. Only rows with a surviving pair fetch their texts, and those pairs are verified on the shingle sets.
 
-Pairs never become rows: a tile reports each member's number of links and a spanning forest of them.
+Pairs never become rows: a tile reports each member's number of links and a spanning forest of them. Counting the
+links of a group of near copies takes all tiles of its buckets. Finding its class does not: each block is compared
+within itself first, and after that the members of a bucket's largest class need not meet each other.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgerank.llm import minhash
@@ -52,8 +54,10 @@ class Similarity:
             raise ValueError(f"{self} is out of range")
 
 
-def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), block_rows: int = 1024) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id``, ``n_links`` and ``representative_id``.
+def jaccard_join(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True, block_rows: int = 1024
+) -> DataFrame:
+    """One row per document: ``doc_id``, ``class_id``, ``n_links`` if they are counted, and ``representative_id``.
 
     ``n_links`` counts the other documents that it is linked to, ``class_id`` is the smallest id that links
     lead to, and ``representative_id`` the smallest with the very same shingles. A block of a bucket holds about
@@ -76,20 +80,23 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), block_r
         .select("digest", "first.*", "copies")
     )
 
-    tiles = _tiles(sets, block_rows)
-    candidates = _by_tile(tiles).mapInArrow(partial(_rows_with_candidates, similarity), tiles.schema)
-    verified = _by_tile(candidates.join(texts, ["doc_id", "version"]))
-    links = materialize(verified.mapInArrow(partial(_verify, similarity), "doc_id long, links long, root long"))
+    members, link = _bucket_members(sets, block_rows), partial(_links, similarity, sets, texts)
+    block = F.pmod("draw", "blocks")
+    meets = F.sequence(F.lit(0), F.col("blocks") - 1) if count_links else F.array(block)
+    links = link(_in_tiles(members, block, meets))
+    roots = connected_components(links.drop("links")).toDF("doc_id", "root")
+    if not count_links and not (crowded := members.where("blocks > 1")).isEmpty():
+        further = link(_unsettled_tiles(crowded, roots))
+        roots = connected_components(roots.union(further.drop("links"))).toDF("doc_id", "root")
 
     totals = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    roots = connected_components(links.select("doc_id", "root")).withColumnRenamed("node", "doc_id")
     classes = sets.join(totals, "doc_id", "left").join(roots, "doc_id", "left")
     classes = materialize(classes.select("digest", F.col("doc_id").alias("first_id"), "root", "links", "copies"))
-    members = sketches.select("doc_id", "digest").join(classes, "digest", "left")
-    return members.selectExpr(
+    placed = sketches.select("doc_id", "digest").join(classes, "digest", "left")
+    return placed.selectExpr(
         "doc_id",
         "coalesce(root, first_id, doc_id) AS class_id",
-        "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",
+        *(["coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links"] if count_links else []),
         "coalesce(first_id, doc_id) AS representative_id",
     )
 
@@ -99,7 +106,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows without ``doc_id`` stay, and rows with one id stay or go together.
     """
-    dropped = jaccard_join(docs, similarity).where("doc_id != class_id").select("doc_id")
+    dropped = jaccard_join(docs, similarity, count_links=False).where("doc_id != class_id").select("doc_id")
     rows = docs.select(F.struct("*").alias("row"), "doc_id")
     return rows.join(dropped, "doc_id", "left_anti").select("row.*")
 
@@ -112,22 +119,51 @@ def _sketch(result: pa.StructType, width: int, texts: pa.Array) -> pa.Array:
     return pa.array(rows, result, size=len(texts))
 
 
-def _tiles(sets: DataFrame, block_rows: int) -> DataFrame:
-    """Each set once for every tile that it is in. The low bits of a bucket's number tell its band."""
+def _bucket_members(sets: DataFrame, block_rows: int) -> DataFrame:
+    """Each set's buckets that hold others too, with its ``load`` as a share of a block and the bucket's ``blocks``.
+
+    The low bits of a bucket's number tell its band. ``draw`` deals a bucket's members out, differently in each.
+    """
     band_hashes = (F.xxhash64(F.substring("signature", 8 * band + 1, 8)) for band in range(minhash.BANDS))
     buckets = F.array(*(value.bitwiseAND(-minhash.BANDS) + band for band, value in enumerate(band_hashes)))
-    entries = sets.select("doc_id", "size", F.explode(buckets).alias("bucket"))
-
-    load = F.sum(F.greatest("size", F.lit(_SHINGLES_PER_ROW))) / (block_rows * _SHINGLES_PER_ROW)
-    counted = entries.groupBy("bucket").agg(F.count("*").alias("rows"), F.ceil(load).alias("blocks"))
-    shared = materialize(counted.where("rows > 1").select("bucket", F.least("rows", "blocks").alias("blocks")))
-    places = entries.join(shared, "bucket").groupBy("doc_id").agg(F.collect_list(F.struct(*shared)).alias("places"))
-
-    members = sets.drop("digest").join(places, "doc_id").select("*", F.inline("places")).drop("places")
-    met = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    met = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    blocks = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    return met.withColumns(blocks).drop("blocks", "other")
+    weight = F.greatest("size", F.lit(_SHINGLES_PER_ROW))
+    entries = sets.select("doc_id", weight.alias("weight"), F.explode(buckets).alias("bucket"))
+
+    capacity = block_rows * _SHINGLES_PER_ROW
+    blocks = F.expr(f"least(count(*), ceil(sum(weight) / {capacity})) AS blocks")
+    shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("rows"), blocks).where("rows > 1"))
+    columns = ("doc_id", "bucket", "blocks", f"weight / {capacity} AS load", "xxhash64(doc_id, bucket) AS draw")
+    return materialize(entries.join(shared, "bucket").selectExpr(*columns))
+
+
+def _in_tiles(members: DataFrame, block: Column, meets: Column) -> DataFrame:
+    """Each member, in its ``block``, once for every block that it ``meets``."""
+    met = members.select("doc_id", "bucket", block.alias("block"), F.explode(meets).alias("other"))
+    tile = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
+    return met.withColumns(tile).drop("other")
+
+
+def _unsettled_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Tiles for all pairs of each bucket but those within its largest class, whose blocks come last."""
+    classed = materialize(members.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
+    loads = classed.groupBy("bucket", "root").agg(F.sum("load").alias("load"))
+    buckets = loads.groupBy("bucket").agg(
+        F.max_by("root", "load").alias("largest"),
+        F.ceil(F.max("load")).alias("settled"),
+        F.ceil(F.sum("load") - F.max("load")).alias("open"),
+    )
+    placed, in_largest = classed.join(materialize(buckets.where("open > 0")), "bucket"), F.expr("root = largest")
+    block = F.when(in_largest, F.expr("open + pmod(draw, settled)")).otherwise(F.pmod("draw", "open"))
+    last = F.when(in_largest, F.col("open")).otherwise(F.expr("open + settled")) - 1
+    return _in_tiles(placed, block, F.sequence(F.lit(0), last))
+
+
+def _links(similarity: Similarity, sets: DataFrame, texts: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Prune and verify the pairs of all tiles: the ``links`` and ``root`` of each linked ``doc_id`` in each."""
+    signed = tiles.join(sets.drop("digest"), "doc_id")
+    candidates = _by_tile(signed).mapInArrow(partial(_rows_with_candidates, similarity), signed.schema)
+    with_texts = _by_tile(candidates.join(texts, ["doc_id", "version"]))
+    return materialize(with_texts.mapInArrow(partial(_verify, similarity), "doc_id long, links long, root long"))
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:

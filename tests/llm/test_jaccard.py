@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from lodgerank.llm import minhash
+from lodgerank.llm import jaccard, minhash
 from lodgerank.llm.components import connected_components
 from lodgerank.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
 from lodgerank.llm.jobs import near_duplicate_classes
@@ -75,6 +75,20 @@ def test_links_and_classes_whatever_the_tiling(spark, small_batches, block_rows)
     assert joined(numbered(spark, texts), block_rows=block_rows) == brute_force(dict(enumerate(texts)))
 
 
+def test_classes_alone_need_few_tiles_of_a_large_group(spark, monkeypatch):
+    texts = crowded_texts() + [edited(prose(9, 150), seed, 1) for seed in range(400)]
+    link, tile_rows = jaccard._links, []
+
+    def count_rows(*arguments):
+        tile_rows.append(arguments[-1].count())
+        return link(*arguments)
+
+    monkeypatch.setattr(jaccard, "_links", count_rows)
+    found = jaccard_join(numbered(spark, texts), count_links=False, block_rows=16)
+    assert rows(found.select("doc_id", "class_id")) == [row[:2] for row in brute_force(dict(enumerate(texts)))]
+    assert sum(tile_rows) < 2 * minhash.BANDS * len(texts)
+
+
 def test_another_width_and_threshold(spark):
     texts = crowded_texts()
     assert joined(numbered(spark, texts), Similarity(2, 0.9)) == brute_force(dict(enumerate(texts)), 2, 0.9)
@@ -82,7 +96,8 @@ def test_another_width_and_threshold(spark):
 
 def test_one_document_of_each_class_stays(spark):
     texts = crowded_texts()
-    assert set(by_id(drop_near_duplicates(numbered(spark, texts)))) == {row[1] for row in brute_force(dict(enumerate(texts)))}
+    classes = {class_id for _, class_id, _ in brute_force(dict(enumerate(texts)))}
+    assert set(by_id(drop_near_duplicates(numbered(spark, texts)))) == classes
 
 
 def test_long_texts_are_compared_whole(spark):
