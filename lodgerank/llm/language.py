@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +25,10 @@ _FEATURES = 1 << _FEATURE_BITS
 _LONGEST_NGRAM = 3
 _SLICE = 1 << 18
 _CALIBRATE_EVERY = 5
+_EXCERPT_WORDS = range(2, 13)
+
+# Numbers and codes say nothing of a language, but their n-grams are rare and would outweigh the others.
+_NUMBER = re.compile("[0-9][0-9a-z]*")
 
 
 @dataclass(frozen=True)
@@ -39,8 +45,9 @@ class LanguageIdentifier:
         """Learn from ``text`` and ``lang``, ignoring rows without a label or without a letter.
 
         Document frequencies are counted over all these rows. The weights are fitted on at most
-        ``max_examples`` distinct whole texts, drawn by their hash and evenly from each language, and a fifth of
-        those is held back to calibrate the temperature. Without usable rows the model knows no language.
+        ``max_examples`` distinct texts, drawn by their hash and evenly from each language. Each serves whole and as
+        an excerpt of a few words, so that short texts are learnt too. A fifth of them is held back to calibrate
+        the temperature. Without usable rows the model knows no language.
         """
         labelled = docs.select("text", F.col("lang").cast("string")).dropna().where(F.col("text").rlike(r"\p{L}"))
         counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
@@ -55,13 +62,12 @@ class LanguageIdentifier:
 
         sample = _sample(labelled, counts, max_examples)
         languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-        vectors = [
-            _tf_idf(features.values.to_numpy(), occurrences.values.to_numpy(), idf)
-            for features, occurrences in zip(sample["features"], sample["occurrences"])
-        ]
         held_back = np.zeros(len(labels), bool)
         for label in range(len(languages)):
             held_back[np.flatnonzero(labels == label)[_CALIBRATE_EVERY - 1 :: _CALIBRATE_EVERY]] = True
+        examples = sample["examples"].combine_chunks().flatten()
+        vectors = [_tf_idf(*(part.values.to_numpy() for part in example.values()), idf) for example in examples]
+        labels, held_back = np.repeat(labels, 2), np.repeat(held_back, 2)
         fitted, unseen = ([vectors[row] for row in np.flatnonzero(part)] for part in (~held_back, held_back))
         weights = learner.fit(fitted, labels[~held_back], (_FEATURES, len(languages)))
         logits = np.array([values @ weights[features] for features, values in unseen], np.float64)
@@ -94,8 +100,8 @@ class LanguageIdentifier:
 
 
 def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of one to three characters in a lower-cased text, and how often each occurs."""
-    characters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
+    """The hashed n-grams of one to three characters in a lower-cased text without its numbers, and their counts."""
+    characters = np.frombuffer(f" {_NUMBER.sub('', text.lower())} ".encode("utf-32-le"), np.uint32)
     if len(characters) <= _SLICE:
         return tally(_hashed_ngrams(characters))
     starts = range(0, len(characters), _SLICE)
@@ -128,7 +134,7 @@ def _document_frequencies(batches: Iterator[pa.Array]) -> list[np.ndarray]:
 
 
 def _sample(labelled: DataFrame, counts: dict[str, int], max_examples: int) -> pa.Table:
-    """Labels and n-gram counts of a bounded sample, in an order that is random but repeatable."""
+    """Labels and ``_examples`` of a bounded sample, in an order that is random but repeatable."""
     quota = max(max_examples / len(counts), 1)
     rates = F.create_map(*(F.lit(cell) for lang, count in counts.items() for cell in (lang, quota / count)))
     drawn = labelled.withColumn("draw", F.xxhash64("text", "lang"))
@@ -136,9 +142,14 @@ def _sample(labelled: DataFrame, counts: dict[str, int], max_examples: int) -> p
     lowest = [row[1] for row in drawn.groupBy("lang").min("draw").collect()]
     lucky = F.pmod("draw", F.lit(1 << 40)) / (1 << 40) < rates[F.col("lang")]
     chosen = drawn.where(lucky | F.col("draw").isin(lowest)).distinct()
+    fields = "examples array<struct<features: array<int>, occurrences: array<int>>>"
+    vectors = add_text_fields(chosen, fields, _examples).drop("text")
+    return vectors.orderBy(~F.col("draw").isin(lowest), "draw").limit(max(max_examples, len(counts))).toArrow()
 
-    def counted(text: str) -> tuple[np.ndarray, ...]:
-        return tuple(part.astype(np.int32) for part in count_ngrams(text))
 
-    vectors = add_text_fields(chosen, "features array<int>, occurrences array<int>", counted).drop("text")
-    return vectors.orderBy(~F.col("draw").isin(lowest), "draw").limit(max(max_examples, len(counts))).toArrow()
+def _examples(text: str) -> tuple[list]:
+    """The n-gram counts of a whole text and of an excerpt that depends on the text alone."""
+    words, draw = text.split(), random.Random(text)
+    start = draw.randrange(len(words))
+    excerpt = " ".join(words[start : start + draw.choice(_EXCERPT_WORDS)])
+    return ([tuple(part.astype(np.int32) for part in count_ngrams(one)) for one in (text, excerpt)],)

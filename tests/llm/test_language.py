@@ -18,7 +18,8 @@ TRAINING = [(seed, prose(seed, 3 + seed % 30, LANGUAGES[seed % 3]), LANGUAGES[se
 
 @pytest.fixture(scope="module")
 def model(spark) -> LanguageIdentifier:
-    return LanguageIdentifier.fit(documents(spark, [*TRAINING, (None, None, "dd"), (1, "123", "ee"), (2, "kalo", None)]))
+    unusable = [(None, None, "dd"), (1, "123", "ee"), (2, "kalo", None)]
+    return LanguageIdentifier.fit(documents(spark, TRAINING + unusable))
 
 
 def test_the_l1_penalty_leaves_noise_features_at_zero():
@@ -56,7 +57,7 @@ def test_unseen_texts_and_odd_ones(spark, model):
 
 
 def test_filtering_keeps_rows_and_columns_as_they_are(spark, model):
-    docs = with_clashes(documents(spark, [(1, prose(7, 20)), (1, prose(7, 20)), (2, "404"), (3, "語"), (None, None)]), "score")
+    docs = with_clashes(documents(spark, [*[(1, prose(7, 20))] * 2, (2, "404"), (3, "語"), (None, None)]), "score")
     kept = model.keep_identified(docs)
     assert_clashes_kept(kept)
     assert kept.columns == docs.columns and [(row.doc_id, row.score) for row in kept.collect()] == [(1, "mine")] * 2
