@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from lodgerank.catalogue import jobs
 from lodgerank.session import build_session
@@ -13,9 +13,10 @@ from lodgerank.sources.outputs import Outputs
 from lodgerank.sources.scratch import scratch_scope
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the command line names, and show or store its result."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
+    """Run the job that the command line names, by default one of the catalogue, and show or store its result."""
+    offered = offered or jobs()
+    parser = _parser(offered)
     options = vars(parser.parse_args(arguments))
     name = options["job"]
     if name is None:
@@ -24,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lodgerank").setLevel(logging.INFO)
-    spark, job = build_session(f"lodgerank {name}", options["local"]), jobs()[name]
+    spark, job = build_session(f"lodgerank {name}", options["local"]), offered[name]
     taken = {key: value for key, value in options.items() if key in inspect.signature(job).parameters}
     with scratch_scope():
         result = job(spark, **taken)
@@ -33,10 +34,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lodgerank", description="Search-ranking analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)

@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,12 +17,19 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function in ``lodgerank.plans`` that makes a table from just a session and a data folder."""
     found = {}
     for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-            if function.__module__ == entry.name and not name.startswith("_") and _is_job(function):
-                found[name] = function
+        found |= jobs_in(importlib.import_module(entry.name))
     return found
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that one module defines."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
+    }
+
+
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function, eval_str=True)
     required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]

@@ -54,7 +54,8 @@ def pvalue_histograms(spark: SparkSession, data_dir: str, bins: int = 100) -> Da
     """Count the pairs' booking and click p-values in equal bins from 0 to 1, empty bins included."""
     pvalues = pair_pvalues(tables.read_labelled(spark, data_dir)).selectExpr(_BY_OUTCOME)
     # The nudge keeps a value on a bin's lower edge from falling below it by rounding.
-    counts = pvalues.groupBy("outcome", F.expr(f"int(least(floor({bins} * value + 1e-9), {bins - 1})) AS bin_no")).count()
+    bin_no = F.expr(f"int(least(floor({bins} * value + 1e-9), {bins - 1})) AS bin_no")
+    counts = pvalues.groupBy("outcome", bin_no).count()
     cells = small_frame(spark, product(OUTCOME_FLAGS, range(bins)), "outcome string, bin_no int")
     filled = cells.join(F.broadcast(counts), ["outcome", "bin_no"], "left").selectExpr(
         "outcome", "bin_no", f"bin_no / {bins} AS bin_start", "coalesce(count, 0) AS pairs"

@@ -65,7 +65,8 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     def converted(field: StructField) -> Column:
         found = types.get(field.name)
-        if found == field.dataType or all(isinstance(one, NumericType | BooleanType) for one in (found, field.dataType)):
+        both_numbers = all(isinstance(one, NumericType | BooleanType) for one in (found, field.dataType))
+        if found == field.dataType or both_numbers:
             return F.col(field.name)
         return F.col(field.name).cast("string") if found else F.lit(None)
 

@@ -175,18 +175,19 @@ def test_jobs_write_their_tables(spark, awkward_dir, tmp_path, job, patterns):
 
 
 @pytest.mark.parametrize(
-    ("job", "statements"),
+    ("job", "names"),
     [
-        (ingest.ingest_impression_csv, {"quarantine": "ingest_quarantine"}),
-        (reports.exploration_report, {"missing_values": "missing_value_report", "search_funnel": "", "id_coverage": ""}),
-        (reports.position_study_report, {"hotel_exposure": "", "position_anomalies": "", "seasonality": ""}),
+        (ingest.ingest_impression_csv, ["quarantine"]),
+        (reports.exploration_report, ["missing_values", "search_funnel", "id_coverage", "position_bias"]),
+        (reports.position_study_report, ["hotel_exposure", "position_anomalies", "seasonality"]),
     ],
 )
-def test_side_tables_hold_what_their_own_jobs_return(spark, awkward_dir, tmp_path, job, statements):
+def test_side_tables_hold_what_their_own_jobs_return(spark, awkward_dir, tmp_path, job, names):
     job(spark, awkward_dir, tmp_path)
-    for table, name in statements.items():
+    statements = {"quarantine": "ingest_quarantine", "missing_values": "missing_value_report"}
+    for table in names:
         written = Outputs.of(spark, "test", tmp_path)[table].read()
-        assert_same_table(written, expected_table(statement(name or table), awkward_dir))
+        assert_same_table(written, expected_table(statement(statements.get(table, table)), awkward_dir))
 
 
 def test_the_wide_price_table_holds_the_long_one(spark, data_dir, tmp_path):
@@ -201,7 +202,8 @@ def test_the_wide_price_table_holds_the_long_one(spark, data_dir, tmp_path):
 def test_a_small_delivery_rewrites_one_file_of_the_log(spark, data_dir, tmp_path):
     shutil.copyfile(*(tables.table_path(folder, tables.LABELLED) for folder in (data_dir, tmp_path)))
     corrected = tables.read_labelled(spark, data_dir).limit(1).toArrow().to_pylist()[0] | {"position": 99}
-    write_table(tmp_path, tables.DELIVERED_LINES, [{"line_id": 1, "is_test": False, "raw_line": csv_line(corrected, True)}])
+    line = {"line_id": 1, "is_test": False, "raw_line": csv_line(corrected, True)}
+    write_table(tmp_path, tables.DELIVERED_LINES, [line])
     merged = ingest.merge_delivered_impressions(spark, tmp_path, tmp_path / "out")
     assert rows(merged.where("merge_action != 'kept'").select("position", "merge_action")) == [(99, "updated")]
 

@@ -134,7 +134,8 @@ def test_tuning_picks_and_saves_the_best_candidate(spark, folder, tmp_path):
         np.testing.assert_allclose(own.ndcg, verdict.ndcg)
         assert verdict.lift.mean() > 0.05
 
-    means, outputs = found[found.split_name == "validation"].groupby(names).ndcg.mean(), Outputs.of(spark, "test", tmp_path)
+    means = found[found.split_name == "validation"].groupby(names).ndcg.mean()
+    outputs = Outputs.of(spark, "test", tmp_path)
     assert list(means.index) == [(5, 30), (5, 100), (31, 30), (31, 100)] and means.nunique() == 4
     assert list(found[found.is_best].groupby(names).groups) == rows(outputs["settings"].read()) == [means.idxmax()]
     scored = Ensemble.load(outputs["model"].read()).score(outputs["model_features"].read().where("NOT is_test"))

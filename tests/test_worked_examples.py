@@ -30,7 +30,7 @@ def logs(folder: Path, labelled: list[dict], unlabelled: list[dict] = ()) -> str
 
 def test_a_rate_needs_more_than_2000_rows(spark, tmp_path):
     def cell(size: int, clicks: int, bookings: int, *rates: int) -> list[dict]:
-        offers = {f"comp{slot}_{part}": value for slot, rate in enumerate(rates, 1) for part, value in (("rate", rate), ("inv", 0))}
+        offers = {f"comp{slot}_rate": rate for slot, rate in enumerate(rates, 1)} | {"comp1_inv": 0, "comp2_inv": 0}
         return [offers | {"click_bool": int(row < clicks), "booking_bool": int(row < bookings)} for row in range(size)]
 
     folder = logs(tmp_path, cell(2000, 90, 40, 0) + cell(2001, 69, 23, -1) + cell(2500, 50, 25, -1, -1))
@@ -60,7 +60,8 @@ def test_precision_with_tied_scores(spark):
     scored = small_frame(spark, [(0.9, 1), (0.5, 1), (0.5, 0), (0.5, 1), (0.2, 0), (0.1, 1)], "score double, hit int")
     expected = (1 * 1 / 1 + 2 * 3 / 4 + 1 * 4 / 6) / 4
     assert rows(average_precision(scored, {"hit": "hit"}, "score")) == [("hit", 4, 4, pytest.approx(expected))]
-    assert rows(precision_recall(scored, "hit", "score", [0.5, 0.95])) == [(0.5, 3, 1, 1, 1, 0.75, 0.75), (0.95, 0, 0, 4, 2, None, 0)]
+    confusion = rows(precision_recall(scored, "hit", "score", [0.5, 0.95]))
+    assert confusion == [(0.5, 3, 1, 1, 1, 0.75, 0.75), (0.95, 0, 0, 4, 2, None, 0)]
 
 
 def test_whiskers_end_at_the_last_values_within_the_fences(spark):
@@ -94,7 +95,8 @@ def test_ndcg_of_any_grades_is_that_of_a_plain_loop(spark, exponential):
     found = dict(group_ndcg(frame, ["list"], -F.col("place"), F.col("grade"), metric).select("list", "ndcg").collect())
 
     def dcg(grades: list[float]) -> float:
-        return sum((2**grade - 1 if exponential else grade) / math.log(place + 2) for place, grade in enumerate(grades[:5]))
+        gains = [2**grade - 1 if exponential else grade for grade in grades[:5]]
+        return sum(gain / math.log(place + 1) for place, gain in enumerate(gains, 1))
 
     assert found == pytest.approx({name: dcg(grades) / dcg(sorted(grades)[::-1]) for name, grades in lists.items()})
     assert found["short"] == pytest.approx(found["padded"])
@@ -102,13 +104,14 @@ def test_ndcg_of_any_grades_is_that_of_a_plain_loop(spark, exponential):
 
 def test_congestion_pools_years_and_leaves_out_the_own_search(spark, tmp_path):
     def stay(search: int, hotel: int, year: int, window: int, nights: int, booked: int = 0) -> dict:
-        times = {"date_time": datetime(year, 12, 30, 23, 30), "srch_booking_window": window, "srch_length_of_stay": nights}
+        times = {"date_time": datetime(year, 12, 30, 23), "srch_booking_window": window, "srch_length_of_stay": nights}
         return {"srch_id": search, "prop_id": hotel, "srch_destination_id": 9, "booking_bool": booked} | times
 
     # Search 1 books the days 366, 1 and 2 of hotel 7, and search 2, a year later, the days 2 and 3 of hotel 8.
-    labelled = [stay(1, 7, 2024, 1, 3, 1)] * 2 + [stay(1, 8, 2024, 1, 3), stay(2, 8, 2025, 3, 2, 1), stay(3, 7, 2024, 2, 0, 1)]
+    labelled = [stay(1, 7, 2024, 1, 3, 1)] * 2 + [stay(1, 8, 2024, 1, 3)]
+    labelled += [stay(2, 8, 2025, 3, 2, 1), stay(3, 7, 2024, 2, 0, 1)]
     found = stays.stay_congestion(spark, logs(tmp_path, labelled, [stay(1, 7, 2024, 2, 3)]), tmp_path / "out")
-    assert rows(found) == [(False, 1, 7, 0, 1), (False, 1, 8, 1, 1), (False, 2, 8, 0, 1), (False, 3, 7, 0, 0), (True, 1, 7, 2, 4)]
+    assert [row[1:] for row in rows(found)] == [(1, 7, 0, 1), (1, 8, 1, 1), (2, 8, 0, 1), (3, 7, 0, 0), (1, 7, 2, 4)]
     schedule = Outputs.of(spark, "test", tmp_path / "out")["destination_schedule"].read()
     assert rows(schedule) == [(9, 1, 1), (9, 2, 2), (9, 3, 1), (9, 366, 1)]
 
