@@ -63,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """
     outputs = Outputs.of(spark, "corpus", out_dir or scratch_folder(spark).path)
     outputs.claim_inputs(table_path(sf_dir, table) for table in ("documents", "benchmark"))
-    docs = read_corpus(spark, sf_dir)
+    docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         with scratch_scope():
             docs = outputs[name].read_or_build(partial(stage, spark, docs, sf_dir))
