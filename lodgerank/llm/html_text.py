@@ -37,7 +37,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def render(html: str) -> tuple[str, str | None]:
     """One page's text and title."""
-    body, title = parse(html.removeprefix("﻿").replace("\r\n", "\n").replace("\0", ""))
+    body, title = parse(html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\0", ""))
     return "\n".join(_lines(body, False, False)), title
 
 

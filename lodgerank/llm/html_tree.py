@@ -42,10 +42,15 @@ _IMPLIED_ENDS = {
 _MAX_DEPTH = 100
 
 _MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)""",
-    re.DOTALL,
+    r"""<(?:
+        (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')? )*+) >?  # a tag and its attributes
+        | !-- (?: -?> | .*? (?:--!?>|\Z) )                                           # a comment
+        | [!?/] [^>]*+ >?                                                            # a declaration
+    )""",
+    re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]++)")
 
 
@@ -70,7 +75,7 @@ def parse(html: str) -> tuple[Element, str | None]:
     """The tree of what is shown, and the page's title. Any input gives a tree, in linear time."""
     tree, at = _Builder(), 0
     while markup := _MARKUP.search(html, at):
-        tree.text(unescape(html[at : markup.start()]))
+        tree.text(_decoded(html[at : markup.start()]))
         (closing, tag, attributes), at = markup.groups(), markup.end()
         if tag is None or (tag := tag.lower()) in ("html", "head", "body"):
             continue
@@ -81,11 +86,16 @@ def parse(html: str) -> tuple[Element, str | None]:
         if tag in _RAW_TEXT and tree.open[-1].tag == tag:
             end_tag = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(html, at)
             content, at = html[at : end_tag.start()], end_tag.start()
-            tree.text(unescape(content) if tag in ("textarea", "title") else content)
-    tree.text(unescape(html[at:]))
+            tree.text(_decoded(content) if tag in ("textarea", "title") else content)
+    tree.text(_decoded(html[at:]))
     return tree.open[0], tree.title
 
 
+def _decoded(text: str) -> str:
+    """Text with its character references resolved. Python refuses endless numbers, so those are shortened first."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 class _Builder:
     def __init__(self) -> None:
         self.open = [Element("body")]

@@ -31,14 +31,14 @@ MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_epochs": 2.0}
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
-def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
+def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the text tables."""
     return spark.read.parquet(table_path(data_dir, table))
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the bytes and runs removed because 100 bytes around them occur earlier, and a hash of the rest."""
-    return remove_repeats(read_corpus(spark, data_dir), length=100).select(
+    return remove_repeats(_documents(spark, data_dir), length=100).select(
         "doc_id",
         F.octet_length(utf8()).cast("long").alias("n_bytes"),
         F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),
@@ -49,25 +49,25 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the training mix takes of it."""
-    planned = plan_mix(read_corpus(spark, data_dir), **MIX)
+    planned = plan_mix(_documents(spark, data_dir), **MIX)
     return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its predicted language and the probability of that. A quarter are held out of the fit."""
-    docs = read_corpus(spark, data_dir).withColumn("held_out", _held_out(4))
+    docs = _documents(spark, data_dir).withColumn("held_out", _held_out(4))
     model = LanguageIdentifier.fit(docs.where("NOT held_out"))
     return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its class and number of links under a Jaccard similarity of 0.8 on five-word shingles."""
-    return jaccard_join(read_corpus(spark, data_dir))
+    return jaccard_join(_documents(spark, data_dir))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its best-matching licence with the template's coverage, and all matches as licence:start:end."""
-    return scan_licenses(read_corpus(spark, data_dir)).select(
+    return scan_licenses(_documents(spark, data_dir)).select(
         "doc_id",
         "license",
         "coverage",
@@ -78,7 +78,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the id that stays of those with its text, white space aside, and how many they are."""
-    return find_copies(read_corpus(spark, data_dir))
+    return find_copies(_documents(spark, data_dir))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its log10 probability by context mixing and by a unigram baseline. A seventh are held out."""
-    docs = read_corpus(spark, data_dir).select("doc_id", "text", _held_out(7).alias("held_out"))
+    docs = _documents(spark, data_dir).select("doc_id", "text", _held_out(7).alias("held_out"))
     training = docs.where("NOT held_out")
     model, baseline = ContextMixingModel.fit(training), UnigramModel.fit(training)
     scored = baseline.score(model.score(docs)).withColumn("train_tokens", F.lit(baseline.tokens).cast("long"))
@@ -99,7 +99,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words within ten-word windows of benchmark items, and the number and a hash of those items."""
-    marked = find_contamination(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"), window=10)
+    marked = find_contamination(_documents(spark, data_dir), read_corpus(spark, data_dir, "benchmark"), window=10)
     return marked.selectExpr(
         "doc_id",
         "n_words",
@@ -116,7 +116,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("pii", lambda span: span["kind"].isin(*kinds))
 
-    return find_personal_data(read_corpus(spark, data_dir)).select(
+    return find_personal_data(_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(_listed(of_kind(*BASE_KINDS), "kind"), 256).alias("base_sha256"),
@@ -124,6 +124,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus(spark, data_dir, "documents")
+
+
 def _held_out(folds: int) -> Column:
     """Whether a document is in the third of so many folds. One without an id never is."""
     return F.crc32(utf8("doc_id")) % folds == 2

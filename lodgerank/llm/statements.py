@@ -25,7 +25,8 @@ WITH texts AS (
 ), items AS (
     SELECT item_id, words, least(len(words), 10) AS width FROM split WHERE item_id IS NOT NULL AND len(words) > 0
 ), windows AS (
-    SELECT item_id, unnest([array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
+    SELECT item_id,
+        unnest([array_to_string(words[i : i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS run
     FROM items
 ), runs AS (
     SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS first,

@@ -51,7 +51,8 @@ def test_search_finds_every_occurrence(patterns, text):
 def test_hits_with_one_pass_and_with_a_sharded_benchmark(spark, max_shard_bytes):
     draw = random.Random(0)
     items = [(number, prose(number, 30, "bb")) for number in range(5, 13)]
-    items += [(1, "Short, ITEM"), (2, "é"), (3, None), (4, "?!"), (None, "no id here"), (20, items[0][1]), (5, "again 5")]
+    items += [(1, "Short, ITEM"), (2, "é"), (3, None), (4, "?!"), (None, "no id here")]
+    items += [(20, items[0][1]), (5, "again 5")]
     texts = [None, "", "short", "item", "a SHORT-item é", "shorter item É", "No\tid...here", "again 5 " + items[0][1]]
     for seed in range(40):
         quoted = draw.choice(items[:8])[1].split()[seed % 7 : seed % 7 + draw.randint(8, 14)]

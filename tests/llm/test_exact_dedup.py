@@ -40,7 +40,8 @@ def test_groups_with_odd_texts_and_a_hot_one(spark, either_plan):
     assert [found[number].keep_id for number in range(59)] == [0, 0, 2, 3, 4, 4, 6, 7, 6, *[9] * 50]
     assert [found[number].group_size for number in range(10)] == [2, 2, 1, 1, 2, 2, 2, 1, 2, 50]
     kept = {0, 2, 3, 4, 6, 7, 9}
-    assert {number for number, row in found.items() if row.kept} == kept == set(by_id(drop_copies(numbered(spark, texts))))
+    assert {number for number, row in found.items() if row.kept} == kept
+    assert set(by_id(drop_copies(numbered(spark, texts)))) == kept
 
 
 def test_one_row_stays_of_repeated_rows_and_of_rows_without_an_id(spark):

@@ -20,9 +20,15 @@ CASES = {
     "inline": ("<p> a<b>b</b>\n <i> c </i> d&nbsp;e &amp; 1 < 2 &lt;p&gt;", "ab c d e & 1 < 2 <p>"),
     "breaks": ("<br>a<br>b<br/><br>c</br>d<br>", "a\nb\n\nc\nd"),
     "preformatted": ("a<pre>\n  b   c\n\n\td</pre>e", "a\n\n  b   c\n\n\td\n\ne"),
-    "lists": ("<ul><li>a<li>b<ol start=9><li>c<li>d<br>e</ol><li>f</ul>g", "- a\n- b\n  9. c\n  10. d\n      e\n- f\n\ng"),
+    "lists": (
+        "<ul><li>a<li>b<ol start=9><li>c<li>d<br>e</ol><li>f</ul>g",
+        "- a\n- b\n  9. c\n  10. d\n      e\n- f\n\ng",
+    ),
     "definitions": ("<dl><dt>a<dd>b<dt>c<dd>d</dl><blockquote>e</blockquote>", "a\n  b\nc\n  d\n\n  e"),
-    "table": ("<table><caption>T</caption><th>name<th>n<tr><td>x<td>12<tr><td><td>3</table>", "T\nname  n\nx     12\n      3"),
+    "table": (
+        "<table><caption>T</caption><th>name<th>n<tr><td>x<td>12<tr><td><td>3</table>",
+        "T\nname  n\nx     12\n      3",
+    ),
     "spans": (
         "<table><tr><td rowspan=2>a<td>bb<td>c<tr><td>d<td>e<tr><td colspan=2>fffffff<td>g</table>",
         "a  bb    c\n   d     e\nfffffff  g",
@@ -38,6 +44,7 @@ CASES = {
     "display": ('a<span style="display:block">b</span><div style="display:inline">c</div>d', "a\nb\ncd"),
     "attributes": ("<a title='x > y' href=it's data-hidden>a</a>", "a"),
     "stray ends": ("a</div></b>b</p>c</body></html>d<p", "ab\n\ncd"),
+    "endless references": (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}"),
     "unclosed comment": ("a<!-- b", "a"),
     "vector image": ("<svg><title/><desc>x</desc><text>a</text></svg>", "a"),
 }
@@ -56,7 +63,7 @@ def test_no_word_is_lost_or_doubled_in_any_tag_soup(tags):
     assert sorted(re.findall(r"w\d+", render("".join(parts))[0])) == sorted(re.findall(r"w\d+", "".join(parts)))
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "</i><span>", "<table>" + "<td>"])
+@pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "</i><span>"])
 def test_endless_nesting_keeps_the_text_in_order(opening):
     started = time.process_time()
     text, _ = render("".join(f"{opening} w{number} " for number in range(5000)) + "<i hidden>x</i>")

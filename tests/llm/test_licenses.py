@@ -53,14 +53,16 @@ def test_repeated_words_are_aligned_once_anchors_have_set_them_apart():
 
 def test_every_template_is_told_from_all_the_others(spark):
     found = scanned(spark, [f"{prose(1, 30)}\n{template.text}\n{prose(2, 30)}" for template in TEMPLATES])
-    assert [(row.license, row.coverage, len(row.matches)) for row in found] == [(one.license, 1, 1) for one in TEMPLATES]
+    assert [row.license for row in found] == [template.license for template in TEMPLATES]
+    assert {(row.coverage, len(row.matches)) for row in found} == {(1, 1)}
 
 
 def test_changed_reflowed_and_scrambled_texts(spark):
     commented = "\n".join(f" * {word.upper()}" for word in MIT_TEXT.split())
     padded = MIT_TEXT.replace("any person", "any person of the kind that we like").replace("merge, publish,", "")
     texts = [edited(MIT_TEXT, 0, 8), commented, padded, edited(MIT_TEXT, 0, 40), " ".join(MIT_TEXT.split()[::-1])]
-    found = scanned(spark, [*texts, "Released under the old License, mit Zucker.", "All the rights that we never reserved"])
+    texts += ["Released under the old License, mit Zucker.", "All the rights that we never reserved"]
+    found = scanned(spark, texts)
     assert [row.license for row in found] == ["MIT"] * 3 + [None] * 4
     assert 0.85 < found[0].coverage < 0.95 and found[1].coverage == 1 and 0.95 < found[2].coverage < 1
 

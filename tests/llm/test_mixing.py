@@ -37,7 +37,8 @@ def test_named_weights_and_a_budget_beyond_all_caps(spark):
 
 def test_sources_are_ordered_by_code_point(spark):
     docs = sources_of(spark, dict.fromkeys(["\U0001f600", "￥", "src10", "src2"], 1000))
-    assert targets(plan_mix(docs, (1, 2, 3, 4), budget=0.25)) == {"src10": 100, "src2": 200, "￥": 300, "\U0001f600": 400}
+    planned = plan_mix(docs, (1, 2, 3, 4), budget=0.25)
+    assert targets(planned) == {"src10": 100, "src2": 200, "￥": 300, "\U0001f600": 400}
 
 
 def test_samples_come_within_half_a_document_and_depend_only_on_the_seed(spark, either_plan):

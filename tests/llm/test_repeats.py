@@ -48,7 +48,7 @@ def test_index_flags_earlier_suffixes_and_counts_its_levels_in_binary(batches):
 
 def test_the_edges_of_a_match(spark):
     passage = prose(1, 60)
-    texts = [passage[:100], passage[:99], "<" + passage[:100] + ">", passage[100:160], passage[160:220], passage[100:220]]
+    texts = [passage[:100], passage[:99], f"<{passage[:100]}>", passage[100:160], passage[160:220], passage[100:220]]
     found = removed_by_operator(spark, [*texts, "z" * 100, "y" * 101, None, ""])
     assert [removed for _, removed in found] == [[], [], [(1, 101)], [], [], [], [], [(1, 101)], [], []]
     assert (found[2][0], found[7][0]) == (b"<>", b"y")
