@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgerank.functions.binomial import binomial_pvalue
-from lodgerank.operators.rates import outcome_counts, rates_by
+from lodgerank.operators.rates import outcome_counts, summed_counts, with_rates
 from lodgerank.schema import PAIR_KEY
+from lodgerank.sources.scratch import materialize
 
 SIGNIFICANCE_LEVEL = 0.01
 MIN_IMPRESSIONS = 10
 
 
 def pair_pvalues(log: DataFrame) -> DataFrame:
-    """Each pair's outcome counts, with exact two-sided p-values against the whole log's rates."""
-    overall = rates_by(log).first()
-    return outcome_counts(log, *PAIR_KEY).withColumns(
+    """Each pair's outcome counts, with exact two-sided p-values against the whole log's rates, in one scan."""
+    pairs = materialize(outcome_counts(log, *PAIR_KEY))
+    overall = with_rates(pairs.agg(*summed_counts())).first()
+    return pairs.withColumns(
         {
             "click_pvalue": binomial_pvalue("clicks", "impressions", overall.click_rate or 0.0),
             "booking_pvalue": binomial_pvalue("bookings", "impressions", overall.booking_rate or 0.0),

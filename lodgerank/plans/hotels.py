@@ -32,21 +32,21 @@ def pair_binomial_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def significant_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the hotels that stand out significantly in some destination, and the share of the log this covers."""
-    log = tables.read_labelled(spark, data_dir)
+    tested = pair_pvalues(tables.read_labelled(spark, data_dir))
     return (
-        significant_pairs(pair_pvalues(log))
+        significant_pairs(tested)
         .groupBy(HOTEL)
         .agg(F.sort_array(F.collect_list(DESTINATION)).alias("destinations"), *summed_counts())
-        .withColumn("log_share", F.try_divide("impressions", F.lit(log.count())))
+        .withColumn("log_share", F.try_divide("impressions", tested.agg(F.sum("impressions")).scalar()))
     )
 
 
 def pvalue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the pairs' p-values. Many small ones mean that a pair's identity holds signal."""
-    log = tables.read_labelled(spark, data_dir)
-    pvalues = pair_pvalues(log).selectExpr(_BY_OUTCOME)
+    tested = pair_pvalues(tables.read_labelled(spark, data_dir))
+    pvalues, outcomes = tested.selectExpr(_BY_OUTCOME), Grouping.measure(tested, []).within("outcome")
     small = F.expr(f"sum(if(value < {SIGNIFICANCE_LEVEL}D, count, 0)) AS below_one_percent")
-    summary = describe_values(pvalues, Grouping.measure(log, []).within("outcome"), {"q05": 0.05, "q50": 0.5}, small)
+    summary = describe_values(pvalues, outcomes, {"q05": 0.05, "q50": 0.5}, small)
     return summary.selectExpr("outcome", "value_count AS pairs", "below_one_percent", "q05", "q50")
 
 
