@@ -48,6 +48,9 @@ _ANCHORS_COMBINED = 1 << 20
 _PASSAGES_REMEMBERED = 1 << 18
 _BATCH_WINDOWS = 1 << 13
 
+# Shards are dealt to tasks by a hash, which is even only if each task gets several.
+_SHARDS_PER_TASK = 16
+
 _ANCHORS = "anchor long, doc_id long, chunk long, copies long"
 _PASSAGES = "shard long, doc_id long, version long, start long, end long, passage binary"
 _SPANS = "doc_id long, version long, start long, end long"
@@ -68,7 +71,7 @@ def remove_repeats(
     overlap, never cross documents, and are judged on the input. Adds ``kept``, the remaining UTF-8 bytes
     (a cut can divide a character), and ``removed``, the maximal removed runs as half-open byte offsets.
 
-    ``shard_bytes`` of corpus share one index, and an anchor with over ``max_anchor_copies`` occurrences is
+    At most about ``shard_bytes`` of corpus share one index. An anchor with over ``max_anchor_copies`` occurrences is
     spread over all shards. Neither changes the result.
 
     A null text is empty, and a text of any length is processed whole. A row without ``doc_id`` has no place
@@ -77,7 +80,8 @@ def remove_repeats(
     """
     if not 8 <= length <= _STEP:
         raise ValueError(f"length must be from 8 to {_STEP} bytes")
-    routing = _Routing(length, total_bytes(docs) // shard_bytes + 1)
+    fewest_shards = _SHARDS_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    routing = _Routing(length, max(total_bytes(docs) // shard_bytes, fewest_shards))
     doc_id, version = F.col("doc_id").cast("long"), F.xxhash64("text")
 
     # Both joins are outer ones on the same key, so that the texts can be shuffled once for both.
@@ -187,7 +191,7 @@ def _route_passages(routing: _Routing, batches: Iterator[pa.RecordBatch]) -> Ite
                 passages = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
                 first, copy = _first_and_later(passages, columns, first_places)
                 yield pa.record_batch(columns | {"passage": pa.array(passages, pa.binary())}).filter(first)
-                yield _bare_spans({name: values[copy] for name, values in columns.items()})
+                yield _bare_spans({name: values[copy] for name, values in columns.items()}, routing.shards)
 
 
 def _repeated_passages(
@@ -223,14 +227,13 @@ def _first_and_later(
     return first, later
 
 
-def _bare_spans(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Join overlapping spans of a document. They need no index, so they are dealt out by document."""
+def _bare_spans(columns: dict[str, np.ndarray], shards: int) -> pa.RecordBatch:
+    """Join a document's ascending spans where they overlap. Needing no index, they are dealt out by document."""
     starts, ends = columns["start"], columns["end"]
     firsts = run_starts(columns["doc_id"], columns["version"], np.cumsum(starts > np.roll(ends, 1)))
-    firsts = np.union1d(firsts, np.flatnonzero(starts < np.roll(starts, 1)))
     joined = {name: values[firsts] for name, values in columns.items()}
     lasts = firsts + run_lengths(firsts, len(starts)) - 1
-    routed = {"shard": -1 - joined["doc_id"] % 4093, "end": ends[lasts], "passage": pa.nulls(len(firsts), pa.binary())}
+    routed = {"shard": joined["doc_id"] % shards, "end": ends[lasts], "passage": pa.nulls(len(firsts), pa.binary())}
     return pa.record_batch(joined | routed)
 
 
