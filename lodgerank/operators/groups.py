@@ -1,15 +1,15 @@
 """Per-group work that stays parallel when one group holds a large part of all rows.
 
 A window sends each group to a single task. That is the fastest plan for groups of ordinary size and the
-worst one for a giant, so a ``Grouping`` uses windows only after a count has shown that there is no giant.
-Otherwise aggregates are computed apart and joined back, and orderings are cut into ranges. Work on wide rows
-can set the giants ``apart``, so that only they take that slower way.
+worst one for a giant, so a ``Grouping`` uses windows only for groups that a count has shown to be no giants.
+For the others, aggregates are computed apart and joined back, and orderings are cut into ranges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,32 +27,36 @@ class Grouping:
     """Non-null key columns, and whether every group is known to fit one task. No keys means one group.
 
     ``partitions`` fixes the width of ``gather``, for cached frames, which adaptive execution leaves as they are.
-    ``giants`` has the keys of the groups that were measured too large.
+    ``giants`` gives the keys of the groups that were measured too large, and computes them at its first call.
     """
 
     keys: tuple[str, ...] = ()
     bounded: bool = False
     partitions: int | None = None
-    giants: DataFrame | None = field(default=None, compare=False)
+    giants: Callable[[], LookupTable] | None = field(default=None, compare=False)
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], limit: Limit = GROUP_ROWS) -> Grouping:
         """Count the groups of ``rows``. The result also holds for any frame with fewer rows per key."""
         giants = rows.groupBy(*keys).count().where(f"count > {limit.of(rows)}")
-        return cls(tuple(keys), True) if giants.isEmpty() else cls(tuple(keys), giants=giants.drop("count"))
+        if (bounded := giants.isEmpty()) or not keys:
+            return cls(tuple(keys), bounded)
+        return cls(tuple(keys), giants=cache(partial(LookupTable.build, giants.drop("count"), keys)))
 
     def parts(self, rows: DataFrame) -> list[tuple[DataFrame, Grouping]]:
         """The rows of the ordinary groups and, if there are any, those of the giants, each with its grouping."""
-        if self.giants is None or not self.giants.columns:
+        if not self.giants:
             return [(rows, self)]
-        giants = LookupTable.build(self.giants, self.giants.columns)
         return [
-            (look_up(rows, giants, how=how), replace(self, bounded=bounded, giants=None))
+            (look_up(rows, self.giants(), how=how), replace(self, bounded=bounded, giants=None))
             for how, bounded in (("left_anti", True), ("left_semi", False))
         ]
 
     def apart(self, rows: DataFrame, work: Callable[[DataFrame, Grouping], DataFrame]) -> DataFrame:
-        """Do per-group ``work`` on each of the ``parts``, and put the results together."""
+        """Do per-group ``work`` on each of the ``parts``, and put the results together.
+
+        Each step below does this for itself. Doing it once for several steps lets them share a shuffle.
+        """
         return union_all(work(*part) for part in self.parts(rows))
 
     def within(self, *keys: str) -> Grouping:
@@ -71,10 +75,12 @@ class Grouping:
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Ready costly rows for several steps. Windows read them once, but the other plans read them often."""
-        return rows if self.bounded else materialize(rows)
+        return self.apart(rows, lambda part, own: part if own.bounded else materialize(part))
 
     def attach(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Give every row the named aggregates of its group."""
+        if self.giants:
+            return self.apart(rows, lambda part, own: own.attach(part, **aggregates))
         if self.bounded:
             group = Window.partitionBy(*self.keys)
             return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
@@ -91,6 +97,8 @@ class Grouping:
 
         ``order`` must not leave ties within a group.
         """
+        if self.giants:
+            return self.apart(rows, lambda part, own: own.accumulate(part, order, *columns))
         if self.bounded:
             return _window_sums(rows, Window.partitionBy(*self.keys).orderBy(*order), columns)
         if self.keys:
@@ -99,6 +107,8 @@ class Grouping:
 
     def number(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
         """Number each group's rows from 1, as a bigint, in an order without ties."""
+        if self.giants:
+            return self.apart(rows, lambda part, own: own.number(part, order, name))
         if self.bounded:
             return rows.withColumn(name, _row_number(self.keys, order).cast("long"))
         counted = self.accumulate(rows.withColumn("_row", F.lit(1)), order, "_row")
@@ -119,6 +129,8 @@ class Grouping:
 
     def rank(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Rank a column ascending within each group. Ties take the lowest rank and null gets none."""
+        if self.giants:
+            return self.apart(rows, lambda part, own: own.rank(part, column, name))
         if self.bounded:
             ascending = Window.partitionBy(*self.keys).orderBy(F.asc_nulls_last(column))
             return rows.withColumn(name, F.when(F.col(column).isNotNull(), F.rank().over(ascending)))
