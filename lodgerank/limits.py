@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -16,7 +16,11 @@ class Limit:
 
     def of(self, frame: DataFrame) -> int:
         """The value in force in the session of ``frame``."""
-        return int(frame.sparkSession.conf.get(self.key, str(self.default)))
+        return self.in_session(frame.sparkSession)
+
+    def in_session(self, spark: SparkSession) -> int:
+        """The value in force in a session."""
+        return int(spark.conf.get(self.key, str(self.default)))
 
 
 # A search with more rows than this is no result page but a crawler or a logging fault.

@@ -49,7 +49,8 @@ def look_up(rows: DataFrame, *tables: LookupTable, how: str = "left", counted: D
         if table.small:
             joined = joined.join(F.broadcast(table.rows), list(table.keys), how)
         else:
-            joined = _salted_join(joined, table, (counted or rows).groupBy(*table.keys).count(), how)
+            salted, copies = _salted(joined, table.rows, (counted or rows).groupBy(*table.keys).count())
+            joined = salted.join(copies, [*table.keys, "_salt"], how).drop("_salt")
     return joined
 
 
@@ -57,7 +58,10 @@ def match_all(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFra
     """The inner join of two stored frames whose keys repeat on both sides. A key is spread by its number of pairs."""
     sizes = rows.groupBy(*keys).count().join(table.groupBy(*keys).agg(F.count("*").alias("_others")), list(keys))
     pairs = sizes.selectExpr(*keys, f"count * least(_others, {GROUP_ROWS.of(rows)}) AS count")
-    return _salted_join(rows, LookupTable(table.hint("merge"), tuple(keys), False), pairs, "inner")
+    salted, copies = _salted(rows, table, pairs)
+    # Few rows can make many pairs, so their tasks are fixed rather than merged or broadcast by size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return salted.repartition(tasks, *keys, "_salt").join(copies, [*keys, "_salt"]).drop("_salt")
 
 
 def nested(finest: LookupTable, *coarser: LookupTable) -> list[LookupTable]:
@@ -81,11 +85,11 @@ def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return F.broadcast(materialize(hot.orderBy(F.desc("_shares"), *keys).limit(_SALTED_KEYS)))
 
 
-def _salted_join(rows: DataFrame, table: LookupTable, counts: DataFrame, how: str) -> DataFrame:
-    keys = list(table.keys)
-    hot_keys = _hot_keys(counts, keys)
-    shares = F.coalesce("_shares", F.lit(1))
+def _salted(rows: DataFrame, table: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt``: the rows of a hot key are dealt over its shares, and the table's go to each."""
+    keys = counts.columns[:-1]
+    hot_keys, shares = _hot_keys(counts, keys), F.coalesce("_shares", F.lit(1))
     spread_by = [name for name in IMPRESSION_KEY if name in rows.columns and name not in keys] or rows.columns
     salted = rows.join(hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares))
-    copies = table.rows.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return salted.drop("_shares").join(copies.drop("_shares"), [*keys, "_salt"], how).drop("_salt")
+    copies = table.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return salted.drop("_shares"), copies.drop("_shares")

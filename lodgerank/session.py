@@ -64,6 +64,8 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """A copy of the session with other settings, which jobs that share the original never see."""
     copy = spark.newSession()
     inherited = copy.conf.getAll
+    # A builder can give a running session core settings too, such as the checkpoint folder.
+    copy.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     for key, value in {**spark.conf.getAll, **settings}.items():
         if inherited.get(key) != value:
             copy.conf.set(key, value)

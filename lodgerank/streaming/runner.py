@@ -21,7 +21,7 @@ _FEWEST_BATCHES = 3
 _MOST_ROWS_PER_PIECE = 1_000_000
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_ROWS_PER_PARTITION = 100_000
+_BYTES_PER_PARTITION = 2 << 20
 
 # No row is ever too late, so state never expires. RocksDB keeps it on disk rather than in the heap.
 _STATE_DEFAULTS = {
@@ -78,19 +78,19 @@ def follow_table(source: Folder, schema: StructType, monitor: Monitor, outputs:
     A folder is read in place. A single file cannot be divided or added to, so it is first laid out in pieces in
     ``inbox``, and a later run refuses it if it has changed.
     """
-    spark, stored = source.spark, source.spark.read.schema(schema).parquet(source.path)
-    rows = stored.count()
+    spark, table_bytes = source.spark, source.signature()["bytes"]
     if source.is_file():
         outputs.claim_inputs([source.path])
-        piece = min(math.ceil(rows / _FEWEST_BATCHES), _MOST_ROWS_PER_PIECE)
+        stored = spark.read.schema(schema).parquet(source.path)
+        piece = min(math.ceil(stored.count() / _FEWEST_BATCHES), _MOST_ROWS_PER_PIECE)
         writer = stored.write.format("parquet").option("maxRecordsPerFile", piece)
         source = Folder(spark, outputs["inbox"].current_path() or outputs["inbox"].publish(writer))
     else:
         outputs.claim({"inputs": source.path})
-    batch_bytes = min(source.signature()["bytes"] // _FEWEST_BATCHES + 1, BATCH_BYTES.of(stored))
+    batch_bytes = min(source.signature()["bytes"] // _FEWEST_BATCHES + 1, BATCH_BYTES.in_session(spark))
     stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # A file may keep an old time of change when it is moved in, and must not be skipped for that.
     stream = stream.option("maxFileAge", "36500d").parquet(source.path)
     # Adaptive execution cannot merge the partitions of a stream's state, and each costs a commit per batch.
-    partitions = min(int(spark.conf.get(_PARTITIONS)), 2 + rows // _ROWS_PER_PARTITION)
+    partitions = min(int(spark.conf.get(_PARTITIONS)), 2 + table_bytes // _BYTES_PER_PARTITION)
     return monitor(stream, StreamRunner(outputs, partitions))

@@ -155,6 +155,14 @@ def test_a_tree_grown_a_few_levels_at_a_time_is_the_one_grown_at_once(table, mon
     assert trees[0] == trees[1] and len(trees[0].nodes()) == 19
 
 
+def test_rounding_noise_moves_no_bin_edge(table):
+    def edges(noise: float) -> dict:
+        rows = table.withColumn("level", F.expr(f"prop_id / 10 + {noise}D * noise"))
+        return encoding.FeatureEncoding.fit(rows, ["srch_id", "prop_id"], ["level"], [], 63).edges
+
+    assert edges(1e-15) == edges(0.0) and len(edges(0.0)["level"]) == 12
+
+
 def test_only_train_labels_are_fitted(table, unbroken):
     flipped = table.withColumn("click_bool", F.expr("if(split_name = 'train', click_bool, 1 - click_bool)"))
     assert train(flipped, RANKING.limited_to(1)).rounds[1].trees == unbroken.rounds[1].trees
