@@ -15,6 +15,7 @@ from lodgerank.llm.jobs import page_texts
 from lodgerank.session import small_frame
 from tests.llm.corpora import assert_clashes_kept, by_id, stored_rows, with_clashes
 
+# Made up for the test, broken markup included: each page and its text.
 CASES = {
     "blocks": ("<h1>A</h1><div>b</div><div>c</div><p>d<p>e", "A\n\nb\nc\n\nd\n\ne"),
     "inline": ("<p> a<b>b</b>\n <i> c </i> d&nbsp;e &amp; 1 < 2 &lt;p&gt;", "ab c d e & 1 < 2 <p>"),

@@ -1,4 +1,4 @@
-"""Patience alignment, and licence scans of texts with planted notices."""
+"""Patience alignment, and licence scans of made-up texts with planted and deliberately damaged notices."""
 
 from __future__ import annotations
 
