@@ -31,8 +31,8 @@ class ContextMixingModel:
     mixer: BitMixer
 
     @classmethod
-    def fit(cls, docs: DataFrame, orders: Sequence[int] = (0, 1, 2, 3, 4), max_table_bits: int = 21) -> ContextMixingModel:
-        """Learn online from every whole text, in one pass.
+    def fit(cls, docs: DataFrame, orders: Sequence[int] = range(5), max_table_bits: int = 21) -> ContextMixingModel:
+        """Learn online from every whole text, in one pass, with a predictor for each context length in ``orders``.
 
         Each task runs the model over its texts in blocks that double in size. The tasks' counts are then added
         up, and their weights averaged by the bytes they saw, so the weights depend slightly on partitioning. A
@@ -56,7 +56,8 @@ class ContextMixingModel:
         The end counts as a byte, so a null or empty text costs just that. The model learns nothing here: equal
         texts score alike. One fitted on nothing gives 8 bits per byte. Rows are neither dropped nor merged.
         """
-        return add_fields(docs, RESULT, partial(_score, self.mixer, arrow_struct(RESULT)), utf8())
+        shared, result = docs.sparkSession.sparkContext.broadcast(vars(self.mixer)), arrow_struct(RESULT)
+        return add_fields(docs, RESULT, lambda texts: _score(BitMixer(**shared.value), result, texts), utf8())
 
 
 def _stream(texts: pa.Array, history: int) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,19 +49,20 @@ class UnigramModel:
         At most ``frequent_words`` counts go to every task. Those are the words that would be hot keys; the others
         are joined through a shuffle. Rows are neither dropped nor merged.
         """
-        look_up = partial(_look_up, arrow_struct(_LOOKED_UP), *self._most_frequent(frequent_words))
+        frequent = docs.sparkSession.sparkContext.broadcast(self._most_frequent(frequent_words))
+        look_up = partial(_look_up, arrow_struct(_LOOKED_UP), frequent)
         rows = docs.select(F.struct("*").withField("n_tokens", F.lit(0)).dropFields("text").alias("row"), "text")
         looked_up = add_fields(rows, _LOOKED_UP, look_up, utf8()).drop("text")
         stored = materialize(looked_up.withColumn("row_no", F.monotonically_increasing_id()))
 
         rare = stored.select("row_no", F.explode("rare").alias("word")).join(self.counts, "word")
-        rare = rare.groupBy("row_no").agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(count + 1)) AS rare_logs"))
+        sums = F.expr("count(*) AS rare_known"), F.expr("sum(log10(count + 1)) AS rare_logs")
         n_tokens = F.col("n_words") + 1
         n_known = F.expr("n_known + coalesce(rare_known, 0)") + int(self.texts > 0)
         logs = F.expr("log_counts + coalesce(rare_logs, 0)") + math.log10(self.texts + 1)
         base_score = logs - n_tokens * math.log10(self.tokens + self.distinct_tokens + 1)
         row = F.col("row").withField("n_tokens", n_tokens).withField("n_known", n_known)
-        scored = stored.drop("rare").join(rare, "row_no", "left")
+        scored = stored.drop("rare").join(rare.groupBy("row_no").agg(*sums), "row_no", "left")
         return scored.select(row.withField("base_score", base_score).alias("row")).select("row.*")
 
     def _most_frequent(self, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +90,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted(waiting)
 
 
-def _look_up(result: pa.StructType, words: np.ndarray, counts: np.ndarray, texts: pa.Array) -> pa.Array:
+def _look_up(result: pa.StructType, frequent: Broadcast, texts: pa.Array) -> pa.Array:
+    words, counts = frequent.value
     index, logs = pd.Index(words), np.append(np.log10(counts + 1), 0.0)
     parts = [pa.array([], result)]
     for block in text_blocks(texts):
