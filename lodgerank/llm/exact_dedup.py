@@ -7,65 +7,26 @@ so its row passes straight through. Only the other rows are shuffled and compare
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgerank.llm.bloom import MAX_FILTER_BYTES, BloomFilter
 from lodgerank.operators.groups import top_rows
 from lodgerank.operators.lookup import LookupTable, look_up
 from lodgerank.sources.scratch import materialize
 
-MAX_FILTER_BYTES = 1 << 28
-
 # White space that is not already a single space. Replacing only this spares a match per word.
 _UNTIDY_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
 
-# All cells of a hash lie in one block, which is as large as Spark's bitmap aggregate.
-_BLOCK_BITS = 1 << 15
-_PROBES = 3
-_CELLS_PER_ROW = 32
-_BITS_PER_MARK = 6
-
 
 def text_digest() -> Column:
     """SHA-256, in hex, of ``text`` with each run of ASCII white space as one space. Null is the empty text."""
     return F.sha2(F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), _UNTIDY_SPACE, " "), 256)
 
 
-@dataclass(frozen=True)
-class RepeatFilter:
-    """A Bloom filter that holds every hash that occurs more than once: ``bitmaps`` of at most ``blocks`` rows."""
-
-    bitmaps: DataFrame
-    blocks: int
-
-    @classmethod
-    def build(cls, digests: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> RepeatFilter:
-        """The first pass, over a stored frame with ``text_sha256``.
-
-        The counting filter is sized by the rows and stays distributed. Its marked cells are folded into a
-        bitmap that is sized by their number and never exceeds ``max_bytes``. A bitmap held down by that bound
-        sends more rows through the shuffle, but changes no result.
-        """
-        counting_blocks = _blocks_for(digests.count() * _CELLS_PER_ROW)
-        hits = digests.select(_block(counting_blocks).alias("block"), F.explode(F.array(*_cells())).alias("cell"))
-        marked = materialize(hits.groupBy("block", "cell").count().where("count > 1").drop("count"))
-        allowed = 1 << (max(max_bytes * 8 // _BLOCK_BITS, 1).bit_length() - 1)
-        blocks = min(counting_blocks, _blocks_for(marked.count() * _BITS_PER_MARK), allowed)
-        folded = marked.groupBy((F.col("block") % blocks).alias("block"))
-        return cls(folded.agg(F.bitmap_construct_agg("cell").alias("bitmap")), blocks)
-
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The second pass: the rows whose ``text_sha256`` is certainly unique, and the others."""
-        probed = rows.join(F.broadcast(self.bitmaps), _block(self.blocks) == F.col("block"), "left")
-        suspect = F.col("bitmap").isNotNull()
-        for cell in _cells():
-            byte = F.conv(F.hex(F.substring("bitmap", F.shiftright(cell, 3).cast("int") + 1, 1)), 16, 10)
-            suspect &= F.bit_get(byte.cast("int"), (cell % 8).cast("int")) == 1
-        # Wrapped, the test implies no null checks, for which the optimiser would hash each text again.
-        suspect = F.coalesce(suspect, F.lit(False))
-        return probed.where(~suspect).select(*rows.columns), probed.where(suspect).select(*rows.columns)
+def repeat_filter(digests: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> BloomFilter:
+    """The first pass: a filter of at most ``max_bytes`` that holds every repeated ``text_sha256`` of a stored frame."""
+    return BloomFilter.build(digests, "text_sha256", min_count=2, max_bytes=max_bytes)
 
 
 def find_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
@@ -77,7 +38,7 @@ def find_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> Da
     """
     row_no = F.monotonically_increasing_id().alias("row_no")
     digests = materialize(docs.select("doc_id", text_digest().alias("text_sha256"), row_no))
-    unique, suspects = RepeatFilter.build(digests, max_filter_bytes).split(digests)
+    unique, suspects = repeat_filter(digests, max_filter_bytes).split(digests)
 
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_no")
     groups = suspects.groupBy("text_sha256").agg(F.min(place).alias("first"), F.count("*").alias("group_size"))
@@ -94,24 +55,7 @@ def drop_copies(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> Da
     Each task passes on only its own first row of a group, so a giant group of copies is no hot key.
     """
     hashed = docs.select(F.struct("*").alias("row"), text_digest().alias("text_sha256"))
-    unique, suspects = RepeatFilter.build(materialize(hashed.drop("row")), max_filter_bytes).split(hashed)
+    unique, suspects = repeat_filter(materialize(hashed.drop("row")), max_filter_bytes).split(hashed)
     order = [F.asc_nulls_last("row.doc_id"), F.asc_nulls_last("row.text")]
     firsts = top_rows(suspects, ["text_sha256"], order, 1, "place")
     return unique.select("row.*").union(firsts.select("row.*"))
-
-
-def _blocks_for(bits: int) -> int:
-    """A power of two, so that a larger filter folds onto a smaller one."""
-    return 1 << (max(bits - 1, 0) // _BLOCK_BITS).bit_length()
-
-
-def _digits(start: int, count: int) -> Column:
-    return F.conv(F.substring("text_sha256", start, count), 16, 10).cast("long")
-
-
-def _block(blocks: int) -> Column:
-    return _digits(1, 12) % blocks
-
-
-def _cells() -> list[Column]:
-    return [_digits(13 + 4 * probe, 4) % _BLOCK_BITS for probe in range(_PROBES)]

@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lodgerank.llm.exact_dedup import RepeatFilter, drop_copies, find_copies, text_digest
+from lodgerank.llm.exact_dedup import drop_copies, find_copies, repeat_filter, text_digest
 from lodgerank.llm.jobs import exact_duplicates
 from lodgerank.llm.statements import EXACT_DUPLICATES
 from tests.llm.corpora import assert_clashes_kept, by_id, by_sql, documents, numbered, plan_of, prose, with_clashes
@@ -26,7 +26,7 @@ def test_only_runs_of_ascii_white_space_are_normalised(spark):
 @pytest.mark.parametrize(("max_bytes", "most_suspects"), [(1 << 20, 10_500), (1, 50_000)])
 def test_the_filter_holds_every_repeat_and_few_others(spark, max_bytes, most_suspects):
     digests = spark.range(50_000).select("id", F.sha2((F.col("id") % 45_000).cast("string"), 256).alias("text_sha256"))
-    repeats = RepeatFilter.build(digests, max_bytes)
+    repeats = repeat_filter(digests, max_bytes)
     assert repeats.blocks * 4096 <= max(max_bytes, 4096)
     unique, suspects = repeats.split(digests)
     assert unique.where("id % 45000 < 5000").isEmpty()
