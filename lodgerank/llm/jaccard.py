@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from lodgerank.llm import minhash
 from lodgerank.llm.arrays import ranges, run_lengths, run_starts, slices_of_weight, whole_groups
+from lodgerank.llm.bloom import BloomFilter
 from lodgerank.llm.columns import add_fields, arrow_struct, utf8
 from lodgerank.llm.components import connected_components
 from lodgerank.operators.groups import top_rows
@@ -104,11 +105,13 @@ def jaccard_join(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, unchanged, of the document with the smallest id in each class of ``jaccard_join``.
 
-    Rows without ``doc_id`` stay, and rows with one id stay or go together.
+    Rows without ``doc_id`` stay, and rows with one id stay or go together. Only rows that may go are shuffled.
     """
-    dropped = jaccard_join(docs, similarity, count_links=False).where("doc_id != class_id").select("doc_id")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id")
-    return rows.join(dropped, "doc_id", "left_anti").select("row.*")
+    classes = jaccard_join(docs, similarity, count_links=False)
+    dropped = materialize(classes.where("doc_id != class_id").select("doc_id"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"))
+    safe, doubtful = BloomFilter.build(dropped, "doc_id").split(rows)
+    return safe.select("row.*").union(doubtful.join(dropped, "doc_id", "left_anti").select("row.*"))
 
 
 def _sketch(result: pa.StructType, width: int, texts: pa.Array) -> pa.Array:
@@ -161,8 +164,9 @@ def _unsettled_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
 def _links(similarity: Similarity, sets: DataFrame, texts: DataFrame, tiles: DataFrame) -> DataFrame:
     """Prune and verify the pairs of all tiles: the ``links`` and ``root`` of each linked ``doc_id`` in each."""
     signed = tiles.join(sets.drop("digest"), "doc_id")
-    candidates = _by_tile(signed).mapInArrow(partial(_rows_with_candidates, similarity), signed.schema)
-    with_texts = _by_tile(candidates.join(texts, ["doc_id", "version"]))
+    candidates = materialize(_by_tile(signed).mapInArrow(partial(_rows_with_candidates, similarity), signed.schema))
+    _, wanted = BloomFilter.build(candidates, "doc_id").split(texts)
+    with_texts = _by_tile(candidates.join(wanted, ["doc_id", "version"]))
     return materialize(with_texts.mapInArrow(partial(_verify, similarity), "doc_id long, links long, root long"))
 
 
