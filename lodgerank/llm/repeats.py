@@ -162,12 +162,14 @@ def _list_anchors(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _counted_anchors(parts: list[tuple[np.ndarray, np.ndarray]], chunk: int) -> pa.RecordBatch:
+    """One row per anchor and document. An anchor's first row has all its ``copies``, and the others have 0."""
     anchors, doc_ids = map(np.concatenate, zip(*parts))
-    _, firsts, counts = np.unique(anchors, return_index=True, return_counts=True)
+    order = np.argsort(anchors, kind="stable")
+    firsts = run_starts(anchors[order])
     copies = np.zeros(len(anchors), np.int64)
-    copies[firsts] = counts
-    chunks = np.full(len(anchors), chunk)
-    return pa.record_batch({"anchor": anchors, "doc_id": doc_ids, "chunk": chunks, "copies": copies})
+    copies[order[firsts]] = run_lengths(firsts, len(anchors))
+    rows = {"anchor": anchors, "doc_id": doc_ids, "chunk": np.full(len(anchors), chunk), "copies": copies}
+    return pa.record_batch(rows).take(np.sort(order[run_starts(anchors[order], doc_ids[order])]))
 
 
 def _route_passages(routing: _Routing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
