@@ -65,7 +65,7 @@ class LanguageIdentifier:
         held_back = np.zeros(len(labels), bool)
         for label in range(len(languages)):
             held_back[np.flatnonzero(labels == label)[_CALIBRATE_EVERY - 1 :: _CALIBRATE_EVERY]] = True
-        examples = sample["examples"].combine_chunks().flatten()
+        examples = (example for chunk in sample["examples"].chunks for example in chunk.flatten())
         vectors = [_tf_idf(*(part.values.to_numpy() for part in example.values()), idf) for example in examples]
         labels, held_back = np.repeat(labels, 2), np.repeat(held_back, 2)
         fitted, unseen = ([vectors[row] for row in np.flatnonzero(part)] for part in (~held_back, held_back))
