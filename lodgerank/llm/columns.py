@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def utf8(column: str = "text") -> Column:
     """A string column as UTF-8 bytes, with null as the empty text."""
@@ -21,6 +23,16 @@ def total_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Hold the session's Arrow batches to 8 MB from now on, unless the user has chosen their size.
+
+    Batches of documents fill Spark's default of 64 MB, and every task keeps several copies of one outside the heap.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES, str(8 << 20))
+    return docs
+
+
 def arrow_struct(fields: str) -> pa.StructType:
     """The Arrow type of a list of fields such as ``"start long, end long"``."""
     return to_arrow_type(StructType.fromDDL(fields))
@@ -30,7 +42,7 @@ def add_fields(docs: DataFrame, fields: str, compute: Callable[..., pa.Array], *
     """Add the ``fields`` of the struct array that ``compute`` makes of each Arrow batch of ``inputs``."""
     schema = StructType.fromDDL(fields)
     holder = schema.names[0]
-    computed = docs.withColumn(holder, F.arrow_udf(lambda *batch: compute(*batch), schema)(*inputs))
+    computed = in_small_batches(docs).withColumn(holder, F.arrow_udf(lambda *batch: compute(*batch), schema)(*inputs))
     return computed.withColumns({name: F.col(holder)[name] for name in schema.names})
 
 

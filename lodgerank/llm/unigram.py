@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgerank.llm.arrays import text_blocks, word_hashes
-from lodgerank.llm.columns import add_fields, arrow_struct, utf8
+from lodgerank.llm.columns import add_fields, arrow_struct, in_small_batches, utf8
 from lodgerank.sources.scratch import materialize
 
 _LOOKED_UP = "n_words long, n_known long, log_counts double, rare array<long>"
@@ -38,7 +38,7 @@ class UnigramModel:
     @classmethod
     def fit(cls, docs: DataFrame) -> UnigramModel:
         """Count the tokens of every whole text. Null texts are empty, and repeated rows each count."""
-        counted = docs.select(utf8()).mapInArrow(_count_words, "word long, count long")
+        counted = in_small_batches(docs).select(utf8()).mapInArrow(_count_words, "word long, count long")
         counts = materialize(counted.repartition("word").groupBy("word").agg(F.sum("count").alias("count")))
         (words, distinct), texts = counts.agg(F.sum("count"), F.count("*")).first(), docs.count()
         return cls(counts, texts, (words or 0) + texts, distinct + bool(texts))

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgerank.llm.columns import utf8
+from lodgerank.llm.columns import in_small_batches, utf8
 
 _SLICE = 1 << 14
 _FAN_IN = 1024
@@ -35,7 +35,7 @@ def sum_over_texts(
                 if (part := vector[start : start + _SLICE]).any():
                     yield _packed((branch, number, start), part)
 
-    branches = _summed(docs.select(utf8()).mapInArrow(partial_sums, _SLICES))
+    branches = _summed(in_small_batches(docs).select(utf8()).mapInArrow(partial_sums, _SLICES))
     sums = _summed(branches.withColumn("branch", F.lit(0).cast("long")))
     for (_, number, start), positions, values in _unpacked(sums.toArrow().to_batches()):
         totals[number][start : start + _SLICE][positions] += values
