@@ -27,7 +27,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Paragraphs, headings, lists and tables are set off by a blank line, and other blocks start a new line.
     List items get a dash or their number and are indented by depth, table cells are padded into columns, and
     preformatted text keeps its spacing. Scripts, styles, comments, closed dialogs and details, and whatever
-    the ``hidden`` attribute or an inline style hides are left out. Style sheets are not applied.
+    the ``hidden`` attribute, an inline style or the page's style elements hide for certain are left out. Linked
+    style sheets are not fetched.
 
     Broken markup is read as far as it goes. A null or empty page has an empty text, and a page without a
     title a null one. Rows are neither dropped nor merged.
@@ -117,7 +118,7 @@ def _lay_out(parent: Element, flow: _Flow, preformatted: bool, in_list: bool) ->
 
 def _is_block(node: Element) -> bool:
     display = node.style.get("display")
-    if display is None or node.tag == "table":
+    if display in (None, "revert") or node.tag == "table":
         return node.tag in BLOCKS
     return not display.startswith(("inline", "contents"))
 

@@ -8,6 +8,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
+from lodgerank.llm.html_styles import StyleSheet, is_for_print
+
 # Classes of elements, after the HTML standard's parsing and rendering rules.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -20,6 +22,7 @@ BLOCKS = PARAGRAPHS | frozenset(
     " legend li main nav option search section summary textarea".split()
 )
 _VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
+_HEAD = frozenset("base link meta noscript script style title".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript plaintext script style textarea title xmp".split())
 _NEVER_SHOWN = frozenset(
     "audio canvas datalist defs desc iframe metadata noembed noframes noscript object rp script style template title"
@@ -51,12 +54,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]++)")
 
 
 @dataclass
 class Element:
-    """A shown element. ``style`` has the layout properties of its own style attribute."""
+    """A shown element. ``style`` has the layout properties that the page's styles give it."""
 
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
@@ -72,8 +74,15 @@ class Element:
 
 
 def parse(html: str) -> tuple[Element, str | None]:
-    """The tree of what is shown, and the page's title. Any input gives a tree, in linear time."""
-    tree, at = _Builder(), 0
+    """The tree of what is shown, and the page's title. Any input gives a tree, in at most two passes."""
+    tree = _built(html, _Builder())
+    if tree.restyled:
+        tree = _built(html, _Builder(tree.sheet))
+    return tree.open[0], tree.title
+
+
+def _built(html: str, tree: _Builder) -> _Builder:
+    at = 0
     while markup := _MARKUP.search(html, at):
         tree.text(_decoded(html[at : markup.start()]))
         (closing, tag, attributes), at = markup.groups(), markup.end()
@@ -88,7 +97,7 @@ def parse(html: str) -> tuple[Element, str | None]:
             content, at = html[at : end_tag.start()], end_tag.start()
             tree.text(_decoded(content) if tag in ("textarea", "title") else content)
     tree.text(_decoded(html[at:]))
-    return tree.open[0], tree.title
+    return tree
 
 
 def _decoded(text: str) -> str:
@@ -97,15 +106,21 @@ def _decoded(text: str) -> str:
 
 
 class _Builder:
-    def __init__(self) -> None:
+    """Without a finished ``sheet`` it gathers one, and is ``restyled`` if a rule came after shown content."""
+
+    def __init__(self, sheet: StyleSheet | None = None) -> None:
         self.open = [Element("body")]
         self.title: str | None = None
+        self.sheet, self.restyled = sheet or StyleSheet(), False
+        self._gathers_rules, self._has_content = sheet is None, False
         self._depths: dict[str, list[int]] = defaultdict(list)
 
     def text(self, content: str) -> None:
         parent = self.open[-1]
         if parent.tag == "title" and self.title is None and not self._innermost(("svg", "template")):
             self.title = " ".join(content.split())
+        if parent.tag == "style" and self._gathers_rules:
+            self._gather_rules(parent, content)
         if content and parent.visible and parent.shows_child(None):
             parent.children.append(content)
 
@@ -135,6 +150,12 @@ class _Builder:
         else:
             self._close(HEADINGS if tag in HEADINGS else (tag,), _SCOPE | LISTS if tag == "li" else _SCOPE)
 
+    def _gather_rules(self, style: Element, css: str) -> None:
+        if not (self._innermost(("template",)) or is_for_print(style.attributes.get("media", ""))):
+            before = self.sheet.declarations
+            self.sheet.add(css)
+            self.restyled |= self._has_content and self.sheet.declarations > before
+
     def _enter_table_part(self, tag: str) -> None:
         """End what is open inside the part's parent, and supply a row group or row that was left out."""
         parents = {"tr"} | ROW_GROUPS if tag in CELLS else ROW_GROUPS if tag == "tr" else set()
@@ -149,7 +170,8 @@ class _Builder:
         if source:
             pairs = reversed(_ATTRIBUTE.findall(source))
             element.attributes = {name.lower(): "".join(values) for name, *values in pairs}
-            element.style = dict(_DECLARATION.findall(element.attributes.get("style", "").lower()))
+        element.style = self.sheet.style_of(tag, element.attributes)
+        self._has_content |= tag not in _HEAD
         element.displayed = parent.shows_child(tag) and not (
             tag in _NEVER_SHOWN
             or element.style.get("display", "none" if "hidden" in element.attributes else "") == "none"

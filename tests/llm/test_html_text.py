@@ -43,6 +43,34 @@ CASES = {
     "folded": ("<details><summary>a</summary>x</details><details open>b</details><dialog>y</dialog>", "a\nb"),
     "implied end of a hidden item": ("<ul><li hidden>x<li>a</ul>", "- a"),
     "display": ('a<span style="display:block">b</span><div style="display:inline">c</div>d', "a\nb\ncd"),
+    "hidden by a sheet": (
+        "<style>.a,#b,I,p.c.d,[data-e]{display:none}</style><b class='z a'>x</b><b id=b>x</b><i>x</i><b data-e>x</b>"
+        "<p class='d c'>x<p class=c>a<p class=A>b",
+        "a\n\nb",
+    ),
+    "cascade": (
+        "<style>#a{display:block}.b{display:none}.c{display:block}.d{display:none!important}</style>"
+        "<b id=a class=b>a</b><b class='b c'>b</b><b class=b style=display:block>c</b>"
+        "<b id=a class=d style=display:block>x</b>",
+        "a\nb\nc",
+    ),
+    "sheet after the content": ("a<b class=x>x</b><style>.x{visibility:hidden}</style>", "a"),
+    "conditional rules hide nothing": (
+        "<style>p b,b:hover,b::after,b[a=b]{display:none}@media (max-width:9px){b{display:none}}</style><b>a</b>",
+        "a",
+    ),
+    "conditional rules may show": (
+        "<style>.t,.u{display:none}.tabs>.t.on,.u::after{display:block}@media print{.u{display:block}}</style>"
+        "<div class=tabs><b class='t on'>a</b><b class=t>x</b><b class=u>x</b></div>",
+        "a",
+    ),
+    "sheets that do not apply": (
+        "<style media=print>b{display:none}</style><template><style>b{display:none}</style></template>"
+        "<style>/* b{display:none} */i{content:'}b{display:none}'}}}{</style><b>a</b>",
+        "a",
+    ),
+    "menu set in a row": ("<style>@import url(a);li{display:inline}</style><ul><li>a<li>b</ul>", "- a\n- b"),
+    "spacing kept by a sheet": ("<style>code{white-space:pre}</style><code>a  b\nc</code>", "a  b\nc"),
     "attributes": ("<a title='x > y' href=it's data-hidden>a</a>", "a"),
     "stray ends": ("a</div></b>b</p>c</body></html>d<p", "ab\n\ncd"),
     "endless references": (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}"),
@@ -72,6 +100,19 @@ def test_endless_nesting_keeps_the_text_in_order(opening):
     assert time.process_time() - started < 10
 
 
+@given(st.text("{}[]().#:;,*>@!/'= bx", max_size=40), st.text("{}(;/*'x", max_size=10))
+def test_a_broken_sheet_that_hides_nothing_loses_no_text(before, after):
+    assert render(f"<style>{before}{{display:block}}{after}</style><b class=x>a</b>")[0] == "a"
+
+
+def test_many_rules_and_many_elements_do_not_multiply():
+    rules = "".join(f".item.n{number}{{display:none}}" for number in range(0, 20_000, 2))
+    items = "".join(f"<div class='item n{number}'>{number}</div>" for number in range(20_000))
+    started = time.process_time()
+    assert render(f"{items}<style>{rules}</style>")[0].split() == [str(number) for number in range(1, 20_000, 2)]
+    assert time.process_time() - started < 10
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = "<p>word " * 50_000
     made = [(None, None), (1, ""), *[(2, "<title> A &amp;\nB </title>c")] * 2, (3, long)]
