@@ -1,15 +1,20 @@
-"""Data-quality rules, and the rows that break them."""
+"""Data-quality rules, and the rows that break them.
+
+Every rule is about the values that go with a key, so all of them share one scan of the logs: each row gives an entry
+per rule, equal entries are counted, and the counts are summed up per key and then per rule. Every step is
+pre-aggregated, so a giant search or a frequent hotel is no hot key.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgerank.operators.comparison import attribute_values
 from lodgerank.operators.rates import outcome_counts
-from lodgerank.operators.stacking import stack_logs, union_all
+from lodgerank.operators.stacking import stack_logs
 from lodgerank.schema import (
     BOOKING,
     CLICK,
@@ -17,38 +22,98 @@ from lodgerank.schema import (
     DESTINATION,
     DESTINATION_ID_LIMIT,
     HOTEL,
+    IS_TEST,
     MODE,
     POSITION,
     SEARCH,
     STARS,
 )
+from lodgerank.session import small_frame
 
 HOTEL_ATTRIBUTES = {"stars": STARS, "countries": COUNTRY}
 
+# What a rule is reported for: the labelled log, each log apart, or both together.
+LABELLED, EACH, BOTH = ("train",), ("train", "test"), ("both",)
 
-def check_logs(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
-    """Run every rule: one row per ``log_name`` and ``rule_name`` with units checked and violations."""
-    positions = labelled.groupBy(SEARCH, POSITION).count()
-    hotels = attribute_values(stack_logs(labelled, unlabelled), HOTEL, HOTEL_ATTRIBUTES)
-    return union_all(
-        [
-            *_check_log(labelled, "train"),
-            *_check_log(unlabelled, "test"),
-            check_rules(positions, "train", {"position_once": "count > 1"}),
-            check_rules(hotels, "both", {"same_stars": "NOT stars_agree", "same_country": "NOT countries_agree"}),
-        ]
-    )
+# What a rule may know of the distinct values of a key.
+_SUMMARY = {
+    "pairs": "count(*)",
+    "repeated": "count_if(rows > 1)",
+    "rows": "sum(rows)",
+    "rows_without": "sum(if(value IS NULL, rows, 0))",
+    "varies": "min(value) < max(value)",
+    "bits": "bit_or(value)",
+    "in_both_logs": "bit_or(logs) = 3",
+    "logs_differ": "bool_or(value IS NOT NULL AND logs != 3)",
+}
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A check of the whole numbers ``key`` and ``value``, which are SQL on a row of a log.
 
+    ``checked`` and ``violations`` are SQL on ``key`` and the summary of its values, and are added up over the keys.
+    A rule that is not ``per_key`` needs only sums over all pairs, which spares it a shuffle.
+    """
+
+    name: str
+    logs: tuple[str, ...]
+    key: str
+    value: str
+    checked: str
+    violations: str
+    per_key: bool = False
+
+    @classmethod
+    def for_keys(cls, name: str, logs: tuple[str, ...], key: str, value: str, broken: str) -> Rule:
+        """Each key is a unit. ``broken`` is true where it breaks the rule, and null where that doesn't apply."""
+        return cls(name, logs, key, value, f"int(({broken}) IS NOT NULL)", f"int(({broken}) IS TRUE)", per_key=True)
+
+    @classmethod
+    def once_per_search(cls, name: str, logs: tuple[str, ...], column: str) -> Rule:
+        """Each search and value of ``column`` is a unit, and is broken by several rows."""
+        return cls(name, logs, SEARCH, column, "pairs", "repeated")
+
+    @classmethod
+    def never_missing(cls, logs: tuple[str, ...], column: str) -> Rule:
+        """Each row is a unit, and is broken by a null. The rule has the column's name."""
+        return cls(column, logs, "NULL", f"nvl2({column}, 0, NULL)", "rows", "rows_without")
+
+
+_CHANGED = "if(in_both_logs, logs_differ, NULL)"
+_OUTCOME_BITS = f"if({BOOKING} = 1, 2, 0) + if({CLICK} = 1, 1, 0)"
+
+SANITY_RULES = (
+    Rule.once_per_search("hotel_once", EACH, HOTEL),
+    Rule.once_per_search("position_once", LABELLED, POSITION),
+    Rule.for_keys("one_display_mode", EACH, SEARCH, MODE, "varies"),
+    Rule.for_keys("one_country", EACH, SEARCH, COUNTRY, "varies"),
+    Rule.for_keys("booking_has_click", LABELLED, SEARCH, _OUTCOME_BITS, "if(bits >= 2, bits = 2, NULL)"),
+    Rule.for_keys("destination_range", EACH, DESTINATION, "NULL", f"key < 0 OR key >= {DESTINATION_ID_LIMIT}"),
+    Rule.for_keys("same_stars", BOTH, HOTEL, STARS, _CHANGED),
+    Rule.for_keys("same_country", BOTH, HOTEL, COUNTRY, _CHANGED),
+)
 
-def check_rules(units: DataFrame, log_name: str, rules: Mapping[str, str]) -> DataFrame:
-    """Tally rules given as SQL that is true where a unit breaks the rule and null where it doesn't apply."""
-    tallies = (
-        f"struct('{name}' AS rule_name, count({broken}) AS checked, count_if({broken}) AS violations)"
-        for name, broken in rules.items()
+
+def check_logs(labelled: DataFrame, unlabelled: DataFrame, rules: Sequence[Rule] = SANITY_RULES) -> DataFrame:
+    """One row per ``log_name`` and ``rule_name`` with the units checked and the violations, also for empty logs."""
+
+    def of_rule(choices: Sequence[str]) -> str:
+        return f"CASE rule_no {' '.join(f'WHEN {number} THEN {sql}' for number, sql in enumerate(choices))} END"
+
+    tallies = _summaries(stack_logs(labelled, unlabelled), rules).selectExpr(
+        "CASE log_no WHEN 1 THEN 'train' WHEN 2 THEN 'test' ELSE 'both' END",
+        of_rule([f"'{rule.name}'" for rule in rules]),
+        of_rule([rule.checked for rule in rules]),
+        of_rule([rule.violations for rule in rules]),
     )
+    unchecked = ((log_name, rule.name, 0, 0) for rule in rules for log_name in rule.logs)
+    columns = "log_name string, rule_name string, checked long, violations long"
     return (
-        units.selectExpr(f"array({', '.join(tallies)}) AS tallies")
-        .select(F.lit(log_name).alias("log_name"), F.inline("tallies"))
+        small_frame(labelled.sparkSession, unchecked, columns)
+        .union(tallies)
+        .groupBy("log_name", "rule_name")
+        .agg(F.sum("checked").alias("checked"), F.sum("violations").alias("violations"))
         .withColumn("passed", F.col("violations") == 0)
     )
 
@@ -78,17 +143,21 @@ def ambiguous_keys(rows: DataFrame, key: str, dependent: str, name: str) -> Data
     return outcome_counts(rows, key, dependent).withColumn(name, variants).where(F.col(name) > 1)
 
 
-def _check_log(log: DataFrame, log_name: str) -> list[DataFrame]:
-    search_rules = {
-        "one_display_mode": f"min({MODE}) < max({MODE})",
-        "one_country": f"min({COUNTRY}) < max({COUNTRY})",
-    }
-    if BOOKING in log.columns:
-        search_rules["booking_has_click"] = f"if(max({BOOKING}) = 1, count_if({CLICK} = 1) = 0, NULL)"
-    searches = log.groupBy(SEARCH).agg(*(F.expr(f"{broken} AS {name}") for name, broken in search_rules.items()))
-    out_of_range = f"{DESTINATION} < 0 OR {DESTINATION} >= {DESTINATION_ID_LIMIT}"
-    return [
-        check_rules(log.groupBy(SEARCH, HOTEL).count(), log_name, {"hotel_once": "count > 1"}),
-        check_rules(searches, log_name, {name: name for name in search_rules}),
-        check_rules(log.select(DESTINATION).distinct(), log_name, {"destination_range": out_of_range}),
-    ]
+def _summaries(logs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The summary per ``rule_no``, ``log_no`` and ``key``. The logs are the bits 1 and 2, and both together are 3."""
+    own_log = f"if({IS_TEST}, 2, 1)"
+    log_numbers = {LABELLED: f"if({IS_TEST}, NULL, 1)", EACH: own_log, BOTH: "3"}
+    cells = (
+        f"{number}, {log_numbers[rule.logs]}, bigint({rule.key}), bigint({rule.value})"
+        for number, rule in enumerate(rules)
+    )
+    entries = f"stack({len(rules)}, {', '.join(cells)}) AS (rule_no, log_no, key, value)"
+    per_key = F.col("rule_no").isin([number for number, rule in enumerate(rules) if rule.per_key])
+    return (
+        logs.selectExpr(f"{own_log} AS logs", entries)
+        .where("log_no IS NOT NULL")
+        .groupBy("rule_no", "log_no", "key", "value")
+        .agg(F.count("*").alias("rows"), F.bit_or("logs").alias("logs"))
+        .groupBy("rule_no", "log_no", F.when(per_key, F.col("key")).alias("key"))
+        .agg(*(F.expr(sql).alias(name) for name, sql in _SUMMARY.items()))
+    )

@@ -11,7 +11,14 @@ from lodgerank.functions.missing import is_missing
 from lodgerank.operators.ranking import distinct_impressions, searches_of
 from lodgerank.operators.rates import share_of_group
 from lodgerank.operators.stacking import union_all
-from lodgerank.operators.validation import ambiguous_keys, check_logs, incomplete_columns, repeated_within_search
+from lodgerank.operators.validation import (
+    LABELLED,
+    SANITY_RULES,
+    Rule,
+    ambiguous_keys,
+    check_logs,
+    repeated_within_search,
+)
 from lodgerank.schema import BOOKING, CLICK, COUNTRY, DESTINATION, HOTEL, IMPRESSION_KEY, POSITION, SEARCH
 from lodgerank.session import small_frame
 from lodgerank.sources import tables
@@ -24,7 +31,7 @@ def validate_impression_logs(spark: SparkSession, data_dir: str, out_dir: str |
     """Run all sanity rules on both logs: one row per rule with the units checked and the violations.
 
     Departures from the declared schemas and missing flags are logged as warnings and written as ``findings``.
-    None ends the job: the rules see each column converted to its declared type.
+    None ends the job: the rules see each column converted to its declared type. Each log is read once.
     """
     logs = {name: tables.read_as_stored(spark, data_dir, name) for name in (tables.LABELLED, tables.UNLABELLED)}
     findings = [
@@ -32,13 +39,16 @@ def validate_impression_logs(spark: SparkSession, data_dir: str, out_dir: str |
         for name in logs
         for difference in tables.stored_schema_differences(spark, data_dir, name)
     ]
-    gaps = incomplete_columns(logs[tables.LABELLED], [CLICK, BOOKING])
-    findings += [(tables.LABELLED, f"lacks {flag} in {rows} rows") for flag, rows in gaps.items()]
+    flags = (CLICK, BOOKING)
+    report = check_logs(*logs.values(), (*SANITY_RULES, *(Rule.never_missing(LABELLED, flag) for flag in flags)))
+    tallies = sorted(report.collect())
+    gaps = (tally for tally in tallies if tally.rule_name in flags and not tally.passed)
+    findings += [(tables.LABELLED, f"lacks {gap.rule_name} in {gap.violations} rows") for gap in gaps]
     for finding in findings:
         logger.warning("%s %s", *finding)
     outputs = Outputs.of(spark, "validate_impression_logs", out_dir)
     outputs["findings"].write(small_frame(spark, findings, "table_name string, finding string").coalesce(1))
-    return check_logs(*logs.values())
+    return small_frame(spark, (tally for tally in tallies if tally.rule_name not in flags), report.schema)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

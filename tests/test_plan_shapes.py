@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lodgerank import limits
 from lodgerank.operators.features import model_features_from_logs
+from lodgerank.operators.validation import check_logs
 from lodgerank.plans import evaluation, neighbours, positions, scoring
 from lodgerank.session import session_settings
 from lodgerank.sources import tables
@@ -36,6 +37,13 @@ def test_a_report_reads_only_its_columns(spark, data_dir, plan_of):
     assert "ReadSchema: struct<position:int,random_bool:int,click_bool:int,booking_bool:int>" in plan
 
 
+def test_all_sanity_rules_share_one_scan_of_each_log(spark, data_dir, plan_of):
+    plan = plan_of(check_logs(tables.read_labelled(spark, data_dir), tables.read_unlabelled(spark, data_dir)))
+    assert plan.count(") Scan parquet") == 2
+    assert len(shuffled_columns(plan)) == 3
+    assert "price_usd" not in plan
+
+
 def test_features_shuffle_the_wide_rows_once_and_use_no_python(spark, data_dir, plan_of):
     plan = plan_of(model_features_from_logs(tables.read_both(spark, data_dir)))
     assert len(shuffled_columns(plan)) == 1
