@@ -40,7 +40,8 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     lowest = np.full(HASHES, np.iinfo(np.uint32).max, np.uint32)
     for start in range(0, len(keys), _SHINGLES_AT_ONCE):
         np.minimum(lowest, (_MULTIPLIERS * keys[start : start + _SHINGLES_AT_ONCE]).min(1), out=lowest)
-    return lowest.astype(np.uint16)
+    # The low bits of a product depend on the key's low bits alone, so unrelated short texts would share them all.
+    return (lowest.astype(np.uint64) * GOLDEN >> 48).astype(np.uint16)
 
 
 def posterior(matches: int, compared: int, threshold: float) -> float:

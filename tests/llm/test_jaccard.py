@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lodgerank.llm import jaccard, minhash
@@ -63,6 +64,12 @@ def test_pruning_drops_unlike_pairs_and_keeps_those_at_the_threshold():
         assert minhash.prune(signatures, np.arange(600).reshape(-1, 2).T, needed).shape[1] == survivors
 
 
+def test_unrelated_texts_of_one_shingle_share_no_bucket():
+    titles = pa.array([f"title number {number}".encode() for number in range(5000)])
+    signatures = np.array([minhash.signature(shingles) for shingles in minhash.shingle_sets(titles, 5)])
+    assert {len(np.unique(band)) for band in signatures.view(np.uint64).T} == {len(titles)}
+
+
 def test_the_threshold_is_exact(spark):
     words = [f"w{number}" for number in range(104)]
     texts = [" ".join(words), " ".join(words[:84]), " ".join(words[21:])]
