@@ -42,17 +42,25 @@ _PAIRS_AT_ONCE = 1 << 17
 class Similarity:
     """When two texts are linked: their sets of ``width``-word shingles have a similarity of ``threshold`` or more.
 
-    A pair whose posterior chance of that falls below ``tolerance`` is not verified. The bands miss a pair of
-    similarity ``s`` with probability ``(1 - s**4)**32``: 5e-8 at 0.8, but 1e-2 at 0.6.
+    A pair whose posterior chance of that falls below ``tolerance`` is not verified. The bands are made narrow
+    enough to miss a pair at the threshold with a probability of at most ``miss_rate``. A threshold too low for that,
+    by default one under 0.48, is refused.
     """
 
     width: int = 5
     threshold: float = 0.8
     tolerance: float = 1e-7
+    miss_rate: float = 1e-7
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.threshold <= 1 or not 0 <= self.tolerance < 1:
             raise ValueError(f"{self} is out of range")
+        minhash.bands_needed(self.threshold, self.miss_rate)
+
+    @property
+    def bands(self) -> int:
+        """Into how many bands a signature is cut: a power of two."""
+        return minhash.bands_needed(self.threshold, self.miss_rate)
 
 
 def jaccard_join(
@@ -81,7 +89,7 @@ def jaccard_join(
         .select("digest", "first.*", "copies")
     )
 
-    members, link = _bucket_members(sets, block_rows), partial(_links, similarity, sets, texts)
+    members, link = _bucket_members(sets, similarity.bands, block_rows), partial(_links, similarity, sets, texts)
     block = F.pmod("draw", "blocks")
     meets = F.sequence(F.lit(0), F.col("blocks") - 1) if count_links else F.array(block)
     links = link(_in_tiles(members, block, meets))
@@ -122,13 +130,14 @@ def _sketch(result: pa.StructType, width: int, texts: pa.Array) -> pa.Array:
     return pa.array(rows, result, size=len(texts))
 
 
-def _bucket_members(sets: DataFrame, block_rows: int) -> DataFrame:
+def _bucket_members(sets: DataFrame, bands: int, block_rows: int) -> DataFrame:
     """Each set's buckets that hold others too, with its ``load`` as a share of a block and the bucket's ``blocks``.
 
     The low bits of a bucket's number tell its band. ``draw`` deals a bucket's members out, differently in each.
     """
-    band_hashes = (F.xxhash64(F.substring("signature", 8 * band + 1, 8)) for band in range(minhash.BANDS))
-    buckets = F.array(*(value.bitwiseAND(-minhash.BANDS) + band for band, value in enumerate(band_hashes)))
+    size = minhash.SIGNATURE_BYTES // bands
+    band_hashes = (F.xxhash64(F.substring("signature", size * band + 1, size)) for band in range(bands))
+    buckets = F.array(*(value.bitwiseAND(-bands) + band for band, value in enumerate(band_hashes)))
     weight = F.greatest("size", F.lit(_SHINGLES_PER_ROW))
     entries = sets.select("doc_id", weight.alias("weight"), F.explode(buckets).alias("bucket"))
 
@@ -178,7 +187,7 @@ def _candidate_pairs(similarity: Similarity, needed: tuple[int, ...], tiles: pa.
     """The pairs of rows that survive pruning, a bounded number at a time, for a batch of whole tiles."""
     bucket, low, high, block, size = (tiles[name].to_numpy() for name in (*_TILE, "block", "size"))
     signatures = np.frombuffer(b"".join(tiles["signature"].to_pylist()), np.uint16).reshape(-1, minhash.HASHES)
-    rows, bands = np.arange(tiles.num_rows), (bucket % minhash.BANDS).astype(np.uint8)
+    rows, bands = np.arange(tiles.num_rows), (bucket % similarity.bands).astype(np.uint8)
 
     def ends(*keys: np.ndarray) -> np.ndarray:
         lengths = run_lengths(run_starts(*keys), tiles.num_rows)
@@ -189,7 +198,7 @@ def _candidate_pairs(similarity: Similarity, needed: tuple[int, ...], tiles: pa.
     partners = ends(bucket, low, high) - first_partner
     for part in slices_of_weight(partners, _PAIRS_AT_ONCE):
         pairs = np.stack([np.repeat(rows[part], partners[part]), ranges(first_partner[part], partners[part])])
-        pairs = minhash.in_first_shared_band(signatures, bands, pairs)
+        pairs = minhash.in_first_shared_band(signatures, similarity.bands, bands, pairs)
         sizes = size[pairs]
         yield minhash.prune(signatures, pairs.compress(sizes.min(0) / sizes.max(0) >= similarity.threshold, 1), needed)
 

@@ -11,9 +11,11 @@ import pyarrow as pa
 
 from lodgerank.llm.arrays import GOLDEN, run_starts, scramble, text_blocks, word_hashes
 
-# A signature keeps 16 bits of each minimum, so the four values of a band make one 64-bit number.
+# A signature keeps 16 bits of each minimum, so the four or two values of a band make one number. Bands of a single
+# value would have too few buckets to keep unrelated texts apart.
 HASHES = 128
-BANDS = 32
+SIGNATURE_BYTES = 2 * HASHES
+_BAND_COUNTS = (32, 64)
 
 _COMPARED_AT_ONCE = 32
 _SHINGLES_AT_ONCE = 2048
@@ -44,6 +46,14 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return (lowest.astype(np.uint64) * GOLDEN >> 48).astype(np.uint16)
 
 
+def bands_needed(threshold: float, miss_rate: float) -> int:
+    """The fewest bands of which a pair at ``threshold`` shares none with a probability of at most ``miss_rate``."""
+    for bands in _BAND_COUNTS:
+        if (missed := (1 - threshold ** (HASHES // bands)) ** bands) <= miss_rate:
+            return bands
+    raise ValueError(f"a threshold of {threshold} needs a miss_rate above {missed:.2g}")
+
+
 def posterior(matches: int, compared: int, threshold: float) -> float:
     """The probability, under a uniform prior, that the similarity reaches ``threshold`` given the matching values.
 
@@ -61,10 +71,10 @@ def matches_needed(threshold: float, tolerance: float) -> tuple[int, ...]:
     )
 
 
-def in_first_shared_band(signatures: np.ndarray, bands: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """The pairs (columns of row numbers) for which their rows' band is the first one in which they agree."""
+def in_first_shared_band(signatures: np.ndarray, count: int, bands: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The pairs (columns of row numbers) for which their rows' band is the first of ``count`` in which they agree."""
     kept = []
-    for band, keys in enumerate(np.ascontiguousarray(signatures.view(np.uint64).T)):
+    for band, keys in enumerate(np.ascontiguousarray(signatures.view(f"u{SIGNATURE_BYTES // count}").T)):
         agree, own = keys[pairs[0]] == keys[pairs[1]], bands[pairs[0]] == band
         kept.append(pairs.compress(agree & own, 1))
         pairs = pairs.compress(~(agree | own), 1)

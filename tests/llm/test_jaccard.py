@@ -93,7 +93,7 @@ def test_classes_alone_need_few_tiles_of_a_large_group(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "_links", count_rows)
     found = jaccard_join(numbered(spark, texts), count_links=False, block_rows=16)
     assert rows(found.select("doc_id", "class_id")) == [row[:2] for row in brute_force(dict(enumerate(texts)))]
-    assert sum(tile_rows) < 2 * minhash.BANDS * len(texts)
+    assert sum(tile_rows) < 2 * Similarity().bands * len(texts)
 
 
 def test_another_width_and_threshold(spark):
@@ -101,6 +101,18 @@ def test_another_width_and_threshold(spark):
     assert joined(numbered(spark, texts), Similarity(2, 0.9)) == brute_force(dict(enumerate(texts)), 2, 0.9)
 
 
+def test_a_low_threshold_loses_no_link(spark):
+    words = [[f"p{pair}w{number}" for number in range(40)] for pair in range(100)]
+    texts = [" ".join(part) for own in words for part in (own[:30], own[10:])]
+    assert joined(numbered(spark, texts), Similarity(1, 0.5)) == [(row, row - row % 2, 1) for row in range(200)]
+
+
+def test_a_threshold_that_the_bands_cannot_serve_is_refused():
+    with pytest.raises(ValueError, match="miss_rate"):
+        Similarity(threshold=0.3)
+    assert Similarity(threshold=0.3, miss_rate=0.01).bands == 64
+
+
 def test_one_document_of_each_class_stays(spark):
     texts = crowded_texts()
     classes = {class_id for _, class_id, _ in brute_force(dict(enumerate(texts)))}
