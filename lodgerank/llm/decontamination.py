@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgerank.llm.arrays import merge_spans, ranges, text_blocks
+from lodgerank.llm.bloom import BloomFilter
 from lodgerank.llm.columns import add_fields, arrow_struct, total_bytes, utf8
 from lodgerank.llm.wu_manber import WuManber
 from lodgerank.operators.groups import Grouping
+from lodgerank.operators.lookup import LookupTable, look_up
 from lodgerank.sources.scratch import materialize
 
 RESULT = "n_words long, n_hit long, hits array<struct<start: long, end: long>>, item_ids array<string>"
@@ -35,7 +37,8 @@ def find_contamination(
     the maximal runs of ``hits`` as half-open word numbers, and the sorted ``item_ids`` as strings.
 
     The search tables go to every task, so the benchmark is measured first. Up to ``max_shard_bytes`` it takes
-    one pass and no shuffle. A larger one is cut into shards of that size, with a pass for each.
+    one pass and no shuffle. A larger one is cut into shards of that size, with a pass for each, and then only
+    the rows that may be hit are shuffled.
 
     Null texts have no words, and long ones are searched whole. Items with one id are one item, and a null id is
     the empty string. Rows of ``docs`` are neither dropped nor merged. An empty benchmark hits nothing.
@@ -51,7 +54,7 @@ def find_contamination(
     found = reduce(DataFrame.union, (materialize(hit.select("key", "hits", "item_ids")) for hit in passes)).distinct()
     gathered = found.groupBy("key").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("hits", "item_ids")))
     rows = docs.select(F.struct("*").alias("row"), F.sha2(utf8(), 256).alias("key"))
-    joined = rows.join(materialize(gathered), "key", "left")
+    joined = _with_findings(rows, materialize(gathered))
     row = F.col("row").withField("hits", F.col("hits")).withField("item_ids", F.col("item_ids"))
     rows = joined.select(row.alias("row")).select("row.*")
     return add_fields(rows, RESULT, partial(_combine, arrow_struct(RESULT)), utf8(), F.col("hits"), F.col("item_ids"))
@@ -63,6 +66,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     return marked.where("n_hit = 0").select("row.*")
 
 
+def _with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Give each row what was found for its ``key``. Copies of a text look that up under a salt, without the text."""
+    clean, doubtful = BloomFilter.build(findings, "key").split(rows)
+    numbered = materialize(doubtful.withColumn("row_no", F.monotonically_increasing_id()))
+    per_row = look_up(numbered.select("key", "row_no"), LookupTable.from_stored(findings, ["key"]), how="inner")
+    return numbered.join(per_row.drop("key"), "row_no", "left").unionByName(clean, allowMissingColumns=True)
+
+
 def _shards(items: DataFrame, max_bytes: int) -> Iterator[DataFrame]:
     """Parts of the benchmark that exceed ``max_bytes`` by less than one item."""
     sized = items.withColumn("size", F.octet_length("item_id") + F.octet_length("text"))
