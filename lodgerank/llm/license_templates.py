@@ -16,6 +16,17 @@ class Template:
 
 RESERVED = "LicenseRef-all-rights-reserved"
 
+# The conditions of the Creative Commons licences, in short and spelt out, and their versions with each one's reach.
+_COMMONS = (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+_COMMONS_VERSIONS = (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"))
+
 # How one-line notices name each licence, and the words of that name that identify it.
 _NAMES = (
     ("MIT", "the MIT License", "MIT License"),
@@ -30,26 +41,14 @@ _NAMES = (
     ("LGPL-3.0", "the GNU Lesser General Public License, version 3", "Lesser 3"),
     ("AGPL-3.0", "the GNU Affero General Public License, version 3", "Affero 3"),
     ("CC0-1.0", "CC0 1.0", "CC0"),
-    ("CC-BY-4.0", "CC BY 4.0", "CC BY 4"),
-    ("CC-BY-SA-4.0", "CC BY-SA 4.0", "CC SA 4"),
-    ("CC-BY-ND-4.0", "CC BY-ND 4.0", "CC ND 4"),
-    ("CC-BY-NC-4.0", "CC BY-NC 4.0", "CC NC 4"),
-    ("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0", "CC NC SA 4"),
-    ("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0", "CC NC ND 4"),
+    *(
+        (f"CC-{short}-{version}", f"CC {short} {version}", f"CC {short.removeprefix('BY-')} {version}")
+        for short, _ in _COMMONS
+        for version, _ in _COMMONS_VERSIONS
+    ),
 )
 _OPENINGS = ("Licensed under", "Released under", "Distributed under")
 
-# The conditions of the Creative Commons licences, spelt out.
-_COMMONS = (
-    ("CC-BY-4.0", "Attribution"),
-    ("CC-BY-SA-4.0", "Attribution-ShareAlike"),
-    ("CC-BY-ND-4.0", "Attribution-NoDerivatives"),
-    ("CC-BY-NC-4.0", "Attribution-NonCommercial"),
-    ("CC-BY-NC-SA-4.0", "Attribution-NonCommercial-ShareAlike"),
-    ("CC-BY-NC-ND-4.0", "Attribution-NonCommercial-NoDerivatives"),
-)
-_COMMONS_NOTICE = "This work is licensed under a Creative Commons {} 4.0 International License."
-
 # The header that the GNU licences recommend, and the kind and version with which each fills it in.
 _GNU = (
     ("GPL-2.0", "General", "2"),
@@ -85,9 +84,23 @@ compliance with the License. You may obtain a copy of the License at"""
 _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at"""
 
+
+def _commons_notice(short: str, terms: str, version: str, reach: str) -> Template:
+    terms = terms if version == "4.0" else terms.replace("NoDerivatives", "NoDerivs")
+    notice = f"This work is licensed under a Creative Commons {terms} {version} {reach} License."
+    return Template(f"CC-{short}-{version}", notice, f"{terms} {version}")
+
+
+def _source_tag(key: str) -> Template:
+    """The line with which a source file declares its licence."""
+    tag = f"SPDX-License-Identifier: {key}"
+    return Template(key, tag, required=tag)
+
+
 TEMPLATES = (
     *(Template(key, f"{opening} {name}", required) for key, name, required in _NAMES for opening in _OPENINGS),
-    *(Template(key, _COMMONS_NOTICE.format(terms), f"{terms} 4") for key, terms in _COMMONS),
+    *(_source_tag(key) for key, _, _ in _NAMES),
+    *(_commons_notice(*conditions, *edition) for conditions in _COMMONS for edition in _COMMONS_VERSIONS),
     *(Template(key, _GNU_HEADER.format(kind, version), f"{kind} {version}") for key, kind, version in _GNU),
     Template("MIT", _MIT),
     Template("ISC", _ISC),

@@ -30,7 +30,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     Coverage is the share of a template's words that patience alignment finds, in order, in a stretch of text at
     most half as long again. Case and punctuation are ignored. Matches are half-open code-point spans, in text order.
     Of overlapping ones, that with the most words aligned less words missed stays; ties go to the earlier, then
-    to the template listed first.
+    to the shorter, then to the template listed first.
 
     A text without a match, such as a null or empty one, has a null licence and coverage 0. Rows are neither
     dropped nor merged.
@@ -45,6 +45,7 @@ class _Pattern:
     number: int
     license: str
     words: list[str]
+    word_counts: Counter[str]
     required: list[str]
     needed: int
 
@@ -72,7 +73,7 @@ class _Scanner:
         for number, template in enumerate(templates):
             words = _words(template.text)
             needed = math.ceil(min_coverage * len(words) - 1e-9)
-            pattern = _Pattern(number, template.license, words, _words(template.required), needed)
+            pattern = _Pattern(number, template.license, words, Counter(words), _words(template.required), needed)
             for cue in pattern.cues():
                 self._by_cue[cue].append(pattern)
 
@@ -83,7 +84,7 @@ class _Scanner:
             return None, 0.0, []
         spans = [word.span() for word in _WORD.finditer(text)]
         matches, taken = [], bytearray(len(words))
-        for _, first, _, last, name, coverage in found:
+        for _, first, last, _, name, coverage in found:
             if not any(taken[first : last + 1]):
                 taken[first : last + 1] = b"\1" * (last + 1 - first)
                 matches.append(_Match(name, spans[first][0], spans[last][1], coverage))
@@ -97,7 +98,7 @@ class _Scanner:
                 if pairs := _align_around(words, at, pattern):
                     shortfall = len(pattern.words) - 2 * len(pairs)
                     coverage = len(pairs) / len(pattern.words)
-                    yield shortfall, pairs[0][0], pattern.number, pairs[-1][0], pattern.license, coverage
+                    yield shortfall, pairs[0][0], pairs[-1][0], pattern.number, pattern.license, coverage
 
 
 def _words(text: str) -> list[str]:
@@ -118,7 +119,7 @@ def _align_around(words: list[str], at: int, pattern: _Pattern) -> list[Pair]:
         nearby = words[start:end]
         if not all(word in nearby for word in pattern.required):
             continue
-        if (Counter(nearby) & Counter(pattern.words)).total() < max(pattern.needed, len(best) + 1):
+        if (Counter(nearby) & pattern.word_counts).total() < max(pattern.needed, len(best) + 1):
             continue
         pairs = _densest([(start + here, there) for here, there in align(nearby, pattern.words)], pattern.reach)
         aligned = {words[place] for place, _ in pairs}

@@ -57,6 +57,18 @@ def test_every_template_is_told_from_all_the_others(spark):
     assert {(row.coverage, len(row.matches)) for row in found} == {(1, 1)}
 
 
+def test_source_tags_and_versions_are_told_apart(spark):
+    cases = {
+        "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "# SPDX-License-Identifier: LGPL-2.1-only": "LGPL-2.1",
+        "SPDX-License-Identifier: Zlib": None,
+        "Text is available under CC BY-SA 3.0; more terms may apply.": "CC-BY-SA-3.0",
+        "Licensed under CC BY 2.5": "CC-BY-2.5",
+        "Licensed under CC BY-NC 3.0. 4.0 stars": "CC-BY-NC-3.0",
+    }
+    assert [row.license for row in scanned(spark, list(cases))] == list(cases.values())
+
+
 def test_changed_reflowed_and_scrambled_texts(spark):
     commented = "\n".join(f" * {word.upper()}" for word in MIT_TEXT.split())
     padded = MIT_TEXT.replace("any person", "any person of the kind that we like").replace("merge, publish,", "")
