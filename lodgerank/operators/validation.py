@@ -97,15 +97,11 @@ SANITY_RULES = (
 
 def check_logs(labelled: DataFrame, unlabelled: DataFrame, rules: Sequence[Rule] = SANITY_RULES) -> DataFrame:
     """One row per ``log_name`` and ``rule_name`` with the units checked and the violations, also for empty logs."""
-
-    def of_rule(choices: Sequence[str]) -> str:
-        return f"CASE rule_no {' '.join(f'WHEN {number} THEN {sql}' for number, sql in enumerate(choices))} END"
-
     tallies = _summaries(stack_logs(labelled, unlabelled), rules).selectExpr(
         "CASE log_no WHEN 1 THEN 'train' WHEN 2 THEN 'test' ELSE 'both' END",
-        of_rule([f"'{rule.name}'" for rule in rules]),
-        of_rule([rule.checked for rule in rules]),
-        of_rule([rule.violations for rule in rules]),
+        _of_rule([f"'{rule.name}'" for rule in rules]),
+        _of_rule([rule.checked for rule in rules]),
+        _of_rule([rule.violations for rule in rules]),
     )
     unchecked = ((log_name, rule.name, 0, 0) for rule in rules for log_name in rule.logs)
     columns = "log_name string, rule_name string, checked long, violations long"
@@ -147,17 +143,24 @@ def _summaries(logs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The summary per ``rule_no``, ``log_no`` and ``key``. The logs are the bits 1 and 2, and both together are 3."""
     own_log = f"if({IS_TEST}, 2, 1)"
     log_numbers = {LABELLED: f"if({IS_TEST}, NULL, 1)", EACH: own_log, BOTH: "3"}
-    cells = (
-        f"{number}, {log_numbers[rule.logs]}, bigint({rule.key}), bigint({rule.value})"
-        for number, rule in enumerate(rules)
-    )
-    entries = f"stack({len(rules)}, {', '.join(cells)}) AS (rule_no, log_no, key, value)"
     per_key = F.col("rule_no").isin([number for number, rule in enumerate(rules) if rule.per_key])
     return (
-        logs.selectExpr(f"{own_log} AS logs", entries)
+        logs.withColumn("rule_no", F.explode(F.lit(list(range(len(rules))))))
+        .selectExpr(
+            "rule_no",
+            f"{_of_rule([log_numbers[rule.logs] for rule in rules])} AS log_no",
+            f"bigint({_of_rule([rule.key for rule in rules])}) AS key",
+            f"bigint({_of_rule([rule.value for rule in rules])}) AS value",
+            f"{own_log} AS logs",
+        )
         .where("log_no IS NOT NULL")
         .groupBy("rule_no", "log_no", "key", "value")
         .agg(F.count("*").alias("rows"), F.bit_or("logs").alias("logs"))
         .groupBy("rule_no", "log_no", F.when(per_key, F.col("key")).alias("key"))
         .agg(*(F.expr(sql).alias(name) for name, sql in _SUMMARY.items()))
     )
+
+
+def _of_rule(choices: Sequence[str]) -> str:
+    """SQL that picks the choice of a row's ``rule_no``."""
+    return f"CASE rule_no {' '.join(f'WHEN {number} THEN {sql}' for number, sql in enumerate(choices))} END"
