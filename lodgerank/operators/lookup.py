@@ -7,7 +7,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DatetimeType, NumericType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DatetimeType,
+    MapType,
+    NumericType,
+    StructType,
+    VariantType,
+)
 
 from lodgerank.limits import BROADCAST_CELLS, GROUP_ROWS
 from lodgerank.schema import IMPRESSION_KEY
@@ -49,11 +58,20 @@ def look_up(rows: DataFrame, *tables: LookupTable, how: str = "left", counted: D
         if table.small:
             joined = joined.join(F.broadcast(table.rows), list(table.keys), how)
         else:
-            salted, copies = _salted(joined, table.rows, (counted or rows).groupBy(*table.keys).count())
-            joined = salted.join(copies, [*table.keys, "_salt"], how).drop("_salt")
+            joined = salted_join(joined, table.rows, (counted or rows).groupBy(*table.keys).count(), how)
     return joined
 
 
+def salted_join(rows: DataFrame, table: DataFrame, counts: DataFrame, how: str = "left") -> DataFrame:
+    """Join a stored per-key table onto ``rows`` by a shuffle in which each hot key is dealt over several tasks.
+
+    ``counts`` has the key columns and then each key's ``count`` of rows. A table that was aggregated from the
+    rows often has that count already, which saves a pass over them.
+    """
+    salted, copies = _salted(rows, table, counts)
+    return salted.join(copies, [*counts.columns[:-1], "_salt"], how).drop("_salt")
+
+
 def match_all(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inner join of two stored frames whose keys repeat on both sides. A key is spread by its number of pairs."""
     sizes = rows.groupBy(*keys).count().join(table.groupBy(*keys).agg(F.count("*").alias("_others")), list(keys))
@@ -89,7 +107,17 @@ def _salted(rows: DataFrame, table: DataFrame, counts: DataFrame) -> tuple[DataF
     """Both sides with a ``_salt``: the rows of a hot key are dealt over its shares, and the table's go to each."""
     keys = counts.columns[:-1]
     hot_keys, shares = _hot_keys(counts, keys), F.coalesce("_shares", F.lit(1))
-    spread_by = [name for name in IMPRESSION_KEY if name in rows.columns and name not in keys] or rows.columns
+    hashable = [field.name for field in rows.schema if _is_hashable(field.dataType)]
+    spread_by = [name for name in IMPRESSION_KEY if name in hashable and name not in keys] or hashable
     salted = rows.join(hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), shares))
     copies = table.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return salted.drop("_shares"), copies.drop("_shares")
+
+
+def _is_hashable(kind: DataType) -> bool:
+    """Spark refuses to hash maps and variants, however deep they lie."""
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
