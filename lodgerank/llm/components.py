@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodgerank.operators.lookup import salted_join
 from lodgerank.sources.scratch import materialize
 
 
@@ -12,7 +13,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For edges given as two id columns: each ``node`` that is not the smallest of its component, and that ``root``.
 
     The steps needed grow with the logarithm of a component's size. Each is written to the shared folder. No
-    step lists a node's neighbours: minima are pre-aggregated, and joined back by joins that Spark can split.
+    step lists a node's neighbours: minima are pre-aggregated, and joined back with the hubs salted.
     """
     ends = edges.toDF("one", "other").where("one != other")
     links = materialize(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct())
@@ -29,16 +30,18 @@ def _only_stars(links: DataFrame) -> bool:
 
 
 def _lowest_roots(links: DataFrame) -> DataFrame:
-    return materialize(links.groupBy("node").agg(F.min("root").alias("lowest")))
+    return materialize(links.groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("count")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link to the lowest root of its root."""
-    moved = links.join(_lowest_roots(links).withColumnRenamed("node", "root"), "root", "left")
+    lowest = _lowest_roots(links).selectExpr("node AS root", "lowest")
+    moved = salted_join(links, lowest, links.groupBy("root").count())
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and all its roots, to the lowest of them."""
-    joined = links.join(_lowest_roots(links), "node")
+    lowest = _lowest_roots(links)
+    joined = salted_join(links, lowest.drop("count"), lowest.drop("lowest"), "inner")
     return joined.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct()

@@ -9,7 +9,8 @@
 
 Pairs never become rows: a tile reports each member's number of links and a spanning forest of them. Counting the
 links of a group of near copies takes all tiles of its buckets. Finding its class does not: each block is compared
-within itself first, and after that the members of a bucket's largest class need not meet each other.
+within itself first, and after that the members of a bucket's largest class need not meet each other. The joins that hand
+a bucket or a set's result to its members are salted, as either may hold a large part of all documents.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from lodgerank.llm.bloom import BloomFilter
 from lodgerank.llm.columns import add_fields, arrow_struct, utf8
 from lodgerank.llm.components import connected_components
 from lodgerank.operators.groups import top_rows
+from lodgerank.operators.lookup import salted_join
 from lodgerank.sources.scratch import materialize
 
 _SKETCH = "digest binary, size long, signature binary"
@@ -101,8 +103,10 @@ def jaccard_join(
     totals = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
     classes = sets.join(totals, "doc_id", "left").join(roots, "doc_id", "left")
     classes = materialize(classes.select("digest", F.col("doc_id").alias("first_id"), "root", "links", "copies"))
-    placed = sketches.select("doc_id", "digest").join(classes, "digest", "left")
-    return placed.selectExpr(
+    # Blank texts would all meet under one digest, and have no class to look up.
+    worded, blank = (sketches.where(kind).select("doc_id", "digest") for kind in ("size > 0", "size = 0"))
+    placed = salted_join(worded, classes, classes.selectExpr("digest", "copies AS count"))
+    return placed.unionByName(blank, allowMissingColumns=True).selectExpr(
         "doc_id",
         "coalesce(root, first_id, doc_id) AS class_id",
         *(["coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links"] if count_links else []),
@@ -145,7 +149,8 @@ def _bucket_members(sets: DataFrame, bands: int, block_rows: int) -> DataFrame:
     blocks = F.expr(f"least(count(*), ceil(sum(weight) / {capacity})) AS blocks")
     shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("rows"), blocks).where("rows > 1"))
     columns = ("doc_id", "bucket", "blocks", f"weight / {capacity} AS load", "xxhash64(doc_id, bucket) AS draw")
-    return materialize(entries.join(shared, "bucket").selectExpr(*columns))
+    members = salted_join(entries, shared.drop("rows"), shared.selectExpr("bucket", "rows AS count"), "inner")
+    return materialize(members.selectExpr(*columns))
 
 
 def _in_tiles(members: DataFrame, block: Column, meets: Column) -> DataFrame:
