@@ -163,13 +163,15 @@ def _in_tiles(members: DataFrame, block: Column, meets: Column) -> DataFrame:
 def _unsettled_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Tiles for all pairs of each bucket but those within its largest class, whose blocks come last."""
     classed = materialize(members.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
-    loads = classed.groupBy("bucket", "root").agg(F.sum("load").alias("load"))
+    loads = classed.groupBy("bucket", "root").agg(F.sum("load").alias("load"), F.count("*").alias("count"))
     buckets = loads.groupBy("bucket").agg(
         F.max_by("root", "load").alias("largest"),
         F.ceil(F.max("load")).alias("settled"),
         F.ceil(F.sum("load") - F.max("load")).alias("open"),
+        F.sum("count").alias("count"),
     )
-    placed, in_largest = classed.join(materialize(buckets.where("open > 0")), "bucket"), F.expr("root = largest")
+    unsettled, in_largest = materialize(buckets.where("open > 0")), F.expr("root = largest")
+    placed = salted_join(classed, unsettled.drop("count"), unsettled.select("bucket", "count"), "inner")
     block = F.when(in_largest, F.expr("open + pmod(draw, settled)")).otherwise(F.pmod("draw", "open"))
     last = F.when(in_largest, F.col("open")).otherwise(F.expr("open + settled")) - 1
     return _in_tiles(placed, block, F.sequence(F.lit(0), last))

@@ -20,6 +20,14 @@ def test_many_copies_near_copies_and_blank_texts(spark, small_limits, small_batc
     assert rows(found) == linked + [(number, number, 0, number) for number in range(60, 91)]
 
 
+def test_a_class_is_found_across_the_blocks_of_its_buckets(spark, small_limits, small_batches):
+    # The last text shares buckets with the others but is linked to none, so those buckets need a second pass.
+    text = prose(0, 300)
+    docs = numbered(spark, [*(edited(text, seed, 1) for seed in range(12)), f"{text} {prose(1, 90)}"])
+    found = jaccard_join(docs, count_links=False, block_rows=1)
+    assert rows(found.select("doc_id", "class_id")) == [*((number, 0) for number in range(12)), (12, 12)]
+
+
 def test_components_with_a_hub_at_either_end_of_the_ids(spark, small_limits, small_batches):
     edges = [*((1, node) for node in range(2, 40)), *((99, node) for node in range(39, 80)), (0, 1), (200, 201)]
     found = connected_components(small_frame(spark, edges, "one long, other long"))
