@@ -1,22 +1,24 @@
 """Predicting a byte stream bit by bit with logistic context mixing (Mahoney, 2005).
 
-Each predictor counts the zeros and ones that followed a hashed context: so many preceding bytes, and the bits of
-the current byte so far. A mixer adds their log-odds with one of many weight sets, gated by how much the two longest
+Each predictor counts the zeros and ones that followed a context: so many preceding bytes, and the bits of the
+current byte so far. A mixer adds their log-odds with one of many weight sets, gated by how much the two longest
 contexts have seen. An adaptive probability map then corrects the result by the bits so far and its own size.
 
+A *line* holds a context's counts for one half of a byte. Its key spells out the context, so no two share counts.
+
 A *gram* is a byte with the bytes before it, packed into one number with the newest byte highest. Equal grams get
 equal predictions, so a block of text is handled as its distinct grams with their counts.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-
-from lodgerank.llm.arrays import GOLDEN
+import pandas as pd
 
 MAX_ORDER = 5
+LINE_COUNTS = 32
 
 _PRIOR = np.float32(0.3)
 _LEVELS = 8
@@ -35,20 +37,32 @@ _IN_LINE = np.hstack([_PARTIAL[:, :4], _PARTIAL[(np.arange(256) & 15) << 4, :4]]
 
 @dataclass
 class BitMixer:
-    """A model: ``counts`` of zeros and ones per slot, the mixer's ``weights``, and the map's ``corrections``."""
+    """A model: ``counts`` of zeros and ones per slot, the mixer's ``weights``, and the map's ``corrections``.
+
+    The first line of slots stays empty, for contexts never seen. ``lines`` has the keys of those that follow it.
+    """
 
     orders: tuple[int, ...]
-    table_bits: int
+    lines: pd.Index
     counts: np.ndarray
     weights: np.ndarray
     corrections: np.ndarray
 
     @classmethod
-    def blank(cls, orders: tuple[int, ...], table_bits: int, count_type: type) -> BitMixer:
-        """A model that has seen nothing, and gives every bit one half. No predictor has over 2**table_bits slots."""
-        slots = sum(1 << _bits(order, table_bits) for order in orders)
+    def blank(cls, orders: tuple[int, ...]) -> BitMixer:
+        """A model that has seen nothing, and gives every bit one half."""
         weights = np.full((len(orders), _LEVELS**2), 1 / len(orders), np.float32)
-        return cls(orders, table_bits, np.zeros((slots, 2), count_type), weights, np.zeros(256 * _STEPS, np.float32))
+        lines, counts = pd.Index([], np.int64), np.zeros((16, 2), np.uint32)
+        return cls(orders, lines, counts, weights, np.zeros(256 * _STEPS, np.float32))
+
+    def with_lines(self, keys: np.ndarray, followers: np.ndarray) -> BitMixer:
+        """These weights over other lines, given how often each of the 16 half bytes followed each line's context."""
+        counts = np.zeros((len(keys) + 1, LINE_COUNTS), np.float32)
+        counts[1:, 16:] = followers
+        for first in (8, 4, 2):
+            below = counts[:, 2 * first : 4 * first]
+            counts[:, first : 2 * first] = below[:, ::2] + below[:, 1::2]
+        return replace(self, lines=pd.Index(keys), counts=counts.reshape(-1, 2))
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that the last byte of each gram costs."""
@@ -61,7 +75,7 @@ class BitMixer:
         return lengths / np.log(2)
 
     def learn(self, grams: np.ndarray, repeats: np.ndarray, squares: tuple[np.ndarray, np.ndarray]) -> None:
-        """Take in the next block: predict it, step down the gradient of its code length, and then count it.
+        """Predict the next block, and step down the gradient of its code length. ``count`` it only afterwards.
 
         The mixer thus learns how far to trust counts that do not yet include the text at hand. ``squares`` are
         the running sums of squared gradients, of the weights and of the corrections, that scale the steps.
@@ -76,26 +90,35 @@ class BitMixer:
             _step(self.weights, np.array(slopes), squares[0], _RATE)
             slopes = np.bincount(steps.ravel(), ((bits - _squash(refined)) * times).ravel(), len(self.corrections))
             _step(self.corrections, slopes, squares[1], _REFINE_RATE)
+
+    def count(self, grams: np.ndarray, repeats: np.ndarray) -> None:
+        """Add the grams to the counts, with new lines for the contexts that are new."""
+        keys = line_keys(self.orders, grams).ravel()
+        if len(new := pd.unique(keys[self.lines.get_indexer(keys) < 0])):
+            self.lines = pd.Index(np.concatenate([self.lines, new]))
+            self.counts = np.pad(self.counts, ((0, 16 * len(new)), (0, 0)))
         for start in range(0, len(grams), _GRAMS_AT_ONCE):
             symbols, slots = self._slots(grams[start : start + _GRAMS_AT_ONCE])
             times = np.repeat(repeats[start : start + _GRAMS_AT_ONCE].astype(self.counts.dtype), 8)
             for cells in 2 * slots + _BITS.take(symbols, 0):
                 np.add.at(self.counts.ravel(), cells.ravel(), times)
 
+    def drain(self) -> tuple[np.ndarray, np.ndarray]:
+        """Empty the counts, and return the distinct grams that made them with their repeats."""
+        keys, history = self.lines.to_numpy(), self.orders[-1]
+        longest = np.flatnonzero((keys >> 8 * history + 5 == 1) & (keys & 31 > 0))
+        followers = self.counts.reshape(-1, LINE_COUNTS)[longest + 1, 16:]
+        places, low_halves = np.nonzero(followers)
+        keys = keys[longest[places]]
+        symbols = (keys & 31) - 1 << 4 | low_halves
+        self.lines, self.counts = pd.Index([], np.int64), self.counts[:16].copy()
+        return symbols << 8 * history | keys >> 5 & (1 << 8 * history) - 1, followers[places, low_halves]
+
     def _slots(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each gram's last byte, and the slot of each predictor, gram and bit."""
-        history = self.orders[-1]
-        symbols = (grams >> 8 * history).view(np.int64)
-        halves = np.stack([np.zeros_like(grams), (grams >> 8 * history + 4) + 1], 1)
-        in_line = _IN_LINE.take(symbols, 0)
-        slots, base = np.empty((len(self.orders), len(grams), 8), np.int64), 0
-        for own, order in zip(slots, self.orders):
-            bits = _bits(order, self.table_bits)
-            context = (grams >> 8 * (history - order) & (1 << 8 * order) - 1)[:, None] << 5 | halves
-            lines = context if bits == 8 * order + 9 else context * GOLDEN >> 68 - bits
-            np.add(np.repeat((lines.view(np.int64) << 4) + base, 4, 1), in_line, out=own)
-            base += 1 << bits
-        return symbols, slots
+        symbols, keys = (grams >> 8 * self.orders[-1]).view(np.int64), line_keys(self.orders, grams)
+        places = self.lines.get_indexer(keys.ravel()).reshape(keys.shape) + 1
+        return symbols, np.repeat(places << 4, 4, 2) + _IN_LINE.take(symbols, 0)
 
     def _predict(self, symbols: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
         """For each bit: the predictors' log-odds, the gate, the mixed log-odds, the map's cell, and the final ones."""
@@ -109,9 +132,15 @@ class BitMixer:
         return inputs, gates, mixed, steps, mixed + self.corrections.take(steps)
 
 
-def _bits(order: int, table_bits: int) -> int:
-    """Short contexts are few enough to have slots of their own."""
-    return min(8 * order + 9, table_bits)
+def line_keys(orders: tuple[int, ...], grams: np.ndarray) -> np.ndarray:
+    """The key of the line of each predictor, gram and half of its last byte.
+
+    It is a leading one, the context's bytes, and five bits: 0 before the first half, else that half plus one.
+    """
+    history = orders[-1]
+    halves = np.stack([np.zeros_like(grams), (grams >> 8 * history + 4) + 1], 1)
+    contexts = np.stack([grams >> 8 * (history - order) & (1 << 8 * order) - 1 | 1 << 8 * order for order in orders])
+    return (contexts[..., None] << 5 | halves).view(np.int64)
 
 
 def _squash(log_odds: np.ndarray) -> np.ndarray:

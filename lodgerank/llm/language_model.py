@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lodgerank.limits import BROADCAST_CELLS
 from lodgerank.llm.arrays import eight_bytes, run_lengths, run_starts, tally, text_blocks
-from lodgerank.llm.bit_mixer import MAX_ORDER, BitMixer
-from lodgerank.llm.columns import add_fields, arrow_struct, total_bytes, utf8
-from lodgerank.llm.vector_sums import sum_over_texts
+from lodgerank.llm.bit_mixer import LINE_COUNTS, MAX_ORDER, BitMixer
+from lodgerank.llm.columns import add_fields, arrow_struct, in_small_batches, utf8
+from lodgerank.llm.context_table import count_lines, gram_costs, load_lines
+from lodgerank.sources.scratch import materialize
 
 RESULT = "score double, bits double, bits_per_byte double"
 
@@ -22,33 +26,45 @@ RESULT = "score double, bits double, bits_per_byte double"
 _START, _END = b"\xfe", b"\xff"
 _FIRST_BLOCK, _BLOCK = 1 << 8, 1 << 21
 _ROW_BITS = 16
+_GRAMS_COUNTED, _GRAMS_COMBINED = 1 << 17, 1 << 21
+# A task hands on its 32-bit counts before they can overflow.
+_TASK_BYTES = 1 << 31
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """A byte-level language model. It reads a text with A to Z lower-cased, its words one space apart, and an end."""
+    """A byte-level language model. It reads a text with A to Z lower-cased, its words one space apart, and an end.
+
+    The ``mixer`` holds the counts if they may be broadcast. Otherwise they are all in the stored table ``lines``.
+    """
 
     mixer: BitMixer
+    lines: DataFrame | None = None
 
     @classmethod
-    def fit(cls, docs: DataFrame, orders: Sequence[int] = range(5), max_table_bits: int = 21) -> ContextMixingModel:
+    def fit(cls, docs: DataFrame, orders: Sequence[int] = range(5), *, task_lines: int = 1 << 20) -> ContextMixingModel:
         """Learn online from every whole text, in one pass, with a predictor for each context length in ``orders``.
 
         Each task runs the model over its texts in blocks that double in size. The tasks' counts are then added
-        up, and their weights averaged by the bytes they saw, so the weights depend slightly on partitioning. A
-        predictor's table grows with the corpus up to ``2**max_table_bits`` slots of 8 bytes; beyond that,
-        contexts share slots, and none is left uncounted. Null texts are empty, and repeated rows each count.
+        up, and their weights averaged by the bytes they saw, so the weights depend slightly on partitioning.
+        A task that comes to hold over ``task_lines`` lines hands its counts on early, and goes on with its weights
+        as if a partition began. Every context of the corpus gets exact counts of its own, however many there are.
+        Null texts are empty, and repeated rows each count.
         """
         orders = tuple(sorted(set(orders)))
         if not orders or orders[0] < 0 or orders[-1] > MAX_ORDER:
             raise ValueError(f"orders must be from 0 to {MAX_ORDER}")
-        table_bits = min(max(total_bytes(docs).bit_length() + 2, 16), max_table_bits)
-        mixer = BitMixer.blank(orders, table_bits, np.float32)
-        weights, corrections, seen = np.zeros(mixer.weights.size), np.zeros(mixer.corrections.size), np.zeros(1)
-        sum_over_texts(docs, partial(_learn, orders, table_bits), [mixer.counts.ravel(), weights, corrections, seen])
-        if seen.any():
-            mixer.weights.ravel()[:], mixer.corrections[:] = weights / seen, corrections / seen
-        return cls(mixer)
+        texts = in_small_batches(docs).select(utf8())
+        learnt = texts.mapInArrow(partial(_learn, orders, task_lines), "key long, value double")
+        sums = materialize(learnt.repartition("key").groupBy("key").agg(F.sum("value").alias("value")))
+        mixer = BitMixer.blank(orders)
+        if len(totals := sums.where("key < 0").toArrow().sort_by("key")["value"].to_numpy()):
+            mixer.weights.ravel()[:], mixer.corrections[:] = np.split(totals[:-1] / totals[-1], [mixer.weights.size])
+        grams = sums.where("key >= 0").selectExpr("key AS gram", "bigint(value) AS count")
+        lines = materialize(count_lines(grams, orders))
+        if lines.count() * (LINE_COUNTS + 1) > BROADCAST_CELLS.of(docs):
+            return cls(mixer, lines)
+        return cls(load_lines(mixer, lines.toArrow()))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add each whole text's log10 probability as ``score``, its code length in ``bits``, and ``bits_per_byte``.
@@ -56,8 +72,38 @@ class ContextMixingModel:
         The end counts as a byte, so a null or empty text costs just that. The model learns nothing here: equal
         texts score alike. One fitted on nothing gives 8 bits per byte. Rows are neither dropped nor merged.
         """
-        shared, result = docs.sparkSession.sparkContext.broadcast(vars(self.mixer)), arrow_struct(RESULT)
-        return add_fields(docs, RESULT, lambda texts: _score(BitMixer(**shared.value), result, texts), utf8())
+        if self.lines is not None:
+            return self._score_by_table(docs)
+        shared = docs.sparkSession.sparkContext.broadcast(vars(self.mixer))
+        score = partial(_score, arrow_struct(RESULT), self.mixer.orders[-1])
+        return add_fields(docs, RESULT, lambda texts: score(BitMixer(**shared.value).code_lengths, texts), utf8())
+
+    def _score_by_table(self, docs: DataFrame) -> DataFrame:
+        """Work out the cost of each distinct gram of the texts once, and add up those of each text.
+
+        The costs of the most frequent grams, which would be hot keys, go to every task. Any others are joined.
+        """
+        history, text, result = self.mixer.orders[-1], utf8("row.text").alias("text"), arrow_struct(RESULT)
+        rows = in_small_batches(docs).select(F.struct("*").alias("row"))
+        rows = materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))
+        counted = rows.select(text).mapInArrow(partial(_count_grams, history), "gram long, count long")
+        grams = materialize(counted.repartition("gram").groupBy("gram").agg(F.sum("count").alias("count")))
+        costs = materialize(gram_costs(self.mixer, self.lines, grams))
+
+        is_rare = F.col("count") <= (cut := _highest_rare_count(grams, BROADCAST_CELLS.of(docs) // 2))
+        held = costs.where(~is_rare).select("gram", "bits").toArrow().sort_by("gram")
+        frequent = docs.sparkSession.sparkContext.broadcast((held["gram"].to_numpy(), held["bits"].to_numpy()))
+        inputs = [text]
+        if cut:
+            find = partial(_rare_grams, history, frequent)
+            rare = rows.select("row_no", text).mapInArrow(find, "row_no long, gram long, times long")
+            sums = rare.join(costs.where(is_rare), "gram").groupBy("row_no").agg(F.expr("sum(times * bits) AS rare"))
+            rows, inputs = rows.join(sums, "row_no", "left"), [text, F.expr("coalesce(rare, 0D)")]
+        scored = add_fields(rows, RESULT, partial(_score, result, history, partial(_frequent_costs, frequent)), *inputs)
+        row = F.col("row")
+        for field in result:
+            row = row.withField(field.name, F.col(field.name))
+        return scored.select(row.alias("row")).select("row.*")
 
 
 def _stream(texts: pa.Array, history: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,36 +122,107 @@ def _grams(stream: np.ndarray, sizes: np.ndarray, history: int, part: range) ->
     return (eights & np.uint64((1 << 8 * history + 8) - 1))[wanted], inside
 
 
-def _learn(orders: tuple[int, ...], table_bits: int, batches: Iterator[pa.Array]) -> list[np.ndarray]:
-    mixer, seen = BitMixer.blank(orders, table_bits, np.uint32), 0
+def _learn(orders: tuple[int, ...], task_lines: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts keyed by gram. Under negative keys: the weights and corrections times the bytes seen, and those bytes."""
+
+    def keyed(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([keys, values.astype(np.float64)], ["key", "value"])
+
+    mixer, seen, held = BitMixer.blank(orders), 0, 0
     squares = np.zeros(mixer.weights.shape), np.zeros(mixer.corrections.shape)
-    for texts in batches:
+    for texts in (batch.column(0)[block.rows] for batch in batches for block in text_blocks(batch.column(0), _BLOCK)):
+        (stream, sizes), done = _stream(texts, orders[-1]), 0
+        while done < len(stream):
+            part = range(done, done + min(max(held // 2, _FIRST_BLOCK), 2 * _BLOCK))
+            grams, repeats = tally(_grams(stream, sizes, orders[-1], part)[0])
+            mixer.learn(grams, repeats, squares)
+            for start in range(0, len(grams), _GRAMS_COUNTED):
+                some = slice(start, start + _GRAMS_COUNTED)
+                mixer.count(grams[some], repeats[some])
+                held += int(repeats[some].sum())
+                if len(mixer.lines) > task_lines or held > _TASK_BYTES:
+                    yield keyed(*mixer.drain())
+                    held = 0
+            done, seen = part.stop, seen + int(repeats.sum())
+    if held:
+        yield keyed(*mixer.drain())
+    if seen:
+        totals = np.concatenate([mixer.weights.ravel(), mixer.corrections, [1]], dtype=np.float64) * seen
+        yield keyed(np.arange(-len(totals), 0), totals)
+
+
+def _count_grams(history: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def combined(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        grams, repeats = map(np.concatenate, zip(*parts))
+        order = np.argsort(grams, kind="stable")
+        firsts = run_starts(grams := grams[order].view(np.int64))
+        return pa.record_batch([grams[firsts], np.add.reduceat(repeats[order], firsts)], ["gram", "count"])
+
+    waiting, size = [], 0
+    for texts in (batch.column(0)[block.rows] for batch in batches for block in text_blocks(batch.column(0), _BLOCK)):
+        stream, sizes = _stream(texts, history)
+        for start in range(0, len(stream), 2 * _BLOCK):
+            waiting.append(tally(_grams(stream, sizes, history, range(start, start + 2 * _BLOCK))[0]))
+            size += len(waiting[-1][0])
+            if size >= _GRAMS_COMBINED:
+                yield combined(waiting)
+                waiting, size = [], 0
+    if size:
+        yield combined(waiting)
+
+
+def _highest_rare_count(grams: DataFrame, limit: int) -> int:
+    """The lowest count that at most ``limit`` of the grams exceed."""
+    # There are fewer distinct counts than the square root of twice the bytes.
+    spectrum = grams.groupBy("count").agg(F.count("*").alias("grams")).toArrow().sort_by("count")
+    at_least = np.cumsum(spectrum["grams"].to_numpy()[::-1])[::-1]
+    return int(spectrum["count"].to_numpy()[at_least > limit].max(initial=0))
+
+
+def _placed_grams(stream: np.ndarray, sizes: np.ndarray, history: int) -> Iterator[np.ndarray]:
+    """The grams of each part of a stream, sorted. Each has its row in the low bits, to keep where it came from."""
+    for start in range(0, len(stream), 2 * _BLOCK):
+        grams, per_text = _grams(stream, sizes, history, range(start, start + 2 * _BLOCK))
+        grams <<= _ROW_BITS
+        grams |= np.repeat(np.arange(len(sizes), dtype=np.uint16), per_text)
+        grams.sort()
+        yield grams
+
+
+def _frequent_costs(frequent: Broadcast, grams: np.ndarray, otherwise: float = 0.0) -> np.ndarray:
+    (known, bits), grams = frequent.value, grams.view(np.int64)
+    if not len(known):
+        return np.full(len(grams), otherwise)
+    places = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    return np.where(known[places] == grams, bits[places], otherwise)
+
+
+def _rare_grams(history: int, frequent: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row_numbers, texts in (batch.columns for batch in batches):
         for block in text_blocks(texts, _BLOCK):
-            (stream, sizes), done = _stream(texts[block.rows], orders[-1]), 0
-            while done < len(stream):
-                part = range(done, done + min(max(seen // 2, _FIRST_BLOCK), 2 * _BLOCK))
-                grams, _ = _grams(stream, sizes, orders[-1], part)
-                mixer.learn(*tally(grams), squares)
-                done, seen = part.stop, seen + len(grams)
-    learnt = (part.ravel().astype(np.float64) * seen for part in (mixer.weights, mixer.corrections))
-    return [mixer.counts.ravel(), *learnt, np.array([seen])]
-
-
-def _score(mixer: BitMixer, result: pa.StructType, texts: pa.Array) -> pa.Array:
-    history = mixer.orders[-1]
+            for placed in _placed_grams(*_stream(texts[block.rows], history), history):
+                rare, times = tally(placed[np.isnan(_frequent_costs(frequent, placed >> _ROW_BITS, np.nan))])
+                rows = row_numbers[block.rows].take(rare.astype(np.uint16))
+                yield pa.record_batch([rows, (rare >> _ROW_BITS).view(np.int64), times], ["row_no", "gram", "times"])
+
+
+def _score(
+    result: pa.StructType,
+    history: int,
+    code_lengths: Callable[[np.ndarray], np.ndarray],
+    texts: pa.Array,
+    rare_bits: pa.Array | None = None,
+) -> pa.Array:
     bits, lengths = np.zeros((2, len(texts)))
+    if rare_bits is not None:
+        bits += rare_bits.to_numpy()
     for block in text_blocks(texts, _BLOCK):
         stream, sizes = _stream(texts[block.rows], history)
         lengths[block.rows] = sizes - history
-        for start in range(0, len(stream), 2 * _BLOCK):
-            grams, per_text = _grams(stream, sizes, history, range(start, start + 2 * _BLOCK))
-            # With its row in the low bits, one sort brings equal grams together and keeps where they came from.
-            grams <<= _ROW_BITS
-            grams |= np.repeat(np.arange(len(sizes), dtype=np.uint16), per_text)
-            grams.sort()
+        for grams in _placed_grams(stream, sizes, history):
             rows = grams.astype(np.uint16)
             grams >>= _ROW_BITS
             firsts = run_starts(grams)
-            costs = np.repeat(mixer.code_lengths(grams[firsts]), run_lengths(firsts, len(grams)))
+            costs = np.repeat(code_lengths(grams[firsts]), run_lengths(firsts, len(grams)))
             bits[block.rows] += np.bincount(rows, costs, len(sizes))
     return pa.StructArray.from_arrays([-bits * math.log10(2), bits, bits / lengths], type=result)

@@ -2,6 +2,7 @@
 
 A model is stored as a Parquet table of its arrays in NumPy's own format, cut into parts. Nothing is pickled, so
 loading runs no stored code. Saving again adds a version, and a save that fails leaves the last one current.
+Counts that are too many to broadcast are further rows of the same table, and never leave the cluster.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
+import pandas as pd
 from numpy.typing import ArrayLike
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lodgerank.llm.bit_mixer import BitMixer
 from lodgerank.llm.language import LanguageIdentifier
@@ -32,25 +34,30 @@ def save_language_identifier(spark: SparkSession, model: LanguageIdentifier, mod
 
 def load_language_identifier(spark: SparkSession, model_dir: str) -> LanguageIdentifier:
     """The language identifier saved last in ``model_dir``. Raises ``FileNotFoundError`` if there is none."""
-    arrays = _load(Folder(spark, model_dir) / _LANGUAGES)
+    arrays = _load(Output(Folder(spark, model_dir) / _LANGUAGES).read())
     languages, temperature = tuple(arrays["languages"].tolist()), arrays["temperature"].item()
     return LanguageIdentifier(languages, arrays["idf"], arrays["weights"], temperature)
 
 
 def save_context_mixing_model(spark: SparkSession, model: ContextMixingModel, model_dir: str) -> None:
     """Store the model as ``context_mixing_model`` in ``model_dir``."""
-    _save(Folder(spark, model_dir) / _MIXER, vars(model.mixer))
+    _save(Folder(spark, model_dir) / _MIXER, vars(model.mixer), model.lines)
 
 
 def load_context_mixing_model(spark: SparkSession, model_dir: str) -> ContextMixingModel:
     """The context-mixing model saved last in ``model_dir``. Raises ``FileNotFoundError`` if there is none."""
-    arrays = _load(Folder(spark, model_dir) / _MIXER)
-    orders, table_bits = tuple(arrays.pop("orders").tolist()), arrays.pop("table_bits").item()
-    return ContextMixingModel(BitMixer(orders, table_bits, **arrays))
+    stored = Output(Folder(spark, model_dir) / _MIXER).read()
+    arrays = _load(stored)
+    if "lines" not in arrays:
+        raise ValueError(f"the model in {model_dir} has counts without their contexts; fit and save it again")
+    mixer = BitMixer(tuple(arrays.pop("orders").tolist()), pd.Index(arrays.pop("lines")), **arrays)
+    lines = stored.where("name IS NULL").select("line", "followers") if "line" in stored.columns else None
+    return ContextMixingModel(mixer, lines)
 
 
-def _save(folder: Folder, arrays: Mapping[str, ArrayLike]) -> None:
-    Output(folder).write(small_frame(folder.spark, _parts(arrays), "name string, start long, content binary"))
+def _save(folder: Folder, arrays: Mapping[str, ArrayLike], rows: DataFrame | None = None) -> None:
+    parts = small_frame(folder.spark, _parts(arrays), "name string, start long, content binary")
+    Output(folder).write(parts if rows is None else parts.unionByName(rows, allowMissingColumns=True))
 
 
 def _parts(arrays: Mapping[str, ArrayLike]) -> Iterator[tuple[str, int, bytes]]:
@@ -61,8 +68,8 @@ def _parts(arrays: Mapping[str, ArrayLike]) -> Iterator[tuple[str, int, bytes]]:
             yield name, start, content[start : start + _PART_BYTES]
 
 
-def _load(folder: Folder) -> dict[str, np.ndarray]:
+def _load(stored: DataFrame) -> dict[str, np.ndarray]:
     contents = defaultdict(bytearray)
-    for part in Output(folder).read().toArrow().sort_by("start").to_pylist():
+    for part in stored.where("name IS NOT NULL").toArrow().sort_by("start").to_pylist():
         contents[part["name"]] += part["content"]
     return {name: np.load(io.BytesIO(content), allow_pickle=False) for name, content in contents.items()}

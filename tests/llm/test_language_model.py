@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+import string
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -10,13 +12,17 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from lodgerank.limits import BROADCAST_CELLS
 from lodgerank.llm.bit_mixer import BitMixer
 from lodgerank.llm.jobs import language_model_scores
 from lodgerank.llm.language_model import ContextMixingModel
 from lodgerank.llm.unigram import UnigramModel
+from lodgerank.session import session_settings
 from tests.llm.corpora import assert_clashes_kept, by_id, documents, numbered, prose, stored_rows, with_clashes
 
 TRAINING = [prose(seed, 200) for seed in range(120)]
+# Random characters, made up for the test: about 260,000 distinct contexts of four bytes.
+NOISE = ["".join(random.Random(seed).choices(string.ascii_lowercase + string.digits, k=9500)) for seed in range(30)]
 
 
 @pytest.fixture(scope="module")
@@ -71,9 +77,41 @@ def test_unseen_text_costs_little_more_than_its_entropy_and_noise_far_more(spark
 
 
 def test_learnt_weights_beat_the_even_mix_of_the_same_counts(model):
-    blank = BitMixer.blank(model.mixer.orders, model.mixer.table_bits, np.float32)
+    even = replace(BitMixer.blank(model.mixer.orders), lines=model.mixer.lines, counts=model.mixer.counts)
     grams = grams_of(prose(999, 3000).encode())
-    assert model.mixer.code_lengths(grams).sum() < replace(blank, counts=model.mixer.counts).code_lengths(grams).sum()
+    assert model.mixer.code_lengths(grams).sum() < even.code_lengths(grams).sum()
+
+
+@pytest.mark.parametrize("options", [{}, {"task_lines": 20_000}])
+def test_each_of_many_contexts_has_its_own_counts_and_unseen_ones_have_none(spark, options):
+    with session_settings(spark, {BROADCAST_CELLS.key: str(1 << 25)}):
+        mixer = ContextMixingModel.fit(numbered(spark, NOISE), **options).mixer
+    corpus = np.concatenate([grams_of(text.encode()) for text in NOISE])
+    asked = grams_of(f"{NOISE[0][:30]} (never) seen!".encode())
+    found = mixer.counts[mixer._slots(asked)[1]]
+    for order, number in np.ndindex(5, len(asked)):
+        alike = corpus[((corpus ^ asked[number]) & 0xFFFFFFFF) >> 8 * (4 - order) == 0]
+        for bit in range(8):
+            ones = alike >> 39 - bit & 1
+            assert found[order, number, bit].tolist() == [len(ones) - ones.sum(), ones.sum()]
+            alike = alike[ones == asked[number] >> 39 - bit & 1]
+
+
+@pytest.mark.parametrize(("orders", "cells"), [(range(5), 60_000), (range(5), 1000), ((0, 5), 0)])
+def test_scores_are_the_same_however_little_may_be_broadcast(spark, orders, cells):
+    training = numbered(spark, [*TRAINING[:20], NOISE[0]])
+    texts = [TRAINING[0], *NOISE[:2], prose(7, 50, "cc"), None, " ", TRAINING[0]]
+    docs = with_clashes(numbered(spark, texts), "score")
+    expected = ContextMixingModel.fit(training, orders).score(docs)
+    with session_settings(spark, {BROADCAST_CELLS.key: str(cells)}):
+        large = ContextMixingModel.fit(training, orders)
+        scored = large.score(docs)
+        assert large.score(documents(spark, [])).collect() == []
+    assert large.lines is not None and scored.columns == expected.columns
+    found, wanted = by_id(scored), by_id(expected)
+    assert found.keys() == wanted.keys()
+    for number, row in wanted.items():
+        assert tuple(found[number]) == pytest.approx(tuple(row))
 
 
 def test_models_of_nothing_and_clashing_columns(spark):

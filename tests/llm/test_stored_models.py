@@ -7,6 +7,7 @@ import pytest
 from lodgerank.llm import stored_models
 from lodgerank.llm.language import LanguageIdentifier
 from lodgerank.llm.language_model import ContextMixingModel
+from lodgerank.sources.scratch import scratch_scope
 from tests.llm.corpora import by_id, documents, numbered, prose
 
 TRAINING = [(seed, prose(seed, 40, lang), lang) for seed, lang in enumerate(("aa", "cc") * 15)]
@@ -32,6 +33,18 @@ def test_a_context_mixing_model_scores_alike(spark, tmp_path):
     assert by_id(loaded.score(docs)) == by_id(fitted.score(docs))
 
 
+@pytest.mark.usefixtures("small_limits")
+def test_counts_too_many_to_broadcast_are_saved_too(spark, tmp_path):
+    docs = numbered(spark, UNSEEN)
+    with scratch_scope():
+        fitted = ContextMixingModel.fit(documents(spark, TRAINING))
+        stored_models.save_context_mixing_model(spark, fitted, str(tmp_path))
+        lines, bits = by_id(fitted.lines, "line"), {row.doc_id: row.bits for row in fitted.score(docs).collect()}
+    loaded = stored_models.load_context_mixing_model(spark, str(tmp_path))
+    assert by_id(loaded.lines, "line") == lines
+    assert {row.doc_id: row.bits for row in loaded.score(docs).collect()} == pytest.approx(bits, rel=1e-12)
+
+
 def test_a_folder_without_a_model_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="language_identifier"):
         stored_models.load_language_identifier(spark, str(tmp_path))
