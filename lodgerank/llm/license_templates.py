@@ -7,11 +7,15 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of a licence. A match must include the ``required`` words, which tell it from similar ones."""
+    """One wording of a licence. A match must include the ``required`` words, which tell it from similar ones.
+
+    The ``opening`` of a text, if given, is enough to name the licence where the rest is missing or rewritten.
+    """
 
     license: str
     text: str
     required: str = ""
+    opening: str = ""
 
 
 RESERVED = "LicenseRef-all-rights-reserved"
@@ -61,7 +65,7 @@ _GNU_HEADER = """This program is free software: you can redistribute it and/or m
 {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your
 option) any later version."""
 
-# The published texts of the short licences, and the headers of two long ones.
+# The opening paragraphs of the short licences, and the headers of two long ones.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -84,6 +88,38 @@ compliance with the License. You may obtain a copy of the License at"""
 _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at"""
 
+# The rest of the published texts of the short licences.
+_MIT_REST = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,
+TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+_ISC_REST = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,
+DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
+WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+PERFORMANCE OF THIS SOFTWARE."""
+_BSD_REST = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS
+OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_UNLICENSE_REST = """In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+and all copyright interest in the software to the public domain. We make this dedication for the benefit of the public
+at large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+relinquishment in perpetuity of all present and future rights to this software under copyright law. THE SOFTWARE IS
+PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more information, please refer to
+<https://unlicense.org/>"""
+
+
+def _whole_text(key: str, opening: str, rest: str, required: str = "") -> Template:
+    return Template(key, f"{opening} {rest}", required, opening)
+
 
 def _commons_notice(short: str, terms: str, version: str, reach: str) -> Template:
     terms = terms if version == "4.0" else terms.replace("NoDerivatives", "NoDerivs")
@@ -102,11 +138,11 @@ TEMPLATES = (
     *(_source_tag(key) for key, _, _ in _NAMES),
     *(_commons_notice(*conditions, *edition) for conditions in _COMMONS for edition in _COMMONS_VERSIONS),
     *(Template(key, _GNU_HEADER.format(kind, version), f"{kind} {version}") for key, kind, version in _GNU),
-    Template("MIT", _MIT),
-    Template("ISC", _ISC),
-    Template("BSD-2-Clause", _BSD),
-    Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}", "endorse"),
-    Template("Unlicense", _UNLICENSE, "unencumbered"),
+    _whole_text("MIT", _MIT, _MIT_REST),
+    _whole_text("ISC", _ISC, _ISC_REST),
+    _whole_text("BSD-2-Clause", _BSD, _BSD_REST),
+    _whole_text("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}", _BSD_REST, "endorse"),
+    _whole_text("Unlicense", _UNLICENSE, _UNLICENSE_REST, "unencumbered"),
     Template("Apache-2.0", _APACHE_HEADER, "Apache"),
     Template("MPL-2.0", _MOZILLA_HEADER, "Mozilla"),
     Template(RESERVED, "All rights reserved", "All rights reserved"),

@@ -32,6 +32,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     Of overlapping ones, that with the most words aligned less words missed stays; ties go to the earlier, then
     to the shorter, then to the template listed first.
 
+    A match needs ``min_coverage`` of a template or of its opening. Its coverage is always of the whole template, so
+    a licence without its disclaimer is still named, with a coverage that shows how much is missing.
+
     A text without a match, such as a null or empty one, has a null licence and coverage 0. Rows are neither
     dropped nor merged.
     """
@@ -48,6 +51,7 @@ class _Pattern:
     word_counts: Counter[str]
     required: list[str]
     needed: int
+    template_words: int
 
     @property
     def reach(self) -> int:
@@ -71,11 +75,12 @@ class _Scanner:
     def __init__(self, templates: Sequence[Template], min_coverage: float) -> None:
         self._by_cue: dict[str, list[_Pattern]] = defaultdict(list)
         for number, template in enumerate(templates):
-            words = _words(template.text)
-            needed = math.ceil(min_coverage * len(words) - 1e-9)
-            pattern = _Pattern(number, template.license, words, Counter(words), _words(template.required), needed)
-            for cue in pattern.cues():
-                self._by_cue[cue].append(pattern)
+            whole, required = _words(template.text), _words(template.required)
+            for words in filter(None, (whole, _words(template.opening))):
+                needed = math.ceil(min_coverage * len(words) - 1e-9)
+                pattern = _Pattern(number, template.license, words, Counter(words), required, needed, len(whole))
+                for cue in pattern.cues():
+                    self._by_cue[cue].append(pattern)
 
     def scan(self, text: str) -> tuple:
         words = _words(text)
@@ -97,7 +102,7 @@ class _Scanner:
             for pattern in self._by_cue.get(word, ()):
                 if pairs := _align_around(words, at, pattern):
                     shortfall = len(pattern.words) - 2 * len(pairs)
-                    coverage = len(pairs) / len(pattern.words)
+                    coverage = len(pairs) / pattern.template_words
                     yield shortfall, pairs[0][0], pairs[-1][0], pattern.number, pattern.license, coverage
 
 

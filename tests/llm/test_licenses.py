@@ -57,6 +57,26 @@ def test_every_template_is_told_from_all_the_others(spark):
     assert {(row.coverage, len(row.matches)) for row in found} == {(1, 1)}
 
 
+@pytest.mark.parametrize(
+    ("name", "ending"),
+    [
+        ("MIT", "OTHER DEALINGS IN THE SOFTWARE"),
+        ("ISC", "PERFORMANCE OF THIS SOFTWARE"),
+        ("BSD-2-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("BSD-3-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("Unlicense", "unlicense.org"),
+    ],
+)
+def test_spans_and_coverage_take_in_the_disclaimer(spark, name, ending):
+    whole = " ".join(max((template.text for template in TEMPLATES if template.license == name), key=len).split())
+    # Copies with the disclaimer removed and rewritten, made up for the test.
+    cut = whole.partition(" SOFTWARE IS PROVIDED")[0].rpartition(" ")[0]
+    full, *damaged = scanned(spark, [f"{whole} {prose(1, 30)}", cut, f"{cut} We guarantee that it works."])
+    (match,) = full.matches
+    assert (match.license, match.start, match.coverage) == (name, 0, 1) and whole[: match.end].endswith(ending)
+    assert all(row.license == name and 0 < row.coverage < 0.8 for row in damaged)
+
+
 def test_source_tags_and_versions_are_told_apart(spark):
     cases = {
         "// SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
@@ -76,7 +96,7 @@ def test_changed_reflowed_and_scrambled_texts(spark):
     texts += ["Released under the old License, mit Zucker.", "All the rights that we never reserved"]
     found = scanned(spark, texts)
     assert [row.license for row in found] == ["MIT"] * 3 + [None] * 4
-    assert 0.85 < found[0].coverage < 0.95 and found[1].coverage == 1 and 0.95 < found[2].coverage < 1
+    assert [row.coverage for row in found[:3]] == [(163 - 8) / 163, 1, (163 - 2) / 163]
 
 
 def test_all_notices_are_found_with_their_places_even_side_by_side(spark):
