@@ -20,8 +20,6 @@ MIN_CELL_ROWS = 2000
 
 _HISTORICAL_PRICE = "prop_log_historical_price"
 
-_LONGEST_STAY = 366
-
 
 def competitor_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the eight competitor slots of every row of both logs into counts and the best competing discount."""
@@ -62,7 +60,7 @@ def price_per_night_by_stay(spark: SparkSession, data_dir: str, out_dir: str | N
     """Reveal which visitor countries see prices per stay: there, price over nights is flat in the stay length.
 
     Only hotels that a country saw for both one and two nights count. Writes ``price_per_night``, and the
-    same with one column per stay length, up to a year, as ``price_per_night_wide``.
+    same with one column for every stay length that occurs as ``price_per_night_wide``.
     """
     country, nights = "visitor_location_country_id", "srch_length_of_stay"
     short_stays = F.count_if(F.col(nights) <= 2).over(Window.partitionBy(country, HOTEL))
@@ -78,7 +76,7 @@ def price_per_night_by_stay(spark: SparkSession, data_dir: str, out_dir: str | N
     )
     outputs = Outputs.of(spark, "price_per_night_by_stay", out_dir)
     stored = outputs["price_per_night"].write(prices)
-    lengths = [row[0] for row in stored.select(nights).where(F.col(nights) <= _LONGEST_STAY).distinct().collect()]
+    lengths = [row[0] for row in stored.select(nights).distinct().collect()]
     wide = stored.groupBy(country).pivot(nights, sorted(lengths)).agg(F.first("price_per_night"))
     outputs["price_per_night_wide"].write(wide.toDF(country, *(f"nights_{name}" for name in wide.columns[1:])))
     return stored

@@ -198,6 +198,17 @@ def test_the_wide_price_table_holds_the_long_one(spark, data_dir, tmp_path):
     pd.testing.assert_frame_equal(wide, expected, check_names=False)
 
 
+def test_stays_of_over_a_year_have_their_own_price_columns(spark, tmp_path):
+    fields = "visitor_location_country_id long, prop_id long, srch_length_of_stay int, price_usd double"
+    log = [(7, 2, 1, 100.0), (7, 2, 2, 180.0), (7, 2, 367, 367 * 50.0), (7, 2, 1000, 1000 * 40.0)]
+    for name, part in ((tables.LABELLED, log[:3]), (tables.UNLABELLED, log[3:])):
+        small_frame(spark, part, fields).write.parquet(tables.table_path(tmp_path, name))
+    prices.price_per_night_by_stay(spark, tmp_path, tmp_path / "out")
+    (wide,) = Outputs.of(spark, "test", tmp_path / "out")["price_per_night_wide"].read().collect()
+    nightly = {"nights_1": 100, "nights_2": 90, "nights_367": 50, "nights_1000": 40}
+    assert wide.asDict() == {"visitor_location_country_id": 7} | nightly
+
+
 @pytest.mark.usefixtures("small_limits")
 def test_a_small_delivery_rewrites_one_file_of_the_log(spark, data_dir, tmp_path):
     shutil.copyfile(*(tables.table_path(folder, tables.LABELLED) for folder in (data_dir, tmp_path)))
