@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lodgerank.functions.dcg import NDCG_AT_5
 from lodgerank.functions.labels import relevance
 from lodgerank.models.ensemble import Ensemble
+from lodgerank.operators.groups import in_ranges
 from lodgerank.operators.ranking import best_first, distinct_impressions, searches_of
 from lodgerank.schema import HOTEL, IMPRESSION_KEY, SEARCH
 from lodgerank.session import small_frame
@@ -39,7 +40,7 @@ def ndcg_by_round(ranker: Ensemble, log: DataFrame, per_pass: int = _ROUNDS_PER_
     search_count = log.select(SEARCH).distinct().count()
     impressions = distinct_impressions(log, searches)
     # Ranges of the impression key keep a giant search contiguous too, yet spread it over many tasks.
-    placed = impressions if searches.bounded else impressions.repartitionByRange(*IMPRESSION_KEY)
+    placed = impressions if searches.bounded else in_ranges(impressions, IMPRESSION_KEY, searches.partitions)
     ordered = placed.sortWithinPartitions(*IMPRESSION_KEY).withColumn("relevance", relevance())
     for skip in range(0, len(ranker.rounds), per_pass):
         part = Ensemble(ranker.rounds[: skip + per_pass])
@@ -52,38 +53,45 @@ def ndcg_by_round(ranker: Ensemble, log: DataFrame, per_pass: int = _ROUNDS_PER_
 def _contenders(staged: DataFrame) -> DataFrame:
     """The rows that can add to a search's DCG at each ``step``, where step 0 is the ideal order.
 
-    Sorting every row for every round in Spark would multiply the log, so each batch is ranked in place. A
-    search in its middle is complete and gets its final ``rank_no``. The first and the last may go on in other
-    batches, so they pass on their best rows unranked.
+    Sorting every row for every round in Spark would multiply the log, so each batch is ranked in place. The
+    searches in its middle are complete, and leave only the sum of their NDCG, as ``settled`` on one row of the
+    step. The first and the last may go on in other batches, so they pass on their best rows.
     """
-    k = NDCG_AT_5.k
+    k, epsilon = NDCG_AT_5.k, NDCG_AT_5.epsilon
+    discounts = np.log(NDCG_AT_5.log_base) / np.log(np.arange(k) + 2)
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             search, grade = batch[SEARCH].to_numpy(), batch["relevance"].to_numpy()
-            rank = (np.arange(len(batch)) - np.searchsorted(search, search) + 1).astype(np.int32)
-            at_edge = (search == search[0]) | (search == search[-1])
+            start = np.searchsorted(search, search)
+            place, at_edge = np.arange(len(batch)) - start, (search == search[0]) | (search == search[-1])
+            passed, counted = np.flatnonzero((place < k) & at_edge), np.flatnonzero((place < k) & ~at_edge)
             scores = batch["scores"].flatten().to_numpy().reshape(len(batch), -1).T
+            found = []
             for step, score in enumerate([grade.astype(float), *scores]):
                 order = np.lexsort((-score, search))
-                kept = (rank <= k) & (at_edge | (grade[order] > 0))
-                rows = order[kept]
-                added = [np.full(len(rows), step), score[rows], pa.array(rank[kept], mask=at_edge[kept])]
-                yield pa.record_batch([*batch.drop_columns(["scores"]).take(rows).columns, *added], names=names)
-
-    types = {SEARCH: "long", HOTEL: "long", "relevance": "int", "step": "long", "score": "double", "rank_no": "int"}
+                dcg = np.bincount(start[counted], grade[order[counted]] * discounts[place[counted]])
+                if not step:
+                    ideal = dcg + epsilon
+                settled = np.zeros(len(passed))
+                settled[0] = (dcg / ideal).sum()
+                found.append((order[passed], np.full(len(passed), step), score[order[passed]], settled))
+            rows, *added = map(np.concatenate, zip(*found))
+            yield pa.record_batch([*batch.drop_columns(["scores"]).take(rows).columns, *added], names=names)
+
+    types = {SEARCH: "long", HOTEL: "long", "relevance": "int", "step": "long", "score": "double", "settled": "double"}
     names = list(types)
     return staged.mapInArrow(reduce, ", ".join(f"{name} {kind}" for name, kind in types.items()))
 
 
 def _summed_ndcg(contenders: DataFrame) -> DataFrame:
-    rank = F.coalesce("rank_no", F.row_number().over(Window.partitionBy(SEARCH, "step").orderBy(*best_first())))
+    rank = F.row_number().over(Window.partitionBy(SEARCH, "step").orderBy(*best_first()))
     ideal = F.max(F.when(F.col("step") == 0, F.col("dcg"))).over(Window.partitionBy(SEARCH))
     return (
         contenders.withColumn("rank_no", rank)
         .groupBy(SEARCH, "step")
-        .agg(NDCG_AT_5.dcg(F.col("relevance"), F.col("rank_no")).alias("dcg"))
-        .withColumn("ndcg", NDCG_AT_5.ratio(F.col("dcg"), ideal))
+        .agg(NDCG_AT_5.dcg(F.col("relevance"), F.col("rank_no")).alias("dcg"), F.sum("settled").alias("settled"))
+        .withColumn("ndcg", NDCG_AT_5.ratio(F.col("dcg"), ideal) + F.col("settled"))
         .groupBy("step")
         .agg(F.sum("ndcg"))
     )
