@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from lodgerank.functions.labels import target_class
 from lodgerank.functions.missing import normalize_missing
 from lodgerank.operators import splits
-from lodgerank.operators.groups import Grouping
+from lodgerank.operators.groups import Grouping, in_ranges
 from lodgerank.operators.ranking import distinct_whole_rows, searches_of
-from lodgerank.schema import HOTEL, IMPRESSION_KEY, SEARCH
+from lodgerank.schema import BOOKING, CLICK, HOTEL, IMPRESSION_KEY, SEARCH
 from lodgerank.session import concurrently, for_wide_rows
 from lodgerank.sources import tables
 from lodgerank.sources.outputs import Outputs
@@ -41,13 +41,15 @@ def query_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Writes ``impressions``, ordered by search and hotel, with no search divided between files.
     """
-    impressions = distinct_whole_rows(tables.read_labelled(spark, data_dir))
-    ordered = impressions.repartitionByRange(SEARCH).sortWithinPartitions(*IMPRESSION_KEY)
+    log = tables.read_labelled(spark, data_dir)
+    searches = searches_of(log)
+    # A range of searches holds all repeats of its rows, so dropping them needs no shuffle of its own.
+    ordered = distinct_whole_rows(in_ranges(log, [SEARCH], searches.partitions)).sortWithinPartitions(*IMPRESSION_KEY)
     output = Outputs.of(spark, "query_groups", out_dir)["impressions"]
     output.publish(ordered.write.format("parquet").option("maxRecordsPerFile", 0))
 
-    stored = output.read()
-    listed = searches_of(stored).sparse_lists(stored, [HOTEL], target_class(), "targets")
+    stored = searches.gather(output.read().select(*IMPRESSION_KEY, CLICK, BOOKING))
+    listed = searches.sparse_lists(stored, [HOTEL], target_class(), "targets")
     groups = listed.selectExpr("*", "1 AS groups", "bigint(size(targets)) AS group_size")
     placed = Grouping().accumulate(groups, [SEARCH], "groups", "group_size")
     return placed.selectExpr(
