@@ -50,7 +50,7 @@ def merge_delivered_impressions(spark: SparkSession, data_dir: str, out_dir: str
     that hold the delivered searches, and a stop halfway leaves the stored rows as they were.
     """
     outputs = Outputs.of(spark, "merge_delivered_impressions", out_dir)
-    target = KeyedTable(outputs.folder / "impressions", IMPRESSION_KEY)
+    target = KeyedTable(outputs.folder / "impressions", IMPRESSION_KEY, combined_in_ranges=True)
     if target.last_step < 0:
         target.merge(tables.read_labelled(spark, data_dir), 0, lambda log, _: as_merge_target(log))
     delivered = accepted_rows(_inspected_lines(spark, data_dir)).where(f"NOT {IS_TEST}").drop(IS_TEST)

@@ -25,10 +25,15 @@ _MANIFEST = "manifest-"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key. The first key column is a number that new rows tend to share, such as a search id."""
+    """One row per key. The first key column is a number that new rows tend to share, such as a search id.
+
+    With ``combined_in_ranges``, merges return their rows already dealt out by ranges of the keys, which saves a
+    shuffle.
+    """
 
     folder: Folder
     keys: tuple[str, ...]
+    combined_in_ranges: bool = False
 
     @property
     def last_step(self) -> int:
@@ -80,7 +85,8 @@ class KeyedTable:
 
     def _publish(self, rows: DataFrame, untouched: list[dict], step: int) -> None:
         target = self.folder.fresh("data")
-        rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys).write.parquet(target.path)
+        placed = rows if self.combined_in_ranges else rows.repartitionByRange(*self.keys)
+        placed.sortWithinPartitions(*self.keys).write.parquet(target.path)
         path = F.concat(F.lit(f"{target.path.rpartition('/')[2]}/"), "_metadata.file_name").alias("path")
         # Rounding to doubles keeps the order, so a range can only grow by it.
         key = F.col(self.keys[0]).cast("double")
