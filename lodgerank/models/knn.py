@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lodgerank.functions.labels import relevance
 from lodgerank.functions.missing import number
 from lodgerank.functions.prices import positive
-from lodgerank.models.neighbours import nearest_neighbours
+from lodgerank.models.neighbours import neighbour_lists, one_row_each
 from lodgerank.models.scaling import Scaler
 from lodgerank.operators.ranking import distinct_impressions
 from lodgerank.schema import BOOKING, IMPRESSION_KEY, SEARCH, STARS
@@ -41,6 +41,20 @@ class Setting(NamedTuple):
         identical = f"avg(if({near} AND distance = 0, neighbour_label, NULL))"
         return F.expr(f"coalesce({identical}, sum({weight} * neighbour_label) / sum({weight}))")
 
+    def listed_prediction(self) -> Column:
+        """The ``prediction`` of a row that lists its ``neighbours``, for which no rows need to be grouped."""
+
+        def mean(weight: str) -> str:
+            neighbours = [f"get(neighbours, {place})" for place in range(self.k)]
+            pairs = [(weight.format(distance=f"{one}.distance"), f"{one}.neighbour_label") for one in neighbours]
+            total = " + ".join(f"coalesce({own} * {label}, 0D)" for own, label in pairs)
+            return f"try_divide({total}, {' + '.join(own for own, _ in pairs)})"
+
+        if self.weighting == "uniform":
+            return F.expr(mean("if({distance} >= 0, 1D, 0D)"))
+        identical, weighted = mean("if({distance} = 0, 1D, 0D)"), mean("if({distance} > 0, 1 / {distance}, 0D)")
+        return F.expr(f"coalesce({identical}, {weighted})")
+
 
 GRID = tuple(Setting(k, weighting) for k in (3, 5, 7) for weighting in ("uniform", "distance"))
 
@@ -79,17 +93,19 @@ class KnnModel:
 
     def neighbours(self, log: DataFrame, k: int) -> DataFrame:
         """The k nearest labelled impressions of every distinct impression of another log."""
+        return one_row_each(self.neighbour_lists(log, k))
+
+    def neighbour_lists(self, log: DataFrame, k: int) -> DataFrame:
+        """One row per distinct impression of another log, which lists its k nearest ``neighbours``."""
         placed = distinct_impressions(log).withColumns(_coordinates(self.scaler, hotel_qualities()))
         queries = materialize(placed.select(*IMPRESSION_KEY, *self.features))
-        return nearest_neighbours(queries, self.points, self.features, k)
+        return neighbour_lists(queries, self.points, self.features, k)
 
     def held_out_predictions(self, settings: Sequence[Setting] = GRID) -> DataFrame:
         """Every labelled impression as predicted from the other folds, with a column per setting."""
-        return (
-            nearest_neighbours(self.points, self.points, self.features, max(setting.k for setting in settings))
-            .groupBy(*IMPRESSION_KEY, BOOKING, "label", "fold")
-            .agg(*(setting.prediction().alias(setting.column) for setting in settings))
-        )
+        listed = neighbour_lists(self.points, self.points, self.features, max(setting.k for setting in settings))
+        predictions = (setting.listed_prediction().alias(setting.column) for setting in settings)
+        return listed.select(*IMPRESSION_KEY, BOOKING, "label", "fold", *predictions)
 
 
 def cross_validation_scores(held_out: DataFrame, settings: Sequence[Setting] = GRID) -> dict[Setting, float | None]:

@@ -1,8 +1,8 @@
 """An exact k-nearest-neighbour join that never compares all pairs.
 
-The space is cut into cells with equally many candidates. A query first visits its own cell to learn a
-radius that surely holds k candidates, then every cell within that radius, which is seldom more than one
-or two. So the work grows about linearly with both tables. Where a cell has too few candidates that are open to
+The space is cut into cells with equally many candidates. A query first finds the k nearest in its own
+cell, then visits every other cell within the distance of the last of them, which is seldom more than one and often
+none. So the work grows about linearly with both tables. Where a cell has too few candidates that are open to
 a query, a sample of all candidates gives the radius, and cells without any are never visited. A few queries are
 instead sent to every task, and the candidates are then not shuffled at all.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StructField, StructType
 
 from lodgerank.limits import BROADCAST_QUERIES, CELL_POINTS, IDENTICAL_POINTS
-from lodgerank.models.space import Boxes, PointSet, coordinates
+from lodgerank.models.space import Boxes, PointSet, coordinates, lists_by_row
 from lodgerank.operators.groups import Grouping, top_rows
 from lodgerank.schema import IMPRESSION_KEY
 from lodgerank.sources.scratch import materialize
@@ -44,6 +44,17 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, features: Sequence
     ``label`` and a ``fold``. The queries' other columns are passed on; if ``fold`` is among them, only points
     of other folds count.
     """
+    return one_row_each(neighbour_lists(queries, points, features, k))
+
+
+def one_row_each(listed: DataFrame) -> DataFrame:
+    """Unfold lists of ``neighbours`` into rows that are numbered by ``neighbour_no``."""
+    carried = listed.drop("neighbours").columns
+    return listed.select(*carried, F.posexplode("neighbours")).selectExpr(*carried, "col.*", "pos + 1 AS neighbour_no")
+
+
+def neighbour_lists(queries: DataFrame, points: DataFrame, features: Sequence[str], k: int) -> DataFrame:
+    """``nearest_neighbours`` with one row per query, which lists its ``neighbours``, nearest first."""
     renamed = (f"{name} AS neighbour_{name}" for name in (*IMPRESSION_KEY, "label"))
     candidates = points.selectExpr(*renamed, "fold", *features)
     if "fold" not in queries.columns and queries.count() <= BROADCAST_QUERIES.of(queries):
@@ -68,7 +79,9 @@ def _scan_for_few(queries: DataFrame, candidates: DataFrame, features: list[str]
             yield from pa.table(columns, schema.names).to_batches()
 
     found = candidates.mapInArrow(improvements, schema)
-    return top_rows(found, IMPRESSION_KEY, ["distance", *NEIGHBOUR_KEY], k, "neighbour_no")
+    nearest = top_rows(found, IMPRESSION_KEY, ["distance", *NEIGHBOUR_KEY], k, "neighbour_no")
+    neighbours = F.sort_array(F.collect_list(F.struct("distance", *_NEIGHBOUR))).alias("neighbours")
+    return nearest.groupBy(*carried.column_names).agg(neighbours)
 
 
 class _CellJoin:
@@ -86,10 +99,12 @@ class _CellJoin:
     def run(self, queries: DataFrame) -> DataFrame:
         carried = [name for name in queries.columns if name not in self.features]
         folded = queries if "fold" in carried else queries.withColumn("fold", F.lit(_NO_FOLD))
-        sent = materialize(self._send_within_radius(folded.withColumn("cell", self._cell()), "fold" in carried))
-        nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self.k).alias("nearest")
-        listed = self._search(sent, carried).groupBy(*carried).agg(nearest).select(*carried, F.posexplode("nearest"))
-        return listed.selectExpr(*carried, "col.*", "pos + 1 AS neighbour_no")
+        visited = materialize(self._search_at_home(folded.withColumn("cell", self._cell()), "fold" in carried))
+        sent = visited.select(*folded.columns, "radius", F.explode("other_cells").alias("cell"))
+        done, begun = (visited.where(f"size(other_cells) {test} 0").select(*carried, "neighbours") for test in "=>")
+        nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self.k).alias("neighbours")
+        merged = self._search(sent, carried).unionByName(begun).groupBy(*carried).agg(nearest)
+        return done.unionByName(merged).where("size(neighbours) > 0")
 
     def _cell(self) -> Column:
         cells = self.cells
@@ -101,25 +116,36 @@ class _CellJoin:
         # A cell is never null. Saying so keeps joins from calling the function again to filter out nulls.
         return F.coalesce(cell_of(*self.features), F.lit(0))
 
-    def _send_within_radius(self, queries: DataFrame, has_folds: bool) -> DataFrame:
-        """A copy of each query, with its ``radius``, for every cell that may hold one of its neighbours."""
+    def _search_at_home(self, queries: DataFrame, has_folds: bool) -> DataFrame:
+        """Each query with the ``neighbours`` in its own cell, a safe ``radius``, and the ``other_cells`` within it."""
         cells, sizes, features, k = self.cells, self.sizes, self.features, self.k
         totals = sum(sizes.values(), np.zeros(cells.count, np.int64))
         closed = sizes.values() if has_folds else [0]
         landmarks = self._landmarks(totals.sum()) if any((totals - own < k).any() for own in closed) else None
 
-        def send(asking: pa.Table, places: np.ndarray, _: pa.Table, points: PointSet) -> pa.Table:
-            fold, radius = asking["fold"][0].as_py(), points.safe_radius(places)
+        def visit(asking: pa.Table, places: np.ndarray, candidates: pa.Table, points: PointSet) -> pa.Table:
+            fold, radius = asking["fold"][0].as_py(), np.full(len(places), np.inf)
+            rows, members, distances = points.nearest(places, points.safe_radius(places))
+            fields = [distances, *(candidates[name].to_numpy()[members] for name in _NEIGHBOUR)]
+            neighbours = lists_by_row(rows, pa.StructArray.from_arrays(fields, ["distance", *_NEIGHBOUR]), len(places))
+            is_last = np.arange(len(rows)) - np.searchsorted(rows, rows) == k - 1
+            radius[rows[is_last]] = distances[is_last]
             if landmarks is not None and (unbounded := np.isinf(radius)).any():
                 others = landmarks.filter(landmarks["fold"].to_numpy() != fold)
                 radius[unbounded] = PointSet(coordinates(others, features), k).kth_distance(places[unbounded])
             rows, reached = cells.within_reach(places, radius)
-            is_open = (totals - sizes.get(fold, 0))[reached] > 0
-            rows, reached = rows[is_open], reached[is_open]
-            copies = asking.take(rows).drop_columns(["piece", "task"])
-            return copies.append_column("cell", pa.array(reached)).append_column("radius", pa.array(radius[rows]))
+            is_open = ((totals - sizes.get(fold, 0))[reached] > 0) & (reached != cells.home(places[:1]))
+            added = [neighbours, radius, lists_by_row(rows[is_open], pa.array(reached[is_open]), len(places))]
+            return pa.table([*asking.drop_columns(["piece", "task"]).columns, *added], schema.names)
+
+        types = {"neighbours": self._list_type, "radius": DoubleType(), "other_cells": ArrayType(LongType())}
+        schema = _extended(queries.drop("cell"), **types)
+        return self._per_cell(queries, visit, schema)
 
-        return self._per_cell(queries, send, _extended(queries.drop("cell"), cell=LongType(), radius=DoubleType()))
+    @property
+    def _list_type(self) -> ArrayType:
+        fields = _types(self.candidates, _NEIGHBOUR)
+        return ArrayType(_extended(self.candidates.select(), distance=DoubleType(), **fields))
 
     def _landmarks(self, size: int) -> pa.Table:
         """A sample of real candidates, with the first k of every fold. The k-th nearest of them bounds any radius."""
@@ -139,8 +165,7 @@ class _CellJoin:
             lists = pa.ListArray.from_arrays(np.append(starts, len(rows)).astype(np.int32), neighbours)
             return asking.select(carried).take(answered).append_column("neighbours", lists)
 
-        neighbour = _extended(queries.select(), distance=DoubleType(), **_types(self.candidates, _NEIGHBOUR))
-        return self._per_cell(queries, search, _extended(queries.select(carried), neighbours=ArrayType(neighbour)))
+        return self._per_cell(queries, search, _extended(queries.select(carried), neighbours=self._list_type))
 
     def _per_cell(self, queries: DataFrame, work: Callable[..., pa.Table], schema: StructType) -> DataFrame:
         """Run ``work`` on the queries of each cell and fold, their coordinates and the candidates open to them.

@@ -23,6 +23,13 @@ def coordinates(table: pa.Table | pa.RecordBatch, features: Sequence[str]) -> np
     return np.column_stack([table[name].to_numpy() for name in features])
 
 
+def lists_by_row(rows: np.ndarray, values: pa.Array, count: int) -> pa.ListArray:
+    """For each of ``count`` rows, the values that belong to it, in their given order."""
+    order = np.argsort(rows, kind="stable")
+    starts = np.searchsorted(rows[order], np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(starts, values.take(order))
+
+
 @dataclass(frozen=True)
 class Boxes:
     """A binary tree of axis-parallel cuts.

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgerank.models.knn import KnnModel, Setting, best_setting, cross_validation_scores
-from lodgerank.models.neighbours import NEIGHBOUR_KEY
+from lodgerank.models.neighbours import NEIGHBOUR_KEY, one_row_each
 from lodgerank.operators.metrics import average_precision, precision_recall
 from lodgerank.operators.ranking import top_hotels
 from lodgerank.schema import BOOKING, HOTEL, IMPRESSION_KEY, SEARCH
@@ -41,10 +41,9 @@ def knn_predictions(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) ->
 def unlabelled_neighbours(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """List the nearest labelled impressions of every unlabelled one, with their mean relevance as prediction."""
     model = KnnModel.fit(tables.read_labelled(spark, data_dir))
-    prediction = F.avg("neighbour_label").over(Window.partitionBy(*IMPRESSION_KEY))
-    return model.neighbours(tables.read_unlabelled(spark, data_dir), k).select(
-        *IMPRESSION_KEY, "neighbour_no", *NEIGHBOUR_KEY, "distance", prediction.alias("prediction")
-    )
+    listed = model.neighbour_lists(tables.read_unlabelled(spark, data_dir), k)
+    predicted = one_row_each(listed.withColumn("prediction", Setting(k, "uniform").listed_prediction()))
+    return predicted.select(*IMPRESSION_KEY, "neighbour_no", *NEIGHBOUR_KEY, "distance", "prediction")
 
 
 def knn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
