@@ -1,4 +1,4 @@
-"""Column profiles of a whole table: exact ones, and sketched ones that never shuffle the values."""
+"""Column profiles of a whole table: exact ones, and sketched ones that shuffle only summaries and counts."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from lodgerank.operators.summaries import QUARTILES, describe_columns, name_columns, present_values
+from lodgerank.operators.groups import Grouping
+from lodgerank.operators.summaries import QUARTILES, describe_columns, describe_values, name_columns, present_values
 from lodgerank.session import small_frame
 
 WHISKER_REACH = 1.5
@@ -17,6 +18,8 @@ _FENCE_TOLERANCE = 1e-9
 # A double tells all values of these types apart; it does not do so for 64-bit ids.
 _EXACT_AS_DOUBLE = ("tinyint", "smallint", "int", "float", "double")
 
+_TALLIED_TYPES = ("tinyint", "smallint", "int")
+
 # 2^15 registers: a standard error of 0.6% in 32 kB.
 _SKETCH_PRECISION = 15
 
@@ -115,18 +118,40 @@ def sketch_columns(
 
 
 def sketch_table(table: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Exact counts and extremes, and estimated distinct counts and quartiles, of every numeric column."""
-    columns = numeric_columns(table)
+    """Exact counts and extremes, and estimated distinct counts and quartiles, of every numeric column.
+
+    A quantile sketch sorts every value that it is given. Whole numbers of up to 32 bits, which mostly are flags and
+    small counts, are cheaper to tally by value, and then their figures are exact.
+    """
+    columns, kinds = numeric_columns(table), dict(table.dtypes)
+    tallied = [name for name in columns if kinds[name] in _TALLIED_TYPES]
+    figures = _tallied_figures(table, tallied)
+    if sketched := [name for name in columns if name not in tallied]:
+        figures = figures.unionByName(_sketched_figures(table, sketched, rank_error))
+    return _for_every_column(figures, columns, ["non_null", "distinct_estimate"])
+
+
+def _tallied_figures(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    quartiles = (
+        F.expr(f"min(if(count_before + count >= {share}D * count_total, value, NULL)) AS {name}")
+        for name, share in QUARTILES.items()
+    )
+    described = describe_values(present_values(table, [], columns), Grouping(("column_no",)), {}, *quartiles)
+    counts = ("value_count AS non_null", "distinct_values AS distinct_estimate")
+    named = name_columns(described, columns)
+    return named.selectExpr("column_name", *counts, "min AS min_value", *QUARTILES, "max AS max_value")
+
+
+def _sketched_figures(table: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
     # Each value is hashed in its own type, since large ids that differ can be equal as doubles.
     cells = (f"{number}, double(`{name}`), xxhash64(`{name}`)" for number, name in enumerate(columns))
     values = table.selectExpr(f"stack({len(columns)}, {', '.join(cells)}) AS (column_no, value, hashed)")
     distinct = F.hll_sketch_estimate(F.hll_sketch_agg("hashed", _SKETCH_PRECISION))
     extra = (distinct.alias("distinct_estimate"), F.min("value").alias("min_value"), F.max("value").alias("max_value"))
     present = values.where("value IS NOT NULL AND NOT isnan(value)")
-    sketched = _sketched(present, [], columns, QUARTILES, rank_error, *extra).selectExpr(
+    return _sketched(present, [], columns, QUARTILES, rank_error, *extra).selectExpr(
         "column_name", "value_count AS non_null", "distinct_estimate", "min_value", *QUARTILES, "max_value"
     )
-    return _for_every_column(sketched, columns, ["non_null", "distinct_estimate"])
 
 
 def _sketched(
