@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from lodgerank.limits import BROADCAST_QUERIES, CELL_POINTS, IDENTICAL_POINTS
 from lodgerank.models.space import Boxes, PointSet, coordinates, lists_by_row
 from lodgerank.operators.groups import Grouping, top_rows
 from lodgerank.schema import IMPRESSION_KEY
+from lodgerank.session import small_frame
 from lodgerank.sources.scratch import materialize
 
 NEIGHBOUR_KEY = tuple(f"neighbour_{name}" for name in IMPRESSION_KEY)
@@ -128,15 +130,15 @@ class _CellJoin:
             rows, members, distances = points.nearest(places, points.safe_radius(places))
             fields = [distances, *(candidates[name].to_numpy()[members] for name in _NEIGHBOUR)]
             neighbours = lists_by_row(rows, pa.StructArray.from_arrays(fields, ["distance", *_NEIGHBOUR]), len(places))
-            is_last = np.arange(len(rows)) - np.searchsorted(rows, rows) == k - 1
-            radius[rows[is_last]] = distances[is_last]
+            found = np.bincount(rows, minlength=len(places))
+            radius[found == k] = distances[found.cumsum()[found == k] - 1]
             if landmarks is not None and (unbounded := np.isinf(radius)).any():
                 others = landmarks.filter(landmarks["fold"].to_numpy() != fold)
                 radius[unbounded] = PointSet(coordinates(others, features), k).kth_distance(places[unbounded])
             rows, reached = cells.within_reach(places, radius)
             is_open = ((totals - sizes.get(fold, 0))[reached] > 0) & (reached != cells.home(places[:1]))
             added = [neighbours, radius, lists_by_row(rows[is_open], pa.array(reached[is_open]), len(places))]
-            return pa.table([*asking.drop_columns(["piece", "task"]).columns, *added], schema.names)
+            return pa.table([*asking.drop_columns(["piece"]).columns, *added], schema.names)
 
         types = {"neighbours": self._list_type, "radius": DoubleType(), "other_cells": ArrayType(LongType())}
         schema = _extended(queries.drop("cell"), **types)
@@ -185,21 +187,24 @@ class _CellJoin:
 
         # At most one row per cell. Cells without queries drop out before the candidates are shuffled.
         share_count = F.ceil(F.count("*") / (2 * CELL_POINTS.of(queries))).alias("shares")
-        shares = F.broadcast(materialize(queries.groupBy("cell").agg(share_count)))
-        asking = queries.join(shares, "cell").withColumn("share", F.pmod(F.xxhash64(*IMPRESSION_KEY), "shares"))
+        counts = sorted(queries.groupBy("cell").agg(share_count).collect())
+        numbered = ((*row, first) for row, first in zip(counts, accumulate((row.shares for row in counts), initial=0)))
+        shares = F.broadcast(small_frame(queries.sparkSession, numbered, "cell long, shares int, piece int"))
+        share = F.pmod(F.xxhash64(*IMPRESSION_KEY), "shares").cast("int")
+        asking = queries.join(shares, "cell").withColumn("piece", F.col("piece") + share)
         placed = self.candidates.join(shares, "cell")
-        copies = placed.withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
-        return self._dealt(asking).cogroup(self._dealt(copies)).applyInArrow(meet, schema)
-
-    def _dealt(self, side: DataFrame) -> GroupedData:
-        """Deal the shares of the cells out to the tasks in turn. They are too few for a hash to spread evenly."""
-        tasks = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Unique per cell and share, and congruent to their sum modulo the number of tasks.
-        piece = F.expr(f"cell + share * {self.cells.count * tasks + 1}L")
-        # Renaming gives the columns new identities, which Spark needs if both sides come from one table.
-        numbered = side.toDF(*side.columns).withColumn("piece", piece).drop("cell", "share", "shares")
-        placed = numbered.withColumn("task", F.expr(f"int(piece % {tasks})"))
-        return placed.repartitionById(tasks, "task").groupBy("task", "piece")
+        copies = placed.withColumn("piece", F.expr("explode(sequence(piece, piece + shares - 1))"))
+        return _dealt(asking).cogroup(_dealt(copies)).applyInArrow(meet, schema)
+
+
+def _dealt(side: DataFrame) -> GroupedData:
+    """Deal the shares of the cells out to the tasks in turn. They are too few for a hash to spread evenly.
+
+    With one whole number as the only key, Spark groups the rows by a radix sort and never compares them.
+    """
+    tasks = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Renaming gives the columns new identities, which Spark needs if both sides come from one table.
+    return side.toDF(*side.columns).drop("cell", "shares").repartitionById(tasks, "piece").groupBy("piece")
 
 
 def _without_surplus_copies(candidates: DataFrame, features: list[str], k: int) -> DataFrame:

@@ -45,15 +45,22 @@ class Boxes:
     @classmethod
     def fit(cls, points: np.ndarray, capacity: int) -> Boxes:
         """Cut near the median until boxes hold between a quarter of ``capacity`` and all of it."""
-        parts, nodes = [points], []
-        for place, part in enumerate(parts):
-            found = _median_cut(part, max(capacity // 4, 1)) if len(part) > capacity else None
+        return cls.fit_with_members(points, capacity)[0]
+
+    @classmethod
+    def fit_with_members(cls, points: np.ndarray, capacity: int) -> tuple[Boxes, list[np.ndarray]]:
+        """``fit``, together with the rows of the points in each box."""
+        parts, nodes, members = [(points.T.copy(), np.arange(len(points)))], [], []
+        for place, (axes, rows) in enumerate(parts):
+            found = _median_cut(axes, max(capacity // 4, 1)) if len(rows) > capacity else None
             nodes.append((*found, len(parts)) if found else (0, 0.0, 0))
             if found:
-                below = part[:, found[0]] <= found[1]
-                parts += [part[below], part[~below]]
+                below = axes[found[0]] <= found[1]
+                parts += [(axes.take(side, axis=1), rows[side]) for side in map(np.flatnonzero, (below, ~below))]
+            else:
+                members.append(rows)
             parts[place] = None
-        return cls(*map(np.array, zip(*nodes)))
+        return cls(*map(np.array, zip(*nodes))), members
 
     @property
     def count(self) -> int:
@@ -62,20 +69,22 @@ class Boxes:
 
     def home(self, points: np.ndarray) -> np.ndarray:
         """The box of each point."""
-        rows, boxes = self.within_reach(points, np.zeros(len(points)))
-        return boxes[np.argsort(rows)]
+        cut, ahead = np.where(self.lower, self.cut, np.inf), np.where(self.lower, self.lower, np.arange(len(self.cut)))
+        values, starts, nodes = points.ravel(), np.arange(len(points)) * points.shape[1], np.zeros(len(points), int)
+        while self.lower[nodes].any():
+            nodes = ahead[nodes] + (values[starts + self.axis[nodes]] > cut[nodes])
+        return (np.cumsum(self.lower == 0) - 1)[nodes]
 
     def within_reach(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point's row and a box that no cut puts farther from it than its radius."""
         rows, nodes, found = np.arange(len(points)), np.zeros(len(points), dtype=int), []
+        values, width, radius = points.ravel(), points.shape[1], radius * (1 + _ROUNDING_SLACK)
         while not found or len(rows):
-            is_box = self.lower[nodes] == 0
-            found.append((rows[is_box], nodes[is_box]))
-            rows, nodes = rows[~is_box], nodes[~is_box]
-            beyond, reach = points[rows, self.axis[nodes]] - self.cut[nodes], radius[rows] * (1 + _ROUNDING_SLACK)
-            low, high = beyond <= reach, beyond > -reach
-            rows = np.concatenate([rows[low], rows[high]])
-            nodes = np.concatenate([self.lower[nodes[low]], self.lower[nodes[high]] + 1])
+            lower, reach = self.lower[nodes], radius[rows]
+            beyond, is_cut = values[rows * width + self.axis[nodes]] - self.cut[nodes], lower != 0
+            ended, low, high = map(np.flatnonzero, (~is_cut, is_cut & (beyond <= reach), is_cut & (beyond > -reach)))
+            found.append((rows[ended], nodes[ended]))
+            rows, nodes = np.concatenate([rows[low], rows[high]]), np.concatenate([lower[low], lower[high] + 1])
         rows, nodes = map(np.concatenate, zip(*found))
         return rows, (np.cumsum(self.lower == 0) - 1)[nodes]
 
@@ -85,13 +94,12 @@ class PointSet:
 
     def __init__(self, points: np.ndarray, k: int) -> None:
         self._points, self._k = points, k
-        self._boxes = Boxes.fit(points, max(_BOX_POINTS, 4 * k))
-        self._members = dict(_grouped(self._boxes.home(points), np.arange(len(points))))
+        self._boxes, self._members = Boxes.fit_with_members(points, max(_BOX_POINTS, 4 * k))
 
     def safe_radius(self, queries: np.ndarray) -> np.ndarray:
         """For each query, a distance within which there are k points; infinite if there are fewer."""
         squared = np.full(len(queries), np.inf)
-        for rows, _, estimates, error in self._compare(queries, np.zeros(len(queries))):
+        for rows, _, estimates, error in self._compare(queries):
             squared[rows] = self._kth_smallest(estimates) + error
         return np.sqrt(squared)
 
@@ -103,32 +111,38 @@ class PointSet:
 
     def nearest(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query, point and distance of each query's k nearest within its radius. Earlier points win ties."""
-        found = [(np.empty(0, dtype=int), np.empty(0, dtype=int))]
+        found, size = [np.empty(0, dtype=int)], len(self._points)
         for rows, members, estimates, error in self._compare(queries, radius):
-            close = estimates <= (radius[rows] ** 2 + error)[:, None]
-            if np.count_nonzero(close) > 2 * self._k * len(rows):
-                close &= estimates <= (self._kth_smallest(estimates) + 2 * error)[:, None]
-            down, across = np.divmod(np.flatnonzero(close), len(members))
-            found.append((rows[down], members[across]))
-        rows, members = map(np.concatenate, zip(*found))
-        distances = np.sqrt(sum(gap * gap for gap in (queries[rows] - self._points[members]).T))
-        order = np.lexsort((members, distances, rows))
-        places = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
-        best = order[(places < self._k) & (distances <= radius[rows])[order]]
+            limits = radius[rows] ** 2 + error
+            close = np.flatnonzero(estimates <= limits[:, None])
+            if len(close) > 2 * self._k * len(rows):
+                limits = np.minimum(limits, self._kth_smallest(estimates) + 2 * error)
+                close = np.flatnonzero(estimates <= limits[:, None])
+            down = close // len(members)
+            found.append(rows[down] * size + members[close - down * len(members)])
+        rows, members = np.divmod(np.sort(np.concatenate(found)), size)
+        gaps = queries.take(rows, axis=0) - self._points.take(members, axis=0)
+        distances = np.sqrt(sum((gaps * gaps).T))
+        # Complex numbers sort by one part and then the other, in a single pass that gains from the sorted rows.
+        order, counts = np.argsort(rows + 1j * distances, kind="stable"), np.bincount(rows)
+        places = np.arange(len(rows)) - np.repeat(counts.cumsum() - counts, counts)
+        best = order[(places < self._k) & (distances[order] <= radius[rows])]
         return rows[best], members[best], distances[best]
 
-    def _compare(self, queries: np.ndarray, radius: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each box: the queries that reach it, its points, and quick squared distances with an error bound."""
-        for start in range(0, len(queries) if self._members else 0, _QUERIES_AT_ONCE):
-            chunk = slice(start, start + _QUERIES_AT_ONCE)
-            reaching, boxes = self._boxes.within_reach(queries[chunk], radius[chunk])
+    def _compare(self, queries: np.ndarray, radius: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each box: the queries that reach it, its points, and quick squared distances with an error bound.
+
+        Without a radius, a query reaches only the box in which it lies.
+        """
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            chunk = queries[start : start + _QUERIES_AT_ONCE]
+            if radius is None:
+                reaching, boxes = np.arange(len(chunk)), self._boxes.home(chunk)
+            else:
+                reaching, boxes = self._boxes.within_reach(chunk, radius[start : start + len(chunk)])
             for box, rows in _grouped(boxes, reaching + start):
-                members = self._members[box]
-                origin = self._points[members[0]]
-                asking, points = queries[rows] - origin, self._points[members] - origin
-                asking_norms, point_norms = (asking * asking).sum(axis=1), (points * points).sum(axis=1)
-                estimates = asking @ (-2 * points.T) + point_norms + asking_norms[:, None]
-                yield rows, members, estimates, _ROUNDING_SLACK * (asking_norms + point_norms.max())
+                if len(members := self._members[box]):
+                    yield rows, members, *_estimates(queries.take(rows, axis=0), self._points.take(members, axis=0))
 
     def _kth_smallest(self, estimates: np.ndarray) -> np.ndarray | float:
         if estimates.shape[1] < self._k:
@@ -136,10 +150,21 @@ class PointSet:
         return np.partition(estimates, self._k - 1, axis=1)[:, self._k - 1]
 
 
-def _median_cut(points: np.ndarray, smallest: int) -> tuple[int, float] | None:
+def _estimates(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All squared distances from one matrix product, with two more axes for the norms, and each query's error bound."""
+    width = points.shape[1]
+    left, right = np.ones((width + 2, len(queries))), np.ones((width + 2, len(points)))
+    for side, own, norm in ((left, queries, width), (right, points, width + 1)):
+        centred = np.subtract(own.T, points[0][:, None], out=side[:width])
+        np.add.reduce(centred * centred, out=side[norm])
+    right[:width] *= -2
+    return left.T @ right, _ROUNDING_SLACK * (left[width] + right[width + 1].max())
+
+
+def _median_cut(axes: np.ndarray, smallest: int) -> tuple[int, float] | None:
     """The widest axis on which a cut between two values leaves ``smallest`` points on both sides, and the cut."""
-    for axis in np.argsort(-points.std(axis=0)):
-        values = np.sort(points[:, axis])
+    for axis in np.argsort(-axes.var(axis=1)):
+        values = np.sort(axes[axis])
         places = np.flatnonzero(values[:-1] < values[1:]) + 1
         if len(places):
             place = places[np.abs(2 * places - len(values)).argmin()]
@@ -150,6 +175,7 @@ def _median_cut(points: np.ndarray, smallest: int) -> tuple[int, float] | None:
 
 
 def _grouped(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return zip(distinct.tolist(), np.split(values[order], starts[1:]))
+    # Narrow whole numbers get a radix sort.
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return zip(keys[order[starts]].tolist(), np.split(values[order], starts[1:]))
