@@ -170,17 +170,17 @@ class _CellJoin:
         return self._per_cell(queries, search, _extended(queries.select(carried), neighbours=self._list_type))
 
     def _per_cell(self, queries: DataFrame, work: Callable[..., pa.Table], schema: StructType) -> DataFrame:
-        """Run ``work`` on the queries of each cell and fold, their coordinates and the candidates open to them.
+        """Run ``work`` on the queries of each cell and fold, their coordinates, its candidates and the open points.
 
         A cell with many queries is cut into shares, each of which gets a copy of the cell's candidates.
         """
         features, k = self.features, self.k
 
         def per_fold(asking: pa.Table, candidates: pa.Table) -> Iterator[pa.Table]:
+            points, folds = PointSet(coordinates(candidates, features), k), candidates["fold"].to_numpy()
             for fold in np.unique(asking["fold"]):
                 own = asking.filter(asking["fold"].to_numpy() == fold)
-                others = candidates.filter(candidates["fold"].to_numpy() != fold)
-                yield work(own, coordinates(own, features), others, PointSet(coordinates(others, features), k))
+                yield work(own, coordinates(own, features), candidates, points.among(folds != fold))
 
         def meet(asking: pa.Table, candidates: pa.Table) -> pa.Table:
             return pa.concat_tables(per_fold(asking, candidates.sort_by(_BY_KEY)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -96,6 +97,15 @@ class PointSet:
         self._points, self._k = points, k
         self._boxes, self._members = Boxes.fit_with_members(points, max(_BOX_POINTS, 4 * k))
 
+    def among(self, chosen: np.ndarray) -> PointSet:
+        """The points whose flag is set, under the same numbers. Boxes are cut anew only if one would have under k."""
+        subset = copy(self)
+        subset._members = [members[chosen[members]] for members in self._members]
+        if min(map(len, subset._members)) < self._k:
+            rows, own = np.flatnonzero(chosen), PointSet(self._points[chosen], self._k)
+            subset._boxes, subset._members = own._boxes, [rows[members] for members in own._members]
+        return subset
+
     def safe_radius(self, queries: np.ndarray) -> np.ndarray:
         """For each query, a distance within which there are k points; infinite if there are fewer."""
         squared = np.full(len(queries), np.inf)
@@ -105,7 +115,7 @@ class PointSet:
 
     def kth_distance(self, queries: np.ndarray) -> np.ndarray:
         """Each query's distance to its k-th nearest point, the smallest safe radius; infinite if there are fewer."""
-        if len(self._points) < self._k:
+        if sum(map(len, self._members)) < self._k:
             return np.full(len(queries), np.inf)
         return self.nearest(queries, self.safe_radius(queries))[2][self._k - 1 :: self._k]
 
